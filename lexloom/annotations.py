@@ -248,4 +248,5 @@ class Worksheet:
             return layer
         embeddings = f"""transform({records}, a -> named_struct(
             'vector', a.embeddings, 'known', coalesce(CAST(a.metadata['known'] AS INT), 1)))"""
+        metadata.pop("known", None)
         return replace(layer, embeddings=BatchCall(None, (embeddings,), FLOAT_EMBEDDINGS))

@@ -53,20 +53,27 @@ def words(text: str) -> str:
 def piece_ends(text: str, pattern: str, offset: str) -> str:
     """The last position of each match, for a pattern that skips nothing but white space."""
     padded = matches(text, rf"\G\s*+(?:{pattern})")
-    return running_totals(f"transform({padded}, _piece -> length(_piece))", start=f"{offset} - 1")
+    if pattern != TOKEN:
+        return running_totals(f"transform({padded}, _piece -> length(_piece))", start=f"{offset} - 1")
+    # Tokens are so short that counting down through their characters is cheaper than adding up their lengths.
+    countdown = f"flatten(transform({padded}, _piece -> sequence(length(_piece), 1, -1)))"
+    return f"array_remove(transform({countdown}, (_left, _at) -> if(_left = 1, {offset} + _at, -1)), -1)"
 
 
-def match_ends(text: str, pattern: str, offset: str) -> str:
-    """The last position of each match of any pattern, found from the gaps between the matches."""
+def located_matches(text: str, pattern: str, offset: str) -> str:
+    """(result, last) for each non-empty match of any pattern; positions follow from the gaps between matches."""
+    # Without the guard an empty match could fall between the two UTF-16 halves of one code point.
+    guarded = rf"(?:{pattern})(?![\x{{DC00}}-\x{{DFFF}}])"
     # split leaves out the gap before an empty match at the very start.
-    gaps = "if(size(_gaps) > size(_found), slice(_gaps, 1, size(_found)), " \
-        "slice(array_prepend(_gaps, ''), 1, size(_found)))"
-    steps = let(
-        f"zip_with({gaps}, _found, (_gap, _match) -> length(_gap) + length(_match))",
-        _found=matches(text, pattern),
-        _gaps=f"split({text}, {literal(pattern)})",
+    gaps = "if(size(_gaps) > size(_found), _gaps, array_prepend(_gaps, ''))"
+    steps = f"zip_with(slice({gaps}, 1, size(_found)), _found, (_gap, _match) -> length(_gap) + length(_match))"
+    located = f"""zip_with(_found, {running_totals(steps, start=f'{offset} - 1')},
+        (_match, _last) -> named_struct('result', _match, 'last', _last))"""
+    return let(
+        f"filter({located}, _span -> _span.result != '')",
+        _found=matches(text, guarded),
+        _gaps=f"if(size(_found) = 0, array(), split({text}, {literal(guarded)}))",
     )
-    return running_totals(steps, start=f"{offset} - 1")
 
 
 def begins(pieces: str, ends: str) -> str:

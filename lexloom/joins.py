@@ -65,7 +65,7 @@ def salted_join(
     twins = {key: f"_table_{key}" for key in (*on, "_salt")}
     copies = salted.select(*twins).distinct().join(table, list(on)).withColumnsRenamed(twins)
     matching = " AND ".join([*(f"{key} = {twin}" for key, twin in twins.items()), f"({condition})"])
-    return salted.join(copies, F.expr(matching), how).drop(*twins.values())
+    return salted.join(copies, F.expr(matching), how).drop("_salt", *twins.values())
 
 
 def _broadcast_join(

@@ -1,6 +1,8 @@
 """Learning the models that the presets name from the tables of a data folder, and saving them."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +40,24 @@ class Trainer:
         """A trainer with a new store of its own."""
         return cls(data_dir, tables.open_store(spark, data_dir))
 
+    def learn(self, names: Iterable[str]) -> list[str]:
+        """Learns those of the named models that the trainer knows how to learn, and returns their names."""
+        recipes = {
+            "translation_en_es": partial(self.translation, "es"),
+            "translation_en_fr": partial(self.translation, "fr"),
+            "review_sentiment": self.review_sentiment,
+            "identity_classes": self.identity_classes,
+            "static_tagger": self.static_tagger,
+            "contextual_tagger": self.contextual_tagger,
+            "fine_labels": self.fine_labels,
+            "reviews": self.review_language,
+            "statements": self.statement_language,
+        }
+        wanted = [name for name in names if name in recipes]
+        for name in wanted:
+            recipes[name]()
+        return wanted
+
     def table(self, name: str) -> DataFrame:
         return tables.load(self.store.spark, self.data_dir, name)
 

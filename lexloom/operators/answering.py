@@ -74,7 +74,7 @@ def _relevant_sentences(sheet: Worksheet, question_col: str, context_col: str) -
     asked = sheet.define(text.words(f"array_join({question.result}, ' ')"))
     sentences = split_documents(sheet, context, text.sentence_pattern(), DOCUMENT)
     relevance = let(
-        "transform(scores, score -> (score + 1e-9) / (best + 1e-9))",
+        "transform(scores, score -> if(size(asked) = 0, 0, (score + 1e-9) / (best + 1e-9)))",
         asked=f"array_distinct({asked})",
         shared=f"transform({sentences.result}, sentence -> array_intersect(asked, {text.words('sentence')}))",
         weights="""map_from_arrays(asked, transform(asked, word ->

@@ -122,9 +122,7 @@ class DocumentNormalizer(Annotator):
 
     @staticmethod
     def _matches(documents: Layer, number: int, pattern: str) -> str:
-        spans = f"""flatten(zip_with({documents.result}, {documents.begin}, (document, origin) -> zip_with(
-            {text.matches('document', pattern)},
-            {text.match_ends('document', pattern, 'origin')},
-            (result, last) -> named_struct('result', result, 'last', last))))"""
-        return f"""transform(filter({spans}, span -> span.result != ''), (span, i) ->
+        spans = f"""flatten(zip_with({documents.result}, {documents.begin},
+            (document, origin) -> {text.located_matches('document', pattern, 'origin')}))"""
+        return f"""transform({spans}, (span, i) ->
             named_struct('result', span.result, 'last', span.last, 'pattern', {number}, 'match', i))"""

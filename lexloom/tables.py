@@ -32,8 +32,8 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table.repartition(n_cores) if is_small else table
 
 
-def open_store(spark: SparkSession, data_dir: str) -> ModelStore:
-    """A new model store in the shared folder that also offers the models and word lists of ``data_dir``."""
+def open_store(spark: SparkSession, data_dir: str, root: str | None = None) -> ModelStore:
+    """A store that also offers the models and word lists of ``data_dir``; without ``root``, a new one."""
 
     def optional(name: str, schema: str) -> DataFrame | None:
         path = table_path(data_dir, name)
@@ -41,7 +41,7 @@ def open_store(spark: SparkSession, data_dir: str) -> ModelStore:
 
     return ModelStore(
         spark,
-        storage.scratch_folder(spark, "models"),
+        root or storage.scratch_folder(spark, "models"),
         vectors=optional("model_vectors", VECTORS_SCHEMA),
         lexicon=optional("lexicon", LEXICON_SCHEMA),
     )
