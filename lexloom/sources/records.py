@@ -43,8 +43,9 @@ def json_object(line: str, value_type: str = "string") -> str:
 
 def infer_schema(records: DataFrame) -> StructType:
     """Every name that occurs, with the narrowest type that holds all its values."""
+    may_be_typed = "is_text IS NOT TRUE OR cell IN ('NaN', 'Infinity', '-Infinity')"
     fits = [
-        F.expr(f"""bool_and(if(cell IS NULL, NULL, is_text IS NOT TRUE
+        F.expr(f"""bool_and(if(cell IS NULL, NULL, ({may_be_typed})
             AND cell RLIKE {literal(f'^(?:{pattern})$')} AND try_cast(cell AS {name}) IS NOT NULL)) AS {name}""")
         for name, pattern in _TYPE_PATTERNS.items()
     ]
