@@ -1,5 +1,6 @@
 """Aggregations that stay spread over the cluster when one group holds much of the data."""
 
+import io
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -13,30 +14,32 @@ from lexloom.functions.batches import slices
 _MAX_COLLECTED_SUMS = 64
 
 
-def sum_over_batches(df: DataFrame, statistic: Callable[..., np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+def sum_over_batches(df: DataFrame, statistic: Callable[..., np.ndarray]) -> np.ndarray:
     """The sum of a fixed-size ``statistic`` of the columns of ``df``, which it gets as Arrow arrays.
 
     Every task adds up its own batches. The sums of many tasks are merged in a tree, so no process
-    receives more than a few dozen of them.
+    receives more than a few dozen of them. Without any rows the sum is a plain 0.
     """
 
     def total_of(parts: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"total": [sum(parts, np.zeros(shape)).tobytes()]})
+        encoded = io.BytesIO()
+        np.save(encoded, sum(parts))
+        yield pa.record_batch({"total": [encoded.getvalue()]})
 
-    def decode(totals: Iterable[bytes]) -> Iterator[np.ndarray]:
-        return (np.frombuffer(total).reshape(shape) for total in totals)
+    def decode(totals: pa.Array) -> Iterator[np.ndarray]:
+        return (np.load(io.BytesIO(total.as_py())) for total in totals)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return total_of(statistic(*parts) for batch in batches for parts in slices(batch.columns))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return total_of(part for batch in batches for part in decode(batch["total"].to_pylist()))
+        return total_of(part for batch in batches for part in decode(batch["total"]))
 
     sums, n_sums = df.mapInArrow(measure, "total binary"), df.rdd.getNumPartitions()
     while n_sums > _MAX_COLLECTED_SUMS:
         n_sums = math.ceil(n_sums / _MAX_COLLECTED_SUMS)
         sums = sums.repartition(n_sums).mapInArrow(merge, "total binary")
-    return sum(decode(row.total for row in sums.collect()), np.zeros(shape))
+    return np.asarray(sum(decode(sums.toArrow()["total"])))
 
 
 def top_per_group(df: DataFrame, keys: Sequence[str], order: str, limit: int, rank: str) -> DataFrame:

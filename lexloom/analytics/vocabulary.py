@@ -72,11 +72,13 @@ def frequent_terms(df: DataFrame, terms_col: str, min_share: float = 0.002, erro
         .groupBy("part")
         .agg(F.expr(f"approx_top_k_accumulate(term, {n_counters}) AS sketch"), F.expr("count(*) AS n"))
     )
-    return (
-        sketches.selectExpr(f"approx_top_k_combine(sketch, {n_counters}) AS sketch", "sum(n) AS total_terms")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {min(n_reported, n_counters)})) AS (term, approx_count)", "total_terms")
-        .where(f"approx_count >= {min_share - error / 2!r}D * total_terms")
+    # Grouping by a constant gives no row, instead of an unusable sketch, for a corpus without terms.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {n_counters}) AS sketch"), F.expr("sum(n) AS total_terms")
     )
+    estimates = f"inline(approx_top_k_estimate(sketch, {min(n_reported, n_counters)})) AS (term, approx_count)"
+    is_frequent = f"approx_count >= {min_share - error / 2!r}D * total_terms"
+    return merged.selectExpr(estimates, "total_terms").where(is_frequent)
 
 
 def length_quantiles(df: DataFrame, group_col: str, text_col: str, token_limit: int = 512) -> DataFrame:

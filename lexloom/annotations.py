@@ -155,10 +155,13 @@ class Worksheet:
         given = {name: layer.kind for name, layer in zip(names, layers)}
         raise ValueError(f"An input of kind {' or '.join(kinds)} is needed, but the inputs are {given}")
 
-    def filtered(self, layer: Layer, flags: str) -> Layer:
-        """The annotations of ``layer`` whose flag is true."""
-        flags = self.define(flags)
-        kept = {array: self.define(arrays.keep(array, flags)) for array in layer.arrays}
+    def filtered(self, layer: Layer, subject: str, condition: str) -> Layer:
+        """The annotations whose element of the array ``subject`` meets ``condition``, a SQL lambda."""
+        flags = f"transform({subject}, {condition})"
+        kept = {
+            array: self.define(f"filter({array}, {condition})" if array == subject else arrays.keep(array, flags))
+            for array in layer.arrays
+        }
         metadata = {key: kept[array] for key, array in layer.metadata.items()}
         return Layer(layer.kind, kept[layer.result], kept[layer.begin], kept[layer.end], metadata)
 

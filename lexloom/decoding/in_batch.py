@@ -1,6 +1,6 @@
 """Decoding all prompts of an Arrow batch in step, from a model that is small enough to broadcast."""
 
-from itertools import accumulate
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -9,116 +9,126 @@ from pyspark.sql import DataFrame
 
 from lexloom.decoding.settings import RANDOM_BITS, Decoding
 from lexloom.functions.batches import BatchCall, group, lengths
+from lexloom.functions.hashing import xxhash64
 
 # Prompts are decoded in groups that weigh at most about this many extensions in a step.
-_MAX_OPTIONS = 1 << 20
-
-# The five primes of the XXH64 hash, and the seed that Spark's xxhash64 starts from.
-_PRIMES = np.array(
-    [0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64
-)
-_HASH_SEED = 42
+_MAX_OPTIONS = 1 << 18
 
 
 def decoder(prompts: str, candidates: DataFrame, rules: Decoding) -> BatchCall:
-    """The call that turns the array ``prompts`` of (words, state) into arrays of new tokens."""
-    table = candidates.selectExpr("*", "xxhash64(next_token) AS token_hash").toArrow().sort_by("context")
-    contexts = pc.value_counts(table["context"].combine_chunks())
-    counts = contexts.field("counts").to_pylist()
-    spans = dict(zip(contexts.field("values").to_pylist(), zip(accumulate(counts, initial=0), counts)))
-    # The last entry of each column serves the option of adding no token.
-    columns = {
-        "tokens": np.append(table["next_token"].to_numpy(), None),
-        "alphabetical": np.append(pc.rank(table["next_token"], tiebreaker="dense").to_numpy().astype(np.int64), 0),
-        "log_chances": np.append(table["log_chance"].to_numpy(), 0),
-        "hashes": np.append(table["token_hash"].to_numpy(), 0),
-    }
-    shared = candidates.sparkSession.sparkContext.broadcast({"spans": spans, **columns})
-    at_once = max(1, _MAX_OPTIONS // (max(counts, default=1) * rules.beam_size))
+    """The call that turns the array ``prompts`` of (words, state) into arrays of new tokens.
+
+    ``candidates`` must have been found to fit a broadcast.
+    """
+    model = _numbered(candidates.selectExpr("*", "xxhash64(next_token) AS hash").toArrow(), rules)
+    at_once = max(1, _MAX_OPTIONS // (max(model.counts.max(), 1) * rules.beam_size))
+    shared = candidates.sparkSession.sparkContext.broadcast(model)
 
     def decode(prompt_lists: pa.Array) -> pa.Array:
         words, states = prompt_lists.flatten().flatten()
-        texts = []
-        for first in range(0, len(words), at_once):
-            part = words.slice(first, at_once).to_pylist(), states.slice(first, at_once).to_numpy()
-            texts += _search(*part, rules, **shared.value)
-        return group(pa.array(texts, pa.list_(pa.string())), lengths(prompt_lists))
+        texts = [
+            _search(words.slice(first, at_once), states.slice(first, at_once).to_numpy(), shared.value, rules)
+            for first in range(0, max(len(words), 1), at_once)
+        ]
+        return group(pa.concat_arrays(texts), lengths(prompt_lists))
 
     return BatchCall(decode, (prompts,), "array<array<string>>")
 
 
-def _search(prompts, states, rules, *, spans, tokens, alphabetical, log_chances, hashes) -> list[list[str]]:
+def _numbered(table: pa.Table, rules: Decoding) -> SimpleNamespace:
+    """The candidates as arrays in the order of their contexts, with tokens numbered alphabetically.
+
+    Each array ends with one more entry, so that the number -1 can stand for no context or no token.
+    """
+    contexts, next_tokens = (table[name].combine_chunks() for name in ("context", "next_token"))
+    encoded, vocabulary = contexts.dictionary_encode(), next_tokens.unique().sort()
+    order, counts = np.argsort(encoded.indices.to_numpy()), np.bincount(encoded.indices)
+    extended = pc.ascii_split_whitespace(pc.ascii_ltrim(pc.binary_join_element_wise(contexts, next_tokens, " "), " "))
+
+    def entries(values, last) -> np.ndarray:
+        return np.append(np.asarray(values)[order], last)
+
+    return SimpleNamespace(
+        vocabulary=vocabulary,
+        contexts=encoded.dictionary,
+        counts=np.append(counts, 0),
+        firsts=np.append(np.cumsum(counts) - counts, 0),
+        tokens=entries(pc.index_in(next_tokens, vocabulary), -1),
+        next_contexts=entries(_context_numbers(extended, encoded.dictionary, rules), -1),
+        stops=entries(pc.is_in(next_tokens, pa.array(rules.stop_tokens, pa.string())), False),
+        log_chances=entries(table["log_chance"], 0),
+        hashes=entries(table["hash"], 0),
+    )
+
+
+def _context_numbers(texts: pa.Array, contexts: pa.Array, rules: Decoding) -> np.ndarray:
+    """For each list of words, the number of its longest end among ``contexts``; -1 for an empty list."""
+    n_words, numbers = lengths(texts), np.full(len(texts), -1)
+    for size in range(rules.context_size + 1):
+        sizes = np.minimum(n_words, size)
+        tails = group(texts.flatten().take(_ranges(np.cumsum(n_words) - sizes, sizes)), sizes)
+        found = pc.index_in(pc.binary_join(tails, " "), contexts).fill_null(-1).to_numpy()
+        numbers = np.where(found < 0, numbers, found)
+    return np.where(n_words > 0, numbers, -1)
+
+
+def _search(prompts: pa.Array, states: np.ndarray, model: SimpleNamespace, rules: Decoding) -> pa.Array:
+    """The arrays hold one entry per continuation, and ``owners`` says which prompt each belongs to."""
     owners, scores = np.arange(len(prompts)), np.zeros(len(prompts))
-    prompts = [words if rules.no_repeat_size else words[-rules.context_size - 1 :] for words in prompts]
-    histories, live = prompts, [bool(words) for words in prompts]
-    for step in range(rules.max_length):
-        if not any(live):
-            break
-        found = [_followers(words, spans, rules) if alive else (0, 0) for words, alive in zip(histories, live)]
-        firsts, counts = np.array(found).T
-        parents, offsets = np.repeat(np.arange(len(counts)), counts), np.cumsum(counts) - counts
-        entries = np.arange(len(parents)) + (firsts - offsets)[parents]
-
-        allowed = np.ones(len(parents), dtype=bool)
-        too_early = rules.stop_tokens if step + 1 < rules.min_length else ()
-        for beam in np.flatnonzero(counts) if too_early or rules.no_repeat_size else ():
-            options = slice(offsets[beam], offsets[beam] + counts[beam])
-            for token in {*too_early, *_repeats(histories[beam], rules.no_repeat_size)}:
-                allowed[options] &= tokens[entries[options]] != token
-        ended = np.flatnonzero(np.bincount(parents[allowed], minlength=len(counts)) == 0)
+    contexts, new_tokens = _context_numbers(prompts, model.contexts, rules), np.zeros((len(prompts), 0), dtype=int)
+    all_words = pa.chunked_array([model.vocabulary, prompts.flatten()])
+    prompt_tokens = group(pc.index_in(prompts.flatten(), all_words), lengths(prompts))
+
+    while new_tokens.shape[1] < rules.max_length and (contexts >= 0).any():
+        parents = np.repeat(np.arange(len(contexts)), model.counts[contexts])
+        entries = _ranges(model.firsts[contexts], model.counts[contexts])
+        allowed = ~(model.stops[entries] & (new_tokens.shape[1] + 1 < rules.min_length))
+        if rules.no_repeat_size:
+            beams, tokens = _repeats(prompt_tokens.take(owners), new_tokens, rules.no_repeat_size)
+            allowed &= ~np.isin(model.tokens[entries] * len(owners) + parents, tokens * len(owners) + beams)
+        ended = np.flatnonzero(np.bincount(parents[allowed], minlength=len(contexts)) == 0)
         parents, entries = np.append(parents[allowed], ended), np.append(entries[allowed], np.full(len(ended), -1))
 
-        scores = scores[parents] + log_chances[entries]
-        states = np.where(entries < 0, states[parents], _xxhash64(states[parents], hashes[entries]))
+        scores = scores[parents] + model.log_chances[entries]
+        states = np.where(entries < 0, states[parents], xxhash64(states[parents], model.hashes[entries]))
         merits = scores + _gumbel(states) if rules.sample else scores
-        kept = _best(owners[parents], rules.beam_size, -merits, alphabetical[entries], states)
-        owners, scores, states, chosen = owners[parents[kept]], scores[kept], states[kept], tokens[entries[kept]]
-        histories = [histories[i] if token is None else [*histories[i], token] for i, token in zip(parents[kept], chosen)]
-        live = [token is not None and token not in rules.stop_tokens for token in chosen]
-
-    texts = [words[len(prompts[owner]) :] for words, owner in zip(histories, owners)]
-    means = scores / np.maximum([len(words) for words in texts], 1)
-    return [texts[i] for i in _best(owners, 1, -means, states)]
-
-
-def _followers(words: list[str], spans: dict[str, tuple[int, int]], rules: Decoding) -> tuple[int, int]:
-    """Where the followers of the longest known end of ``words`` start, and how many there are."""
-    for size in range(min(rules.context_size, len(words)), 0, -1):
-        if span := spans.get(" ".join(words[-size:])):
-            return span
-    return spans.get("", (0, 0))
-
-
-def _repeats(words: list[str], size: int) -> list[str]:
-    """The tokens that would complete a sequence of ``size`` tokens which ``words`` already holds."""
-    if size < 2:
-        return words if size else []
-    tail, last = words[1 - size :], words[-1]
-    return [words[i] for i in range(size - 1, len(words)) if words[i - 1] == last and words[i - size + 1 : i] == tail]
+        kept = _best(owners[parents], rules.beam_size, merits, model.tokens[entries], states)
+        parents, entries, scores, states = parents[kept], entries[kept], scores[kept], states[kept]
+        owners, new_tokens = owners[parents], np.column_stack([new_tokens[parents], model.tokens[entries]])
+        contexts = np.where(model.stops[entries], -1, model.next_contexts[entries])
+
+    winners = new_tokens[_best(owners, 1, scores / np.maximum((new_tokens >= 0).sum(axis=1), 1), states)]
+    return group(model.vocabulary.take(winners[winners >= 0]), (winners >= 0).sum(axis=1))
+
+
+def _repeats(prompts: pa.Array, new_tokens: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The continuations and tokens that would complete a sequence of ``size`` which the text already holds."""
+    n_new, n_tokens = new_tokens.shape[1], lengths(prompts) + new_tokens.shape[1]
+    texts = np.insert(prompts.flatten().to_numpy(), np.repeat(np.cumsum(lengths(prompts)), n_new), new_tokens.ravel())
+    ends, n_sequences = np.cumsum(n_tokens), np.maximum(n_tokens - size + 1, 0)
+    beams, lasts = np.repeat(np.arange(len(ends)), n_sequences), _ranges(ends - n_sequences, n_sequences)
+    for back in range(1, size):
+        alike = texts[lasts - back] == texts[ends[beams] - back]
+        beams, lasts = beams[alike], lasts[alike]
+    return beams, texts[lasts].astype(int)
+
+
+def _best(owners: np.ndarray, limit: int, merits: np.ndarray, *tie_breakers: np.ndarray) -> np.ndarray:
+    """The indexes of each owner's ``limit`` options of the highest merit, owner by owner."""
+    rivals = np.arange(len(owners))
+    if limit == 1:
+        highest = np.full(len(owners), -np.inf)
+        np.maximum.at(highest, owners, merits)
+        rivals = rivals[merits == highest[owners]]
+    ranked = rivals[np.lexsort([key[rivals] for key in (*reversed(tie_breakers), -merits, owners)])]
+    return ranked[np.arange(len(ranked)) - np.searchsorted(owners[ranked], owners[ranked]) < limit]
 
 
-def _best(owners: np.ndarray, limit: int, *order: np.ndarray) -> np.ndarray:
-    """The indexes of each owner's first ``limit`` options by the ascending ``order``."""
-    ranked = np.lexsort((*reversed(order), owners))
-    return ranked[np.arange(len(ranked)) - np.searchsorted(owners[ranked], owners[ranked]) < limit]
+def _ranges(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """first, first + 1, ... for ``count`` numbers, for each pair in turn."""
+    return np.arange(counts.sum()) + np.repeat(firsts - np.cumsum(counts) + counts, counts)
 
 
 def _gumbel(states: np.ndarray) -> np.ndarray:
-    uniform = ((states.view(np.uint64) >> np.uint64(64 - RANDOM_BITS)) + 0.5) / 2**RANDOM_BITS
+    uniform = ((states.view(np.uint64) >> (64 - RANDOM_BITS)) + 0.5) / 2**RANDOM_BITS
     return -np.log(-np.log(uniform))
-
-
-def _xxhash64(*columns: np.ndarray) -> np.ndarray:
-    """Spark's ``xxhash64`` of several bigint columns."""
-
-    def rotate(bits: np.ndarray, by: int) -> np.ndarray:
-        return (bits << np.uint64(by)) | (bits >> np.uint64(64 - by))
-
-    p1, p2, p3, p4, p5 = _PRIMES
-    state = np.full(len(columns[0]), _HASH_SEED, np.uint64)
-    for column in columns:
-        state = rotate((state + p5 + np.uint64(8)) ^ (rotate(column.view(np.uint64) * p2, 31) * p1), 27) * p1 + p4
-        state = (state ^ (state >> np.uint64(33))) * p2
-        state = (state ^ (state >> np.uint64(29))) * p3
-        state ^= state >> np.uint64(32)
-    return state.view(np.int64)

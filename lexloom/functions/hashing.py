@@ -1,0 +1,23 @@
+"""Spark's ``xxhash64`` for NumPy, so that a task can repeat a random draw that SQL would make."""
+
+import numpy as np
+
+# The five primes of the XXH64 hash, and the seed that Spark starts from.
+_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
+_SEED = 42
+
+
+def xxhash64(*columns: np.ndarray) -> np.ndarray:
+    """The hash of each row of several 64-bit integer columns."""
+    p1, p2, p3, p4, p5 = _PRIMES
+    state = np.full(len(columns[0]), _SEED, np.uint64)
+    for column in columns:
+        state = _rotate((state + p5 + 8) ^ (_rotate(column.view(np.uint64) * p2, 31) * p1), 27) * p1 + p4
+        state = (state ^ (state >> 33)) * p2
+        state = (state ^ (state >> 29)) * p3
+        state ^= state >> 32
+    return state.view(np.int64)
+
+
+def _rotate(bits: np.ndarray, by: int) -> np.ndarray:
+    return (bits << by) | (bits >> (64 - by))

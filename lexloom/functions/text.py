@@ -20,9 +20,9 @@ _BLOCK_CHARS = 1024
 
 
 def sentence_pattern(abbreviations: Sequence[str] = ABBREVIATIONS) -> str:
-    """Matches the words of one line up to the first that ends in . ! or ? and is no abbreviation."""
-    inner_word = "|".join([r"\S++(?<![.!?])", *map(re.escape, abbreviations)])
-    return rf"(?:(?:{inner_word})[^\S\n]++(?=\S))*+\S++"
+    """Matches a line, trimmed, up to the first . ! or ? that ends a word other than an abbreviation."""
+    goes_on = "|".join([r"(?=\S)", *(rf"(?<=(?<!\S){re.escape(word)})" for word in abbreviations)])
+    return rf"(?=\S)(?:[^.!?\n]*+[.!?](?:{goes_on}))*+(?:[^.!?\n]*[^\s.!?])?+(?:[^\S\n]*+[.!?])?"
 
 
 def has_text(text: str) -> str:
@@ -47,7 +47,8 @@ def lowered(strings: str) -> str:
 
 def words(text: str) -> str:
     """The tokens of ``text`` in lower case."""
-    return lowered(tokens(text))
+    # Lowering the text at once is cheaper, and the same except for sigma, whose form depends on its neighbours.
+    return f"if(contains({text}, 'Σ'), {lowered(tokens(text))}, {tokens(f'lower({text})')})"
 
 
 def piece_ends(text: str, pattern: str, offset: str) -> str:

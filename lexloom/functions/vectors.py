@@ -39,10 +39,10 @@ def to_embeddings(matrix: np.ndarray, known: np.ndarray, row_sizes: np.ndarray)
     return group(structs(vector=from_matrix(matrix), known=known.astype(np.int32)), row_sizes)
 
 
-def from_embeddings(embeddings: pa.Array, dimension: int) -> tuple[np.ndarray, np.ndarray]:
+def from_embeddings(embeddings: pa.Array, dimension: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The vectors of all rows as one matrix, and their counts of known words."""
     vectors, known = embeddings.flatten().flatten()
-    return to_matrix(vectors, dimension), known.to_numpy()
+    return to_matrix(vectors, dimension or lengths(vectors).max(initial=0)), known.to_numpy()
 
 
 def segment_sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -6,9 +6,11 @@ up a large share of any corpus. Both ways give the same result.
 """
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, FloatType, IntegerType, StringType, StructType
@@ -79,22 +81,28 @@ def join_for(table: DataFrame) -> Join:
     return _broadcast_join if fits_broadcast(table) else salted_join
 
 
-def look_up(sheet: Worksheet, keys: str, table: DataFrame) -> BatchCall:
-    """For each string in the array ``keys``, its value in ``table``, or null if it has none.
+class Lookup:
+    """A table of two columns, a unique string key and a value, which is measured and shipped only once."""
 
-    ``table`` has two columns: a unique string key and a value of any type.
-    """
-    table = table.toDF("key", "value")
-    return_type = ArrayType(table.schema["value"].dataType).simpleString()
-    if not fits_broadcast(table):
-        values = sheet.define_by_join(keys, lambda requests: salted_join(requests, table, ["key"], ["row_id"]))
-        return BatchCall(None, (values,), return_type)
+    def __init__(self, table: DataFrame):
+        self.table = table.toDF("key", "value")
+
+    @cached_property
+    def _copy(self) -> Broadcast | None:
+        if not fits_broadcast(self.table):
+            return None
+        columns = [column.combine_chunks() for column in self.table.toArrow().columns]
+        return self.table.sparkSession.sparkContext.broadcast(columns)
 
-    entries = table.toArrow()
-    shared = table.sparkSession.sparkContext.broadcast([column.combine_chunks() for column in entries.columns])
+    def values(self, sheet: Worksheet, keys: str) -> BatchCall:
+        """For each string in the array ``keys``, its value, or null if it has none."""
+        copy, return_type = self._copy, ArrayType(self.table.schema["value"].dataType).simpleString()
+        if copy is None:
+            joined = sheet.define_by_join(keys, lambda wanted: salted_join(wanted, self.table, ["key"], ["row_id"]))
+            return BatchCall(None, (joined,), return_type)
 
-    def values_of(key_lists: pa.Array) -> pa.Array:
-        known_keys, known_values = shared.value
-        return group(known_values.take(pc.index_in(key_lists.flatten(), known_keys)), lengths(key_lists))
+        def from_copy(key_lists: pa.Array) -> pa.Array:
+            known_keys, known_values = copy.value
+            return group(known_values.take(pc.index_in(key_lists.flatten(), known_keys)), lengths(key_lists))
 
-    return BatchCall(values_of, (keys,), return_type)
+        return BatchCall(from_copy, (keys,), return_type)

@@ -2,7 +2,7 @@
 
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import Self
 
 import numpy as np
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from lexloom.annotations import Worksheet
 from lexloom.functions import arrays, vectors
 from lexloom.functions.batches import BatchCall, lengths
-from lexloom.functions.sql import literal
-from lexloom.joins import look_up
-from lexloom.models.labels import collect_labels
+from lexloom.functions.sql import let, literal
+from lexloom.joins import Lookup
+from lexloom.models.labels import NoExamples, collect_labels
 from lexloom.models.store import Model
 from lexloom.storage import checkpoint
 
@@ -49,7 +49,7 @@ class NaiveBayes(Model):
             counts.groupBy("label").agg(F.expr("sum(n) AS size"), F.expr("sum(if(feature IS NULL, n, 0)) AS n"))
         )
         if not totals:
-            raise ValueError("There are no labelled examples to learn from")
+            raise NoExamples()
         n_examples, size = sum(row.n for row in totals), sum(row.size for row in totals)
         labels = [row.label for row in totals]
         scores = f"""zip_with(
@@ -60,15 +60,19 @@ class NaiveBayes(Model):
             counts.where("feature IS NOT NULL")
             .groupBy("feature")
             .agg(F.expr("map_from_entries(collect_list(struct(label, n))) AS seen"))
-            .selectExpr("feature", f"transform(array(seen), seen -> {scores})[0] AS scores")
+            .selectExpr("feature", f"{let(scores, seen='seen')} AS scores")
         )
         return cls(labels, [math.log(row.n / n_examples) for row in totals], evidence)
 
+    @cached_property
+    def _by_feature(self) -> Lookup:
+        return Lookup(self.evidence)
+
     def log_scores(self, sheet: Worksheet, feature_lists: str) -> BatchCall:
         """Embeddings whose vectors hold, for each list of features, one log score per label."""
         feature_lists = sheet.define(feature_lists)
         add_up = partial(_add_evidence, log_priors=np.array(self.log_priors))
-        evidence = look_up(sheet, f"flatten({feature_lists})", self.evidence)
+        evidence = self._by_feature.values(sheet, f"flatten({feature_lists})")
         return evidence.then(add_up, vectors.DOUBLE_EMBEDDINGS, arrays.sizes(feature_lists))
 
     def predict(self, sheet: Worksheet, feature_lists: str) -> BatchCall:

@@ -1,7 +1,7 @@
 """Static word vectors: loaded from a table or a text file, or learned from a corpus."""
 
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 from typing import Self
 
 import numpy as np
@@ -15,6 +15,7 @@ from lexloom.functions.arrays import unnest
 from lexloom.functions.batches import BatchCall, lengths
 from lexloom.functions.sql import literal, quoted
 from lexloom.functions.vectors import from_matrix
+from lexloom.joins import Lookup
 from lexloom.models.store import Model, ModelStore
 from lexloom.storage import checkpoint
 
@@ -66,7 +67,7 @@ class WordVectors(Model):
         if not 0 < dimension <= _CONTEXT_BUCKETS:
             raise ValueError(f"The dimension must lie between 1 and {_CONTEXT_BUCKETS}")
         profiles = checkpoint(_neighbour_profiles(df, text_col).where(f"n_occurrences >= {min_count}"))
-        moments = sum_over_batches(profiles.select("profile"), _moments, (_CONTEXT_BUCKETS + 1,) * 2)
+        moments = np.zeros((_CONTEXT_BUCKETS + 1,) * 2) + sum_over_batches(profiles.select("profile"), _moments)
         moments /= max(moments[-1, -1], 1)
         mean = moments[-1, :-1]
         axes = np.linalg.eigh(moments[:-1, :-1] - np.outer(mean, mean)).eigenvectors[:, : -dimension - 1 : -1]
@@ -92,12 +93,20 @@ class WordVectors(Model):
         )
         return replace(self, vectors=scaled, storage_ref=f"{self.storage_ref}_weighted")
 
-    def by_ending(self, n_chars: int) -> DataFrame:
-        """(ending, vector): the mean vector of the words that end alike, a stand-in for unknown words."""
-        means = ", ".join(f"CAST(avg(vector[{i}]) AS FLOAT)" for i in range(self.dimension))
-        return self.vectors.groupBy(F.expr(f"right(word, {n_chars}) AS ending")).agg(
-            F.expr(f"array({means}) AS vector")
-        )
+    @cached_property
+    def by_word(self) -> Lookup:
+        return Lookup(self.entries)
+
+    @cached_property
+    def by_word_or_ending(self) -> Lookup:
+        """The words, and under each ``ending_key`` the mean vector of the words that end so."""
+        means = ", ".join(f"CAST(avg(get(vector, {i})) AS FLOAT)" for i in range(self.dimension))
+        return Lookup(self.entries.union(self.vectors.groupBy(F.expr(ending_key("word"))).agg(F.expr(f"array({means})"))))
+
+
+def ending_key(word: str) -> str:
+    """The last three characters behind a space, which no word holds."""
+    return f"concat(' ', substring({word}, -3))"
 
 
 def _neighbour_profiles(df: DataFrame, text_col: str) -> DataFrame:

@@ -7,6 +7,11 @@ from lexloom.functions.sql import quoted
 MAX_LABELS = 1000
 
 
+class NoExamples(ValueError):
+    def __init__(self) -> None:
+        super().__init__("There are no labelled examples to learn from")
+
+
 def collect_labels(per_label: DataFrame) -> list[Row]:
     """The rows of a table with one row per ``label``, in code point order of the labels."""
     rows = per_label.limit(MAX_LABELS + 1).collect()

@@ -2,19 +2,24 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lexloom.functions.batches import small_table
 from lexloom.functions.sql import literal
+from lexloom.joins import Lookup
 from lexloom.models.store import Model, ModelStore
 
 # The model name under which a store offers the lists of its lexicon table.
 LEXICON = "lexicon"
 
+# A stop list up to this length becomes part of the query plan, which keeps its stage in the JVM.
+MAX_INLINE_WORDS = 2000
+
 # Language codes of the stop lists that come with Spark.
 _SPARK_STOP_LISTS = {
     "da": "danish", "de": "german", "en": "english", "es": "spanish", "fi": "finnish",
@@ -33,6 +38,16 @@ class StopWords(Model):
 
     words: DataFrame
 
+    @property
+    def spellings(self) -> DataFrame:
+        return self.words.where("word IS NOT NULL").selectExpr("word", "lower(word) AS lowered")
+
+    @cached_property
+    def short_list(self) -> list[Row] | None:
+        """All ``spellings``, or None if there are too many to write into a query."""
+        rows = self.spellings.take(MAX_INLINE_WORDS + 1)
+        return rows if len(rows) <= MAX_INLINE_WORDS else None
+
     @classmethod
     def of(cls, spark: SparkSession, words: Iterable[str]) -> Self:
         return cls(small_table(spark, [(word,) for word in words], "word string"))
@@ -55,6 +70,10 @@ class LemmaDictionary(Model):
 
     lemmas: DataFrame
 
+    @cached_property
+    def by_form(self) -> Lookup:
+        return Lookup(self.lemmas)
+
     @classmethod
     def from_pairs(cls, pairs: DataFrame) -> Self:
         """From a table of (form, lemma); of several lemmas for one form, the smallest is taken."""

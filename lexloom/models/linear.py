@@ -1,21 +1,15 @@
-"""Linear classifiers over vectors, fitted as logistic regressions by Newton's method."""
+"""Linear classifiers over text vectors and token vectors."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 from typing import Self
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lexloom.aggregates import sum_over_batches
 from lexloom.annotations import SENTENCE_EMBEDDINGS, WORD_EMBEDDINGS, Layer, Worksheet
 from lexloom.functions import vectors
 from lexloom.functions.batches import run_starts
 from lexloom.functions.sql import literal
+from lexloom.models import logistic
 from lexloom.models.labels import collect_labels
 from lexloom.models.store import Model, ModelStore
 
@@ -31,7 +25,6 @@ class LinearClassifier(Model):
     labels: list[str]
     weights: list[list[float]]
     bias: list[float]
-    dimension: int
     storage_ref: str
     windowed: bool = False
     training_loss: float | None = None
@@ -48,10 +41,14 @@ class LinearClassifier(Model):
             labels=[row.label for row in rows],
             weights=[row.weights for row in rows],
             bias=[row.bias or 0.0 for row in rows],
-            dimension=len(rows[0].weights),
             storage_ref=rows[0].storage_ref,
         )
 
+    @property
+    def dimension(self) -> int:
+        """The length of the vectors that the classifier takes."""
+        return len(self.weights[0]) // 3 - 1 if self.windowed else len(self.weights[0])
+
     def check_space(self, embeddings: Layer) -> None:
         """Refuses vectors of another space, on which the weights would give nonsense."""
         if embeddings.storage_ref != self.storage_ref:
@@ -67,126 +64,35 @@ def window_features(matrix: np.ndarray, known: np.ndarray, starts: np.ndarray) -
 
 
 def fit_document_classifier(
-    sheet: Worksheet,
-    embeddings_col: str,
-    label_col: str,
-    id_col: str | None = None,
-    penalty: float = 0.00005,
-    tolerance: float = 1e-5,
+    sheet: Worksheet, embeddings_col: str, label_col: str, id_col: str | None = None, penalty: float = 0.00005
 ) -> LinearClassifier:
-    """Learns ``label_col`` from the text vectors of the labelled rows in which some word is known.
+    """Learns ``label_col``, until the loss converges, from the labelled texts in which some word is known.
 
     With ``id_col``, a row that was delivered several times counts once.
     """
     layer = sheet.find([embeddings_col], SENTENCE_EMBEDDINGS)
-    embeddings = sheet.define(layer.embeddings)
-    labels = f"transform({embeddings}.known, known -> if(known > 0, {sheet.column(label_col)}, NULL))"
-    columns = {"labels": f"CAST({labels} AS ARRAY<STRING>)", "embeddings": embeddings}
+    embeddings, label = sheet.define(layer.embeddings), f"CAST({sheet.column(label_col)} AS STRING)"
+    columns = {"labels": f"transform({embeddings}.known, n -> if(n > 0, {label}, NULL))", "embeddings": embeddings}
     examples = sheet.select(id_col, **columns).distinct().drop(id_col) if id_col else sheet.select(**columns)
-
-    def features(embeddings: pa.Array, *, dimension: int) -> np.ndarray:
-        return vectors.from_embeddings(embeddings, dimension)[0]
-
-    return _fit(examples, features, layer.storage_ref, penalty, tolerance, windowed=False)
+    fitted = logistic.fit(examples, lambda batch: vectors.from_embeddings(batch)[0], penalty)
+    return LinearClassifier(**fitted._asdict(), storage_ref=layer.storage_ref)
 
 
 def fit_token_tagger(
-    sheet: Worksheet, embeddings_col: str, tags_col: str, penalty: float = 0.00001, tolerance: float = 0.25
+    sheet: Worksheet, embeddings_col: str, tags_col: str, penalty: float = 0.00001, max_passes: int = 7
 ) -> LinearClassifier:
-    """Learns the array ``tags_col``, which has one tag per token, from windows of token vectors.
-
-    Only the order of a token's scores matters, and that settles long before the loss does; hence
-    the loose default ``tolerance``.
-    """
-    layer = sheet.find([embeddings_col], WORD_EMBEDDINGS)
-    embeddings, tags = sheet.define(layer.embeddings), sheet.column(tags_col)
-    paired = f"if(size({tags}) = size({embeddings}), {tags}, array_repeat(NULL, size({embeddings})))"
-    examples = sheet.select(labels=paired, embeddings=embeddings, segments=layer.segment)
+    """Learns the array ``tags_col`` from windows of token vectors, in the rows with one tag per token.
 
-    def features(embeddings: pa.Array, segments: pa.Array, *, dimension: int) -> np.ndarray:
-        return window_features(*vectors.from_embeddings(embeddings, dimension), run_starts(segments))
-
-    return _fit(examples, features, layer.storage_ref, penalty, tolerance, windowed=True)
-
-
-def _fit(
-    examples: DataFrame,
-    features: Callable[..., np.ndarray],
-    storage_ref: str,
-    penalty: float,
-    tolerance: float,
-    windowed: bool,
-) -> LinearClassifier:
-    """One regression per label against the rest; of two labels, the first keeps zero weights."""
-    examples = examples.persist()
-    try:
-        seen = collect_labels(
-            examples.selectExpr("size(get(embeddings, 0).vector) AS size", "explode(array_distinct(labels)) AS label")
-            .where("label IS NOT NULL")
-            .groupBy("label")
-            .agg(F.expr("max(size) AS dimension"))
-        )
-        if not seen:
-            raise ValueError("There are no labelled examples to learn from")
-        labels, dimension = [row.label for row in seen], seen[0].dimension
-        targets = labels[1:] if len(labels) == 2 else labels
-        width = (3 * (dimension + 1) if windowed else dimension) + 1
-        statistic = partial(_loss_terms, features=partial(features, dimension=dimension), targets=targets)
-
-        def evaluate(coefficients: np.ndarray) -> np.ndarray:
-            shape = (len(targets), width + 2, width)
-            return sum_over_batches(examples, partial(statistic, coefficients=coefficients), shape)
-
-        coefficients, loss, n_examples = _newton(evaluate, np.zeros((len(targets), width)), penalty, tolerance)
-    finally:
-        examples.unpersist()
-    coefficients = np.vstack([np.zeros((len(labels) - len(targets), width)), coefficients])
-    weights, bias = coefficients[:, :-1].tolist(), coefficients[:, -1].tolist()
-    return LinearClassifier(labels, weights, bias, dimension, storage_ref, windowed, loss, n_examples)
-
-
-def _loss_terms(
-    labels: pa.Array, *columns: pa.Array, features: Callable, targets: list[str], coefficients: np.ndarray
-) -> np.ndarray:
-    """Per target label, a batch's sums as rows: the Hessian, then the gradient, then loss and count."""
-    labels = labels.flatten()
-    x = features(*columns)[vectors.is_present(labels)]
-    x = np.column_stack([x, np.ones(len(x), dtype=x.dtype)])
-    target_numbers = pc.index_in(labels.drop_null(), pa.array(targets)).fill_null(-1).to_numpy()
-    terms = np.zeros((len(targets), x.shape[1] + 2, x.shape[1]))
-    for number, margins in enumerate(coefficients @ x.T):
-        is_target = target_numbers == number
-        chances = 0.5 + 0.5 * np.tanh(margins / 2)
-        scaled = x * np.sqrt(chances * (1 - chances)).astype(x.dtype)[:, None]
-        terms[number, :-2] = scaled.T @ scaled
-        terms[number, -2] = (chances - is_target).astype(x.dtype) @ x
-        terms[number, -1, :2] = np.logaddexp(0, np.where(is_target, -margins, margins)).sum(), len(x)
-    return terms
-
-
-def _newton(
-    evaluate: Callable[[np.ndarray], np.ndarray], start: np.ndarray, penalty: float, tolerance: float
-) -> tuple[np.ndarray, float, int]:
-    """Minimises the mean log loss plus ``penalty`` times the squared weights; the bias is free.
-
-    Every iteration is one pass over the examples, and second derivatives keep the passes to about
-    ten. It ends once the expected gain of a further step is below ``tolerance`` times the loss.
+    Only the order of a token's scores matters, and that settles after a few passes. The vectors are
+    looked up anew in each pass, which is cheaper than storing one per token.
     """
-    ridge = np.append(np.full(start.shape[1] - 1, penalty), 0.0)
-    best, best_loss, step = start, np.inf, np.zeros_like(start)
-    while True:
-        trial = best - step
-        terms = evaluate(trial)
-        n_examples = int(terms[0, -1, 1])
-        terms /= n_examples
-        loss = float(terms[:, -1, 0].sum() + (ridge * trial**2).sum())
-        if not np.isfinite(loss):
-            raise ValueError("The training vectors hold values that are not finite")
-        if loss > best_loss and np.abs(step).max() > 1e-9:
-            step /= 2
-            continue
-        gradient = terms[:, -2] + 2 * ridge * trial
-        step = np.linalg.solve(terms[:, :-2] + np.diag(2 * ridge + 1e-12), gradient[..., None])[..., 0]
-        if (gradient * step).sum() / 2 <= max(tolerance * loss, 1e-9) or loss >= best_loss:
-            return trial, loss, n_examples
-        best, best_loss = trial, loss
+    layer, tags = sheet.find([embeddings_col], WORD_EMBEDDINGS), sheet.column(tags_col)
+    features = layer.embeddings.then(
+        lambda batch, segments: window_features(*vectors.from_embeddings(batch), run_starts(segments)),
+        "array<array<float>>",
+        layer.segment,
+    )
+    paired = f"if(size({tags}) = size({layer.result}), {tags}, array_repeat(NULL, size({layer.result})))"
+    examples = sheet.select(labels=paired, **{f"input{n}": sql for n, sql in enumerate(features.arguments)})
+    fitted = logistic.fit(examples, features.function, penalty, max_passes)
+    return LinearClassifier(**fitted._asdict(), storage_ref=layer.storage_ref, windowed=True)

@@ -6,14 +6,16 @@ from lexloom import duckdb_sql as duck
 from lexloom import tables
 from lexloom.functions.arrays import unnest
 from lexloom.functions.batches import small_table
+from lexloom.models.answers import AnswerSpans
 from lexloom.models.classifiers import LanguageProfiles
 from lexloom.models.embeddings import WordVectors
+from lexloom.models.labels import NoExamples
 from lexloom.models.linear import LinearClassifier
 from lexloom.models.spelling import SpellingModel
 from lexloom.models.store import MULTILINGUAL
 from lexloom.models.training import CONTEXTUAL_SPACE, STATIC_VECTORS, Trainer
 from lexloom.models.translation import TranslationTable
-from lexloom.operators.answering import AnswerSpans, QuestionAnswerer
+from lexloom.operators.answering import QuestionAnswerer
 from lexloom.operators.base import annotate
 from lexloom.operators.classifiers import LanguageDetector, TokenClassifier, score_vectors
 from lexloom.operators.documents import DocumentAssembler, MultiDocumentAssembler, SentenceDetector
@@ -149,7 +151,10 @@ def extracted_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to each question, as a span of the row's own context."""
     trainer = Trainer.for_folder(spark, data_dir)
     assembler = MultiDocumentAssembler(["question", "context"], ["asked", "given"])
-    spans = AnswerSpans.fit(annotate(trainer.train_rows("qa_pairs"), [assembler]), "asked", "given", "marked_span")
+    try:
+        spans = AnswerSpans.fit(annotate(trainer.train_rows("qa_pairs"), [assembler]), "asked", "given", "marked_span")
+    except NoExamples:
+        spans = AnswerSpans.untrained(spark)
     answerer = QuestionAnswerer(["asked", "given"], "found", trainer.keep("question_answering", spans))
     sheet = annotate(trainer.table("qa_pairs"), [assembler, answerer])
     found = sheet.layer("found")

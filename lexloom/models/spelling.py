@@ -1,6 +1,7 @@
 """What a spelling corrector knows: good words, their neighbours in text, and past corrections."""
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -8,12 +9,15 @@ from pyspark.sql import functions as F
 
 from lexloom.functions import text
 from lexloom.functions.sql import quoted
+from lexloom.joins import Lookup
 from lexloom.models.store import Model
 from lexloom.storage import checkpoint
 
 # Anything longer is an identifier or a link rather than a word, and is left as written.
 MAX_WORD_CHARS = 64
 
+_IS_SINGLE_WORD = "NOT contains(key, ' ')"
+
 
 def is_word(token: str) -> str:
     return rf"(length({token}) <= {MAX_WORD_CHARS} AND {token} RLIKE '\\p{{L}}' AND {token} NOT RLIKE '\\p{{N}}')"
@@ -53,7 +57,7 @@ class SpellingModel(Model):
         corrections = f"zip_with(typed, meant, (a, b) -> if(a != b, {correction_key('a', 'b')}, NULL))"
         keys = f"array_compact(concat(meant, {pairs}, if(size(typed) = size(meant), {corrections}, array())))"
         counts = checkpoint(rows.selectExpr(f"explode({keys}) AS key").groupBy("key").agg(F.expr("count(*) AS n")))
-        vocabulary = counts.where("NOT contains(key, ' ')")
+        vocabulary = counts.where(_IS_SINGLE_WORD)
         similar = (
             vocabulary.where(is_word("key"))
             .selectExpr("key AS word")
@@ -63,6 +67,14 @@ class SpellingModel(Model):
         )
         return cls(counts, similar, vocabulary.selectExpr("sum(n)").first()[0] or 1)
 
-    @property
-    def vocabulary(self) -> DataFrame:
-        return self.counts.where("NOT contains(key, ' ')")
+    @cached_property
+    def word_counts(self) -> Lookup:
+        return Lookup(self.counts.where(_IS_SINGLE_WORD))
+
+    @cached_property
+    def all_counts(self) -> Lookup:
+        return Lookup(self.counts)
+
+    @cached_property
+    def similar_words(self) -> Lookup:
+        return Lookup(self.similar)

@@ -2,7 +2,7 @@
 
 import json
 import re
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, field, fields
 from typing import Self, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +52,7 @@ class ModelStore:
     root: str
     vectors: DataFrame | None = None
     lexicon: DataFrame | None = None
+    _loaded: dict[tuple, Model | None] = field(default_factory=dict, init=False, repr=False)
 
     def save(self, name: str, model: Model, lang: str = "en") -> None:
         """Saves ``model`` in place of any earlier one of that name and language.
@@ -60,7 +61,7 @@ class ModelStore:
         leaves the earlier model in force, and jobs that are reading it are not disturbed.
         """
         home = self._home(name, lang)
-        folder = f"{home}/v{self._latest_version(f'{home}/v*') + 1}"
+        folder = f"{home}/v{self._highest_version(home) + 1}"
         model.save_files(self.spark, folder)
         manifest = {"kind": type(model).__name__, "settings": {}, "tables": {}}
         for part in fields(model):
@@ -74,15 +75,22 @@ class ModelStore:
         storage.rename(self.spark, f"{folder}/{_MANIFEST}.partial", f"{folder}/{_MANIFEST}")
 
     def load(self, kind: type[M], name: str, lang: str = "en") -> M:
-        """The model saved as ``name`` for ``lang``, or else for all languages."""
-        for language in (lang, MULTILINGUAL):
-            home = self._home(name, language)
-            if version := self._latest_version(f"{home}/v*/{_MANIFEST}"):
-                return self._read(kind, name, f"{home}/v{version}")
-        model = kind.from_store_tables(self, name, lang)
-        if model is None:
+        """The model saved as ``name`` for ``lang``, or else for all languages.
+
+        Stages that load the same model get the same object, and so share one broadcast copy of it.
+        """
+        folder = self._latest_folder(name, lang) or self._latest_folder(name, MULTILINGUAL)
+        key = (kind, folder or (name, lang))
+        if key not in self._loaded:
+            self._loaded[key] = self._read(kind, name, folder) if folder else kind.from_store_tables(self, name, lang)
+        if self._loaded[key] is None:
             raise UnknownModel(f"No {kind.__name__} is saved as {name!r} for the language {lang!r}")
-        return model
+        return self._loaded[key]
+
+    def _latest_folder(self, name: str, lang: str) -> str | None:
+        home = self._home(name, lang)
+        version = self._highest_version(home, holding=f"/{_MANIFEST}")
+        return f"{home}/v{version}" if version else None
 
     def _home(self, name: str, lang: str) -> str:
         for part in (name, lang):
@@ -90,9 +98,9 @@ class ModelStore:
                 raise ValueError(f"{part!r} cannot name a model or language; use letters, digits and _ . + -")
         return f"{self.root}/{name}/{lang}"
 
-    def _latest_version(self, pattern: str) -> int:
-        found = (re.search(r"/v(\d+)$", path.removesuffix(f"/{_MANIFEST}")) for path in storage.glob(self.spark, pattern))
-        return max((int(match[1]) for match in found if match), default=0)
+    def _highest_version(self, home: str, holding: str = "") -> int:
+        paths = storage.glob(self.spark, f"{home}/v[0-9]*{holding}")
+        return max((int(path.removesuffix(holding).rpartition("/v")[2]) for path in paths), default=0)
 
     def _read(self, kind: type[M], name: str, folder: str) -> M:
         manifest = json.loads(storage.read_text(self.spark, f"{folder}/{_MANIFEST}"))

@@ -8,6 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from lexloom import tables
+from lexloom.concurrency import side_by_side
 from lexloom.functions.sql import literal
 from lexloom.models.classifiers import BagOfWords, TokenLabels
 from lexloom.models.embeddings import WordVectors
@@ -54,8 +55,7 @@ class Trainer:
             "statements": self.statement_language,
         }
         wanted = [name for name in names if name in recipes]
-        for name in wanted:
-            recipes[name]()
+        side_by_side(self.store.spark, [recipes[name] for name in wanted])
         return wanted
 
     def table(self, name: str) -> DataFrame:
@@ -105,8 +105,8 @@ class Trainer:
 
     def entity_cascade(self) -> None:
         """Both models of the cascade, from the same rows."""
-        self.contextual_tagger("fine_tags")
-        self.fine_labels("entity_tags")
+        recipes = [partial(self.contextual_tagger, "fine_tags"), partial(self.fine_labels, "entity_tags")]
+        side_by_side(self.store.spark, recipes)
 
     def fit_review_language(self) -> NgramModel:
         """The language model of all English reviews, not yet saved. It uses no labels."""

@@ -1,6 +1,7 @@
 """Word translation probabilities, learned from parallel sentences (Brown et al., 1993, Model 1)."""
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lexloom.functions import text
 from lexloom.functions.sql import literal, quoted
-from lexloom.joins import Join, join_for
+from lexloom.joins import Join, Lookup, join_for
 from lexloom.models.labels import collect_labels
 from lexloom.models.store import Model
 from lexloom.storage import checkpoint
@@ -63,12 +64,12 @@ class TranslationTable(Model):
     def for_language(self, target_lang: str) -> Self:
         return type(self)(self.probabilities.where(f"target_lang = {literal(target_lang)}"))
 
-    def best_words(self) -> DataFrame:
-        """(source_word, target_word) with each word's likeliest translation; ties go to the smallest."""
+    @cached_property
+    def best_words(self) -> Lookup:
+        """Each source word's likeliest translation; ties go to the smallest."""
         score = f"CAST(probability * if(target_word = source_word, {_COPY_PREFERENCE}, 1) AS FLOAT)"
-        return self.probabilities.groupBy("source_word").agg(
-            F.expr(f"min(struct(-{score}, target_word)).target_word AS target_word")
-        )
+        best = F.expr(f"min(struct(-{score}, target_word)).target_word")
+        return Lookup(self.probabilities.groupBy("source_word").agg(best))
 
 
 def _distinct_pairs(pairs: DataFrame, source_col: str, target_col: str, lang_col: str) -> DataFrame:

@@ -1,92 +1,19 @@
-"""Extractive question answering: the stage, and the model of where answers start and end."""
+"""The stage for extractive question answering."""
 
-from dataclasses import dataclass, replace
-from typing import Self
+from dataclasses import dataclass
 
-from lexloom.annotations import CHUNK, DOCUMENT, TOKEN, Layer, Worksheet
+from lexloom.annotations import CHUNK, TOKEN, Layer, Worksheet
 from lexloom.functions import arrays, text
 from lexloom.functions.sql import let
-from lexloom.models.bayes import NaiveBayes
+from lexloom.models.answers import INSIDE, START, AnswerSpans, relevant_sentences
 from lexloom.operators.base import Annotator
 from lexloom.operators.chunks import source_text
 from lexloom.operators.documents import split_documents
 
-_START, _INSIDE, _OUTSIDE = "start", "inside", "outside"
-
-# A sentence is relevant if it matches the question at least this well, relative to the best one.
-_MIN_RELEVANCE = 0.6
 # How many units of log odds a sentence's relevance is worth to its tokens.
 _RELEVANCE_WEIGHT = 40
 
 
-class AnswerSpans(NaiveBayes):
-    """Tells from the kind of question and a token's surroundings whether an answer starts or goes on there."""
-
-    @staticmethod
-    def features(asked: str, tokens: Layer) -> str:
-        """Names and numbers are reduced to their shape, so what is learned carries over to new ones."""
-        shape = r"CASE WHEN token RLIKE '^\\p{N}' THEN '0' WHEN token != lower(token) THEN 'X' ELSE 'x' END"
-
-        def near(values: str, j: str) -> str:
-            return f"if(get(sentences, {j}) = sentences[i], get({values}, {j}), '|')"
-
-        before, after = near("forms", "i - 1"), near("forms", "i + 1")
-        of_token = f"""array(
-            concat_ws(' ', 'shape', opening, shapes[i]),
-            concat_ws(' ', 'shapes', {near('shapes', 'i - 1')}, shapes[i], {near('shapes', 'i + 1')}),
-            concat_ws(' ', 'form', forms[i], {before}),
-            concat_ws(' ', 'before', opening, {before}),
-            concat_ws(' ', 'after', opening, {after}),
-            concat_ws(' ', 'further', opening, {near('forms', 'i - 2')}, {before}))"""
-        return let(
-            f"transform(shapes, (shape, i) -> {of_token})",
-            asked=asked,
-            opening="array_join(slice(asked, 1, 2), ' ')",
-            tokens=tokens.result,
-            sentences=tokens.sentence,
-            shapes=f"transform(tokens, token -> concat({shape}, if(array_contains(asked, lower(token)), '?', '')))",
-            forms="zip_with(tokens, shapes, (token, shape) -> if(startswith(shape, 'x'), token, shape))",
-        )
-
-    @classmethod
-    def fit(cls, sheet: Worksheet, question_col: str, context_col: str, answer_col: str) -> Self:
-        """Learns from the rows whose marked answer, a plain column, stands in a relevant sentence."""
-        asked, sentences = _relevant_sentences(sheet, question_col, context_col)
-        answer = f"nullif(trim({sheet.column(answer_col)}), '')"
-        marks = sheet.define(f"""zip_with({sentences.result}, {sentences.begin},
-            (sentence, origin) -> origin + nullif(instr(sentence, {answer}), 0) - 1)""")
-        marked = replace(sentences, metadata={**sentences.metadata, "mark": marks})
-        tokens = split_documents(sheet, marked, text.TOKEN, TOKEN)
-        labels = f"""zip_with({tokens.begin}, {tokens.metadata['mark']}, (begin, mark) -> CASE
-            WHEN begin = mark THEN '{_START}'
-            WHEN begin > mark AND begin < mark + length({answer}) THEN '{_INSIDE}'
-            ELSE '{_OUTSIDE}' END)"""
-        labels = let(f"if(array_contains(labels, '{_START}'), labels, array())", labels=labels)
-        return cls.from_examples(arrays.unnest(sheet.df, [], "i", label=labels, features=cls.features(asked, tokens)))
-
-
-def _relevant_sentences(sheet: Worksheet, question_col: str, context_col: str) -> tuple[str, Layer]:
-    """The question's words, and the sentences of the context that share most with it.
-
-    A shared word counts for more, the fewer sentences of this context hold it.
-    """
-    question, context = sheet.find([question_col], DOCUMENT), sheet.find([context_col], DOCUMENT)
-    asked = sheet.define(text.words(f"array_join({question.result}, ' ')"))
-    sentences = split_documents(sheet, context, text.sentence_pattern(), DOCUMENT)
-    relevance = let(
-        "transform(scores, score -> if(size(asked) = 0, 0, (score + 1e-9) / (best + 1e-9)))",
-        asked=f"array_distinct({asked})",
-        shared=f"transform({sentences.result}, sentence -> array_intersect(asked, {text.words('sentence')}))",
-        weights="""map_from_arrays(asked, transform(asked, word ->
-            log1p(size(shared) / (size(filter(shared, words -> array_contains(words, word))) + 1e-9))))""",
-        scores="transform(shared, words -> aggregate(words, 0D, (score, word) -> score + weights[word]))",
-        best="array_max(scores)",
-    )
-    metadata = {"sentence": sheet.define(arrays.positions(sentences.result)), "relevance": sheet.define(relevance)}
-    flags = f"transform({metadata['relevance']}, relevance -> relevance >= {_MIN_RELEVANCE})"
-    return asked, sheet.filtered(replace(sentences, metadata=metadata), flags)
-
-
 @dataclass(eq=False)
 class QuestionAnswerer(Annotator):
     """Marks a run of whole tokens in the context as the answer; the inputs are question and context.
@@ -100,7 +27,7 @@ class QuestionAnswerer(Annotator):
     def build(self, sheet: Worksheet) -> Layer:
         if len(self.input_cols) != 2:
             raise ValueError("Question answering takes two inputs: the question and its context")
-        asked, sentences = _relevant_sentences(sheet, *self.input_cols)
+        asked, sentences = relevant_sentences(sheet, *self.input_cols)
         tokens = split_documents(sheet, sentences, text.TOKEN, TOKEN)
         scores = sheet.define(self.model.log_scores(sheet, self.model.features(asked, tokens))) + ".vector"
         span = sheet.define(self._span(scores, tokens))
@@ -111,13 +38,13 @@ class QuestionAnswerer(Annotator):
 
     def _span(self, scores: str, tokens: Layer) -> str:
         """An array of at most one (first, last): the likeliest start, extended while the answer goes on."""
-        start_odds = f"{self._odds(_START)} + {_RELEVANCE_WEIGHT} * relevance"
+        start_odds = f"{self._odds(START)} + {_RELEVANCE_WEIGHT} * relevance"
         ends_here = "NOT coalesce(get(goes_on, i + 1) AND get(sentences, i + 1) = sentences[i], false)"
         span = let(
             f"array(named_struct('first', first, 'last', filter(sequence(first, size(odds) - 1), i -> {ends_here})[0]))",
             odds=f"zip_with({scores}, {tokens.metadata['relevance']}, (score, relevance) -> {start_odds})",
             first="CAST(array_position(odds, array_max(odds)) AS INT) - 1",
-            goes_on=f"transform({scores}, score -> {self._odds(_INSIDE)} > 0)",
+            goes_on=f"transform({scores}, score -> {self._odds(INSIDE)} > 0)",
             sentences=tokens.sentence,
         )
         return f"if(size({scores}) = 0, array(), {span})"

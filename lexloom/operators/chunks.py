@@ -71,7 +71,7 @@ def _chunk_bounds(tags: Layer) -> str:
             'lasts', filter(inside, i -> NOT {joined('i', 'i + 1')}))""",
         tags=tags.result,
         segments=tags.segment,
-        inside=f"filter(sequence(0, size(tags)), i -> {is_entity('i')})",
+        inside=f"filter(sequence(0, size(tags)), i -> get(tags, i) != 'O' AND {is_entity('i')})",
     )
 
 

@@ -97,7 +97,7 @@ class DocumentNormalizer(Annotator):
         if not self.patterns:
             return documents
         found = actions[self.action](sheet, documents)
-        return sheet.filtered(found, f"transform({found.result}, document -> document != '')")
+        return sheet.filtered(found, found.result, "document -> document != ''")
 
     def _clean(self, sheet: Worksheet, documents: Layer) -> Layer:
         cleaned = "document"

@@ -9,11 +9,9 @@ import pyarrow as pa
 from lexloom.annotations import DOCUMENT, SENTENCE_EMBEDDINGS, TOKEN, WORD_EMBEDDINGS, Layer, Worksheet
 from lexloom.functions import arrays, text, vectors
 from lexloom.functions.batches import lengths, run_starts
-from lexloom.joins import look_up
-from lexloom.models.embeddings import WordVectors
+from lexloom.models.embeddings import WordVectors, ending_key
 from lexloom.operators.base import Annotator
 
-_ENDING_CHARS = 3
 _NEIGHBOUR_WEIGHT = 0.25
 
 
@@ -29,7 +27,7 @@ class WordEmbeddings(Annotator):
     def build(self, sheet: Worksheet) -> Layer:
         tokens = sheet.find(self.input_cols, TOKEN)
         words = tokens.result if self.case_sensitive else text.lowered(tokens.result)
-        embeddings = look_up(sheet, words, self.model.entries).then(
+        embeddings = self.model.by_word.values(sheet, words).then(
             partial(_static, dimension=self.model.dimension), vectors.FLOAT_EMBEDDINGS
         )
         return replace(tokens, kind=WORD_EMBEDDINGS, embeddings=embeddings, storage_ref=self.model.storage_ref)
@@ -57,10 +55,8 @@ class ContextualEmbeddings(Annotator):
     def build(self, sheet: Worksheet) -> Layer:
         tokens = sheet.find(self.input_cols, TOKEN)
         words = tokens.result if self.case_sensitive else sheet.define(text.lowered(tokens.result))
-        # No word holds a space, so endings can share the table with the words behind one.
-        keys = f"concat({words}, transform({words}, word -> concat(' ', right(word, {_ENDING_CHARS}))))"
-        endings = self.model.by_ending(_ENDING_CHARS).selectExpr("concat(' ', ending)", "vector")
-        embeddings = look_up(sheet, keys, self.model.entries.union(endings)).then(
+        keys = f"concat({words}, transform({words}, word -> {ending_key('word')}))"
+        embeddings = self.model.by_word_or_ending.values(sheet, keys).then(
             partial(_in_context, dimension=self.model.dimension), vectors.FLOAT_EMBEDDINGS, tokens.segment
         )
         space = self.storage_ref or f"{self.model.storage_ref}_in_context"
@@ -91,7 +87,7 @@ class SentenceEmbeddings(Annotator):
     def build(self, sheet: Worksheet) -> Layer:
         documents = sheet.find(self.input_cols, DOCUMENT)
         words = sheet.define(f"transform({documents.result}, document -> {text.words('document')})")
-        embeddings = look_up(sheet, f"flatten({words})", self.model.entries).then(
+        embeddings = self.model.by_word.values(sheet, f"flatten({words})").then(
             partial(vectors.pool, dimension=self.model.dimension, mean=True),
             vectors.DOUBLE_EMBEDDINGS,
             arrays.sizes(words),

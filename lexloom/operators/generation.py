@@ -62,7 +62,7 @@ class TextGenerator(Annotator):
             end=sheet.define(f"transform({results}, result -> length(result) - 1)"),
             metadata={**documents.metadata, "n_tokens": sheet.define(arrays.sizes(new_tokens))},
         )
-        return sheet.filtered(generated, f"transform({results}, result -> result != '')")
+        return sheet.filtered(generated, results, "result -> result != ''")
 
     def _rules(self) -> Decoding:
         if not 0 <= self.min_output_length <= self.max_output_length:

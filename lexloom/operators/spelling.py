@@ -5,7 +5,6 @@ from dataclasses import dataclass, replace
 from lexloom.annotations import TOKEN, Layer, Worksheet
 from lexloom.functions import arrays, text
 from lexloom.functions.sql import let
-from lexloom.joins import look_up
 from lexloom.models.spelling import SpellingModel, correction_key, deletion_keys, is_word, pair_key
 from lexloom.operators.base import Annotator
 
@@ -28,7 +27,7 @@ class SpellChecker(Annotator):
     def build(self, sheet: Worksheet) -> Layer:
         tokens = sheet.find(self.input_cols, TOKEN)
         words = sheet.define(text.lowered(tokens.result))
-        word_counts = sheet.define(look_up(sheet, words, self.model.vocabulary))
+        word_counts = sheet.define(self.model.word_counts.values(sheet, words))
         candidates = self._candidates(sheet, words, word_counts)
         supported = arrays.regroup(self._supported(sheet, candidates, words, word_counts), arrays.sizes(candidates))
         best = f"transform({supported}, options -> array_max(options))"
@@ -39,7 +38,7 @@ class SpellChecker(Annotator):
         """Per token, the known words one edit away from it; none for a token that is known itself."""
         keys = sheet.define(f"""zip_with({words}, {word_counts}, (word, n) ->
             if(n IS NULL AND {is_word('word')}, {deletion_keys('word')}, array()))""")
-        similar = sheet.define(look_up(sheet, f"flatten({keys})", self.model.similar))
+        similar = sheet.define(self.model.similar_words.values(sheet, f"flatten({keys})"))
         swapped = "exists(sequence(1, length(word)), k -> other = overlay(word PLACING reverse(substring(word, k, 2)) FROM k))"
         return sheet.define(f"""zip_with({words}, {arrays.regroup(similar, arrays.sizes(keys))}, (word, lists) ->
             filter(array_distinct(flatten(array_compact(lists))), other -> levenshtein(word, other) = 1 OR {swapped}))""")
@@ -56,7 +55,7 @@ class SpellChecker(Annotator):
             correction_key("words[o.i]", "o.word"),
         ]
         all_keys = let(f"flatten(transform({options}, o -> array({', '.join(keys)})))", words=words)
-        counts = sheet.define(look_up(sheet, all_keys, self.model.counts))
+        counts = sheet.define(self.model.all_counts.values(sheet, all_keys))
         own, before, after, precedents = (f"coalesce(counts[{len(keys)} * j + {k}], 0)" for k in range(len(keys)))
 
         def lift(together: str, neighbour: str) -> str:

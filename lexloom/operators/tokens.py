@@ -10,14 +10,11 @@ from lexloom.annotations import DOCUMENT, TOKEN, Layer, Worksheet
 from lexloom.functions import porter, text
 from lexloom.functions.batches import BatchCall, map_distinct
 from lexloom.functions.sql import let, literal
-from lexloom.joins import look_up
+from lexloom.joins import Lookup
 from lexloom.models.lexicon import LemmaDictionary, StopWords
 from lexloom.operators.base import Annotator, Stage, annotate, as_list
 from lexloom.operators.documents import DocumentAssembler, SentenceDetector, split_documents
 
-# A stop list up to this length becomes part of the query plan, which keeps the stage in the JVM.
-MAX_INLINE_WORDS = 2000
-
 
 @dataclass(eq=False)
 class Tokenizer(Annotator):
@@ -65,7 +62,7 @@ class Normalizer(Annotator):
         tokens = replace(tokens, result=sheet.define(f"transform({tokens.result}, token -> {cleaned})"))
         if not self.cleanup_patterns:
             return tokens
-        return sheet.filtered(tokens, f"transform({tokens.result}, token -> token != '')")
+        return sheet.filtered(tokens, tokens.result, "token -> token != ''")
 
 
 @dataclass(eq=False)
@@ -77,17 +74,14 @@ class StopWordsCleaner(Annotator):
 
     def build(self, sheet: Worksheet) -> Layer:
         tokens = sheet.find(self.input_cols, TOKEN)
-        key = "word" if self.case_sensitive else "lower(word)"
-        stop_words = self.model.words.selectExpr(f"{key} AS word")
-        listed = stop_words.take(MAX_INLINE_WORDS + 1)
-        if not listed:
-            return tokens
-        if len(listed) <= MAX_INLINE_WORDS:
-            choices = ", ".join(sorted({literal(row.word) for row in listed}))
-            return sheet.filtered(tokens, f"transform({tokens.result}, word -> {key} NOT IN ({choices}))")
-        keys = f"transform({tokens.result}, word -> {key})"
-        hits = sheet.define(look_up(sheet, keys, stop_words.distinct().selectExpr("word", "true")))
-        return sheet.filtered(tokens, f"transform({hits}, hit -> hit IS NULL)")
+        key, column = ("word", "word") if self.case_sensitive else ("lower(word)", "lowered")
+        listed = self.model.short_list
+        if listed is None:
+            table = Lookup(self.model.spellings.select(column).distinct().selectExpr(column, "true"))
+            hits = sheet.define(table.values(sheet, f"transform({tokens.result}, word -> {key})"))
+            return sheet.filtered(tokens, hits, "hit -> hit IS NULL")
+        choices = ", ".join(sorted({literal(row[column]) for row in listed}))
+        return sheet.filtered(tokens, tokens.result, f"word -> {key} NOT IN ({choices})") if listed else tokens
 
 
 @dataclass(eq=False)
@@ -110,7 +104,7 @@ class Lemmatizer(Annotator):
 
     def build(self, sheet: Worksheet) -> Layer:
         tokens = sheet.find(self.input_cols, TOKEN)
-        lemmas = sheet.define(look_up(sheet, text.lowered(tokens.result), self.model.lemmas))
+        lemmas = sheet.define(self.model.by_form.values(sheet, text.lowered(tokens.result)))
         results = sheet.define(f"zip_with({lemmas}, {tokens.result}, (lemma, token) -> coalesce(lemma, token))")
         matched = sheet.define(f"transform({lemmas}, lemma -> lemma IS NOT NULL)")
         return replace(tokens, result=results, metadata={**tokens.metadata, "matched": matched})

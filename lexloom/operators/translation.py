@@ -5,7 +5,6 @@ from dataclasses import dataclass, replace
 from lexloom.annotations import DOCUMENT, Layer, Worksheet
 from lexloom.functions import arrays, text
 from lexloom.functions.sql import literal
-from lexloom.joins import look_up
 from lexloom.models.translation import TranslationTable
 from lexloom.operators.base import Annotator
 
@@ -26,7 +25,7 @@ class Translator(Annotator):
         documents = sheet.find(self.input_cols, DOCUMENT)
         groups = sheet.define(f"transform({documents.result}, document -> {text.tokens('document')})")
         tokens = sheet.define(f"flatten({groups})")
-        found = sheet.define(look_up(sheet, text.lowered(tokens), self.model.best_words()))
+        found = sheet.define(self.model.best_words.values(sheet, text.lowered(tokens)))
         written = f"if(word IS NULL OR word = lower(token), token, {text.cased_like('word', 'token')})"
         translated = arrays.regroup(f"zip_with({found}, {tokens}, (word, token) -> {written})", arrays.sizes(groups))
         joined = f"regexp_replace(array_join(words, ' '), {literal(_LOOSE_SPACE)}, '')"

@@ -63,8 +63,7 @@ def spanish_translations(spark: SparkSession, data_dir: str) -> DataFrame:
 def translations_with_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts of three tables in Spanish and with their sentiment, from one run with two branches."""
     trainer = Trainer.for_folder(spark, data_dir)
-    trainer.translation("es")
-    trainer.review_sentiment()
+    trainer.learn(["translation_en_es", "review_sentiment"])
     reviews = ("reviews", "review_id", "content", f"{_HELD_OUT} AND lang = 'en'")
     return _run_and_save(trainer, "custom", _texts(trainer, *_sentences_to_translate("es"), reviews)).drop("text")
 
@@ -126,7 +125,6 @@ def sampled_continuations(spark: SparkSession, data_dir: str) -> DataFrame:
 def continuations_from_named_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prompt continued from the one of two saved language models that the preset names."""
     trainer = Trainer.for_folder(spark, data_dir)
-    trainer.review_language()
-    trainer.statement_language()
+    trainer.learn(["reviews", "statements"])
     generated = _run_and_save(trainer, "generate_named", trainer.table("prompts"))
     return generated.selectExpr("prompt_id", "nullif(generation, '') AS generation")

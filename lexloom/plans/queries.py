@@ -1,14 +1,13 @@
 """Ready-made queries that run declared stage lists and report on runs."""
 
 import time
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from lexloom import duckdb_sql as duck
 from lexloom import storage, tables
+from lexloom.concurrency import in_background
 from lexloom.operators.base import annotate
 from lexloom.plans import reports
 from lexloom.plans.incremental import BatchOutput, monthly_batches
@@ -42,13 +41,12 @@ def sentences_after_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     n_partitions = 4 * spark.sparkContext.defaultParallelism
     request = RunRequest(tables.table_path(data_dir, "documents"), "sentences", n_partitions)
     first = Run(spark, request, workspace)
-    with ThreadPoolExecutor(max_workers=1) as thread:
-        running = thread.submit(inheritable_thread_target(spark)(first.execute))
-        while not running.done() and not first.is_writing:
-            time.sleep(0.01)
-        first.stop()
-        with suppress(RunStopped):
-            running.result()
+    running = in_background(spark, first.execute)
+    while not running.done() and not first.is_writing:
+        time.sleep(0.01)
+    first.stop()
+    with suppress(RunStopped):
+        running.result()
     saved = run_job(spark, request, workspace).output
     return saved.selectExpr("doc_id", "size(sentences) AS n_sentences", "sentences")
 

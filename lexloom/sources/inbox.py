@@ -3,7 +3,7 @@
 import io
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from typing import Self
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType, StructType
 from lexloom.functions.batches import group
 from lexloom.functions.sql import literal, quoted
 from lexloom.functions.text import has_text
-from lexloom.joins import join_for
+from lexloom.joins import Join, join_for
 from lexloom.sources.files import AVRO_SOURCE, DELIMITED, READABLE, WORKBOOKS
 from lexloom.sources.records import RECORD_COLUMNS, json_object, typed
 from lexloom.sources.workbooks import RECORD_SCHEMA, workbook_records
@@ -54,7 +54,8 @@ class Inbox:
 
         A JSON line that is not one whole object has no values and stands in ``corrupt_line``.
         """
-        records = self._records(formats).where("NOT is_receipt").join(self.manifest, "file_name")
+        records = self._records(formats).where("NOT is_receipt")
+        records = self._join(records, self.manifest, ["file_name"], ["cells", "corrupt_line"], "inner")
         carried = [name for name in self.manifest.columns if name != "field_sep"]
         return typed(records, schema, before=carried, after=["corrupt_line"])
 
@@ -83,6 +84,14 @@ class Inbox:
             )
         )
 
+    @cached_property
+    def _join(self) -> Join:
+        return join_for(self.manifest)
+
+    @cached_property
+    def _listing(self) -> DataFrame:
+        return self.manifest.sparkSession.read.format("binaryFile").load(self.folder)
+
     def _format(self, file_name: str) -> str:
         if self.file_format:
             return literal(self.file_format.lower())
@@ -93,7 +102,7 @@ class Inbox:
         return f"{self._format(file_name)} IN ({', '.join(map(literal, formats))})"
 
     def _files(self, formats: Sequence[str]) -> DataFrame:
-        files = self.manifest.sparkSession.read.format("binaryFile").load(self.folder).where(self._is_of(formats))
+        files = self._listing.where(self._is_of(formats))
         return files.selectExpr(f"{_FILE_NAME} AS file_name", f"{self._format(_FILE_NAME)} AS file_format", "content")
 
     def _records(self, formats: Sequence[str]) -> DataFrame:
@@ -126,7 +135,7 @@ class Inbox:
         body = "CAST(if(startswith(content, X'EFBBBF'), substring(content, 4), content) AS STRING)"
         record = pattern(rf"(?!\r?\n|\z){field}(?:\QSEP\E{field})*+")
         return (
-            join_for(separators)(self._files(formats), separators, ["file_name"], ["file_name"], "inner")
+            self._join(self._files(formats), separators, ["file_name"], ["file_name"], "inner")
             .selectExpr(
                 "*", pattern(rf"({field})\QSEP\E") + " AS field_pattern", f"regexp_extract_all({body}, {record}, 0) AS lines"
             )

@@ -1,10 +1,13 @@
 """Ready-made queries that save a table of a data folder in one format and return what was saved."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexloom import duckdb_sql as duck
 from lexloom import storage, tables
+from lexloom.concurrency import side_by_side
 from lexloom.functions.batches import small_table
 from lexloom.operators.tokens import tokenized
 from lexloom.sources.files import UnsupportedFormat, read_table, save_and_read, write_table
@@ -98,18 +101,23 @@ def delta_save_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def save_mode_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five saves of the mixed-type table to one path do under the four modes, in three formats."""
-    table, steps = tables.scan(spark, data_dir, "mixed_rows"), []
-    for file_format in ("csv", "json", "parquet"):
-        path = _output(spark, f"mixed_rows.{file_format}")
+    table = tables.scan(spark, data_dir, "mixed_rows")
+
+    def five_saves(file_format: str) -> list[tuple]:
+        path, steps = _output(spark, f"mixed_rows.{file_format}"), []
         for step_no, mode in enumerate(["error", "append", "ignore", "error", "overwrite"], start=1):
             try:
                 outcome = "written" if write_table(table, path, mode=mode) else "skipped"
             except FileExistsError:
                 outcome = "refused"
-            counts = read_table(spark, path, schema=table.schema).selectExpr("count(*)", "count(DISTINCT row_id)").first()
+            saved = read_table(spark, path, schema=table.schema)
+            counts = saved.selectExpr("count(*)", "count(DISTINCT row_id)").first()
             steps.append((file_format, step_no, mode, outcome, *counts))
+        return steps
+
+    by_format = side_by_side(spark, [partial(five_saves, name) for name in ("csv", "json", "parquet")])
     schema = "file_format string, step_no int, save_mode string, outcome string, n_rows bigint, n_ids bigint"
-    return small_table(spark, steps, schema)
+    return small_table(spark, [step for steps in by_format for step in steps], schema)
 
 
 SAVE_MODE_OUTCOMES_SQL = """

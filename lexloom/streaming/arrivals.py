@@ -28,9 +28,16 @@ def read_arrivals(
     return spark.readStream.load(folder, file_format, schema, maxFilesPerTrigger=files_per_batch, **options)
 
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter, progress: str) -> None:
-    """Handles, batch by batch, all that arrived since the ``progress`` folder was last used, and stops."""
-    with _defaults(spark, _DISK_STATE):
+def catch_up(spark: SparkSession, writer: DataStreamWriter, progress: str, state_partitions: int | None = None) -> None:
+    """Handles, batch by batch, all that arrived since the ``progress`` folder was last used, and stops.
+
+    A stream keeps the ``state_partitions`` of its first start for life; by default they are the
+    session's shuffle partitions.
+    """
+    settings = {key: value for key, value in _DISK_STATE.items() if spark.conf.get(key, None) is None}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    with _temporarily(spark, settings):
         query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -39,13 +46,16 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter, progress: str) -> No
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Applies the settings that the session leaves open. A stream keeps those that it started with."""
-    left_open = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in left_open:
-        spark.conf.set(key, settings[key])
+def _temporarily(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so they can be put back right after."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in left_open:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

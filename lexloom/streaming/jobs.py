@@ -79,7 +79,9 @@ def follow_run_totals(stage_metrics: DataFrame, table: KeyedTable, progress: str
 
 
 def _keep_current(totals: DataFrame, table: KeyedTable, progress: str) -> None:
-    catch_up(totals.sparkSession, totals.writeStream.outputMode("update").foreachBatch(table.upsert), progress)
+    """The state is split as finely as the table, so ``n_buckets`` sizes both."""
+    writer = totals.writeStream.outputMode("update").foreachBatch(table.upsert)
+    catch_up(totals.sparkSession, writer, progress, state_partitions=table.n_buckets)
 
 
 def _save_batch(batch: DataFrame, output: str, batch_id: int) -> None:

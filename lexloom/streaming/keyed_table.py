@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexloom import storage
 from lexloom.functions.sql import quoted
@@ -25,27 +26,32 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Inserts or replaces the rows of ``changes``. The signature suits ``foreachBatch``."""
-        staged, rows = f"{self.path}/staged", f"{self.path}/rows"
+        marker = f"{self._staged}/_batch_{batch_id}"
         changes = changes.selectExpr("*", f"pmod(hash({quoted(self.key)}), {self.n_buckets}) AS {_BUCKET}").persist()
         try:
-            # This also computes the whole batch, without which a stream cannot save its state.
-            buckets = [row[0] for row in changes.select(_BUCKET).distinct().collect()]
-            if not buckets:
-                return
-            marker = f"{staged}/_batch_{batch_id}"
+            # This computes the whole batch, also a repeated one; without that a stream cannot save its state.
+            touched = [bucket for (bucket,) in changes.select(_BUCKET).distinct().collect()]
             if not storage.exists(self.spark, marker):
-                merged = changes
-                if storage.exists(self.spark, rows):
-                    current = self.spark.read.schema(changes.schema).parquet(rows)
-                    current = current.where(f"{_BUCKET} IN ({', '.join(map(str, buckets))})")
-                    unchanged = current.join(changes, current[self.key].eqNullSafe(changes[self.key]), "anti")
-                    merged = changes.unionByName(unchanged)
-                merged.write.parquet(staged, "overwrite")
+                self._merged(changes, touched).write.parquet(self._staged, "overwrite")
                 storage.write_bytes(self.spark, marker, b"")
         finally:
             changes.unpersist()
-        by_bucket = self.spark.read.schema(changes.schema).parquet(staged).hint("rebalance", _BUCKET)
-        by_bucket.write.option("partitionOverwriteMode", "dynamic").parquet(rows, "overwrite", partitionBy=_BUCKET)
+        staged = self.spark.read.schema(changes.schema).parquet(self._staged).hint("rebalance", _BUCKET)
+        staged.write.option("partitionOverwriteMode", "dynamic").parquet(self._rows, "overwrite", partitionBy=_BUCKET)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/rows").drop(_BUCKET)
+        """The current rows. Read them between batches, since a batch replaces files."""
+        return self.spark.read.schema(self.spark.read.parquet(self._staged).schema).parquet(self._rows).drop(_BUCKET)
+
+    @property
+    def _rows(self) -> str:
+        return f"{self.path}/rows"
+
+    @property
+    def _staged(self) -> str:
+        return f"{self.path}/staged"
+
+    def _merged(self, changes: DataFrame, buckets: list[int]) -> DataFrame:
+        storage.make_folder(self.spark, self._rows)
+        current = self.spark.read.schema(changes.schema).parquet(self._rows).where(F.col(_BUCKET).isin(buckets))
+        return changes.unionByName(current.join(changes, current[self.key].eqNullSafe(changes[self.key]), "anti"))

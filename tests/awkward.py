@@ -30,6 +30,7 @@ TEXTS = [
     "Pay $5, $12.50 or $3.5 at http://a.example/$7<br> or https://b.example\x0bnow",
     "good good excellent. Lebovia Inc.\nLebovia Rohovik bad",
     "one\n\n\ntwo \n three",
+    "Loose . ends Inc.  \n ! e.g. ?x ... Dr. ",
     "-".join(["ab"] * 3000),
     "The lamp in Rohovik is really good. " * 400,
 ]

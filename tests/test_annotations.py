@@ -17,7 +17,7 @@ from tests.frames import column, physical_plan, texts, word_vectors
 
 
 def entity_stages(spark):
-    tagger = LinearClassifier(["LOC", "O"], [[1, 0], [0, 1]], [0, 0], 2, "plane")
+    tagger = LinearClassifier(["LOC", "O"], [[1, 0], [0, 1]], [0, 0], "plane")
     return [
         DocumentAssembler("text", "document"),
         SentenceDetector("document", "sentence"),

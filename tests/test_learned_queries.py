@@ -10,9 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from lexloom.models import queries as models
+from lexloom.models.training import Trainer
 from lexloom.plans import preset_queries as presets
+from lexloom.plans.stage_lists import Catalogue
 from tests import plain
 from tests.compare import assert_same_rows, result_rows, table_rows
+from tests.frames import texts
 
 
 def held_out(data_dir, name):
@@ -238,6 +241,15 @@ def test_contextual_vectors_vary_with_the_context_but_keep_the_word(spark, small
     assert cosines[same].mean() > cosines[~same].mean() + 0.2
 
 
+def test_every_preset_copes_with_a_partition_that_holds_no_text(spark, small_dir):
+    trainer, catalogue = Trainer.for_folder(spark, small_dir), Catalogue.presets()
+    stage_lists = [catalogue[key] for key in catalogue.declarations]
+    trainer.learn({stage.model_name for stage_list in stage_lists for stage in stage_list.stages})
+    for stage_list in stage_lists:
+        (row,) = stage_list.run(texts(spark, [" "]), trainer.store).drop("id", "text").collect()
+        assert all(value in ("", []) for value in row)
+
+
 @pytest.mark.parametrize(
     ("query", "name"),
     [

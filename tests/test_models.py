@@ -8,6 +8,7 @@ from pyspark.ml.linalg import DenseVector
 
 from lexloom import tables
 from lexloom.functions.batches import small_table
+from lexloom.models.answers import AnswerSpans
 from lexloom.models.classifiers import BagOfWords, LanguageProfiles, TokenLabels
 from lexloom.models.embeddings import WordVectors
 from lexloom.models.lexicon import StopWords
@@ -15,7 +16,7 @@ from lexloom.models.linear import LinearClassifier, fit_document_classifier
 from lexloom.models.spelling import SpellingModel
 from lexloom.models.store import MULTILINGUAL, UnknownModel
 from lexloom.models.translation import TranslationTable
-from lexloom.operators.answering import AnswerSpans, QuestionAnswerer
+from lexloom.operators.answering import QuestionAnswerer
 from lexloom.operators.base import annotate
 from lexloom.operators.classifiers import (
     LanguageDetector,
@@ -109,7 +110,7 @@ def test_case_sensitive_vectors_miss_other_spellings(spark):
 
 
 def test_a_classifier_refuses_vectors_of_another_space(spark):
-    vectors, other = word_vectors(spark, up=[0, 1]), LinearClassifier(["a"], [[0, 0]], [0], 2, "sphere")
+    vectors, other = word_vectors(spark, up=[0, 1]), LinearClassifier(["a"], [[0, 0]], [0], "sphere")
     with pytest.raises(ValueError, match="expects vectors of the space 'sphere'"):
         run(spark, ["up"], SentenceEmbeddings("document", "s", vectors), SentimentClassifier("s", "out", other))
     with pytest.raises(ValueError, match="expects vectors of the space 'sphere'"):
@@ -118,14 +119,14 @@ def test_a_classifier_refuses_vectors_of_another_space(spark):
 
 def test_tags_are_always_a_valid_sequence(spark):
     vectors = word_vectors(spark, b=[1, 0, 0], i=[0, 1, 0], p=[0, 0, 1])
-    tagger = LinearClassifier(["B-LOC", "I-LOC", "I-PER"], np.eye(3).tolist(), [0, 0, 0], 3, "plane")
+    tagger = LinearClassifier(["B-LOC", "I-LOC", "I-PER"], np.eye(3).tolist(), [0, 0, 0], "plane")
     df = run(spark, ["i i b i p x i\ni", "i"], WordEmbeddings("token", "w", vectors), NerTagger("w", "tag", tagger))
     assert column(df, "array_join(tag.result, ' ')") == ["B-LOC I-LOC B-LOC I-LOC B-PER O B-LOC B-LOC", "B-LOC"]
 
 
 @pytest.mark.parametrize("batch_size", [1, 100])
 def test_vector_scores_break_ties_and_skip_unusable_vectors(spark, batch_size):
-    model = LinearClassifier(["a", "b"], [[1, 0], [0, 1]], [0, 0], 2, "plane")
+    model = LinearClassifier(["a", "b"], [[1, 0], [0, 1]], [0, 0], "plane")
     values = [[1, 1], [0, 1000], None, [1], [1, None], [1, math.nan], [-math.inf, 1]]
     df = small_table(spark, list(enumerate(values)), "id int, v array<float>").coalesce(1)
     scored = column(score_vectors(df, "v", model, batch_size), "struct(predicted, confidence)")
@@ -199,3 +200,10 @@ def test_an_answer_is_found_at_the_end_of_a_long_context(spark, either_way):
     QuestionAnswerer(["asked", "given"], "out", model).apply(asking)
     found = [[(a.result, a.begin) for a in answers] for answers in column(asking.to_frame(), "out")]
     assert found == [[("La  Paz", context.index("La  Paz"))], [], [], [("x", 0)]]
+
+
+def test_questions_can_be_answered_without_any_marked_answer(spark, store):
+    df = small_table(spark, [(0, "Who founded Acme?", "It is 1990. Acme was founded by Ann Lee.")], "id int, q string, c string")
+    answerer = QuestionAnswerer(["asked", "given"], "out", store.load(AnswerSpans, "untrained"))
+    answered = annotate(df, [MultiDocumentAssembler(["q", "c"], ["asked", "given"]), answerer]).to_frame()
+    assert column(answered, "out.result") == [["Ann Lee"]]

@@ -47,7 +47,7 @@ def test_exact_median_equals_the_plain_one(spark):
 
 @pytest.mark.parametrize("n_partitions", [1, 70])
 def test_sums_of_many_tasks_are_merged(spark, n_partitions):
-    total = sum_over_batches(spark.range(0, 50, 1, n_partitions), lambda ids: np.array([len(ids), ids.sum().as_py()]), (2,))
+    total = sum_over_batches(spark.range(0, 50, 1, n_partitions), lambda ids: np.array([len(ids), ids.sum().as_py()]))
     assert total.tolist() == [50, 1225]
 
 

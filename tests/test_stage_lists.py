@@ -89,7 +89,7 @@ def test_scratch_columns_are_dropped_and_other_annotations_stay(spark):
 
 def test_the_vector_space_of_contextual_vectors_defaults_to_the_model_name(spark, store):
     store.save("tiny", word_vectors(spark, rome=[1, 0, 0]))
-    store.save("places", LinearClassifier(["LOC", "O"], [[1, 0, 0], [0, 0, 0]], [0, 0.5], 3, "tiny"))
+    store.save("places", LinearClassifier(["LOC", "O"], [[1, 0, 0], [0, 0, 0]], [0, 0.5], "tiny"))
     stages = [
         ASSEMBLER,
         stage("tokenizer", "document", "token"),

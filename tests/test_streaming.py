@@ -65,7 +65,7 @@ def test_daily_counts_survive_late_and_repeated_reviews_and_a_crash(spark, deliv
         return small_table(spark, rows, "review_id bigint, content string, created_at timestamp, arrived_at timestamp")
 
     january, june = datetime(2025, 1, 1, 23, 30, tzinfo=UTC), datetime(2025, 6, 1, tzinfo=UTC)
-    classifier = LinearClassifier(["negative", "positive"], [[-1], [1]], [0, 0], 1, "plane")
+    classifier = LinearClassifier(["negative", "positive"], [[-1], [1]], [0, 0], "plane")
     job = SentimentScorer(word_vectors(spark, good=[1], bad=[-1]), classifier), KeyedTable(spark, str(tmp_path / "days"), "review_day", 2)
     progress = str(tmp_path / "progress")
     jobs.follow_daily_sentiment(deliver(reviews((1, "good", january, january), (2, "bad", None, june))), *job, progress)

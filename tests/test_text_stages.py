@@ -8,8 +8,8 @@ from hypothesis import strategies as st
 from lexloom.functions import arrays
 from lexloom.functions.batches import small_table
 from lexloom.functions.sql import literal
+from lexloom.models import lexicon
 from lexloom.models.lexicon import LEXICON, LemmaDictionary, StopWords
-from lexloom.operators import tokens as token_stages
 from lexloom.operators.base import annotate
 from lexloom.operators.chunks import Chunk2Doc, NerConverter, TagAssembler
 from lexloom.operators.documents import DocumentAssembler, DocumentNormalizer, MultiDocumentAssembler, SentenceDetector
@@ -80,7 +80,7 @@ def test_normalizer_keeps_source_spans_and_drops_emptied_tokens(spark):
 
 @pytest.mark.parametrize("inline_limit", [2000, 1])
 def test_stop_words_from_a_short_or_a_long_list(spark, monkeypatch, either_way, inline_limit):
-    monkeypatch.setattr(token_stages, "MAX_INLINE_WORDS", inline_limit)
+    monkeypatch.setattr(lexicon, "MAX_INLINE_WORDS", inline_limit)
     words = StopWords.of(spark, ["The", "it's", "it's"])
     stages = StopWordsCleaner("token", "any_case", words), StopWordsCleaner("token", "exact", words, case_sensitive=True)
     df = tokenized(texts(spark, ["The the It's end", "the", None]), "text", *stages).to_frame()
