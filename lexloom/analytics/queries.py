@@ -94,7 +94,8 @@ def article_entity_index(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = tables.load(spark, data_dir, "wiki_lines").where(shards.is_shard("shard_path"))
     articles = shards.parse_articles(lines).where("id IS NOT NULL AND text IS NOT NULL")
     mentioned = EntityFinder.load(tables.open_store(spark, data_dir)).mentions(articles, "text")
-    return save_and_read(entities.entity_index(mentioned), f"{storage.scratch_folder(spark, 'output')}/entities.parquet")
+    path = f"{storage.scratch_folder(spark, 'output')}/entities.parquet"
+    return save_and_read(entities.entity_index(mentioned), path)
 
 
 _ARTICLES = f"(SELECT DISTINCT id, text FROM {duck.SHARD_LINES} WHERE id IS NOT NULL AND text IS NOT NULL)"
@@ -119,7 +120,8 @@ def widespread_lemmas_by_polarity(spark: SparkSession, data_dir: str) -> DataFra
     """For each polarity, the 50 lemmas that the most English reviews hold."""
     store = tables.open_store(spark, data_dir)
     reviews = tables.load(spark, data_dir, "reviews").where("lang = 'en' AND polarity IS NOT NULL")
-    lemmas = _english_terms(reviews, "content", store, Lemmatizer("terms", "terms", store.load(LemmaDictionary, LEXICON)))
+    lemmatizer = Lemmatizer("terms", "terms", store.load(LemmaDictionary, LEXICON))
+    lemmas = _english_terms(reviews, "content", store, lemmatizer)
     counts = vocabulary.term_counts(lemmas.select("review_id", "polarity", "terms").distinct(), "polarity", "terms")
     return top_per_group(counts, ["polarity"], "n_documents DESC, term", 50, "term_rank").selectExpr(
         "polarity", "term_rank", "term AS lemma", "n_documents AS n_reviews", "n_occurrences"
@@ -130,7 +132,8 @@ WIDESPREAD_LEMMAS_BY_POLARITY_SQL = f"""
     SELECT polarity, CAST(row_number() OVER (PARTITION BY polarity ORDER BY n_reviews DESC, lemma) AS INT) AS term_rank,
         lemma, n_reviews, n_occurrences
     FROM (
-        SELECT polarity, coalesce(lemma, word) AS lemma, count(DISTINCT review_id) AS n_reviews, count(*) AS n_occurrences
+        SELECT polarity, coalesce(lemma, word) AS lemma,
+            count(DISTINCT review_id) AS n_reviews, count(*) AS n_occurrences
         FROM (
             SELECT review_id, polarity, unnest({duck.terms('content')}) AS word
             FROM (SELECT DISTINCT * FROM reviews WHERE lang = 'en' AND polarity IS NOT NULL), {duck.STOP_LISTS})

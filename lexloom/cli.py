@@ -78,8 +78,11 @@ def _store(spark: SparkSession, options: argparse.Namespace) -> ModelStore:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a stage list over a file or a SQL query, save the result and write a report."""
-    source = SqlSource.from_settings(json.loads(storage.read_text(spark, options.input))) if options.sql else options.input
-    catalogue = Catalogue.from_json(storage.read_text(spark, options.catalogue)) if options.catalogue else Catalogue.presets()
+    source, catalogue = options.input, Catalogue.presets()
+    if options.sql:
+        source = SqlSource.from_settings(json.loads(storage.read_text(spark, options.input)))
+    if options.catalogue:
+        catalogue = Catalogue.from_json(storage.read_text(spark, options.catalogue))
     request = RunRequest(
         source,
         options.model_key,
@@ -95,7 +98,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         multiline=not options.single_line,
         time_stages=options.time_stages,
     )
-    result = run_job(spark, request, Workspace(options.output_dir, options.report_dir, _store(spark, options), catalogue))
+    workspace = Workspace(options.output_dir, options.report_dir, _store(spark, options), catalogue)
+    result = run_job(spark, request, workspace)
     for title, preview in (("Input", result.input_preview), ("Output", result.output_preview)):
         print(f"{title} preview:", *(f"  {row!s:.200}" for row in preview), sep="\n")
     print(f"{result.summary['input_rows']} rows in {result.summary['duration_sec']} s")
@@ -118,7 +122,8 @@ def _import_vectors(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _import_network(spark: SparkSession, options: argparse.Namespace) -> None:
     """Save an ONNX export with its tokenizer as a named model."""
-    _store(spark, options).save(options.name, ImportedModel.from_export(spark, options.export, storage_ref=options.name))
+    network = ImportedModel.from_export(spark, options.export, storage_ref=options.name)
+    _store(spark, options).save(options.name, network)
 
 
 def _convert(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -42,7 +42,8 @@ def _with_context(
     kept = rows.columns
     rows = rows.selectExpr("*", f"'' AS {name}")
     for size in range(1, rules.context_size + 1):
-        tails = rows.selectExpr("*", f"if(size({words}) >= {size}, array_join(slice({words}, -{size}, {size}), ' '), NULL) AS tail")
+        tail = f"if(size({words}) >= {size}, array_join(slice({words}, -{size}, {size}), ' '), NULL)"
+        tails = rows.selectExpr("*", f"{tail} AS tail")
         matched = salted_join(tails, contexts.selectExpr("context AS tail", "true AS is_context"), ["tail"], spread_by)
         rows = matched.selectExpr(*kept, f"if(is_context, tail, {name}) AS {name}")
     return rows

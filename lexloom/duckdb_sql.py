@@ -106,7 +106,9 @@ def predictions(vectors: str, key: str, classifier: str) -> str:
 
 def entities(table: str, text: str, *carried: str) -> str:
     """One row per entity that the saved tagger finds, with its type, name and span."""
-    word_types = predictions(f"(SELECT entry AS word, weights AS vector FROM {model('static_32')})", "word", "entity_linear")
+    word_types = predictions(
+        f"(SELECT entry AS word, weights AS vector FROM {model('static_32')})", "word", "entity_linear"
+    )
     columns = ", ".join(["row_no", *carried])
     return f"""(
         SELECT {columns}, label AS entity, string_agg(word, ' ' ORDER BY piece_no) AS name,

@@ -76,7 +76,9 @@ class AnswerSpans(NaiveBayes):
 
         shapes = ["X", "x", "0", "X?", "x?", "0?", "|"]
         rows = [(f"shapes {a} {b} {c}", scores(a, b)) for a, b, c in product(shapes, repeat=3)]
-        return cls([INSIDE, OUTSIDE, START], [0.0, 1.0, 0.0], small_table(spark, rows, "feature string, scores array<float>"))
+        return cls(
+            [INSIDE, OUTSIDE, START], [0.0, 1.0, 0.0], small_table(spark, rows, "feature string, scores array<float>")
+        )
 
     @classmethod
     def from_store_tables(cls, store: ModelStore, name: str, lang: str) -> Self | None:

@@ -44,11 +44,9 @@ class WordVectors(Model):
 
         Lines with another number of values than most, such as a count header, are left out.
         """
-        parsed = (
-            spark.read.text(path)
-            .selectExpr("split(trim(value), ' +') AS parts")
-            .selectExpr("parts[0] AS word", "transform(slice(parts, 2, size(parts)), v -> try_cast(v AS FLOAT)) AS vector")
-        )
+        lines = spark.read.text(path).selectExpr("split(trim(value), ' +') AS parts")
+        values = "transform(slice(parts, 2, size(parts)), value -> try_cast(value AS FLOAT))"
+        parsed = lines.selectExpr("parts[0] AS word", f"{values} AS vector")
         dimension = parsed.selectExpr("mode(size(vector))").first()[0]
         if not dimension:
             raise ValueError(f"{path} holds no word vectors")
@@ -101,7 +99,8 @@ class WordVectors(Model):
     def by_word_or_ending(self) -> Lookup:
         """The words, and under each ``ending_key`` the mean vector of the words that end so."""
         means = ", ".join(f"CAST(avg(get(vector, {i})) AS FLOAT)" for i in range(self.dimension))
-        return Lookup(self.entries.union(self.vectors.groupBy(F.expr(ending_key("word"))).agg(F.expr(f"array({means})"))))
+        endings = self.vectors.groupBy(F.expr(ending_key("word"))).agg(F.expr(f"array({means})"))
+        return Lookup(self.entries.union(endings))
 
 
 def ending_key(word: str) -> str:

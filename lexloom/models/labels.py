@@ -23,4 +23,6 @@ def collect_labels(per_label: DataFrame) -> list[Row]:
 def fully_tagged(df: DataFrame, *tag_cols: str) -> DataFrame:
     """The rows whose tag arrays are equally long and hold no null."""
     columns = list(map(quoted, tag_cols))
-    return df.where(" AND ".join(f"array_compact({tags}) = {tags} AND size({tags}) = size({columns[0]})" for tags in columns))
+    return df.where(
+        " AND ".join(f"array_compact({tags}) = {tags} AND size({tags}) = size({columns[0]})" for tags in columns)
+    )

@@ -46,7 +46,8 @@ def fit(examples: DataFrame, features: Callable[..., np.ndarray], penalty: float
         targets = labels[1:] if len(labels) == 2 else labels
 
         def sums_at(trial: np.ndarray | int) -> np.ndarray:
-            return sum_over_batches(examples, partial(_batch_sums, features=features, targets=targets, coefficients=trial))
+            batch_sums = partial(_batch_sums, features=features, targets=targets, coefficients=trial)
+            return sum_over_batches(examples, batch_sums)
 
         coefficients, loss, n_examples = _minimise(sums_at, penalty, max_passes)
     finally:

@@ -59,9 +59,8 @@ class NgramModel(Model):
         counted = replace(self, followers=checkpoint(self.followers))
         totals = counted.followers.groupBy("context").agg(F.expr("sum(n_occurrences) AS total"))
         kept = counted.top_followers(limit).followers
-        return replace(
-            self, followers=kept.join(totals, "context").selectExpr(*kept.columns, "n_occurrences / total AS probability")
-        )
+        followers = kept.join(totals, "context").selectExpr(*kept.columns, "n_occurrences / total AS probability")
+        return replace(self, followers=followers)
 
     def nucleus(self, top_p: float, temperature: float) -> DataFrame:
         """(context, next_token, log_chance) for the followers that may be drawn.
@@ -91,5 +90,7 @@ class NgramModel(Model):
         return (
             join_for(cuts)(self.followers, cuts, ["context"], ["next_token"], "inner")
             .where("n_occurrences >= lowest")
-            .selectExpr("context", "next_token", f"ln(n_occurrences / highest) / {temperature!r}D - ln(kept) AS log_chance")
+            .selectExpr(
+                "context", "next_token", f"ln(n_occurrences / highest) / {temperature!r}D - ln(kept) AS log_chance"
+            )
         )

@@ -81,7 +81,8 @@ _WEIGHTED_VECTORS = f"""(
     JOIN {duck.model('static_32')} USING (entry))"""
 WEIGHTED_STATEMENT_VECTORS_SQL = f"""
     SELECT statement_id, coalesce(n_known, 0) AS n_known, vector AS embedding
-    FROM statements LEFT JOIN {duck.mean_vectors(_STATEMENT_WORDS, 'statement_id', _WEIGHTED_VECTORS)} USING (statement_id)"""
+    FROM statements
+    LEFT JOIN {duck.mean_vectors(_STATEMENT_WORDS, 'statement_id', _WEIGHTED_VECTORS)} USING (statement_id)"""
 
 
 def knowledge_sentence_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

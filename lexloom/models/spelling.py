@@ -52,7 +52,9 @@ class SpellingModel(Model):
 
     @classmethod
     def fit(cls, df: DataFrame, text_col: str, proofread_col: str) -> Self:
-        rows = df.selectExpr(f"{text.words(quoted(text_col))} AS typed", f"{text.words(quoted(proofread_col))} AS meant")
+        rows = df.selectExpr(
+            f"{text.words(quoted(text_col))} AS typed", f"{text.words(quoted(proofread_col))} AS meant"
+        )
         pairs = f"zip_with(meant, slice(meant, 2, size(meant)), (a, b) -> {pair_key('a', 'b')})"
         corrections = f"zip_with(typed, meant, (a, b) -> if(a != b, {correction_key('a', 'b')}, NULL))"
         keys = f"array_compact(concat(meant, {pairs}, if(size(typed) = size(meant), {corrections}, array())))"

@@ -72,7 +72,9 @@ class Trainer:
     def fit_translation(self, target_lang: str) -> TranslationTable:
         """English into ``target_lang``, not yet saved. With word order as a guide, three iterations settle it."""
         pairs = self.train_rows("parallel_texts").where(f"target_lang = {literal(target_lang)}")
-        return TranslationTable.fit(pairs, "source_text", "target_text", "target_lang", iterations=3, order_preference=4)
+        return TranslationTable.fit(
+            pairs, "source_text", "target_text", "target_lang", iterations=3, order_preference=4
+        )
 
     def translation(self, target_lang: str) -> TranslationTable:
         return self.keep(f"translation_en_{target_lang}", self.fit_translation(target_lang))
@@ -81,7 +83,8 @@ class Trainer:
         """Polarity from the mean word vector of a text, learned from the distinct English reviews."""
         reviews = self.train_rows("reviews").where("lang = 'en' AND polarity IN ('positive', 'negative')")
         vectors = self.store.load(WordVectors, STATIC_VECTORS)
-        sheet = annotate(reviews, [DocumentAssembler("content", "document"), SentenceEmbeddings("document", "vector", vectors)])
+        stages = [DocumentAssembler("content", "document"), SentenceEmbeddings("document", "vector", vectors)]
+        sheet = annotate(reviews, stages)
         return self.keep("review_sentiment", fit_document_classifier(sheet, "vector", "polarity", id_col="review_id"))
 
     def identity_classes(self) -> BagOfWords:

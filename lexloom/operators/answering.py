@@ -34,14 +34,16 @@ class QuestionAnswerer(Annotator):
         begins = sheet.define(arrays.pick(tokens.begin, f"{span}.first"))
         ends = sheet.define(arrays.pick(tokens.end, f"{span}.last"))
         results = sheet.define(text.cut(source_text(sheet.layer(self.input_cols[1])), begins, ends))
-        return Layer(CHUNK, results, begins, ends, {"sentence": sheet.define(arrays.pick(tokens.sentence, f"{span}.first"))})
+        sentence = sheet.define(arrays.pick(tokens.sentence, f"{span}.first"))
+        return Layer(CHUNK, results, begins, ends, {"sentence": sentence})
 
     def _span(self, scores: str, tokens: Layer) -> str:
         """An array of at most one (first, last): the likeliest start, extended while the answer goes on."""
         start_odds = f"{self._odds(START)} + {_RELEVANCE_WEIGHT} * relevance"
         ends_here = "NOT coalesce(get(goes_on, i + 1) AND get(sentences, i + 1) = sentences[i], false)"
+        last = f"filter(sequence(first, size(odds) - 1), i -> {ends_here})[0]"
         span = let(
-            f"array(named_struct('first', first, 'last', filter(sequence(first, size(odds) - 1), i -> {ends_here})[0]))",
+            f"array(named_struct('first', first, 'last', {last}))",
             odds=f"zip_with({scores}, {tokens.metadata['relevance']}, (score, relevance) -> {start_odds})",
             first="CAST(array_position(odds, array_max(odds)) AS INT) - 1",
             goes_on=f"transform({scores}, score -> {self._odds(INSIDE)} > 0)",

@@ -102,4 +102,6 @@ class TextGenerator(Annotator):
         if self.top_p < 1 or rules.beam_size > 1:
             return model.nucleus(self.top_p, temperature)
         # A single continuation only compares followers of one context, so they need no common scale.
-        return model.followers.selectExpr("context", "next_token", f"ln(n_occurrences) / {temperature!r}D AS log_chance")
+        return model.followers.selectExpr(
+            "context", "next_token", f"ln(n_occurrences) / {temperature!r}D AS log_chance"
+        )

@@ -11,7 +11,15 @@ from lexloom.operators.base import Stage, annotate
 from lexloom.operators.chunks import Chunk2Doc, NerConverter, TagAssembler
 from lexloom.operators.documents import DocumentAssembler, DocumentNormalizer, MultiDocumentAssembler, SentenceDetector
 from lexloom.operators.finishers import Finisher, annotation_rows
-from lexloom.operators.tokens import Lemmatizer, Normalizer, Stemmer, StopWordsCleaner, Tokenizer, by_document, tokenized
+from lexloom.operators.tokens import (
+    Lemmatizer,
+    Normalizer,
+    Stemmer,
+    StopWordsCleaner,
+    Tokenizer,
+    by_document,
+    tokenized,
+)
 
 MARKUP_PATTERNS = (r"(?is)<script.*?</script>", r"(?is)<style.*?</style>", r"(?s)<!--.*?-->", r"<[^>]*>", r"\s+")
 PRICE_PATTERN = r"\$[0-9]+(?:\.[0-9]{2})?"
@@ -102,7 +110,10 @@ def normalized_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     cleaned = sheet.layer("cleaned")
     return sheet.select(
-        "review_id", default_tokens=sheet.layer("lowered").result, clean_tokens=cleaned.result, clean_begins=cleaned.begin
+        "review_id",
+        default_tokens=sheet.layer("lowered").result,
+        clean_tokens=cleaned.result,
+        clean_begins=cleaned.begin,
     )
 
 
@@ -110,7 +121,8 @@ NORMALIZED_TOKENS_SQL = rf"""
     SELECT review_id, {duck.words('content')} AS default_tokens,
         coalesce(clean_tokens, []) AS clean_tokens, coalesce(clean_begins, []) AS clean_begins
     FROM reviews LEFT JOIN (
-        SELECT review_id, list(clean ORDER BY piece_no) AS clean_tokens, list(begin_pos ORDER BY piece_no) AS clean_begins
+        SELECT review_id, list(clean ORDER BY piece_no) AS clean_tokens,
+            list(begin_pos ORDER BY piece_no) AS clean_begins
         FROM (
             SELECT *, regexp_replace(piece, '[^\p{{L}}\p{{N}}]', '', 'g') AS clean
             FROM {duck.spans('(SELECT DISTINCT * FROM reviews)', 'content', duck.TOKEN, 'review_id')})
@@ -221,7 +233,9 @@ def finished_sentences_and_tokens(spark: SparkSession, data_dir: str) -> DataFra
         Finisher(["sentence", "token"]),
         by_sentence=True,
     )
-    return sheet.select("review_id", "sentence", "token", "token_array", token_sentences=sheet.column("token_array_metadata"))
+    return sheet.select(
+        "review_id", "sentence", "token", "token_array", token_sentences=sheet.column("token_array_metadata")
+    )
 
 
 FINISHED_SENTENCES_AND_TOKENS_SQL = f"""
@@ -262,7 +276,8 @@ _TAGGED_CHUNKS = f"""(
             FROM {duck.spans('tagged_texts', 'text', duck.TOKEN, 'text_id', 'text', 'entity_tags')}))
     WHERE entity IS NOT NULL
     GROUP BY text_id, chunk_no, entity)"""
-TAGGED_ENTITIES_SQL = f"SELECT text_id, chunk_no, entity, chunk, first AS begin_pos, last AS end_pos FROM {_TAGGED_CHUNKS}"
+TAGGED_ENTITIES_SQL = f"""
+    SELECT text_id, chunk_no, entity, chunk, first AS begin_pos, last AS end_pos FROM {_TAGGED_CHUNKS}"""
 
 
 def entity_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,7 +294,8 @@ def entity_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ENTITY_DOCUMENTS_SQL = f"""
-    SELECT text_id, chunk_no, 'document' AS annotator_type, chunk AS chunk_doc, tokens AS chunk_tokens, begins AS token_begins
+    SELECT text_id, chunk_no, 'document' AS annotator_type, chunk AS chunk_doc,
+        tokens AS chunk_tokens, begins AS token_begins
     FROM {_TAGGED_CHUNKS}"""
 
 
@@ -312,9 +328,8 @@ def review_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten reviews as they go into a run, and the first eight as they come out of it."""
     head = rows.first_rows(tables.scan(spark, data_dir, "reviews").select("review_id", "content"), 10, "review_id")
     annotated = tokenized(head, "content", Finisher("token", "tokens")).to_frame()
-    return annotated.selectExpr("explode(if(place <= 8, array('input', 'output'), array('input'))) AS side", "*").selectExpr(
-        "side", "place", "review_id", "content", "if(side = 'output', tokens, NULL) AS tokens"
-    )
+    sides = annotated.selectExpr("*", "explode(if(place <= 8, array('input', 'output'), array('input'))) AS side")
+    return sides.selectExpr("side", "place", "review_id", "content", "if(side = 'output', tokens, NULL) AS tokens")
 
 
 REVIEW_PREVIEWS_SQL = f"""

@@ -39,15 +39,15 @@ class SpellChecker(Annotator):
         keys = sheet.define(f"""zip_with({words}, {word_counts}, (word, n) ->
             if(n IS NULL AND {is_word('word')}, {deletion_keys('word')}, array()))""")
         similar = sheet.define(self.model.similar_words.values(sheet, f"flatten({keys})"))
-        swapped = "exists(sequence(1, length(word)), k -> other = overlay(word PLACING reverse(substring(word, k, 2)) FROM k))"
+        swapped = "overlay(word PLACING reverse(substring(word, k, 2)) FROM k)"
+        one_edit = f"levenshtein(word, other) = 1 OR exists(sequence(1, length(word)), k -> other = {swapped})"
         return sheet.define(f"""zip_with({words}, {arrays.regroup(similar, arrays.sizes(keys))}, (word, lists) ->
-            filter(array_distinct(flatten(array_compact(lists))), other -> levenshtein(word, other) = 1 OR {swapped}))""")
+            filter(array_distinct(flatten(array_compact(lists))), other -> {one_edit}))""")
 
     def _supported(self, sheet: Worksheet, candidates: str, words: str, word_counts: str) -> str:
         """All candidates of a row in one array of (support, word)."""
-        options = sheet.define(
-            f"flatten(transform({candidates}, (found, i) -> transform(found, word -> named_struct('i', i, 'word', word))))"
-        )
+        options = sheet.define(f"""flatten(transform({candidates}, (found, i) ->
+            transform(found, word -> named_struct('i', i, 'word', word))))""")
         keys = [
             "o.word",
             pair_key("get(words, o.i - 1)", "o.word"),
@@ -62,7 +62,8 @@ class SpellChecker(Annotator):
             by_chance = f"{own} / {self.model.n_tokens} * coalesce(get(word_counts, {neighbour}), 0)"
             return f"({together} + 0.5D) / ({by_chance} + 0.5D)"
 
-        support = f"{lift(before, 'o.i - 1')} * {lift(after, 'o.i + 1')} * {own} * (1 + {_PRECEDENT_WEIGHT} * {precedents})"
+        fit = f"{lift(before, 'o.i - 1')} * {lift(after, 'o.i + 1')}"
+        support = f"{fit} * {own} * (1 + {_PRECEDENT_WEIGHT} * {precedents})"
         return let(
             f"transform({options}, (o, j) -> named_struct('support', {support}, 'word', o.word))",
             counts=counts,

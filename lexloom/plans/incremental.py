@@ -23,7 +23,9 @@ def monthly_batches(df: DataFrame, time_col: str) -> dict[str, DataFrame]:
 
     def batch(first_day: date) -> DataFrame:
         following = (first_day + timedelta(days=31)).replace(day=1)
-        return df.where(f"{column} >= TIMESTAMP '{first_day} 00:00:00Z' AND {column} < TIMESTAMP '{following} 00:00:00Z'")
+        return df.where(
+            f"{column} >= TIMESTAMP '{first_day} 00:00:00Z' AND {column} < TIMESTAMP '{following} 00:00:00Z'"
+        )
 
     return {first_day.isoformat()[:7]: batch(first_day) for (first_day,) in sorted(months)}
 

@@ -3,7 +3,7 @@
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, MapType, StructType, UserDefinedType
+from pyspark.sql.types import ArrayType, MapType, StructField, StructType, UserDefinedType
 
 from lexloom import storage
 from lexloom.functions.sql import quoted
@@ -152,16 +152,17 @@ def compact(spark: SparkSession, source: str, target: str, *, n_files: int = 1,
 
 
 def _flattened(df: DataFrame) -> DataFrame:
-    nested = (ArrayType, MapType, StructType, UserDefinedType)
-    return df.selectExpr(
-        *(
-            f"to_json({quoted(column.name)}) AS {quoted(column.name)}" if isinstance(column.dataType, nested) else quoted(column.name)
-            for column in df.schema
-        )
-    )
+    def flat(column: StructField) -> str:
+        name = quoted(column.name)
+        is_nested = isinstance(column.dataType, (ArrayType, MapType, StructType, UserDefinedType))
+        return f"to_json({name}) AS {name}" if is_nested else name
+
+    return df.selectExpr(*map(flat, df.schema))
 
 
 def _require_delta(spark: SparkSession) -> None:
-    missing = [f"{key}={value}" for key, value in _DELTA_SETTINGS.items() if value not in (spark.conf.get(key, None) or "")]
+    missing = [
+        f"{key}={value}" for key, value in _DELTA_SETTINGS.items() if value not in (spark.conf.get(key, None) or "")
+    ]
     if missing:
         raise UnsupportedFormat(f"Delta tables need a session with {' and '.join(missing)}")

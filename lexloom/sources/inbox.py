@@ -136,21 +136,21 @@ class Inbox:
         record = pattern(rf"(?!\r?\n|\z){field}(?:\QSEP\E{field})*+")
         return (
             self._join(self._files(formats), separators, ["file_name"], ["file_name"], "inner")
-            .selectExpr(
-                "*", pattern(rf"({field})\QSEP\E") + " AS field_pattern", f"regexp_extract_all({body}, {record}, 0) AS lines"
-            )
+            .selectExpr("*", pattern(rf"({field})\QSEP\E") + " AS field_pattern")
+            .selectExpr("*", f"regexp_extract_all({body}, {record}, 0) AS lines")
             .selectExpr("*", f"{cells('get(lines, 0)')} AS names")
             .selectExpr("*", "explode(slice(lines, 2, size(lines))) AS line")
             .selectExpr("file_name", "names", f"{cells('line')} AS cells")
         )
 
     def _json_records(self, formats: Sequence[str]) -> DataFrame:
-        lines = self.manifest.sparkSession.read.text(self.folder).where(f"{self._is_of(formats)} AND {has_text('value')}")
+        lines = self.manifest.sparkSession.read.text(self.folder).where(self._is_of(formats)).where(has_text("value"))
+        variants = f"map_values({json_object('value', 'variant')})"
         return lines.selectExpr(f"{_FILE_NAME} AS file_name", "value", f"{json_object('value')} AS fields").selectExpr(
             "file_name",
             "map_keys(fields) AS names",
             "map_values(fields) AS cells",
-            f"transform(map_values({json_object('value', 'variant')}), v -> schema_of_variant(v) = 'STRING') AS is_text",
+            f"transform({variants}, v -> schema_of_variant(v) = 'STRING') AS is_text",
             "if(fields IS NULL, value, NULL) AS corrupt_line",
         )
 
@@ -160,8 +160,8 @@ class Inbox:
     def _avro_records(self, formats: Sequence[str]) -> DataFrame:
         """Spark's Avro source takes one schema at a time, so there is one scan for each that occurs."""
         spark = self.manifest.sparkSession
-        files = self._files(formats).select("file_name", F.arrow_udf(_avro_schemas, "string")("content").alias("schema"))
-        files = files.where("schema IS NOT NULL")
+        own_schema = F.arrow_udf(_avro_schemas, "string")("content").alias("schema")
+        files = self._files(formats).select("file_name", own_schema).where("schema IS NOT NULL")
         schemas = [row.schema for row in files.select("schema").distinct().take(MAX_AVRO_SCHEMAS + 1)]
         if len(schemas) > MAX_AVRO_SCHEMAS:
             raise ValueError(f"An inbox may hold Avro files of at most {MAX_AVRO_SCHEMAS} different schemas")
@@ -186,15 +186,18 @@ def _with_all_columns(records: DataFrame) -> DataFrame:
         "corrupt_line": "CAST(NULL AS STRING)",
         "is_receipt": "false",
     }
-    return records.selectExpr("*", *(f"{sql} AS {name}" for name, sql in defaults.items() if name not in records.columns))
+    return records.selectExpr(
+        "*", *(f"{sql} AS {name}" for name, sql in defaults.items() if name not in records.columns)
+    )
 
 
 def _open_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     receipt = pa.RecordBatch.from_pylist([{}], RECORD_SCHEMA)
     for batch in batches:
         for name, file_format, content in zip(*(column.to_pylist() for column in batch.columns)):
+            records = workbook_records(content) if file_format in WORKBOOKS else _table_records(content, file_format)
             try:
-                parts = list(workbook_records(content) if file_format in WORKBOOKS else _table_records(content, file_format))
+                parts = list(records)
             except (ImportError, MemoryError):
                 raise
             except Exception:
@@ -212,7 +215,8 @@ def _table_records(content: bytes, file_format: str) -> Iterator[pa.RecordBatch]
     for batch in table.to_batches(5000):
         n_rows, width = batch.shape
         by_column = pa.concat_arrays([_as_strings(column) for column in batch.columns])
-        cells = group(by_column.take(np.arange(n_rows * width).reshape(width, n_rows).T.ravel()), np.full(n_rows, width))
+        by_row = by_column.take(np.arange(n_rows * width).reshape(width, n_rows).T.ravel())
+        cells = group(by_row, np.full(n_rows, width))
         is_text = [column.type in (pa.string(), pa.large_string()) for column in batch.columns]
         yield pa.record_batch([pa.repeat(batch.column_names, n_rows), cells, pa.repeat(is_text, n_rows)], RECORD_SCHEMA)
 

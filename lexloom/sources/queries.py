@@ -96,7 +96,9 @@ def delta_save_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
         reviews, outcome, reason = _through_own_schema(reviews, "reviews.delta"), "written", None
     except UnsupportedFormat as refusal:
         outcome, reason = "refused", str(refusal)
-    return reviews.agg(F.lit(outcome).alias("outcome"), F.lit(reason).cast("string").alias("reason"), F.expr("count(*) AS n_rows"))
+    return reviews.agg(
+        F.lit(outcome).alias("outcome"), F.lit(reason).cast("string").alias("reason"), F.expr("count(*) AS n_rows")
+    )
 
 
 def save_mode_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

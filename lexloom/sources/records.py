@@ -59,11 +59,15 @@ def infer_schema(records: DataFrame) -> StructType:
     )
     if len(columns) > MAX_COLUMNS:
         raise ValueError(f"The files have more than {MAX_COLUMNS} different columns; give a schema")
-    definitions = [f"{quoted(row.name)} {next((name for name in _TYPE_PATTERNS if row[name]), 'string')}" for row in columns]
+    definitions = [
+        f"{quoted(row.name)} {next((name for name in _TYPE_PATTERNS if row[name]), 'string')}" for row in columns
+    ]
     return StructType.fromDDL(", ".join(definitions)) if definitions else StructType()
 
 
-def typed(records: DataFrame, schema: StructType | str | None, before: Sequence[str] = (), after: Sequence[str] = ()) -> DataFrame:
+def typed(
+    records: DataFrame, schema: StructType | str | None, before: Sequence[str] = (), after: Sequence[str] = ()
+) -> DataFrame:
     """The columns of ``schema``, matched by name. An absent or ill-fitting value gives null."""
     if schema is None:
         schema = infer_schema(records)

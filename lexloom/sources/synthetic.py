@@ -34,7 +34,8 @@ def trial_table(spark: SparkSession, n_rows: int, seed: int = 42, n_partitions:
         return f"element_at(array({', '.join(map(literal, values))}), {integer(stream, 1, len(values))})"
 
     def sentence(stream: str, fewest: int, most: int) -> str:
-        words = f"transform(sequence(1, {integer(stream, fewest, most)}), place -> {choice(f'{stream}, place', _WORDS)})"
+        word = choice(f"{stream}, place", _WORDS)
+        words = f"transform(sequence(1, {integer(stream, fewest, most)}), place -> {word})"
         return let("concat(upper(left(words, 1)), substring(words, 2), '.')", words=f"array_join({words}, ' ')")
 
     normal = f"sqrt(-2 * ln({uniform('10')})) * cos({math.tau!r}D * {uniform('11')})"

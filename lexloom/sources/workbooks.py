@@ -5,7 +5,15 @@ from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, DateType, NumericType, StructField, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    NumericType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from lexloom import storage
 from lexloom.functions.sql import literal, quoted
@@ -48,7 +56,8 @@ def write_workbooks(df: DataFrame, folder: str, mode: str = "overwrite", rows_pe
     parts = storage.file_sizes(df.sparkSession, f"{folder}/part-*.txt")
     for part, size in parts.items():
         if not size:
-            storage.write_bytes(df.sparkSession, part, xlsx.pack([header_xml.replace(_ROW_NUMBER, "1")]), overwrite=True)
+            header_only = xlsx.pack([header_xml.replace(_ROW_NUMBER, "1")])
+            storage.write_bytes(df.sparkSession, part, header_only, overwrite=True)
         storage.rename(df.sparkSession, part, part.removesuffix(".txt") + ".xlsx")
 
 

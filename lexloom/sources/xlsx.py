@@ -92,7 +92,8 @@ def _cells(row: ElementTree.Element, shared: list[str], date_styles: set[str], e
             column = column * 26 + ord(letter) - ord("A") + 1
         skipped = column - 1 - len(values)
         kind = cell.get("t", "n")
-        value = _text(cell) if kind == "inlineStr" else next((part.text for part in cell if part.tag.endswith("}v")), None)
+        stored = next((part.text for part in cell if part.tag.endswith("}v")), None)
+        value = _text(cell) if kind == "inlineStr" else stored
         if not value or kind == "e":
             value = None
         elif kind == "s":

@@ -15,7 +15,12 @@ from lexloom.streaming.keyed_table import KeyedTable
 
 
 def annotate_arrivals(
-    arrivals: DataFrame, stage_list: StageList, store: ModelStore | None, output: str, progress: str, by_batch: bool = False
+    arrivals: DataFrame,
+    stage_list: StageList,
+    store: ModelStore | None,
+    output: str,
+    progress: str,
+    by_batch: bool = False,
 ) -> None:
     """Runs a batch stage list, unchanged, on a stream and appends the result to Parquet.
 

@@ -45,9 +45,13 @@ _TEXT_COLUMNS = {
     "qa_pairs": ["context", "question"],
     "mixed_rows": ["text_column1", "text_column2"],
 }
-_ODD_TAGS = [None, [], ["I-PER", "I-PER", "I-LOC", "B-LOC", "B-LOC", None, "I-LOC", "B-", "X", "I-A-B"], ["B-ORG"] * 900]
+_ODD_TAGS = [
+    None, [], ["I-PER", "I-PER", "I-LOC", "B-LOC", "B-LOC", None, "I-LOC", "B-", "X", "I-A-B"], ["B-ORG"] * 900
+]
 _ODD_VECTORS = [None, [], [1.0] * 63, [None] * 64, [float("nan")] * 64, [float("inf")] + [0.0] * 63, [1e30] * 64]
-_ODD_LINES = ["[1]", "null", '"text"', "{}", '{"id": "1"} x', '{"id": "1"}{"id": "2"}', "{'id': '1'}", " \t", '{"id": "7"']
+_ODD_LINES = [
+    "[1]", "null", '"text"', "{}", '{"id": "1"} x', '{"id": "1"}{"id": "2"}', "{'id': '1'}", " \t", '{"id": "7"'
+]
 
 
 def write_tables(source: str, target: Path) -> None:

@@ -70,7 +70,9 @@ def test_wrong_wiring_is_refused(spark, stage, message):
 
 
 def test_text_stages_need_no_shuffle_no_python_and_no_unused_spans(spark, small_dir):
-    terms = Catalogue.presets()["text_profile"].run(tables.scan(spark, small_dir, "documents"), tables.open_store(spark, small_dir))
+    terms = Catalogue.presets()["text_profile"].run(
+        tables.scan(spark, small_dir, "documents"), tables.open_store(spark, small_dir)
+    )
     plan = physical_plan(terms.select("terms"))
     assert not any(word in plan for word in ("Exchange", "Python", "aggregate("))
     assert plan.count("regexp_extract_all") == 2

@@ -34,7 +34,9 @@ def test_vocabulary_sizes(spark, awkward_dir):
 def test_frequent_terms(spark, data_dir):
     lexicon = table_rows(data_dir, "lexicon")
     stop_words = {row["form"].lower() for row in lexicon if (row["entry_kind"], row["lang"]) == ("stop", "en")}
-    counts = Counter(term for row in table_rows(data_dir, "reviews") for term in plain.terms(row["content"], stop_words))
+    counts = Counter(
+        term for row in table_rows(data_dir, "reviews") for term in plain.terms(row["content"], stop_words)
+    )
     found, total = result_rows(analytics.estimated_frequent_terms(spark, data_dir)), counts.total()
     assert {row["term"] for row in found} >= {term for term, n in counts.items() if n >= 0.002 * total}
     for row in found:
@@ -43,12 +45,16 @@ def test_frequent_terms(spark, data_dir):
 
 
 def test_length_quantiles(spark, awkward_dir):
-    grouped, found = words_by_language(awkward_dir, "reviews", "content"), result_rows(analytics.estimated_review_lengths(spark, awkward_dir))
+    grouped, found = words_by_language(awkward_dir, "reviews", "content"), result_rows(
+        analytics.estimated_review_lengths(spark, awkward_dir)
+    )
     assert len(found) == len(grouped)
     for row in found:
         lengths = sorted(map(len, grouped[row["lang"]]))
         n = len(lengths)
-        assert (row["n_rows"], row["max_tokens"], row["n_over_limit"]) == (n, lengths[-1], n - bisect_right(lengths, 512))
+        assert (row["n_rows"], row["max_tokens"], row["n_over_limit"]) == (
+            n, lengths[-1], n - bisect_right(lengths, 512)
+        )
         for name, share in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
             ranks = range(bisect_left(lengths, row[name]) + 1, bisect_right(lengths, row[name]) + 1)
             assert any(abs(rank - share * n) <= 0.005 * n + 1 for rank in ranks)
@@ -107,7 +113,9 @@ def test_trial_table_has_the_stated_distributions(spark):
     correlations = table[[*ranges, "gaussian_column"]].corr().to_numpy()
     assert np.abs(correlations - np.eye(6)).max() < 5 / math.sqrt(n)
     for name, values in (("category1", "ABCD"), ("category2", "XYZ")):
-        assert dict(table[name].value_counts(normalize=True)) == pytest.approx(dict.fromkeys(values, 1 / len(values)), abs=0.015)
+        assert dict(table[name].value_counts(normalize=True)) == pytest.approx(
+            dict.fromkeys(values, 1 / len(values)), abs=0.015
+        )
     for name, counts in (("text_column1", range(3, 8)), ("text_column2", range(4, 12))):
         assert set(table[name].str.split().str.len()) == set(counts)
         assert table[name].str.fullmatch(r"[A-Z][a-z ]+\.").all()

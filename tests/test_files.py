@@ -11,7 +11,15 @@ from hypothesis import strategies as st
 
 from lexloom.functions.batches import small_table
 from lexloom.sources import xlsx
-from lexloom.sources.files import UnsupportedFormat, compact, data_files, format_of, read_table, save_and_read, write_table
+from lexloom.sources.files import (
+    UnsupportedFormat,
+    compact,
+    data_files,
+    format_of,
+    read_table,
+    save_and_read,
+    write_table,
+)
 from lexloom.sources.workbooks import write_workbooks
 from tests.awkward import TEXTS
 from tests.compare import assert_same_rows
@@ -62,14 +70,14 @@ def test_an_empty_table_can_be_saved_and_read(spark, tmp_path, extension):
 
 
 def test_the_format_comes_from_the_extension_unless_it_is_stated(spark, tmp_path):
-    assert [format_of("a.b/c.v2.CSV"), format_of("x.json.gz"), format_of("out.orc/"), format_of("x.csv", "JSON")] == [
-        "csv", "json", "orc", "json"
-    ]
+    assert list(map(format_of, ["a.b/c.v2.CSV", "x.json.gz", "out.orc/"])) == ["csv", "json", "orc"]
+    assert format_of("x.csv", "JSON") == "json"
     for path in ("x.tsv", "a.csv/x"):
         with pytest.raises(UnsupportedFormat):
             format_of(path)
     (tmp_path / "t.csv.gz").write_bytes(gzip.compress("\ufeffn;word\r\n1;a\r\n".encode()))
-    assert [row.asDict() for row in read_table(spark, str(tmp_path / "t.csv.gz"), delimiter=";").collect()] == [{"n": 1, "word": "a"}]
+    (row,) = read_table(spark, str(tmp_path / "t.csv.gz"), delimiter=";").collect()
+    assert row.asDict() == {"n": 1, "word": "a"}
     with pytest.raises(FileNotFoundError):
         read_table(spark, str(tmp_path / "absent.csv"))
 
@@ -132,8 +140,10 @@ def test_column_letters():
 def test_a_workbook_in_the_style_of_other_writers_is_read(spark, tmp_path):
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     parts = {
-        "xl/workbook.xml": f'<workbook {main} xmlns:r="urn:r"><sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>',
-        "xl/_rels/workbook.xml.rels": '<R><Relationship Id="a" Target="x.xml"/><Relationship Id="b" Target="/xl/data.xml"/></R>',
+        "xl/workbook.xml": f"""<workbook {main} xmlns:r="urn:r">
+            <sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>""",
+        "xl/_rels/workbook.xml.rels": """<Relationships>
+            <Relationship Id="a" Target="x.xml"/><Relationship Id="b" Target="/xl/data.xml"/></Relationships>""",
         "xl/sharedStrings.xml": f"""<sst {main}><si><t>code</t></si><si><t>n</t></si><si><t>day</t></si>
             <si><r><t>0</t></r><r><t>07</t></r><rPh><t>hint</t></rPh></si></sst>""",
         "xl/styles.xml": f'<styleSheet {main}><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs></styleSheet>',

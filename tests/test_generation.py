@@ -20,7 +20,9 @@ PROMPTS = ["A  b", "unknown", "e", "c c c", "x d", "a b", "a b", "", None]
 
 def generate(spark, prompts, corpus=CORPUS, n_partitions=2, order=3, **settings):
     generator = TextGenerator("document", "out", NgramModel.fit(texts(spark, corpus), "text", order), **settings)
-    sheet = annotate(texts(spark, prompts).repartition(n_partitions), [DocumentAssembler("text", "document"), generator])
+    sheet = annotate(
+        texts(spark, prompts).repartition(n_partitions), [DocumentAssembler("text", "document"), generator]
+    )
     return column(sheet.to_frame(), "get(out, 0).result")
 
 
@@ -59,7 +61,9 @@ def test_chat_replies_stay_in_the_nucleus_and_stop_at_a_full_stop(spark, awkward
     replies, took_other = dict(queries.chat_replies(spark, awkward_dir).collect()), False
     for row in table_rows(awkward_dir, "prompts"):
         text, reply = row["text"] or "", replies[row["prompt_id"]]
-        history = plain.words(text.rpartition("<|user|>")[2].partition("<|assistant|>")[0] if "<|user|>" in text else text)
+        history = plain.words(
+            text.rpartition("<|user|>")[2].partition("<|assistant|>")[0] if "<|user|>" in text else text
+        )
         assert (reply is None) == (not history)
         tokens = reply.split(" ") if reply else []
         assert "." not in tokens[:-1] and (not tokens or tokens[-1] == "." or len(tokens) == 50)
@@ -75,11 +79,15 @@ def test_chat_replies_stay_in_the_nucleus_and_stop_at_a_full_stop(spark, awkward
 
 @pytest.mark.parametrize(
     ("query", "name", "text_col"),
-    [(presets.sampled_continuations, "reviews", "content"), (presets.continuations_from_named_model, "statements", "text")],
+    [
+        (presets.sampled_continuations, "reviews", "content"),
+        (presets.continuations_from_named_model, "statements", "text"),
+    ],
 )
 def test_sampling_presets_follow_their_own_corpus(spark, data_dir, query, name, text_col):
     corpus = [plain.words(row[text_col]) for row in table_rows(data_dir, name) if row.get("lang", "en") == "en"]
-    vocabulary, adjacent = {word for text in corpus for word in text}, {pair for text in corpus for pair in pairwise(text)}
+    vocabulary = {word for text in corpus for word in text}
+    adjacent = {pair for text in corpus for pair in pairwise(text)}
     found, by_prompt = dict(query(spark, data_dir).collect()), defaultdict(list)
     for row in table_rows(data_dir, "prompts"):
         assert (found[row["prompt_id"]] is not None) == plain.has_text(row["text"])

@@ -14,7 +14,9 @@ TEXT_FILES = {
     "wide.txt": ("::", "n::word\n7::a:b\n"),
     "header.csv": (";", "n;word\n"),
     "empty.csv": (None, ""),
-    "lines.json": (None, '{"n": 8, "word": "", "code": "007"}\r\n \n{"n": "n/a", "word": "\\u00e9"}\n{"n": 9\n{"n": 1} x\n[1]'),
+    "lines.json": (
+        None, '{"n": 8, "word": "", "code": "007"}\r\n \n{"n": "n/a", "word": "\\u00e9"}\n{"n": 9\n{"n": 1} x\n[1]'
+    ),
     "table.tsv": (None, "n\n1\n"),
     "noextension": (None, "n\n1\n"),
 }
@@ -25,7 +27,9 @@ def inbox(spark, tmp_path_factory):
     folder, made = tmp_path_factory.mktemp("inbox"), tmp_path_factory.mktemp("made")
     for name, (_, content) in TEXT_FILES.items():
         (folder / name).write_bytes(content.encode())
-    tables = {"whole": spark.range(10, 12).selectExpr("'x' AS word", "id AS n"), "bare": spark.range(0).selectExpr("1 AS n")}
+    tables = {
+        "whole": spark.range(10, 12).selectExpr("'x' AS word", "id AS n"), "bare": spark.range(0).selectExpr("1 AS n")
+    }
     for extension in ("parquet", "orc", "avro", "xlsx"):
         for name, table in tables.items():
             write_table(table.coalesce(1), str(made / f"{name}.{extension}"))

@@ -131,7 +131,8 @@ def test_reports_are_never_overwritten(spark, tmp_path):
 
 
 def test_run_summary_query(spark, small_dir):
-    (row,), columns = result_rows(queries.tokenizing_run_summary(spark, small_dir)), list(table_rows(small_dir, "reviews")[0])
+    (row,) = result_rows(queries.tokenizing_run_summary(spark, small_dir))
+    columns = list(table_rows(small_dir, "reviews")[0])
     stages = ["document_assembler", "sentence_detector", "tokenizer", "finisher"]
     assert row.pop("duration_sec") > 0
     assert row == {
@@ -223,7 +224,9 @@ cli.main()
 """
     arguments = ["run", "tokens", f"{small_dir}/documents.parquet", "--partitions", "3"]
     folders = ["--output-dir", str(tmp_path / "output"), "--report-dir", str(tmp_path / "reports")]
-    subprocess.run([sys.executable, "-c", script, *arguments, *folders], cwd=Path(cli.__file__).parents[1], check=True, timeout=300)
+    subprocess.run(
+        [sys.executable, "-c", script, *arguments, *folders], cwd=Path(cli.__file__).parents[1], check=True, timeout=300
+    )
     (report,) = tmp_path.glob(f"reports/*/{reports.STAGES_FOLDER}/*.json")
     (writing,) = [stage for stage in map(json.loads, report.read_text().splitlines()) if stage["bytes_written"]]
     assert writing["num_tasks"] == 3 and writing["shuffle_in_mb"] > 0 and writing["stage_sec"] > 0

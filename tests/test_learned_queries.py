@@ -61,7 +61,8 @@ def sentiment_score(data_dir, label_of):
 def test_translation_presets(spark, data_dir, query, lang):
     found = by_key(query(spark, data_dir), "origin", "source_id")
     assert all(("mixed_rows", row["row_id"]) in found for row in table_rows(data_dir, "mixed_rows"))
-    assert translation_score(data_dir, lang, lambda key: pieces(found["parallel_texts", key][f"translation_{lang}"])) > 0.7
+    name = f"translation_{lang}"
+    assert translation_score(data_dir, lang, lambda key: pieces(found["parallel_texts", key][name])) > 0.7
 
 
 def test_translation_and_sentiment_in_one_run(spark, data_dir):
@@ -114,7 +115,9 @@ def test_entities_from_static_vectors(spark, data_dir):
         assert result["finished_word_embeddings"] == "@".join(plain.tokens(row["text"]))
         typed = zip(pieces(result["finished_ner_chunk"]), pieces(result["finished_ner_chunk_metadata"]), strict=True)
         got += [(key, *entity) for entity in typed]
-        wanted += [(key, text, chunk[2]) for text, chunk in zip(plain.chunk_texts(row["text"], tags), plain.chunks(tags))]
+        wanted += [
+            (key, text, chunk[2]) for text, chunk in zip(plain.chunk_texts(row["text"], tags), plain.chunks(tags))
+        ]
     assert plain.bag_f1(got, wanted) > 0.9
 
 
@@ -136,7 +139,9 @@ def test_entities_from_contextual_vectors(spark, data_dir):
 
 def fine_label_score(data_dir, labelled_tokens_of):
     rows = well_tagged(data_dir, "entity_tags", "fine_tags")
-    wanted = [(r["text_id"], *pair) for r in rows for pair in zip(plain.tokens(r["text"]), r["fine_tags"]) if pair[1] != "O"]
+    wanted = [
+        (r["text_id"], *pair) for r in rows for pair in zip(plain.tokens(r["text"]), r["fine_tags"]) if pair[1] != "O"
+    ]
     return plain.bag_f1([(r["text_id"], *pair) for r in rows for pair in labelled_tokens_of(r["text_id"])], wanted)
 
 
@@ -151,7 +156,9 @@ def test_entity_cascade(spark, data_dir):
     assert fine_label_score(data_dir, labelled_tokens) > 0.9
 
 
-@pytest.mark.parametrize(("query", "position"), [(presets.entity_token_labels, "pos"), (models.learned_token_labels, "token_no")])
+@pytest.mark.parametrize(
+    ("query", "position"), [(presets.entity_token_labels, "pos"), (models.learned_token_labels, "token_no")]
+)
 def test_token_label_rows(spark, data_dir, query, position):
     found = defaultdict(list)
     for row in sorted(result_rows(query(spark, data_dir)), key=lambda row: row[position]):
@@ -164,7 +171,8 @@ def test_spelling_correction(spark, data_dir):
     found = by_key(models.corrected_statements(spark, data_dir), "statement_id")
     fixed, kept = [], []
     for row in held_out(data_dir, "statements"):
-        typed, meant, corrected = plain.tokens(row["text"]), plain.tokens(row["proofread"]), found[row["statement_id"]]["corrected"]
+        typed, meant = plain.tokens(row["text"]), plain.tokens(row["proofread"])
+        corrected = found[row["statement_id"]]["corrected"]
         assert len(corrected) == len(typed)
         for before, wanted, after in zip(typed, meant, corrected) if len(typed) == len(meant) else ():
             (kept if before == wanted else fixed).append(after == wanted)
@@ -210,7 +218,9 @@ def test_sentiment_weights_reach_the_minimum_of_the_loss(spark, data_dir):
 
 def test_learned_vectors_put_words_that_are_used_alike_close(spark, data_dir):
     corpus = [plain.words(row["content"]) for row in table_rows(data_dir, "reviews") if row["lang"] == "en"]
-    counts, found = Counter(word for text in corpus for word in text), by_key(models.learned_word_vectors(spark, data_dir), "word")
+    counts, found = Counter(word for text in corpus for word in text), by_key(
+        models.learned_word_vectors(spark, data_dir), "word"
+    )
     assert {word: row["n_occurrences"] for word, row in found.items()} == {w: n for w, n in counts.items() if n >= 5}
 
     before, after = defaultdict(Counter), defaultdict(Counter)
@@ -218,7 +228,9 @@ def test_learned_vectors_put_words_that_are_used_alike_close(spark, data_dir):
         before[second][first] += 1
         after[first][second] += 1
     frequent = [word for word, n in counts.items() if n >= 20]
-    usage = np.array([str([min(side[w], key=lambda n: (-side[w][n], n), default="") for side in (before, after)]) for w in frequent])
+    usage = np.array(
+        [str([min(side[w], key=lambda n: (-side[w][n], n), default="") for side in (before, after)]) for w in frequent]
+    )
     vectors = np.array([found[word]["embedding"] for word in frequent])
     upper = np.triu_indices(len(frequent), 1)
     cosines, alike = (vectors @ vectors.T)[upper], (usage[:, None] == usage)[upper]
@@ -227,11 +239,14 @@ def test_learned_vectors_put_words_that_are_used_alike_close(spark, data_dir):
 
 def test_contextual_vectors_vary_with_the_context_but_keep_the_word(spark, small_dir):
     known, seen = static_vectors(small_dir), defaultdict(dict)
-    rows = sorted(result_rows(models.contextual_token_vectors(spark, small_dir)), key=lambda r: (r["statement_id"], r["token_no"]))
+    rows = sorted(
+        result_rows(models.contextual_token_vectors(spark, small_dir)), key=lambda r: (r["statement_id"], r["token_no"])
+    )
     assert {row["storage_ref"] for row in rows} == {"contextual_32"}
     for previous, row in pairwise(rows):
-        if row["token_no"] and previous["token"].isalpha() and {previous["token"].lower(), row["token"].lower()} <= known.keys():
-            seen[row["token"].lower()][previous["token"].lower()] = tuple(row["embedding"])
+        before, word = previous["token"].lower(), row["token"].lower()
+        if row["token_no"] and before.isalpha() and before in known and word in known:
+            seen[word][before] = tuple(row["embedding"])
     assert all(len(set(vectors.values())) == len(vectors) for vectors in seen.values())
 
     words, vectors = map(np.array, zip(*((word, vector) for word in seen for vector in seen[word].values())))

@@ -91,7 +91,8 @@ def test_token_and_sentence_vectors(spark, either_way):
 
 
 def test_vectors_can_be_finished_as_ml_vectors(spark):
-    stages = SentenceEmbeddings("document", "s", word_vectors(spark, up=[0, 1])), EmbeddingsFinisher("s", output_as_vector=True)
+    embeddings = SentenceEmbeddings("document", "s", word_vectors(spark, up=[0, 1]))
+    stages = embeddings, EmbeddingsFinisher("s", output_as_vector=True)
     assert column(run(spark, ["up"], *stages), "s") == [[DenseVector([0, 1])]]
 
 
@@ -156,14 +157,18 @@ def test_each_sentence_is_classified_by_its_own_tokens(spark, either_way):
 
 
 def test_languages_are_told_apart_by_parts_of_words(spark, either_way):
-    rows = labelled_texts(spark, [("the thing is working", "en"), ("die richtung ist schlecht", "de"), ("これは箱です", "ja")])
+    rows = labelled_texts(
+        spark, [("the thing is working", "en"), ("die richtung ist schlecht", "de"), ("これは箱です", "ja")]
+    )
     detector = LanguageDetector("document", "out", LanguageProfiles.fit(rows, "text", "label"))
     assert column(run(spark, ["Nothing", "SCHLICHTUNG", "あれは箱です"], detector), "out[0].result") == ["en", "de", "ja"]
 
 
 def test_unseen_tokens_are_labelled_by_ending_and_case(spark, either_way):
     rows = [("in Oakville now", ["O", "town", "O"]), ("to Elmville again", ["O", "town", "O"]), ("too short", ["bad"])]
-    model = TokenLabels.fit(tokenized(small_table(spark, rows, "text string, tags array<string>"), "text"), "token", "tags")
+    model = TokenLabels.fit(
+        tokenized(small_table(spark, rows, "text string, tags array<string>"), "text"), "token", "tags"
+    )
     assert model.labels == ["O", "town"]
     df = run(spark, ["near Ashville", "Ashville"], TokenClassifier("token", "out", model))
     assert column(df, "out.result") == [["O", "town"], ["town"]]
@@ -193,17 +198,23 @@ def test_an_answer_is_found_at_the_end_of_a_long_context(spark, either_way):
         return annotate(df, [MultiDocumentAssembler(["q", "c"], ["asked", "given"])])
 
     people = [("Ann", "Oslo"), ("Bob", "New York"), ("Cy", "San Remo"), ("Di", "Rome")]
-    training = [(f"Where was {name} born?", f"It rains. {name} was born in {town} today.", town) for name, town in people]
+    training = [
+        (f"Where was {name} born?", f"It rains. {name} was born in {town} today.", town) for name, town in people
+    ]
     model = AnswerSpans.fit(sheet(training), "asked", "given", "marked")
     context = "Al was born in Bonn today. " * 2000 + "😀 Eve was born in La  Paz today."
-    asking = sheet([("where was eve born?", context, None), (" ", "Some text", None), ("Why?", None, None), ("?", "x", None)])
+    asking = sheet(
+        [("where was eve born?", context, None), (" ", "Some text", None), ("Why?", None, None), ("?", "x", None)]
+    )
     QuestionAnswerer(["asked", "given"], "out", model).apply(asking)
     found = [[(a.result, a.begin) for a in answers] for answers in column(asking.to_frame(), "out")]
     assert found == [[("La  Paz", context.index("La  Paz"))], [], [], [("x", 0)]]
 
 
 def test_questions_can_be_answered_without_any_marked_answer(spark, store):
-    df = small_table(spark, [(0, "Who founded Acme?", "It is 1990. Acme was founded by Ann Lee.")], "id int, q string, c string")
+    df = small_table(
+        spark, [(0, "Who founded Acme?", "It is 1990. Acme was founded by Ann Lee.")], "id int, q string, c string"
+    )
     answerer = QuestionAnswerer(["asked", "given"], "out", store.load(AnswerSpans, "untrained"))
     answered = annotate(df, [MultiDocumentAssembler(["q", "c"], ["asked", "given"]), answerer]).to_frame()
     assert column(answered, "out.result") == [["Ann Lee"]]

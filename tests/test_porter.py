@@ -46,5 +46,7 @@ def test_a_stem_is_never_longer_and_other_tokens_stay(word):
 
 
 def test_the_corpus_job_stems_every_token(spark, awkward_dir):
-    expected = [(r["review_id"], list(map(stem, plain.words(r["content"])))) for r in table_rows(awkward_dir, "reviews")]
+    expected = [
+        (r["review_id"], list(map(stem, plain.words(r["content"])))) for r in table_rows(awkward_dir, "reviews")
+    ]
     assert_same_rows(review_stems(spark, awkward_dir), expected)

@@ -82,7 +82,8 @@ def test_scratch_columns_are_dropped_and_other_annotations_stay(spark):
         stage("normalizer", "token", "upper", lowercase=False, cleanupPatterns=["[a-z]"]),
         stage("stemmer", "token", "stem"),
     ]
-    df = Catalogue.from_json(json.dumps({"models": {"mine": {"stages": stages}}}))["mine"].run(texts(spark, ["Cats run"]))
+    catalogue = Catalogue.from_json(json.dumps({"models": {"mine": {"stages": stages}}}))
+    df = catalogue["mine"].run(texts(spark, ["Cats run"]))
     assert df.columns == ["id", "text", "upper", "stem"]
     assert column(df, "array(upper.result, stem.result)") == [[["C"], ["cat", "run"]]]
 

@@ -52,7 +52,8 @@ def test_a_joined_model_is_applied_batch_by_batch(spark, store, deliver, tmp_pat
         {"name": "lemmatizer", "params": {"inputCol": "token", "outputCol": "lemma", "model_name": "mine"}},
         {"name": "finisher", "params": {"inputCols": ["lemma"]}},
     ]
-    job = deliver(texts(spark, ["two mice"])), StageList({"stages": stages}), store, str(tmp_path / "out"), str(tmp_path / "progress")
+    arrivals = deliver(texts(spark, ["two mice"]))
+    job = arrivals, StageList({"stages": stages}), store, str(tmp_path / "out"), str(tmp_path / "progress")
     forbid_broadcast()
     with pytest.raises(ValueError, match="batch by batch"):
         jobs.annotate_arrivals(*job)
@@ -66,21 +67,28 @@ def test_daily_counts_survive_late_and_repeated_reviews_and_a_crash(spark, deliv
 
     january, june = datetime(2025, 1, 1, 23, 30, tzinfo=UTC), datetime(2025, 6, 1, tzinfo=UTC)
     classifier = LinearClassifier(["negative", "positive"], [[-1], [1]], [0, 0], "plane")
-    job = SentimentScorer(word_vectors(spark, good=[1], bad=[-1]), classifier), KeyedTable(spark, str(tmp_path / "days"), "review_day", 2)
+    table = KeyedTable(spark, str(tmp_path / "days"), "review_day", n_buckets=2)
+    job = SentimentScorer(word_vectors(spark, good=[1], bad=[-1]), classifier), table
     progress = str(tmp_path / "progress")
     jobs.follow_daily_sentiment(deliver(reviews((1, "good", january, january), (2, "bad", None, june))), *job, progress)
     forget_last_commit(progress)
-    jobs.follow_daily_sentiment(deliver(reviews((1, "good", january, january), (3, None, january, june))), *job, progress)
-    assert_same_rows(job[1].read(), [(date(2025, 1, 1), 1, 0, 1), (date(2025, 6, 1), 0, 1, 0)])
+    jobs.follow_daily_sentiment(
+        deliver(reviews((1, "good", january, january), (3, None, january, june))), *job, progress
+    )
+    assert_same_rows(table.read(), [(date(2025, 1, 1), 1, 0, 1), (date(2025, 6, 1), 0, 1, 0)])
 
 
 def test_run_totals_count_equal_rows_once_and_retries_apart(spark, deliver, tmp_path):
     def metrics(*rows):
-        return small_table(spark, rows, "run_tag string, executor_run_time bigint, bytes_read bigint, submitted_at timestamp")
+        return small_table(
+            spark, rows, "run_tag string, executor_run_time bigint, bytes_read bigint, submitted_at timestamp"
+        )
 
     moment, table = datetime(2025, 1, 1, tzinfo=UTC), KeyedTable(spark, str(tmp_path / "runs"), "run_tag", 1)
     deliver(metrics(("a", 500, 2**20, moment), ("b", None, None, None)))
-    jobs.follow_run_totals(deliver(metrics(("a", 500, 2**20, moment), ("a", 250, 0, None))), table, str(tmp_path / "progress"))
+    jobs.follow_run_totals(
+        deliver(metrics(("a", 500, 2**20, moment), ("a", 250, 0, None))), table, str(tmp_path / "progress")
+    )
     assert_same_rows(table.read(), [("a", 2, 0.75, 1.0, moment), ("b", 1, 0.0, 0.0, None)])
 
 

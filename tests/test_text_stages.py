@@ -23,7 +23,8 @@ PIECES = [*plain.SPACE, *".!?'-@ ́", *sorted(plain.ABBREVIATIONS), "a", "Bé",
 
 
 def spans(df, name):
-    return [[(a.result, a.begin, a.end) for a in records] for records in column(df, name)]
+    found = column(df, f"struct({name}.result, {name}.begin, {name}.end)")
+    return [list(zip(*fields)) for fields in found]
 
 
 def check_splitting(spark, values):
@@ -48,7 +49,9 @@ def test_a_text_of_a_megabyte_is_split_whole(spark):
 
 
 def test_abbreviations_are_a_parameter(spark):
-    stages = [DocumentAssembler("text", "document"), SentenceDetector("document", "sentence", abbreviations=["approx."])]
+    stages = [
+        DocumentAssembler("text", "document"), SentenceDetector("document", "sentence", abbreviations=["approx."])
+    ]
     df = annotate(texts(spark, ["It is approx. ten. Dr. No"]), stages).to_frame()
     assert column(df, "sentence.result") == [["It is approx. ten.", "Dr.", "No"]]
 
@@ -74,7 +77,8 @@ def test_several_columns_become_documents(spark):
 
 
 def test_normalizer_keeps_source_spans_and_drops_emptied_tokens(spark):
-    df = tokenized(texts(spark, ["It's 42, OK"]), "text", Normalizer("token", "n", cleanup_patterns=["[^a-z]"])).to_frame()
+    normalizer = Normalizer("token", "n", cleanup_patterns=["[^a-z]"])
+    df = tokenized(texts(spark, ["It's 42, OK"]), "text", normalizer).to_frame()
     assert spans(df, "n") == [[("its", 0, 3), ("ok", 9, 10)]]
 
 
@@ -82,7 +86,10 @@ def test_normalizer_keeps_source_spans_and_drops_emptied_tokens(spark):
 def test_stop_words_from_a_short_or_a_long_list(spark, monkeypatch, either_way, inline_limit):
     monkeypatch.setattr(lexicon, "MAX_INLINE_WORDS", inline_limit)
     words = StopWords.of(spark, ["The", "it's", "it's"])
-    stages = StopWordsCleaner("token", "any_case", words), StopWordsCleaner("token", "exact", words, case_sensitive=True)
+    stages = [
+        StopWordsCleaner("token", "any_case", words),
+        StopWordsCleaner("token", "exact", words, case_sensitive=True),
+    ]
     df = tokenized(texts(spark, ["The the It's end", "the", None]), "text", *stages).to_frame()
     assert spans(df, "any_case") == [[("end", 13, 15)], [], []]
     assert column(df, "exact.result") == [["the", "It's", "end"], ["the"], []]
@@ -105,7 +112,8 @@ def test_stemmer_lowers_every_token_and_stems_plain_words(spark):
 def test_lemmas_are_the_smallest_and_are_not_looked_up_again(spark, either_way):
     pairs = [("Leaves", "leave"), ("leaves", "leaf"), ("leaf", "x"), ("odd", None)]
     dictionary = LemmaDictionary.from_pairs(small_table(spark, pairs, "form string, lemma string"))
-    df = tokenized(texts(spark, ["LEAVES Odd", "", "LEAVES Odd"]), "text", Lemmatizer("token", "l", dictionary)).to_frame()
+    lemmatizer = Lemmatizer("token", "l", dictionary)
+    df = tokenized(texts(spark, ["LEAVES Odd", "", "LEAVES Odd"]), "text", lemmatizer).to_frame()
     assert column(df, "l.result") == [["leaf", "Odd"], [], ["leaf", "Odd"]]
 
 
@@ -123,10 +131,8 @@ def test_document_normalizer_cleans_pattern_by_pattern(spark):
 
 @pytest.mark.parametrize("pattern", ["e*", r"(?<=\s)(\S)(\S)", r"\$[0-9]+", "(?s)."])
 def test_document_normalizer_extracts_matches_with_their_spans(spark, pattern):
-    expected = [
-        [(m[0], m.start(), m.end() - 1) for m in re.finditer(pattern, text, re.ASCII) if m[0]] if plain.has_text(text) else []
-        for text in TEXTS
-    ]
+    matches = [re.finditer(pattern, text if plain.has_text(text) else "", re.ASCII) for text in TEXTS]
+    expected = [[(m[0], m.start(), m.end() - 1) for m in found if m[0]] for found in matches]
     assert normalized(spark, TEXTS, action="extract", patterns=[pattern]) == expected
 
 
@@ -155,7 +161,9 @@ def test_chunks_of_a_long_text_are_cut_across_block_borders(spark):
 
 
 def test_chunk_documents_are_tokenised_at_their_source_positions(spark):
-    df = tagged(spark, "See Acme Inc. now", ["O", "B-ORG", "I-ORG", "I-ORG"], Chunk2Doc("chunk", "d"), Tokenizer("d", "t"))
+    df = tagged(
+        spark, "See Acme Inc. now", ["O", "B-ORG", "I-ORG", "I-ORG"], Chunk2Doc("chunk", "d"), Tokenizer("d", "t")
+    )
     assert spans(df, "t") == [[("Acme", 4, 7), ("Inc", 9, 11), (".", 12, 12)]]
 
 
