@@ -52,7 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--format", help="instead of the input's extension")
     run.add_argument("--schema", help="such as 'id bigint, text string'; saves the pass that infers types")
     run.add_argument("--delimiter", default=",")
-    run.add_argument("--single-line", action="store_true", help="no field spans lines, so large files can be split")
+    run.add_argument("--multiline", action=argparse.BooleanOptionalAction, help="whether quoted fields span lines")
     run.add_argument("--output-dir", default="output")
     run.add_argument("--report-dir", default="reports")
     run.add_argument("--no-save", action="store_true")
@@ -95,7 +95,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         file_format=options.format,
         schema=options.schema,
         delimiter=options.delimiter,
-        multiline=not options.single_line,
+        multiline=options.multiline,
         time_stages=options.time_stages,
     )
     workspace = Workspace(options.output_dir, options.report_dir, _store(spark, options), catalogue)

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame
 from lexloom.aggregates import top_per_group
 from lexloom.decoding.settings import RANDOM_BITS, Decoding
 from lexloom.functions.sql import literal
-from lexloom.joins import salted_join
-from lexloom.storage import checkpoint
+from lexloom.joins import salted_join, shuffle_partitions
+from lexloom.storage import checkpoint, persisted
 
 _PROMPT = ["row_id", "position"]
+_MEMBER = ["context", "pool", "member"]
 
 
 def decode(prompts: DataFrame, candidates: DataFrame, rules: Decoding) -> DataFrame:
@@ -16,7 +17,11 @@ def decode(prompts: DataFrame, candidates: DataFrame, rules: Decoding) -> DataFr
     contexts = checkpoint(candidates.select("context").distinct())
     # A follower settles the context of the next step, so a step needs no join of its own for that.
     extended = "array_append(array_remove(split(context, ' '), ''), next_token)"
-    steps = checkpoint(_with_context(candidates, extended, "next_context", contexts, ["context"], rules))
+    steps = checkpoint(_with_context(candidates, extended, "next_context", contexts, ["context", "next_token"], rules))
+    tables = [_kept_in_place(steps, ["context"])]
+    if rules.pools_ties:
+        pools = steps.where("member = 0").select("context", "pool", "pool_size")
+        tables = [_kept_in_place(steps.drop("pool_size"), _MEMBER), _kept_in_place(pools, ["context"])]
 
     history = "words" if rules.no_repeat_size else "slice(words, 1, 0)"
     beams = _with_context(prompts, "words", "context", contexts, _PROMPT, rules).selectExpr(
@@ -27,10 +32,11 @@ def decode(prompts: DataFrame, candidates: DataFrame, rules: Decoding) -> DataFr
         "0D AS score",
         "state",
     )
-    for _ in range(rules.max_length):
-        beams = checkpoint(_advance(beams, steps, rules))
-        if beams.where("context IS NOT NULL").isEmpty():
-            break
+    with persisted(*tables):
+        for _ in range(rules.max_length):
+            beams = checkpoint(_advance(_with_followers(beams, rules, *tables), rules))
+            if beams.where("context IS NOT NULL").isEmpty():
+                break
     winners = top_per_group(beams, _PROMPT, "score / greatest(n_new, 1) DESC, state", 1, "rank")
     return winners.selectExpr(*_PROMPT, "slice(history, size(history) - n_new + 1, n_new) AS value")
 
@@ -49,24 +55,43 @@ def _with_context(
     return rows
 
 
-def _advance(beams: DataFrame, steps: DataFrame, rules: Decoding) -> DataFrame:
-    """One step. A continuation that has ended has a null context and passes through unchanged."""
-    is_stop = f"next_token IN ({', '.join(map(literal, rules.stop_tokens))})" if rules.stop_tokens else "false"
-    allowed = f"NOT ({is_stop} AND n_new + 1 < {rules.min_length})"
+def _kept_in_place(table: DataFrame, keys: list[str]) -> DataFrame:
+    """Partitioned and sorted for its join, so that the steps shuffle their prompts but never the model."""
+    return table.repartition(shuffle_partitions(table), *keys).sortWithinPartitions(*keys)
+
+
+def _with_followers(beams: DataFrame, rules: Decoding, steps: DataFrame, pools: DataFrame | None = None) -> DataFrame:
+    """One row per continuation and allowed follower, or one with a null token where there is none."""
+    if pools is not None:
+        drawn = salted_join(beams, pools, ["context"], _PROMPT).selectExpr(
+            "*", "pmod(xxhash64(pool, state), pool_size) AS member"
+        )
+        return salted_join(drawn, steps, _MEMBER, _PROMPT)
+    allowed = f"NOT ({_is_stop(rules)} AND n_new + 1 < {rules.min_length})"
     if size := rules.no_repeat_size:
         completed = f"array_append(slice(history, -{max(size - 1, 1)}, {size - 1}), next_token)"
         allowed += f""" AND NOT exists(sequence(0, size(history)), i ->
             get(history, i + {size - 1}) <=> next_token AND slice(history, i + 1, {size}) = {completed})"""
-    options = salted_join(beams, steps, ["context"], _PROMPT, condition=allowed).selectExpr(
+    return salted_join(beams, steps, ["context"], _PROMPT, condition=allowed).selectExpr("*", "1 AS pool_size")
+
+
+def _advance(options: DataFrame, rules: Decoding) -> DataFrame:
+    """Each prompt's best extensions. A continuation that has ended has a null context and stays as it is."""
+    extended = options.selectExpr(
         *_PROMPT,
         "next_token",
-        f"if({is_stop}, NULL, next_context) AS context",
+        "pool_size",
+        f"if({_is_stop(rules)}, NULL, next_context) AS context",
         "if(next_token IS NULL, history, array_append(history, next_token)) AS history",
         "if(next_token IS NULL, n_new, n_new + 1) AS n_new",
         "score + coalesce(log_chance, 0) AS score",
         "if(next_token IS NULL, state, xxhash64(state, xxhash64(next_token))) AS state",
     )
     uniform = f"(shiftrightunsigned(state, {64 - RANDOM_BITS}) + 0.5D) / {2**RANDOM_BITS}"
-    merit = f"score - ln(-ln({uniform}))" if rules.sample else "score"
-    best = top_per_group(options, _PROMPT, f"{merit} DESC, next_token, state", rules.beam_size, "rank")
-    return best.drop("rank", "next_token")
+    merit = f"score + ln(coalesce(pool_size, 1)) - ln(-ln({uniform}))" if rules.sample else "score"
+    best = top_per_group(extended, _PROMPT, f"{merit} DESC, next_token, state", rules.beam_size, "rank")
+    return best.drop("rank", "next_token", "pool_size")
+
+
+def _is_stop(rules: Decoding) -> str:
+    return f"next_token IN ({', '.join(map(literal, rules.stop_tokens))})" if rules.stop_tokens else "false"

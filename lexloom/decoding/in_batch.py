@@ -11,8 +11,8 @@ from lexloom.decoding.settings import RANDOM_BITS, Decoding
 from lexloom.functions.batches import BatchCall, group, lengths
 from lexloom.functions.hashing import xxhash64
 
-# Prompts are decoded in groups that weigh at most about this many extensions in a step.
-_MAX_OPTIONS = 1 << 18
+# Prompts whose step would weigh more extensions than this are decoded in smaller groups.
+_MAX_OPTIONS = 1 << 21
 
 
 def decoder(prompts: str, candidates: DataFrame, rules: Decoding) -> BatchCall:
@@ -20,44 +20,51 @@ def decoder(prompts: str, candidates: DataFrame, rules: Decoding) -> BatchCall:
 
     ``candidates`` must have been found to fit a broadcast.
     """
-    model = _numbered(candidates.selectExpr("*", "xxhash64(next_token) AS hash").toArrow(), rules)
-    at_once = max(1, _MAX_OPTIONS // (max(model.counts.max(), 1) * rules.beam_size))
-    shared = candidates.sparkSession.sparkContext.broadcast(model)
+    table = candidates.selectExpr("*", "xxhash64(next_token) AS hash").toArrow()
+    shared = candidates.sparkSession.sparkContext.broadcast(_numbered(table, rules))
 
     def decode(prompt_lists: pa.Array) -> pa.Array:
-        words, states = prompt_lists.flatten().flatten()
-        texts = [
-            _search(words.slice(first, at_once), states.slice(first, at_once).to_numpy(), shared.value, rules)
-            for first in range(0, max(len(words), 1), at_once)
-        ]
-        return group(pa.concat_arrays(texts), lengths(prompt_lists))
+        model, (words, states) = shared.value, prompt_lists.flatten().flatten()
+        # A word that the model lacks gets a number of its own, beyond those of the vocabulary.
+        numbers = pc.index_in(words.flatten(), pa.chunked_array([model.vocabulary, words.flatten()]))
+        contexts = _context_numbers(words, model.contexts, rules)
+        texts = _search(model, rules, group(numbers, lengths(words)), contexts, states.to_numpy())
+        return group(texts, lengths(prompt_lists))
 
     return BatchCall(decode, (prompts,), "array<array<string>>")
 
 
 def _numbered(table: pa.Table, rules: Decoding) -> SimpleNamespace:
-    """The candidates as arrays in the order of their contexts, with tokens numbered alphabetically.
+    """The candidates as arrays, with tokens numbered alphabetically.
 
-    Each array ends with one more entry, so that the number -1 can stand for no context or no token.
+    A context has a range of pools, and a pool a range of entries; without pooling, a pool is one
+    entry. Each array has one more element, so that the number -1 can stand for none.
     """
     contexts, next_tokens = (table[name].combine_chunks() for name in ("context", "next_token"))
     encoded, vocabulary = contexts.dictionary_encode(), next_tokens.unique().sort()
-    order, counts = np.argsort(encoded.indices.to_numpy()), np.bincount(encoded.indices)
+    pools = table["pool" if rules.pools_ties else "hash"].to_numpy()
+    members = table["member"].to_numpy() if rules.pools_ties else np.zeros(len(table))
+    order = np.lexsort([members, pools, encoded.indices.to_numpy()])
+    first_entries = np.flatnonzero(members[order] == 0)
+    n_pools = np.bincount(encoded.indices.to_numpy()[order[first_entries]])
     extended = pc.ascii_split_whitespace(pc.ascii_ltrim(pc.binary_join_element_wise(contexts, next_tokens, " "), " "))
 
-    def entries(values, last) -> np.ndarray:
+    def per_entry(values, last) -> np.ndarray:
         return np.append(np.asarray(values)[order], last)
 
     return SimpleNamespace(
         vocabulary=vocabulary,
         contexts=encoded.dictionary,
-        counts=np.append(counts, 0),
-        firsts=np.append(np.cumsum(counts) - counts, 0),
-        tokens=entries(pc.index_in(next_tokens, vocabulary), -1),
-        next_contexts=entries(_context_numbers(extended, encoded.dictionary, rules), -1),
-        stops=entries(pc.is_in(next_tokens, pa.array(rules.stop_tokens, pa.string())), False),
-        log_chances=entries(table["log_chance"], 0),
-        hashes=entries(table["hash"], 0),
+        first_pools=np.append(np.cumsum(n_pools) - n_pools, 0),
+        n_pools=np.append(n_pools, 0),
+        pool_keys=np.append(pools[order[first_entries]], 0),
+        first_entries=np.append(first_entries, -1),
+        pool_sizes=np.append(np.diff(first_entries, append=len(table)), 1),
+        tokens=per_entry(pc.index_in(next_tokens, vocabulary), -1),
+        next_contexts=per_entry(_context_numbers(extended, encoded.dictionary, rules), -1),
+        stops=per_entry(pc.is_in(next_tokens, pa.array(rules.stop_tokens, pa.string())), False),
+        log_chances=per_entry(table["log_chance"], 0),
+        hashes=per_entry(table["hash"], 0),
     )
 
 
@@ -72,26 +79,25 @@ def _context_numbers(texts: pa.Array, contexts: pa.Array, rules: Decoding) -> np
     return np.where(n_words > 0, numbers, -1)
 
 
-def _search(prompts: pa.Array, states: np.ndarray, model: SimpleNamespace, rules: Decoding) -> pa.Array:
-    """The arrays hold one entry per continuation, and ``owners`` says which prompt each belongs to."""
-    owners, scores = np.arange(len(prompts)), np.zeros(len(prompts))
-    contexts, new_tokens = _context_numbers(prompts, model.contexts, rules), np.zeros((len(prompts), 0), dtype=int)
-    all_words = pa.chunked_array([model.vocabulary, prompts.flatten()])
-    prompt_tokens = group(pc.index_in(prompts.flatten(), all_words), lengths(prompts))
+def _search(model: SimpleNamespace, rules: Decoding, *start) -> pa.Array:
+    """The new tokens, from each prompt's tokens, context and state at the ``start``.
 
+    The arrays hold one element per continuation, and ``owners`` says which prompt each belongs to.
+    """
+    prompts, contexts, states = start
+    owners, scores, new_tokens = np.arange(len(prompts)), np.zeros(len(prompts)), np.zeros((len(prompts), 0), dtype=int)
     while new_tokens.shape[1] < rules.max_length and (contexts >= 0).any():
-        parents = np.repeat(np.arange(len(contexts)), model.counts[contexts])
-        entries = _ranges(model.firsts[contexts], model.counts[contexts])
-        allowed = ~(model.stops[entries] & (new_tokens.shape[1] + 1 < rules.min_length))
-        if rules.no_repeat_size:
-            beams, tokens = _repeats(prompt_tokens.take(owners), new_tokens, rules.no_repeat_size)
-            allowed &= ~np.isin(model.tokens[entries] * len(owners) + parents, tokens * len(owners) + beams)
-        ended = np.flatnonzero(np.bincount(parents[allowed], minlength=len(contexts)) == 0)
-        parents, entries = np.append(parents[allowed], ended), np.append(entries[allowed], np.full(len(ended), -1))
+        if model.n_pools[contexts].sum() > _MAX_OPTIONS and len(prompts) > 1:
+            halves = slice(len(prompts) // 2), slice(len(prompts) // 2, None)
+            return pa.concat_arrays([_search(model, rules, *(part[half] for part in start)) for half in halves])
+        parents, pools = _options(model, rules, contexts, prompts.take(owners), new_tokens)
+        entries = model.first_entries[pools]
+        if rules.pools_ties:
+            entries += xxhash64(model.pool_keys[pools], states[parents]) % model.pool_sizes[pools]
 
         scores = scores[parents] + model.log_chances[entries]
         states = np.where(entries < 0, states[parents], xxhash64(states[parents], model.hashes[entries]))
-        merits = scores + _gumbel(states) if rules.sample else scores
+        merits = scores + np.log(model.pool_sizes[pools]) + _gumbel(states) if rules.sample else scores
         kept = _best(owners[parents], rules.beam_size, merits, model.tokens[entries], states)
         parents, entries, scores, states = parents[kept], entries[kept], scores[kept], states[kept]
         owners, new_tokens = owners[parents], np.column_stack([new_tokens[parents], model.tokens[entries]])
@@ -101,6 +107,21 @@ def _search(prompts: pa.Array, states: np.ndarray, model: SimpleNamespace, rules
     return group(model.vocabulary.take(winners[winners >= 0]), (winners >= 0).sum(axis=1))
 
 
+def _options(
+    model: SimpleNamespace, rules: Decoding, contexts: np.ndarray, prompts: pa.Array, new_tokens: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each continuation with each of its allowed pools, or with -1 if it has none."""
+    parents = np.repeat(np.arange(len(contexts)), model.n_pools[contexts])
+    pools = _ranges(model.first_pools[contexts], model.n_pools[contexts])
+    entries = model.first_entries[pools]
+    allowed = ~(model.stops[entries] & (new_tokens.shape[1] + 1 < rules.min_length))
+    if rules.no_repeat_size:
+        beams, tokens = _repeats(prompts, new_tokens, rules.no_repeat_size)
+        allowed &= ~np.isin(model.tokens[entries] * len(contexts) + parents, tokens * len(contexts) + beams)
+    ended = np.flatnonzero(np.bincount(parents[allowed], minlength=len(contexts)) == 0)
+    return np.append(parents[allowed], ended), np.append(pools[allowed], np.full(len(ended), -1))
+
+
 def _repeats(prompts: pa.Array, new_tokens: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The continuations and tokens that would complete a sequence of ``size`` which the text already holds."""
     n_new, n_tokens = new_tokens.shape[1], lengths(prompts) + new_tokens.shape[1]

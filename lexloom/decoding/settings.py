@@ -24,6 +24,32 @@ class Decoding:
     min_length: int
     max_length: int
     sample: bool
+    temperature: float
+    top_k: int
+    top_p: float
     beam_size: int
     no_repeat_size: int
     stop_tokens: tuple[str, ...]
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.min_length <= self.max_length:
+            raise ValueError("The output lengths must satisfy 0 <= minimum <= maximum")
+        if self.temperature <= 0 or not 0 < self.top_p <= 1:
+            raise ValueError("The temperature cannot be negative, and top_p must lie above 0 and at most at 1")
+        if self.beam_size < 1 or self.no_repeat_size < 0:
+            raise ValueError("Decoding needs at least one beam, and the no-repeat size cannot be negative")
+
+    @property
+    def can_refuse(self) -> bool:
+        """Whether some followers may not be allowed."""
+        return bool(self.no_repeat_size or (self.stop_tokens and self.min_length > 1))
+
+    @property
+    def pools_ties(self) -> bool:
+        """Whether a pool of equally likely followers is represented by one member, drawn evenly.
+
+        Without a top-k cut a context can have millions of followers that were each seen once. The
+        member competes with the weight of its whole pool, so every follower keeps its exact chance
+        while a step handles one row per pool.
+        """
+        return self.sample and self.top_k <= 0 and not self.can_refuse

@@ -49,6 +49,10 @@ def _bytes_of(value: str, data_type: DataType) -> str:
     return "4" if isinstance(data_type, (FloatType, IntegerType)) else "8"
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
@@ -62,8 +66,7 @@ def salted_join(
     The salt is a hash of the ``spread_by`` columns, so a retried task salts its rows alike. An entry
     of ``table`` is copied only to the salts that ask for it.
     """
-    n_salts = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    salted = rows.selectExpr("*", f"pmod(xxhash64({', '.join(spread_by)}), {n_salts}) AS _salt")
+    salted = rows.selectExpr("*", f"pmod(xxhash64({', '.join(spread_by)}), {shuffle_partitions(rows)}) AS _salt")
     twins = {key: f"_table_{key}" for key in (*on, "_salt")}
     copies = salted.select(*twins).distinct().join(table, list(on)).withColumnsRenamed(twins)
     matching = " AND ".join([*(f"{key} = {twin}" for key, twin in twins.items()), f"({condition})"])

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from lexloom.aggregates import sum_over_batches
 from lexloom.functions.vectors import is_present
 from lexloom.models.labels import NoExamples, collect_labels
+from lexloom.storage import persisted
 
 # The fit has converged once a further step is expected to gain less than this share of the loss.
 _TOLERANCE = 1e-5
@@ -37,8 +38,7 @@ def fit(examples: DataFrame, features: Callable[..., np.ndarray], penalty: float
     batch of the other columns, ``features`` makes a matrix with one row per element of ``labels``.
     The loss is the mean log loss plus ``penalty`` times the squared weights; the bias is free.
     """
-    examples = examples.persist()
-    try:
+    with persisted(examples):
         seen = examples.selectExpr("explode(array_distinct(array_compact(labels))) AS label").distinct()
         labels = [row.label for row in collect_labels(seen)]
         if not labels:
@@ -50,8 +50,6 @@ def fit(examples: DataFrame, features: Callable[..., np.ndarray], penalty: float
             return sum_over_batches(examples, batch_sums)
 
         coefficients, loss, n_examples = _minimise(sums_at, penalty, max_passes)
-    finally:
-        examples.unpersist()
     coefficients = np.pad(coefficients, [(len(labels) - len(targets), 0), (0, 0)])
     return Fit(labels, coefficients[:, :-1].tolist(), coefficients[:, -1].tolist(), loss, n_examples)
 

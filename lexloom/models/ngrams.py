@@ -10,7 +10,6 @@ from lexloom.aggregates import top_per_group
 from lexloom.functions import text
 from lexloom.functions.arrays import unnest
 from lexloom.functions.sql import quoted
-from lexloom.joins import join_for
 from lexloom.models.store import Model
 from lexloom.storage import checkpoint
 
@@ -61,36 +60,3 @@ class NgramModel(Model):
         kept = counted.top_followers(limit).followers
         followers = kept.join(totals, "context").selectExpr(*kept.columns, "n_occurrences / total AS probability")
         return replace(self, followers=followers)
-
-    def nucleus(self, top_p: float, temperature: float) -> DataFrame:
-        """(context, next_token, log_chance) for the followers that may be drawn.
-
-        Followers weigh count ^ (1 / temperature). A context keeps the fewest top followers that
-        hold ``top_p`` of its weight, and those tied with them. The cut is found among a context's
-        distinct counts, of which even the largest context has few.
-        """
-        tiers = (
-            self.followers.groupBy("context", "n_occurrences")
-            .count()
-            .selectExpr("*", "max(n_occurrences) OVER (PARTITION BY context) AS highest")
-            .selectExpr("*", f"count * pow(n_occurrences / highest, {1 / temperature!r}D) AS weight")
-            .selectExpr(
-                "*",
-                "sum(weight) OVER (PARTITION BY context ORDER BY n_occurrences DESC) - weight AS above",
-                "sum(weight) OVER (PARTITION BY context) AS total",
-            )
-        )
-        if top_p < 1:
-            tiers = tiers.where(f"n_occurrences = highest OR above / total < {top_p!r}D - 1e-12")
-        cuts = checkpoint(
-            tiers.groupBy("context").agg(
-                F.expr("min(n_occurrences) AS lowest"), F.expr("max(highest) AS highest"), F.expr("sum(weight) AS kept")
-            )
-        )
-        return (
-            join_for(cuts)(self.followers, cuts, ["context"], ["next_token"], "inner")
-            .where("n_occurrences >= lowest")
-            .selectExpr(
-                "context", "next_token", f"ln(n_occurrences / highest) / {temperature!r}D - ln(kept) AS log_chance"
-            )
-        )

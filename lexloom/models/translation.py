@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from lexloom.functions import text
 from lexloom.functions.sql import literal, quoted
-from lexloom.joins import Join, Lookup, join_for
+from lexloom.joins import Join, Lookup, join_for, shuffle_partitions
 from lexloom.models.labels import collect_labels
 from lexloom.models.store import Model
-from lexloom.storage import checkpoint
+from lexloom.storage import checkpoint, persisted
 
 _SOURCE = ["target_lang", "source_word"]
 _WORD_PAIR = [*_SOURCE, "target_word"]
@@ -46,16 +46,14 @@ class TranslationTable(Model):
         """
         if iterations < 1:
             raise ValueError("At least one iteration is needed")
-        tokens = _distinct_pairs(pairs, source_col, target_col, lang_col).persist()
-        try:
+        tokens = _distinct_pairs(pairs, source_col, target_col, lang_col)
+        with persisted(tokens):
             links = _links(tokens, order_preference)
             weights = _shared_weights(links.selectExpr("*", "1D AS probability"))
             # The set of word pairs never changes, so one measurement settles all the joins.
             join = join_for(weights)
             for _ in range(iterations - 1):
                 weights = _shared_weights(join(links, _normalised(weights, join), _WORD_PAIR, ["pair"], "inner"))
-        finally:
-            tokens.unpersist()
         return cls(_normalised(weights, join))
 
     def languages(self) -> list[str]:
@@ -81,7 +79,7 @@ def _distinct_pairs(pairs: DataFrame, source_col: str, target_col: str, lang_col
         .groupBy(*names)
         .agg(F.expr("count(*) AS n_copies"))
         .selectExpr("*", "unhex(md5(to_json(array(target_lang, source, target)))) AS pair")
-        .repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "pair")
+        .repartition(shuffle_partitions(pairs), "pair")
         .selectExpr(
             "* EXCEPT (source, target)", f"{text.words('source')} AS sources", f"{text.words('target')} AS targets"
         )

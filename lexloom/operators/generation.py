@@ -3,10 +3,9 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
 from lexloom.annotations import DOCUMENT, Layer, Worksheet
 from lexloom.decoding import by_join, in_batch
+from lexloom.decoding.candidates import candidates_for
 from lexloom.decoding.settings import Decoding
 from lexloom.functions import arrays, text
 from lexloom.functions.sql import literal
@@ -47,7 +46,7 @@ class TextGenerator(Annotator):
         documents, rules = sheet.find(self.input_cols, DOCUMENT), self._rules()
         prompts = f"""zip_with({documents.result}, {self._states(sheet, documents)},
             (document, state) -> named_struct('words', {text.words(self._message('document'))}, 'state', state))"""
-        candidates = checkpoint(self._candidates(rules))
+        candidates = checkpoint(candidates_for(self.model, rules))
         if fits_broadcast(candidates):
             new_tokens = sheet.define(in_batch.decoder(prompts, candidates, rules))
         else:
@@ -65,15 +64,14 @@ class TextGenerator(Annotator):
         return sheet.filtered(generated, results, "result -> result != ''")
 
     def _rules(self) -> Decoding:
-        if not 0 <= self.min_output_length <= self.max_output_length:
-            raise ValueError("The output lengths must satisfy 0 <= minimum <= maximum")
-        if self.temperature < 0 or not 0 < self.top_p <= 1 or self.beam_size < 1 or self.no_repeat_ngram_size < 0:
-            raise ValueError("Decoding needs temperature >= 0, 0 < top_p <= 1, a beam and a no-repeat size >= 0")
         return Decoding(
             context_size=self.model.order - 1,
             min_length=self.min_output_length,
             max_length=self.max_output_length,
             sample=self.do_sample and self.temperature > 0,
+            temperature=self.temperature or 1.0,
+            top_k=self.top_k,
+            top_p=self.top_p,
             beam_size=self.beam_size,
             no_repeat_size=self.no_repeat_ngram_size,
             stop_tokens=tuple(token.lower() for token in as_list(self.stop_tokens)),
@@ -92,16 +90,3 @@ class TextGenerator(Annotator):
         fields = ", ".join(f"'{number}', {column}" for number, column in enumerate(columns))
         row_state = f"xxhash64({self.seed}L, to_json(named_struct({fields}), map('timeZone', 'UTC')))"
         return f"transform(array_repeat({row_state}, size({documents.result})), (state, i) -> xxhash64(state, i))"
-
-    def _candidates(self, rules: Decoding) -> DataFrame:
-        """The part of the model that these settings can reach, as (context, next_token, log_chance)."""
-        can_refuse = rules.no_repeat_size or (rules.stop_tokens and rules.min_length > 1)
-        limit = self.top_k if rules.sample or rules.beam_size > 1 or can_refuse else 1
-        model = self.model.top_followers(limit) if limit > 0 else self.model
-        temperature = self.temperature or 1.0
-        if self.top_p < 1 or rules.beam_size > 1:
-            return model.nucleus(self.top_p, temperature)
-        # A single continuation only compares followers of one context, so they need no common scale.
-        return model.followers.selectExpr(
-            "context", "next_token", f"ln(n_occurrences) / {temperature!r}D AS log_chance"
-        )

@@ -15,6 +15,7 @@ READABLE = (*DELIMITED, "json", "parquet", "avro", "orc", *WORKBOOKS)
 FORMATS = (*READABLE, "delta")
 SAVE_MODES = ("overwrite", "append", "error", "ignore")
 
+_LARGE_FILE_BYTES = 256 << 20
 _COMPRESSION_EXTENSIONS = ("gz", "bz2", "deflate", "lz4", "snappy", "zst")
 _MICROSECONDS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -60,13 +61,13 @@ def read_table(
     *,
     schema: StructType | str | None = None,
     delimiter: str = ",",
-    multiline: bool = True,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Reads a file, or a folder of files with the same columns.
 
     Delimited text and workbooks start with a header. Without ``schema``, the types of these and of
-    JSON lines are inferred, which costs a pass over the data. Quoted fields may span lines unless
-    ``multiline`` is off; turn it off where they don't, so that one large file can be read in parallel.
+    JSON lines are inferred, which costs a pass over the data. A delimited file can only be split among
+    tasks if no quoted field spans lines; unless ``multiline`` says so, that is checked for large files.
     """
     file_format = format_of(path, file_format)
     if not storage.exists(spark, path):
@@ -78,6 +79,8 @@ def read_table(
         return spark.read.load(path, "delta")
     reader = spark.read if schema is None else spark.read.schema(schema)
     if file_format in DELIMITED:
+        if multiline is None:
+            multiline = not _gains_from_splitting(spark, path)
         return reader.csv(path, sep=delimiter, header=True, escape='"', multiLine=multiline, inferSchema=schema is None)
     if file_format == "xls":
         reader = reader.options(header=True, inferSchema=schema is None)
@@ -151,6 +154,16 @@ def compact(spark: SparkSession, source: str, target: str, *, n_files: int = 1,
     write_table(parts.repartition(n_files), target, file_format, delimiter=delimiter)
 
 
+def _gains_from_splitting(spark: SparkSession, path: str) -> bool:
+    """Whether some file is large, and every line closes the quotes that it opens."""
+    if storage.total_size(spark, path) < _LARGE_FILE_BYTES:
+        return False
+    lines = spark.read.text(path)
+    if lines.where(f"_metadata.file_size >= {_LARGE_FILE_BYTES}").isEmpty():
+        return False
+    return lines.where("""(length(value) - length(replace(value, '"'))) % 2 = 1""").isEmpty()
+
+
 def _flattened(df: DataFrame) -> DataFrame:
     def flat(column: StructField) -> str:
         name = quoted(column.name)

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -111,3 +113,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Computes ``df`` once into the shared folder and cuts its lineage."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+@contextmanager
+def persisted(*tables: DataFrame) -> Iterator[None]:
+    """Keeps tables on the executors for several passes. A lost partition is recomputed from its lineage."""
+    try:
+        for table in tables:
+            table.persist()
+        yield
+    finally:
+        for table in tables:
+            table.unpersist()

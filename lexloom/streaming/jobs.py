@@ -10,6 +10,7 @@ from lexloom.plans.reports import BYTES_PER_MB
 from lexloom.plans.stage_lists import StageList
 from lexloom.sources import shards
 from lexloom.sources.files import write_table
+from lexloom.storage import persisted
 from lexloom.streaming.arrivals import catch_up, read_arrivals
 from lexloom.streaming.keyed_table import KeyedTable
 
@@ -42,12 +43,9 @@ def convert_arriving_shards(
     """Adds the kept articles of each new shard to ``output``, and its malformed lines to ``rejects``."""
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with persisted(batch):
             _save_batch(batch.where("is_record").select(*shards.ARTICLE_FIELDS), output, batch_id)
             _save_batch(batch.where("NOT is_record").select("raw_line"), rejects, batch_id)
-        finally:
-            batch.unpersist()
 
     lines = read_arrivals(spark, root, "raw_line string", "text", files_per_batch, **shards.scan_options())
     wanted = shards.parse_articles(lines).where(f"NOT is_record OR {shards.has_letter_run('text')}")

@@ -27,15 +27,13 @@ class KeyedTable:
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Inserts or replaces the rows of ``changes``. The signature suits ``foreachBatch``."""
         marker = f"{self._staged}/_batch_{batch_id}"
-        changes = changes.selectExpr("*", f"pmod(hash({quoted(self.key)}), {self.n_buckets}) AS {_BUCKET}").persist()
-        try:
+        changes = changes.selectExpr("*", f"pmod(hash({quoted(self.key)}), {self.n_buckets}) AS {_BUCKET}")
+        with storage.persisted(changes):
             # This computes the whole batch, also a repeated one; without that a stream cannot save its state.
             touched = [bucket for (bucket,) in changes.select(_BUCKET).distinct().collect()]
             if not storage.exists(self.spark, marker):
                 self._merged(changes, touched).write.parquet(self._staged, "overwrite")
                 storage.write_bytes(self.spark, marker, b"")
-        finally:
-            changes.unpersist()
         staged = self.spark.read.schema(changes.schema).parquet(self._staged).hint("rebalance", _BUCKET)
         staged.write.option("partitionOverwriteMode", "dynamic").parquet(self._rows, "overwrite", partitionBy=_BUCKET)
 

@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from lexloom.functions.batches import small_table
-from lexloom.sources import xlsx
+from lexloom.sources import files, xlsx
 from lexloom.sources.files import (
     UnsupportedFormat,
     compact,
@@ -59,6 +59,14 @@ def test_any_mix_of_quotes_and_line_ends_survives_csv(spark, tmp_path, values):
     assert_same_rows(save_and_read(small_table(spark, rows, "a string, b string"), str(tmp_path / "t.csv")), rows)
 
 
+@pytest.mark.parametrize(("last_line", "is_split"), [('"a ""b"""', True), ('"a\nb"', False)])
+def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, monkeypatch, last_line, is_split):
+    monkeypatch.setattr(files, "_LARGE_FILE_BYTES", 1 << 20)
+    (tmp_path / "large.csv").write_text("text\n" + ("x" * 999 + "\n") * 9000 + last_line)
+    df = read_table(spark, str(tmp_path / "large.csv"), schema="text string")
+    assert (df.count(), df.rdd.getNumPartitions() > 1) == (9001, is_split)
+
+
 def test_flat_formats_hold_nested_columns_as_json(spark, tmp_path):
     df = spark.range(1).selectExpr("id", "array('a', NULL) AS words")
     assert_same_rows(save_and_read(df, str(tmp_path / "t.csv")), [(0, '["a",null]')])

@@ -4,7 +4,7 @@ from statistics import mean
 
 import pytest
 
-from lexloom.decoding import queries
+from lexloom.decoding import in_batch, queries
 from lexloom.models.ngrams import NgramModel
 from lexloom.operators.base import annotate
 from lexloom.operators.documents import DocumentAssembler
@@ -14,7 +14,7 @@ from tests import plain
 from tests.compare import assert_same_rows, table_rows
 from tests.frames import column, texts
 
-CORPUS = ["a b c . a b d . b c a !", "c c c b . d a b c", "d b a . e", None]
+CORPUS = ["a b c . a b d . b c a !", "c c c b . d a b c", "d b a . e", None, *(f"a b n{n}" for n in range(12))]
 PROMPTS = ["A  b", "unknown", "e", "c c c", "x d", "a b", "a b", "", None]
 
 
@@ -130,6 +130,19 @@ def test_draws_follow_the_tempered_counts(spark):
     assert drawn["left"] / 3000 == pytest.approx(0.8, abs=0.03)
 
 
+def test_pooled_followers_keep_their_chances(spark, either_way):
+    corpus = ["go home"] * 20 + [f"go to{n}" for n in range(20)]
+    drawn = Counter(generate(spark, ["go"] * 4000, corpus, do_sample=True, top_k=-1, max_output_length=1))
+    assert drawn.pop("home") == pytest.approx(2000, abs=130)
+    assert drawn == pytest.approx({f"to{n}": 100 for n in range(20)}, abs=40)
+
+
+def test_decoding_in_smaller_groups_changes_nothing(spark, monkeypatch):
+    together = generate(spark, PROMPTS, do_sample=True, beam_size=2)
+    monkeypatch.setattr(in_batch, "_MAX_OPTIONS", 3)
+    assert generate(spark, PROMPTS, do_sample=True, beam_size=2) == together
+
+
 def test_a_beam_finds_the_likelier_text_that_a_greedy_choice_misses(spark):
     corpus = ["go a x", "go a y", "go a z", "go b w", "go b w"]
     assert [generate(spark, ["go"], corpus, max_output_length=2, beam_size=n) for n in (1, 2)] == [["a x"], ["b w"]]
