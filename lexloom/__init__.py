@@ -1 +1,22 @@
 """Text analytics on Spark: declared annotation stages, models kept as tables, and run reports."""
+
+from lexloom.models.store import ModelStore
+from lexloom.operators.base import annotate
+from lexloom.plans.job import Run, RunRequest, Workspace, run_job
+from lexloom.plans.stage_lists import Catalogue, StageList
+from lexloom.sources.database import SqlSource
+from lexloom.sources.files import read_table, write_table
+
+__all__ = [
+    "Catalogue",
+    "ModelStore",
+    "Run",
+    "RunRequest",
+    "SqlSource",
+    "StageList",
+    "Workspace",
+    "annotate",
+    "read_table",
+    "run_job",
+    "write_table",
+]

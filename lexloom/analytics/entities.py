@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 
 from lexloom.analytics.vocabulary import with_first_flags
 from lexloom.annotations import Worksheet
+from lexloom.functions.arrays import unnest
 from lexloom.models.embeddings import WordVectors
 from lexloom.models.linear import LinearClassifier
 from lexloom.models.store import ModelStore
-from lexloom.operators.base import annotate
+from lexloom.operators.base import Stage
 from lexloom.operators.chunks import NerConverter
 from lexloom.operators.classifiers import NerTagger
-from lexloom.operators.documents import DocumentAssembler
 from lexloom.operators.embeddings import WordEmbeddings
-from lexloom.operators.tokens import Tokenizer
+from lexloom.operators.tokens import tokenized
 
 
 @dataclass(frozen=True)
@@ -30,26 +30,23 @@ class EntityFinder:
     def load(cls, store: ModelStore, vectors: str = "static_32", tagger: str = "entity_linear") -> Self:
         return cls(store.load(WordVectors, vectors), store.load(LinearClassifier, tagger))
 
-    def find(self, df: DataFrame, text_col: str, output_col: str) -> Worksheet:
-        """A worksheet with the entities of each text as the annotation column ``output_col``."""
-        stages = [
-            DocumentAssembler(text_col, "_document"),
-            Tokenizer("_document", "_token"),
-            WordEmbeddings("_token", "_vector", self.vectors),
-            NerTagger("_vector", "_tag", self.tagger),
-            NerConverter(["_document", "_token", "_tag"], output_col),
-        ]
-        sheet = annotate(df, stages)
-        sheet.drop([stage.output_col for stage in stages[:-1]])
-        return sheet
+    def find(self, df: DataFrame, text_col: str, output_col: str, *then: Stage) -> Worksheet:
+        """A worksheet with ``document``, ``token`` and the entities as ``output_col``, after any further stages."""
+        return tokenized(
+            df,
+            text_col,
+            WordEmbeddings("token", "token_vector", self.vectors),
+            NerTagger("token_vector", "token_tag", self.tagger),
+            NerConverter(["document", "token", "token_tag"], output_col),
+            *then,
+        )
 
     def mentions(self, df: DataFrame, text_col: str) -> DataFrame:
         """Adds ``mentions``, an array of (entity, name) with the type and the lower-cased name of each."""
         sheet = self.find(df, text_col, "mentions")
         found = sheet.layer("mentions").metadata
         pair = "(entity, name) -> named_struct('entity', entity, 'name', name)"
-        sheet.add_column("mentions", f"zip_with({found['entity']}, {found['name']}, {pair})")
-        return sheet.to_frame()
+        return sheet.select(*sheet.plain_columns, mentions=f"zip_with({found['entity']}, {found['name']}, {pair})")
 
 
 def sentiment_by_entity(reviews: DataFrame) -> DataFrame:
@@ -89,3 +86,27 @@ def entity_index(articles: DataFrame) -> DataFrame:
             F.expr("min(struct(-n, id)).id AS top_article"),
         )
     )
+
+
+def tagger_scores(sheet: Worksheet, found_col: str, marked_col: str) -> DataFrame:
+    """Per entity type, the precision and recall of the found chunks against the marked ones.
+
+    A chunk is right if its type and span are exactly those of a marked one. The two are compared
+    within each row, so only counts are shuffled.
+    """
+
+    def spans(name: str) -> str:
+        chunks = sheet.layer(name)
+        zipped = f"arrays_zip({chunks.metadata['entity']}, {chunks.begin}, {chunks.end})"
+        return f"CAST({zipped} AS ARRAY<STRUCT<entity: STRING, first: INT, last: INT>>)"
+
+    both = sheet.select(found=spans(found_col), marked=spans(marked_col))
+    lists = {"found": "found", "marked": "marked", "right": "array_intersect(found, marked)"}
+    types = unnest(both, [], "place", **{f"n_{name}": f"{chunks}.entity" for name, chunks in lists.items()})
+    return (
+        types.unpivot([], [f"n_{name}" for name in lists], "counter", "entity")
+        .where("entity IS NOT NULL")
+        .groupBy("entity")
+        .agg(*(F.expr(f"count_if(counter = 'n_{name}') AS n_{name}") for name in lists))
+        .selectExpr("*", "try_divide(n_right, n_found) AS precision", "try_divide(n_right, n_marked) AS recall")
+    )

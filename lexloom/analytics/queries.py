@@ -13,6 +13,7 @@ from lexloom.analytics.sentiment import SentimentScorer
 from lexloom.models.lexicon import LEXICON, LemmaDictionary, StopWords
 from lexloom.models.store import ModelStore
 from lexloom.operators.base import Stage
+from lexloom.operators.chunks import NerConverter, TagAssembler
 from lexloom.operators.finishers import Finisher, annotation_rows
 from lexloom.operators.tokens import Lemmatizer, Normalizer, StopWordsCleaner, tokenized
 from lexloom.sources import shards
@@ -74,6 +75,24 @@ REVIEW_ENTITIES_SQL = f"""
     FROM {duck.entities('reviews', 'content', 'review_id')} JOIN (SELECT DISTINCT * FROM reviews) USING (review_id)"""
 
 
+def held_out_entity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved tagger against the hand-made tags of the held-out texts, entity type by entity type."""
+    texts = tables.load(spark, data_dir, "tagged_texts").where("data_split = 'test' AND entity_tags IS NOT NULL")
+    by_hand = TagAssembler(["token", "entity_tags"], "tag"), NerConverter(["document", "token", "tag"], "marked")
+    sheet = EntityFinder.load(tables.open_store(spark, data_dir)).find(texts, "text", "found", *by_hand)
+    return entities.tagger_scores(sheet, "found", "marked")
+
+
+HELD_OUT_ENTITY_SCORES_SQL = f"""
+    SELECT entity, count(name) AS n_found, count(chunk) AS n_marked, count(name || chunk) AS n_right,
+        n_right / nullif(n_found, 0) AS "precision", n_right / nullif(n_marked, 0) AS recall
+    FROM {duck.entities('tagged_texts', 'text', 'text_id')}
+    FULL JOIN (SELECT *, first AS begin_pos, last AS end_pos FROM {duck.TAGGED_CHUNKS})
+        USING (text_id, entity, begin_pos, end_pos)
+    WHERE text_id IN (SELECT text_id FROM tagged_texts WHERE data_split = 'test' AND entity_tags IS NOT NULL)
+    GROUP BY entity"""
+
+
 def sentiment_by_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the reviews that mention each name feel."""
     store = tables.open_store(spark, data_dir)

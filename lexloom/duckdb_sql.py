@@ -142,3 +142,16 @@ RANKED_FOLLOWERS = f"""(
             WINDOW text AS (PARTITION BY row_no ORDER BY i)))
     WHERE context IS NOT NULL
     GROUP BY context, next_token)"""
+TAGGED_CHUNKS = f"""(
+    SELECT text_id, CAST(chunk_no - 1 AS INT) AS chunk_no, entity, min(begin_pos) AS first, max(end_pos) AS last,
+        any_value(text)[first + 1 : last + 1] AS chunk,
+        list(piece ORDER BY piece_no) AS tokens, list(begin_pos ORDER BY piece_no) AS begins
+    FROM (
+        SELECT *, count(*) FILTER (opens) OVER (PARTITION BY text_id ORDER BY piece_no) AS chunk_no
+        FROM (
+            SELECT *, entity_tags[piece_no + 1] AS tag, if(regexp_matches(tag, '(?s)^[BI]-.'), tag[3:], NULL) AS entity,
+                entity IS NOT NULL AND (tag LIKE 'B-%'
+                    OR entity IS DISTINCT FROM lag(entity) OVER (PARTITION BY text_id ORDER BY piece_no)) AS opens
+            FROM {spans('tagged_texts', 'text', TOKEN, 'text_id', 'text', 'entity_tags')}))
+    WHERE entity IS NOT NULL
+    GROUP BY text_id, chunk_no, entity)"""

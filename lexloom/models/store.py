@@ -79,7 +79,7 @@ class ModelStore:
 
         Stages that load the same model get the same object, and so share one broadcast copy of it.
         """
-        folder = self._latest_folder(name, lang) or self._latest_folder(name, MULTILINGUAL)
+        folder = self._folder(name, lang)
         key = (kind, folder or (name, lang))
         if key not in self._loaded:
             self._loaded[key] = self._read(kind, name, folder) if folder else kind.from_store_tables(self, name, lang)
@@ -87,10 +87,19 @@ class ModelStore:
             raise UnknownModel(f"No {kind.__name__} is saved as {name!r} for the language {lang!r}")
         return self._loaded[key]
 
-    def _latest_folder(self, name: str, lang: str) -> str | None:
-        home = self._home(name, lang)
-        version = self._highest_version(home, holding=f"/{_MANIFEST}")
-        return f"{home}/v{version}" if version else None
+    def holds(self, kind: type[Model], name: str, lang: str = "en") -> bool:
+        """Whether ``load`` would find a model of this kind in the store's folder."""
+        folder = self._folder(name, lang)
+        return bool(folder) and self._manifest(folder)["kind"] == kind.__name__
+
+    def _folder(self, name: str, lang: str) -> str | None:
+        for home in (self._home(name, lang), self._home(name, MULTILINGUAL)):
+            if version := self._highest_version(home, holding=f"/{_MANIFEST}"):
+                return f"{home}/v{version}"
+        return None
+
+    def _manifest(self, folder: str) -> dict:
+        return json.loads(storage.read_text(self.spark, f"{folder}/{_MANIFEST}"))
 
     def _home(self, name: str, lang: str) -> str:
         for part in (name, lang):
@@ -103,7 +112,7 @@ class ModelStore:
         return max((int(path.removesuffix(holding).rpartition("/v")[2]) for path in paths), default=0)
 
     def _read(self, kind: type[M], name: str, folder: str) -> M:
-        manifest = json.loads(storage.read_text(self.spark, f"{folder}/{_MANIFEST}"))
+        manifest = self._manifest(folder)
         if manifest["kind"] != kind.__name__:
             raise UnknownModel(f"The model {name!r} is a {manifest['kind']}, not a {kind.__name__}")
         tables = {

@@ -30,31 +30,32 @@ from lexloom.operators.classifiers import labelled
 
 @dataclass(eq=False)
 class ImportedModelRunner(Annotator):
-    """Runs the network over documents, or over tokens if the inputs include a token column.
+    """Runs the network over whole documents, or with ``per_token`` over the tokens of each sentence.
 
     A model with labels classifies them; one without gives them vectors. A text beyond the model's
     length is read whole, in windows whose outputs are averaged. The network is loaded once per task.
     """
 
     model: ImportedModel
+    per_token: bool = False
     batch_size: int = 32
+    storage_ref: str | None = None
 
     def build(self, sheet: Worksheet) -> Layer:
         if self.batch_size < 1:
             raise ValueError("The batch size must be positive")
-        layers = [sheet.layer(name) for name in self.input_cols]
-        tokens = next((layer for layer in layers if layer.kind == TOKEN), None)
         network = _Network(self._reachable_folder(sheet), self.model.max_tokens, self.batch_size)
-        if tokens:
-            spans, label_kind, vector_kind = tokens, NAMED_ENTITY, WORD_EMBEDDINGS
-            outputs = BatchCall(network.per_token, (tokens.result, tokens.segment), vectors.FLOAT_EMBEDDINGS)
+        if self.per_token:
+            spans, label_kind, vector_kind = sheet.find(self.input_cols, TOKEN), NAMED_ENTITY, WORD_EMBEDDINGS
+            outputs = BatchCall(network.per_token, (spans.result, spans.segment), vectors.FLOAT_EMBEDDINGS)
         else:
             spans, label_kind, vector_kind = sheet.find(self.input_cols, DOCUMENT), CATEGORY, SENTENCE_EMBEDDINGS
             outputs = BatchCall(network.per_document, (spans.result,), vectors.FLOAT_EMBEDDINGS)
         if self.model.labels:
             decide = partial(vectors.decide, labels=self.model.labels)
             return labelled(sheet, spans, label_kind, outputs.then(decide, vectors.PREDICTIONS))
-        return replace(spans, kind=vector_kind, embeddings=outputs, storage_ref=self.model.storage_ref)
+        space = self.storage_ref or self.model.storage_ref
+        return replace(spans, kind=vector_kind, embeddings=outputs, storage_ref=space)
 
     def _reachable_folder(self, sheet: Worksheet) -> str:
         """A mounted folder is read in place; from any other file system, executors fetch a copy."""

@@ -263,21 +263,8 @@ def tagged_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_TAGGED_CHUNKS = f"""(
-    SELECT text_id, CAST(chunk_no - 1 AS INT) AS chunk_no, entity, min(begin_pos) AS first, max(end_pos) AS last,
-        any_value(text)[first + 1 : last + 1] AS chunk,
-        list(piece ORDER BY piece_no) AS tokens, list(begin_pos ORDER BY piece_no) AS begins
-    FROM (
-        SELECT *, count(*) FILTER (opens) OVER (PARTITION BY text_id ORDER BY piece_no) AS chunk_no
-        FROM (
-            SELECT *, entity_tags[piece_no + 1] AS tag, if(regexp_matches(tag, '(?s)^[BI]-.'), tag[3:], NULL) AS entity,
-                entity IS NOT NULL AND (tag LIKE 'B-%'
-                    OR entity IS DISTINCT FROM lag(entity) OVER (PARTITION BY text_id ORDER BY piece_no)) AS opens
-            FROM {duck.spans('tagged_texts', 'text', duck.TOKEN, 'text_id', 'text', 'entity_tags')}))
-    WHERE entity IS NOT NULL
-    GROUP BY text_id, chunk_no, entity)"""
 TAGGED_ENTITIES_SQL = f"""
-    SELECT text_id, chunk_no, entity, chunk, first AS begin_pos, last AS end_pos FROM {_TAGGED_CHUNKS}"""
+    SELECT text_id, chunk_no, entity, chunk, first AS begin_pos, last AS end_pos FROM {duck.TAGGED_CHUNKS}"""
 
 
 def entity_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,7 +283,7 @@ def entity_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 ENTITY_DOCUMENTS_SQL = f"""
     SELECT text_id, chunk_no, 'document' AS annotator_type, chunk AS chunk_doc,
         tokens AS chunk_tokens, begins AS token_begins
-    FROM {_TAGGED_CHUNKS}"""
+    FROM {duck.TAGGED_CHUNKS}"""
 
 
 def token_label_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,22 @@ DOCUMENT_CONTENT_WORDS_SQL = f"""
     FROM documents, {duck.STOP_LISTS}"""
 
 
+def statement_word_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each statement's word forms and lemmas, projected from the annotations that a list without a finisher leaves."""
+    stage_list = Catalogue.presets()["word_forms"]
+    annotated = stage_list.run(tables.load(spark, data_dir, "statements"), tables.open_store(spark, data_dir))
+    return annotated.selectExpr("statement_id", "text", "form.result AS forms", "lemma.result AS lemmas")
+
+
+STATEMENT_WORD_FORMS_SQL = f"""
+    SELECT statement_id, text, {duck.words('text')} AS forms, coalesce(lemmas, []) AS lemmas
+    FROM statements LEFT JOIN (
+        SELECT statement_id, list(coalesce(lemma, lower(piece)) ORDER BY piece_no) AS lemmas
+        FROM {duck.spans('statements', 'text', duck.TOKEN, 'statement_id')}
+        LEFT JOIN {duck.LEMMAS} ON word = lower(piece)
+        GROUP BY statement_id) USING (statement_id)"""
+
+
 def sentences_after_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved sentences of the documents, after a run was stopped while writing and submitted again."""
     workspace = scratch_workspace(spark, data_dir)

@@ -17,6 +17,7 @@ from typing import Any, Self
 from pyspark.sql import DataFrame
 
 from lexloom.annotations import Worksheet
+from lexloom.models.imported import ImportedModel
 from lexloom.models.lexicon import LEXICON
 from lexloom.models.store import ModelStore
 from lexloom.operators.answering import QuestionAnswerer
@@ -75,6 +76,22 @@ STAGE_NAMES: dict[type[Stage], tuple[str, ...]] = {
     EmbeddingsFinisher: ("embeddings_finisher",),
 }
 
+# The stages whose work an imported network can take over, and whether it then runs per token.
+_NETWORK_TASKS = {
+    WordEmbeddings: True,
+    ContextualEmbeddings: True,
+    TokenClassifier: True,
+    SentenceEmbeddings: False,
+    SequenceClassifier: False,
+    LanguageDetector: False,
+}
+
+_DEFAULT_PARAMETERS = {
+    SentenceDetector: {"input_cols": ["document"]},
+    StopWordsCleaner: {"model_name": LEXICON},
+    Lemmatizer: {"model_name": LEXICON},
+    Finisher: {"input_cols": []},
+}
 _PARAMETER_ALIASES = {"input_col": "input_cols", "pretrained": "model_name", "pretrained_model": "model_name"}
 _MODEL_PARAMETERS = ("model_name", "lang", "engine")
 
@@ -100,7 +117,8 @@ class DeclaredStage:
         if kind is None:
             known = ", ".join(beginnings[0] for beginnings in STAGE_NAMES.values())
             raise InvalidStageList(f"The stage name {name!r} does not begin with one of {known}")
-        params = {_field_name(key): value for key, value in declaration.get("params", {}).items()}
+        params = {"model_name": name, "lang": "en", **_DEFAULT_PARAMETERS.get(kind, {})}
+        params |= {_field_name(key): value for key, value in declaration.get("params", {}).items()}
         settable = {part.name: part.default for part in fields(kind) if part.name != "model"}
         if unknown := params.keys() - settable.keys() - set(_MODEL_PARAMETERS):
             raise InvalidStageList(f"The stage {name!r} has no parameter {', '.join(sorted(unknown))}")
@@ -114,17 +132,23 @@ class DeclaredStage:
 
     @property
     def model_name(self) -> str:
-        return self.params.get("model_name", LEXICON if self.kind in (StopWordsCleaner, Lemmatizer) else self.name)
+        return self.params["model_name"]
 
     def build(self, store: ModelStore | None) -> Stage:
         params = {key: value for key, value in self.params.items() if key not in _MODEL_PARAMETERS}
-        if self.model_kind:
-            if store is None:
-                raise InvalidStageList(f"The stage {self.name!r} needs a model store")
-            params["model"] = store.load(self.model_kind, self.model_name, self.params.get("lang", "en"))
+        if not self.model_kind:
+            return self.kind(**params)
+        if store is None:
+            raise InvalidStageList(f"The stage {self.name!r} needs a model store")
+        saved_as = self.model_name, self.params["lang"]
+        if self.kind in _NETWORK_TASKS and store.holds(ImportedModel, *saved_as):
+            # Case is up to the network's own tokenizer.
+            params.pop("case_sensitive", None)
+            network = store.load(ImportedModel, *saved_as)
+            return ImportedModelRunner(model=network, per_token=_NETWORK_TASKS[self.kind], **params)
         if self.kind is ContextualEmbeddings:
             params.setdefault("storage_ref", self.model_name)
-        return self.kind(**params)
+        return self.kind(model=store.load(self.model_kind, *saved_as), **params)
 
 
 def _field_name(key: str) -> str:

@@ -87,6 +87,16 @@ def read_table(
     return reader.format(_PROVIDERS.get(file_format, file_format)).load(path)
 
 
+def read_as_stored(
+    spark: SparkSession, path: str, file_format: str | None = None, *, delimiter: str = ","
+) -> DataFrame:
+    """Like ``read_table``, but the values of delimited text stay strings, exactly as they are written."""
+    schema = None
+    if format_of(path, file_format) in DELIMITED:
+        schema = spark.read.csv(path, sep=delimiter, header=True, escape='"', multiLine=True).schema
+    return read_table(spark, path, file_format, schema=schema, delimiter=delimiter)
+
+
 def write_table(
     df: DataFrame, path: str, file_format: str | None = None, *, mode: str = "overwrite", delimiter: str = ","
 ) -> bool:
@@ -146,12 +156,8 @@ def compact(spark: SparkSession, source: str, target: str, *, n_files: int = 1,
     folders = sorted(storage.qualified(spark, path) + "/" for path in (source, target))
     if folders[1].startswith(folders[0]):
         raise ValueError("The merged output must lie apart from its source")
-    file_format, schema = format_of(source), None
-    if file_format in DELIMITED:
-        # Read as strings, the values are written back exactly as they stand.
-        schema = spark.read.csv(source, sep=delimiter, header=True, escape='"', multiLine=True).schema
-    parts = read_table(spark, source, schema=schema, delimiter=delimiter)
-    write_table(parts.repartition(n_files), target, file_format, delimiter=delimiter)
+    parts = read_as_stored(spark, source, delimiter=delimiter)
+    write_table(parts.repartition(n_files), target, format_of(source), delimiter=delimiter)
 
 
 def _gains_from_splitting(spark: SparkSession, path: str) -> bool:

@@ -1,30 +1,30 @@
 """A folder of uploaded files, each with its own format, header, separator and defects."""
 
-import io
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from typing import Self
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
-from lexloom.functions.batches import group
 from lexloom.functions.sql import literal, quoted
 from lexloom.functions.text import has_text
 from lexloom.joins import Join, join_for
-from lexloom.sources.files import AVRO_SOURCE, DELIMITED, READABLE, WORKBOOKS
-from lexloom.sources.records import RECORD_COLUMNS, json_object, typed
-from lexloom.sources.workbooks import RECORD_SCHEMA, workbook_records
+from lexloom.sources import whole_files
+from lexloom.sources.files import AVRO_SOURCE, DELIMITED, READABLE, WORKBOOKS, read_as_stored
+from lexloom.sources.records import json_object, record_columns, typed
 
-MAX_AVRO_SCHEMAS = 100
+# Up to this size a file is taken into a task's memory whole.
+MAX_WHOLE_FILE_BYTES = 32 << 20
+# Each larger file, and each Avro schema, adds a scan of its own to the query plan.
+MAX_OWN_SCANS = 500
 
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 _TEXT_FORMATS = (*DELIMITED, "json")
-_ARROW_FORMATS = ("parquet", "orc", *WORKBOOKS)
 
 
 @dataclass(frozen=True)
@@ -34,8 +34,8 @@ class Inbox:
     ``manifest`` lists the files by ``file_name``, with the ``field_sep`` of delimited ones (null for a
     comma); its other columns are carried into the results. ``file_format`` overrides all extensions.
 
-    JSON lines are read in splits. Other files are opened one at a time in a task's memory, which
-    suits uploads; a single huge file belongs with ``read_table``.
+    Any number of small files is packed into tasks. Large ones, and all JSON lines, go through Spark's
+    own sources, which stream and split them.
     """
 
     folder: str
@@ -84,13 +84,17 @@ class Inbox:
             )
         )
 
+    @property
+    def _spark(self) -> SparkSession:
+        return self.manifest.sparkSession
+
     @cached_property
     def _join(self) -> Join:
         return join_for(self.manifest)
 
     @cached_property
     def _listing(self) -> DataFrame:
-        return self.manifest.sparkSession.read.format("binaryFile").load(self.folder)
+        return self._spark.read.format("binaryFile").load(self.folder)
 
     def _format(self, file_name: str) -> str:
         if self.file_format:
@@ -98,53 +102,34 @@ class Inbox:
         return f"if(contains({file_name}, '.'), lower(substring_index({file_name}, '.', -1)), '')"
 
     def _is_of(self, formats: Sequence[str], file_name: str = _FILE_NAME) -> str:
-        """As a filter on the scan, this keeps files of other formats from being opened at all."""
+        """As a filter on a scan, this keeps files of other formats from being opened at all."""
         return f"{self._format(file_name)} IN ({', '.join(map(literal, formats))})"
 
-    def _files(self, formats: Sequence[str]) -> DataFrame:
-        files = self._listing.where(self._is_of(formats))
-        return files.selectExpr(f"{_FILE_NAME} AS file_name", f"{self._format(_FILE_NAME)} AS file_format", "content")
+    def _files(self, formats: Sequence[str], large: bool = False) -> DataFrame:
+        is_large = f"_metadata.file_size > {MAX_WHOLE_FILE_BYTES}"
+        files = self._listing.where(f"{self._is_of(formats)} AND ({is_large}) = {large}").selectExpr(
+            f"{_FILE_NAME} AS file_name", f"{self._format(_FILE_NAME)} AS file_format", "path", "content"
+        )
+        separators = self.manifest.selectExpr("file_name", "coalesce(nullif(field_sep, ''), ',') AS separator")
+        return self._join(files, separators, ["file_name"], ["file_name"], "inner")
 
     def _records(self, formats: Sequence[str]) -> DataFrame:
         """Loosely typed records by file. A binary file that could be opened adds a row as its receipt."""
-        readers = {
-            DELIMITED: self._delimited_records,
-            ("json",): self._json_records,
-            _ARROW_FORMATS: self._arrow_records,
-            ("avro",): self._avro_records,
-        }
-        parts = [read(wanted) for kinds, read in readers.items() if (wanted := [k for k in kinds if k in formats])]
-        if not parts:
-            raise ValueError(f"None of {formats} is among the readable formats {READABLE}")
+        if not formats or set(formats) - set(READABLE):
+            raise ValueError(f"The formats {formats} are not all among {READABLE}")
+        parts = [self._json_records()] if "json" in formats else []
+        if wanted := [name for name in formats if name in DELIMITED]:
+            parts.append(whole_files.delimited_records(self._files(wanted)))
+        if wanted := [name for name in formats if name in ("parquet", "orc", *WORKBOOKS)]:
+            parts.append(whole_files.binary_records(self._files(wanted)))
+        if "avro" in formats:
+            parts += self._avro_records()
+        if wanted := [name for name in formats if name != "json"]:
+            parts += self._large_file_records(wanted)
         return reduce(DataFrame.unionByName, map(_with_all_columns, parts))
 
-    def _delimited_records(self, formats: Sequence[str]) -> DataFrame:
-        """Spark's CSV source takes one separator and one header for all files; expressions can vary by row."""
-        separators = self.manifest.selectExpr("file_name", "coalesce(nullif(field_sep, ''), ',') AS separator")
-        field = r'(?:"(?:[^"]++|"")*+")?+(?:[^\QSEP\E\r\n]++|(?!\QSEP\E|\r?\n).)*+'
-
-        def pattern(template: str) -> str:
-            return f"replace({literal('(?s)' + template)}, 'SEP', separator)"
-
-        def cells(record: str) -> str:
-            is_quoted = """length(field) > 1 AND startswith(field, '"') AND endswith(field, '"')"""
-            unquoted = """replace(substring(field, 2, length(field) - 2), '""', '"')"""
-            return f"""transform(regexp_extract_all(concat({record}, separator), field_pattern, 1),
-                field -> nullif(if({is_quoted}, {unquoted}, field), ''))"""
-
-        body = "CAST(if(startswith(content, X'EFBBBF'), substring(content, 4), content) AS STRING)"
-        record = pattern(rf"(?!\r?\n|\z){field}(?:\QSEP\E{field})*+")
-        return (
-            self._join(self._files(formats), separators, ["file_name"], ["file_name"], "inner")
-            .selectExpr("*", pattern(rf"({field})\QSEP\E") + " AS field_pattern")
-            .selectExpr("*", f"regexp_extract_all({body}, {record}, 0) AS lines")
-            .selectExpr("*", f"{cells('get(lines, 0)')} AS names")
-            .selectExpr("*", "explode(slice(lines, 2, size(lines))) AS line")
-            .selectExpr("file_name", "names", f"{cells('line')} AS cells")
-        )
-
-    def _json_records(self, formats: Sequence[str]) -> DataFrame:
-        lines = self.manifest.sparkSession.read.text(self.folder).where(self._is_of(formats)).where(has_text("value"))
+    def _json_records(self) -> DataFrame:
+        lines = self._spark.read.text(self.folder).where(self._is_of(["json"])).where(has_text("value"))
         variants = f"map_values({json_object('value', 'variant')})"
         return lines.selectExpr(f"{_FILE_NAME} AS file_name", "value", f"{json_object('value')} AS fields").selectExpr(
             "file_name",
@@ -154,28 +139,31 @@ class Inbox:
             "if(fields IS NULL, value, NULL) AS corrupt_line",
         )
 
-    def _arrow_records(self, formats: Sequence[str]) -> DataFrame:
-        return self._files(formats).mapInArrow(_open_files, f"{RECORD_COLUMNS}, file_name string, is_receipt boolean")
-
-    def _avro_records(self, formats: Sequence[str]) -> DataFrame:
-        """Spark's Avro source takes one schema at a time, so there is one scan for each that occurs."""
-        spark = self.manifest.sparkSession
-        own_schema = F.arrow_udf(_avro_schemas, "string")("content").alias("schema")
-        files = self._files(formats).select("file_name", own_schema).where("schema IS NOT NULL")
-        schemas = [row.schema for row in files.select("schema").distinct().take(MAX_AVRO_SCHEMAS + 1)]
-        if len(schemas) > MAX_AVRO_SCHEMAS:
-            raise ValueError(f"An inbox may hold Avro files of at most {MAX_AVRO_SCHEMAS} different schemas")
-        parts = [files.selectExpr("file_name", "true AS is_receipt")]
-        for schema in schemas:
-            rows = spark.read.load(self.folder, AVRO_SOURCE, avroSchema=schema, ignoreCorruptFiles=True)
-            records = rows.where(self._is_of(formats)).selectExpr(
-                f"{_FILE_NAME} AS file_name",
-                f"array({', '.join(map(literal, rows.columns))}) AS names",
-                f"array({', '.join(f'CAST({quoted(name)} AS STRING)' for name in rows.columns)}) AS cells",
-                f"array({', '.join(str(isinstance(c.dataType, StringType)) for c in rows.schema)}) AS is_text",
-            )
-            parts.append(records.join(files.where(f"schema = {literal(schema)}"), "file_name", "semi"))
-        return reduce(DataFrame.unionByName, map(_with_all_columns, parts))
+    def _avro_records(self) -> Iterator[DataFrame]:
+        files = whole_files.avro_schemas(self._files(["avro"]))
+        yield files.selectExpr("file_name", "true AS is_receipt")
+        for (schema,) in _own_scans(files.select("schema").distinct(), "Avro schemas"):
+            rows = self._spark.read.load(self.folder, AVRO_SOURCE, avroSchema=schema, ignoreCorruptFiles=True)
+            records = rows.where(self._is_of(["avro"])).selectExpr(f"{_FILE_NAME} AS file_name", *record_columns(rows))
+            yield records.join(files.where(f"schema = {literal(schema)}"), "file_name", "semi")
+
+    def _large_file_records(self, formats: Sequence[str]) -> Iterator[DataFrame]:
+        for file in _own_scans(self._files(formats, large=True).drop("content"), "large files"):
+            try:
+                rows = read_as_stored(self._spark, file.path, file.file_format, delimiter=file.separator)
+            except (PySparkException, Py4JJavaError):
+                continue
+            name = f"{literal(file.file_name)} AS file_name"
+            records = rows.selectExpr(name, *record_columns(rows))
+            yield records.drop("is_text") if file.file_format in DELIMITED else records
+            yield self._spark.sql(f"SELECT {name}, true AS is_receipt")
+
+
+def _own_scans(needs: DataFrame, what: str) -> list[Row]:
+    rows = needs.limit(MAX_OWN_SCANS + 1).collect()
+    if len(rows) > MAX_OWN_SCANS:
+        raise ValueError(f"The inbox holds more than {MAX_OWN_SCANS} {what}; read it in parts, by shorter manifests")
+    return rows
 
 
 def _with_all_columns(records: DataFrame) -> DataFrame:
@@ -189,65 +177,3 @@ def _with_all_columns(records: DataFrame) -> DataFrame:
     return records.selectExpr(
         "*", *(f"{sql} AS {name}" for name, sql in defaults.items() if name not in records.columns)
     )
-
-
-def _open_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    receipt = pa.RecordBatch.from_pylist([{}], RECORD_SCHEMA)
-    for batch in batches:
-        for name, file_format, content in zip(*(column.to_pylist() for column in batch.columns)):
-            records = workbook_records(content) if file_format in WORKBOOKS else _table_records(content, file_format)
-            try:
-                parts = list(records)
-            except (ImportError, MemoryError):
-                raise
-            except Exception:
-                # Damaged bytes can make a decoder fail in any way; the file then gets no receipt.
-                continue
-            for part in (*parts, receipt):
-                named = part.append_column("file_name", pa.repeat(name, len(part)))
-                yield named.append_column("is_receipt", pa.repeat(part is receipt, len(part)))
-
-
-def _table_records(content: bytes, file_format: str) -> Iterator[pa.RecordBatch]:
-    from pyarrow import orc, parquet
-
-    table = (parquet.ParquetFile if file_format == "parquet" else orc.ORCFile)(pa.BufferReader(content)).read()
-    for batch in table.to_batches(5000):
-        n_rows, width = batch.shape
-        by_column = pa.concat_arrays([_as_strings(column) for column in batch.columns])
-        by_row = by_column.take(np.arange(n_rows * width).reshape(width, n_rows).T.ravel())
-        cells = group(by_row, np.full(n_rows, width))
-        is_text = [column.type in (pa.string(), pa.large_string()) for column in batch.columns]
-        yield pa.record_batch([pa.repeat(batch.column_names, n_rows), cells, pa.repeat(is_text, n_rows)], RECORD_SCHEMA)
-
-
-def _as_strings(column: pa.Array) -> pa.Array:
-    if pa.types.is_nested(column.type) or pa.types.is_binary(column.type):
-        return pa.array([None if value is None else str(value) for value in column.to_pylist()], pa.string())
-    return column.cast(pa.string())
-
-
-def _avro_schemas(contents: pa.Array) -> pa.Array:
-    return pa.array([_avro_schema(content.as_py()) for content in contents], pa.string())
-
-
-def _avro_schema(content: bytes) -> str | None:
-    """The schema in an Avro file's header; None unless the file ends with the header's sync marker."""
-    stream = io.BytesIO(content)
-
-    def number() -> int:
-        value = 0
-        for shift in range(0, 35, 7):
-            byte = (stream.read(1) or b"\0")[0]
-            value |= (byte & 0x7F) << shift
-            if byte < 0x80:
-                break
-        return min(value >> 1, len(content))
-
-    if stream.read(4) != b"Obj\x01":
-        return None
-    header = {}
-    while n_entries := number():
-        header |= {stream.read(number()): stream.read(number()) for _ in range(n_entries)}
-    is_whole = stream.read(16) == content[-16:] and b"avro.schema" in header
-    return header[b"avro.schema"].decode(errors="replace") if is_whole else None

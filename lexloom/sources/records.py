@@ -41,6 +41,15 @@ def json_object(line: str, value_type: str = "string") -> str:
     )
 
 
+def record_columns(table: DataFrame) -> list[str]:
+    """The SQL expressions that turn the rows of a typed table into records."""
+    return [
+        f"array({', '.join(map(literal, table.columns))}) AS names",
+        f"array({', '.join(f'CAST({quoted(name)} AS STRING)' for name in table.columns)}) AS cells",
+        f"array({', '.join(str(sql_type == 'string') for _, sql_type in table.dtypes)}) AS is_text",
+    ]
+
+
 def infer_schema(records: DataFrame) -> StructType:
     """Every name that occurs, with the narrowest type that holds all its values."""
     may_be_typed = "is_text IS NOT TRUE OR cell IN ('NaN', 'Infinity', '-Infinity')"

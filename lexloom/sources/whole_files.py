@@ -1,0 +1,118 @@
+"""Records from many small files at once, each file being one row with its ``file_name`` and ``content``.
+
+Spark's own sources take one separator, header and schema for all files, and fail on a damaged one.
+"""
+
+import io
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lexloom.functions.batches import group
+from lexloom.functions.sql import literal
+from lexloom.sources.files import WORKBOOKS
+from lexloom.sources.records import RECORD_COLUMNS
+from lexloom.sources.workbooks import RECORD_SCHEMA, workbook_records
+
+# One field of delimited text: an optional quoted part, then anything up to a separator or line end.
+_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^\QSEP\E\r\n]++|(?!\QSEP\E|\r?\n).)*+'
+
+
+def delimited_records(files: DataFrame) -> DataFrame:
+    """The records below each file's header, split at the file's own ``separator``; empty fields are null."""
+
+    def pattern(template: str) -> str:
+        return f"replace({literal('(?s)' + template)}, 'SEP', separator)"
+
+    def cells(record: str) -> str:
+        is_quoted = """length(field) > 1 AND startswith(field, '"') AND endswith(field, '"')"""
+        unquoted = """replace(substring(field, 2, length(field) - 2), '""', '"')"""
+        return f"""transform(regexp_extract_all(concat({record}, separator), field_pattern, 1),
+            field -> nullif(if({is_quoted}, {unquoted}, field), ''))"""
+
+    body = "CAST(if(startswith(content, X'EFBBBF'), substring(content, 4), content) AS STRING)"
+    record = pattern(rf"(?!\r?\n|\z){_FIELD}(?:\QSEP\E{_FIELD})*+")
+    return (
+        files.selectExpr("*", pattern(rf"({_FIELD})\QSEP\E") + " AS field_pattern")
+        .selectExpr("*", f"regexp_extract_all({body}, {record}, 0) AS lines")
+        .selectExpr("*", f"{cells('get(lines, 0)')} AS names")
+        .selectExpr("*", "explode(slice(lines, 2, size(lines))) AS line")
+        .selectExpr("file_name", "names", f"{cells('line')} AS cells")
+    )
+
+
+def binary_records(files: DataFrame) -> DataFrame:
+    """The records of Parquet, ORC and workbook files, and a receipt row for each file that could be read."""
+    contents = files.select("file_name", "file_format", "content")
+    return contents.mapInArrow(_open_files, f"{RECORD_COLUMNS}, file_name string, is_receipt boolean")
+
+
+def avro_schemas(files: DataFrame) -> DataFrame:
+    """(file_name, schema) for the files that are whole Avro containers."""
+    own_schema = F.arrow_udf(_avro_schemas, "string")("content").alias("schema")
+    return files.select("file_name", own_schema).where("schema IS NOT NULL")
+
+
+def _open_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    receipt = pa.RecordBatch.from_pylist([{}], RECORD_SCHEMA)
+    for batch in batches:
+        for name, file_format, content in zip(*(column.to_pylist() for column in batch.columns)):
+            records = workbook_records(content) if file_format in WORKBOOKS else _table_records(content, file_format)
+            try:
+                parts = list(records)
+            except (ImportError, MemoryError):
+                raise
+            except Exception:
+                # Damaged bytes can make a decoder fail in any way; the file then gets no receipt.
+                continue
+            for part in (*parts, receipt):
+                named = part.append_column("file_name", pa.repeat(name, len(part)))
+                yield named.append_column("is_receipt", pa.repeat(part is receipt, len(part)))
+
+
+def _table_records(content: bytes, file_format: str) -> Iterator[pa.RecordBatch]:
+    from pyarrow import orc, parquet
+
+    table = (parquet.ParquetFile if file_format == "parquet" else orc.ORCFile)(pa.BufferReader(content)).read()
+    for batch in table.to_batches(5000):
+        n_rows, width = batch.shape
+        by_column = pa.concat_arrays([_as_strings(column) for column in batch.columns])
+        by_row = by_column.take(np.arange(n_rows * width).reshape(width, n_rows).T.ravel())
+        cells = group(by_row, np.full(n_rows, width))
+        is_text = [column.type in (pa.string(), pa.large_string()) for column in batch.columns]
+        yield pa.record_batch([pa.repeat(batch.column_names, n_rows), cells, pa.repeat(is_text, n_rows)], RECORD_SCHEMA)
+
+
+def _as_strings(column: pa.Array) -> pa.Array:
+    if pa.types.is_nested(column.type) or pa.types.is_binary(column.type):
+        return pa.array([None if value is None else str(value) for value in column.to_pylist()], pa.string())
+    return column.cast(pa.string())
+
+
+def _avro_schemas(contents: pa.Array) -> pa.Array:
+    return pa.array([_avro_schema(content.as_py()) for content in contents], pa.string())
+
+
+def _avro_schema(content: bytes) -> str | None:
+    """The schema in an Avro file's header; None unless the file ends with the header's sync marker."""
+    stream = io.BytesIO(content)
+
+    def number() -> int:
+        value = 0
+        for shift in range(0, 35, 7):
+            byte = (stream.read(1) or b"\0")[0]
+            value |= (byte & 0x7F) << shift
+            if byte < 0x80:
+                break
+        return min(value >> 1, len(content))
+
+    if stream.read(4) != b"Obj\x01":
+        return None
+    header = {}
+    while n_entries := number():
+        header |= {stream.read(number()): stream.read(number()) for _ in range(n_entries)}
+    is_whole = stream.read(16) == content[-16:] and b"avro.schema" in header
+    return header[b"avro.schema"].decode(errors="replace") if is_whole else None

@@ -1,5 +1,8 @@
 """The streaming jobs. Each may be stopped between batches, and then loses and doubles nothing."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,14 +65,14 @@ def follow_daily_sentiment(reviews: DataFrame, scorer: SentimentScorer, table: K
     scored = scorer.score(reviews, "content").selectExpr(
         "review_id", f"{utc_date('coalesce(created_at, arrived_at)')} AS review_day", "sentiment"
     )
-    days = scored.dropDuplicates(["review_id"]).groupBy("review_day").agg(*sentiment_counts())
+    days = _first_deliveries(scored, ["review_id"]).groupBy("review_day").agg(*sentiment_counts())
     _keep_current(days, table, progress)
 
 
 def follow_run_totals(stage_metrics: DataFrame, table: KeyedTable, progress: str) -> None:
     """Keeps one row of totals per ``run_tag``. Rows that are equal in all columns count once."""
     totals = (
-        stage_metrics.dropDuplicates()
+        _first_deliveries(stage_metrics, stage_metrics.columns)
         .groupBy("run_tag")
         .agg(
             F.expr("count(*) AS n_attempts"),
@@ -81,6 +84,20 @@ def follow_run_totals(stage_metrics: DataFrame, table: KeyedTable, progress: str
     _keep_current(totals, table, progress)
 
 
+def _first_deliveries(stream: DataFrame, key: list[str]) -> DataFrame:
+    """Each key once for all time.
+
+    A stream's ``dropDuplicates`` shuffles every copy, so a row that is sent over and over would swamp
+    one task. Equal rows are therefore first dropped within each Arrow batch.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema.toNullable()).dropDuplicates(key)
+
+
 def _keep_current(totals: DataFrame, table: KeyedTable, progress: str) -> None:
     """The state is split as finely as the table, so ``n_buckets`` sizes both."""
     writer = totals.writeStream.outputMode("update").foreachBatch(table.upsert)

@@ -41,7 +41,9 @@ def inbox(spark, tmp_path_factory):
     return Inbox(str(folder), small_table(spark, manifest, "file_name string, field_sep string"))
 
 
-def test_delimited_files_are_matched_by_their_own_headers(inbox):
+@pytest.mark.parametrize("whole_file_bytes", [1 << 20, 0])
+def test_delimited_files_are_matched_by_their_own_headers(inbox, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr("lexloom.sources.inbox.MAX_WHOLE_FILE_BYTES", whole_file_bytes)
     assert_same_rows(
         inbox.read(DELIMITED, "n int, word string, rate double").select("n", "word", "rate"),
         [
@@ -90,6 +92,12 @@ def test_the_report_has_a_row_for_every_file(inbox):
     assert_same_rows(inbox.report("n"), expected)
 
 
+def test_large_binary_files_are_reported_like_small_ones(inbox, monkeypatch):
+    monkeypatch.setattr("lexloom.sources.inbox.MAX_WHOLE_FILE_BYTES", 0)
+    report = Inbox(inbox.folder, inbox.manifest.where("file_name IN ('whole.parquet', 'cut.parquet')")).report("n")
+    assert_same_rows(report.select("status", "n_rows", "control_total"), [("read", 2, 21), ("unreadable", None, None)])
+
+
 def test_a_stated_format_overrides_the_extensions(spark, tmp_path):
     (tmp_path / "a.dat").write_text("n\tm\n1\t2\n")
     report = Inbox.of_folder(spark, str(tmp_path), delimiter="\t", file_format="CSV").report("m")
