@@ -293,10 +293,11 @@ def token_label_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOKEN_LABEL_PAIRS_SQL = f"""
-    SELECT text_id, CAST(i AS INT) AS pos, tokens[i + 1] AS token, fine_tags[i + 1] AS label
+    SELECT text_id, CAST(i AS INT) AS pos, token, label
     FROM (
-        SELECT *, {duck.tokens('text')} AS tokens, unnest(range(greatest(len(tokens), len(fine_tags)))) AS i
-        FROM tagged_texts)"""
+        SELECT text_id, unnest(tokens) AS token, unnest(fine_tags) AS label,
+            unnest(range(greatest(len(tokens), len(fine_tags)))) AS i
+        FROM (SELECT *, {duck.tokens('text')} AS tokens FROM tagged_texts))"""
 
 
 def document_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,15 +129,16 @@ def write_table(
     return True
 
 
-def stored_schema(df: DataFrame, path: str) -> StructType:
-    """The schema with which ``df``, once saved at ``path``, can be read without inferring it."""
-    return (_flattened(df) if format_of(path) in (*DELIMITED, *WORKBOOKS) else df).schema
+def read_saved(df: DataFrame, path: str, *, delimiter: str = ",") -> DataFrame:
+    """The table that saving ``df`` left at ``path``. Its types are known, so they are not inferred."""
+    stored = _flattened(df) if format_of(path) in (*DELIMITED, *WORKBOOKS) else df
+    return read_table(df.sparkSession, path, schema=stored.schema, delimiter=delimiter)
 
 
 def save_and_read(df: DataFrame, path: str, *, delimiter: str = ",") -> DataFrame:
     """Overwrites ``path`` with ``df`` and returns the saved table."""
     write_table(df, path, delimiter=delimiter)
-    return read_table(df.sparkSession, path, schema=stored_schema(df, path), delimiter=delimiter)
+    return read_saved(df, path, delimiter=delimiter)
 
 
 def data_files(spark: SparkSession, folder: str) -> list[str]:

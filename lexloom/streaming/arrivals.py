@@ -25,7 +25,9 @@ def read_arrivals(
     **options: str,
 ) -> DataFrame:
     """The files that appear in ``folder``, each read once, with the declared ``schema``."""
-    return spark.readStream.load(folder, file_format, schema, maxFilesPerTrigger=files_per_batch, **options)
+    # By default Spark passes over a file that was written more than a week before the newest one.
+    limits = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.load(folder, file_format, schema, **limits | options)
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, progress: str, state_partitions: int | None = None) -> None:

@@ -115,7 +115,7 @@ def test_a_stopped_run_leaves_no_output_and_no_running_job(spark, workspace, tmp
         with pytest.raises(RunStopped):
             running.result()
     assert not list(Path(run.output_path).glob("part-*")) and not Path(run.output_path, "_SUCCESS").exists()
-    assert not any(stage.numActiveTasks for _, stage in reports.spark_stages(spark, run.tag))
+    assert not run.has_running_tasks
     assert saved_summary(run.report_folder)["error"].startswith("RunStopped")
 
 

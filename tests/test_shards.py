@@ -1,4 +1,5 @@
 import json
+import os
 
 import pytest
 
@@ -46,10 +47,11 @@ def test_a_tree_without_content_is_refused(spark, tmp_path):
             shards.read_lines(spark, str(root))
 
 
-def test_arriving_shards_are_converted_once(spark, tree, tmp_path):
+def test_arriving_shards_are_converted_once_however_old(spark, tree, tmp_path):
     folders = [str(tmp_path / name) for name in ("kept", "rejects", "progress")]
     convert_arriving_shards(spark, str(tree), *folders, files_per_batch=1)
     write_shard(tree / "B/wiki_03", {"id": "6", "text": RUN}, "{")
+    os.utime(tree / "B/wiki_03", (1e9, 1e9))
     convert_arriving_shards(spark, str(tree), *folders)
     convert_arriving_shards(spark, str(tree), *folders)
     assert_same_rows(spark.read.parquet(folders[0]).select("id"), [("1",), ("1",), ("6",)])
