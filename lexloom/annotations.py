@@ -45,7 +45,8 @@ class Layer:
     """One annotation column, as the names of equally long array columns of a worksheet.
 
     The first entry of ``metadata`` is the one that says most about the annotation, such as the
-    type of an entity. ``storage_ref`` names the vector space of ``embeddings``.
+    type of an entity. ``storage_ref`` names the vector space of ``embeddings``. ``spaced`` has each
+    piece of the source text with the white space before it, as long as no piece has been dropped.
     """
 
     kind: str
@@ -55,6 +56,7 @@ class Layer:
     metadata: dict[str, str] = field(default_factory=dict)
     embeddings: BatchCall | None = None
     storage_ref: str | None = None
+    spaced: str | None = None
 
     @property
     def sentence(self) -> str:
@@ -189,10 +191,10 @@ class Worksheet:
                 needed.append(source)
                 continue
             needed += source.arrays
-            if source.embeddings:
-                computed = BatchCall(None, (self.define(source.embeddings),), source.embeddings.return_type)
-                self._visible[name] = replace(source, embeddings=computed)
-                needed += computed.arguments
+            if embeddings := source.embeddings:
+                embeddings = BatchCall(None, (self.define(embeddings),), embeddings.return_type)
+                needed += embeddings.arguments
+            self._visible[name] = replace(source, embeddings=embeddings, spaced=None)
         self._df = self.df.select(*dict.fromkeys(needed))
         return self._df
 

@@ -6,28 +6,29 @@ from pyspark.sql import DataFrame
 
 from lexloom.functions.sql import let, quoted
 
+_MIN_BLOCK = 24
+
 
 def running_totals(numbers: str, start: str = "0") -> str:
     """``start`` plus the sum of ``numbers`` up to and including each element.
 
-    Appending to an array copies it, so the totals are built in short blocks rather than in one
-    ever-growing array.
+    Building an array step by step copies it at every step. So the numbers are cut into short blocks,
+    and each block starts from the total of the blocks before it.
     """
-    block_totals = """aggregate(
-        slice(_numbers, _first, _width),
-        array(element_at(element_at(_blocks, -1), -1)),
-        (_totals, _number) -> array_append(_totals, element_at(_totals, -1) + _number),
-        _totals -> slice(_totals, 2, _width))"""
-    return let(
-        f"""aggregate(
-            sequence(1, greatest(size(_numbers), 1), _width),
-            array(array(_start)),
-            (_blocks, _first) -> array_append(_blocks, {block_totals}),
-            _blocks -> slice(flatten(_blocks), 2, size(_numbers)))""",
-        _start=start,
-        _numbers=numbers,
-        _width="greatest(24, CAST(cbrt(size(_numbers)) AS INT))",
+
+    def totals_from(first: str, values: str) -> str:
+        step = "(_totals, _value) -> array_append(_totals, element_at(_totals, -1) + _value)"
+        return f"aggregate({values}, array({first}), {step})"
+
+    block_sums = "transform(_blocks, _block -> aggregate(_block, 0, (_sum, _value) -> _sum + _value))"
+    in_blocks = let(
+        f"flatten(transform(_blocks, (_block, _i) -> slice({totals_from('_starts[_i]', '_block')}, 2, _width)))",
+        _width=f"greatest({_MIN_BLOCK}, CAST(cbrt(size(_numbers)) AS INT))",
+        _blocks="transform(sequence(1, size(_numbers), _width), _first -> slice(_numbers, _first, _width))",
+        _starts=totals_from("_start", block_sums),
     )
+    at_once = f"slice({totals_from('_start', '_numbers')}, 2, {_MIN_BLOCK})"
+    return let(f"if(size(_numbers) <= {_MIN_BLOCK}, {at_once}, {in_blocks})", _start=start, _numbers=numbers)
 
 
 def positions(values: str) -> str:
@@ -45,6 +46,16 @@ def keep(values: str, flags: str) -> str:
     return let("filter(_kept, (_value, _index) -> _flags[_index])", _kept=values, _flags=flags)
 
 
+def replace_at(values: str, indexes: str, replacements: str) -> str:
+    """``values`` with the elements at the ascending ``indexes`` replaced."""
+    after_last = "coalesce(get(_indexes, _n - 1) + 1, 0)"
+    stretch = f"array_append(slice(_values, {after_last} + 1, _indexes[_n] - {after_last}), _new)"
+    rest = "slice(_values, coalesce(array_max(_indexes) + 2, 1), size(_values))"
+    return let(
+        f"concat(flatten(transform({replacements}, (_new, _n) -> {stretch})), {rest})", _values=values, _indexes=indexes
+    )
+
+
 def repeat_for(values: str, groups: str) -> str:
     """Each element of ``values``, once for every member of the matching array in ``groups``."""
     return f"flatten(zip_with({values}, {groups}, (_value, _group) -> array_repeat(_value, size(_group))))"

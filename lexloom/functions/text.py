@@ -51,13 +51,18 @@ def words(text: str) -> str:
     return f"if(contains({text}, 'Σ'), {lowered(tokens(text))}, {tokens(f'lower({text})')})"
 
 
+def spaced_pieces(text: str, pattern: str) -> str:
+    """Each match with the white space before it, for a pattern that skips nothing but white space."""
+    return matches(text, rf"\G\s*+(?:{pattern})")
+
+
 def piece_ends(text: str, pattern: str, offset: str) -> str:
     """The last position of each match, for a pattern that skips nothing but white space."""
-    padded = matches(text, rf"\G\s*+(?:{pattern})")
+    spaced = spaced_pieces(text, pattern)
     if pattern != TOKEN:
-        return running_totals(f"transform({padded}, _piece -> length(_piece))", start=f"{offset} - 1")
+        return running_totals(f"transform({spaced}, _piece -> length(_piece))", start=f"{offset} - 1")
     # Tokens are so short that counting down through their characters is cheaper than adding up their lengths.
-    countdown = f"flatten(transform({padded}, _piece -> sequence(length(_piece), 1, -1)))"
+    countdown = f"flatten(transform({spaced}, _piece -> sequence(length(_piece), 1, -1)))"
     return f"array_remove(transform({countdown}, (_left, _at) -> if(_left = 1, {offset} + _at, -1)), -1)"
 
 

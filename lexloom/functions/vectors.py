@@ -40,9 +40,9 @@ def to_embeddings(matrix: np.ndarray, known: np.ndarray, row_sizes: np.ndarray)
 
 
 def from_embeddings(embeddings: pa.Array, dimension: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors of all rows as one matrix, and their counts of known words."""
+    """The vectors of all rows as one matrix, and their counts of known words; zeros for null."""
     vectors, known = embeddings.flatten().flatten()
-    return to_matrix(vectors, dimension or lengths(vectors).max(initial=0)), known.to_numpy()
+    return to_matrix(vectors, dimension or lengths(vectors).max(initial=0)), known.fill_null(0).to_numpy()
 
 
 def segment_sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -23,6 +23,7 @@ BROADCAST_SETTING = "spark.lexloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
 _FIELD_OVERHEAD_BYTES = 8
+_ENDING_CHARS = 3
 
 Join = Callable[[DataFrame, DataFrame, Sequence[str], Sequence[str], str], DataFrame]
 
@@ -99,13 +100,42 @@ class Lookup:
 
     def values(self, sheet: Worksheet, keys: str) -> BatchCall:
         """For each string in the array ``keys``, its value, or null if it has none."""
-        copy, return_type = self._copy, ArrayType(self.table.schema["value"].dataType).simpleString()
+        copy, positions = self._copy, self._positions
+        return_type = ArrayType(self.table.schema["value"].dataType).simpleString()
         if copy is None:
-            joined = sheet.define_by_join(keys, lambda wanted: salted_join(wanted, self.table, ["key"], ["row_id"]))
-            return BatchCall(None, (joined,), return_type)
+            return BatchCall(None, (sheet.define_by_join(keys, self._joined),), return_type)
 
         def from_copy(key_lists: pa.Array) -> pa.Array:
             known_keys, known_values = copy.value
-            return group(known_values.take(pc.index_in(key_lists.flatten(), known_keys)), lengths(key_lists))
+            return group(known_values.take(positions(key_lists.flatten(), known_keys)), lengths(key_lists))
 
         return BatchCall(from_copy, (keys,), return_type)
+
+    @staticmethod
+    def _positions(keys: pa.Array, known_keys: pa.Array) -> pa.Array:
+        return pc.index_in(keys, known_keys)
+
+    def _joined(self, requests: DataFrame) -> DataFrame:
+        return salted_join(requests, self.table, ["key"], ["row_id"])
+
+
+class EndingLookup(Lookup):
+    """A lookup in which a word without an entry gets the entry under its ``ending_key``."""
+
+    @staticmethod
+    def ending_key(word: str) -> str:
+        """SQL for the last characters of ``word`` behind a space, which no word holds."""
+        return f"concat(' ', substring({word}, -{_ENDING_CHARS}))"
+
+    @staticmethod
+    def _positions(keys: pa.Array, known_keys: pa.Array) -> pa.Array:
+        words = keys.dictionary_encode()
+        endings = pc.binary_join_element_wise("", pc.utf8_slice_codeunits(words.dictionary, -_ENDING_CHARS), " ")
+        found = pc.coalesce(pc.index_in(words.dictionary, known_keys), pc.index_in(endings, known_keys))
+        return found.take(words.indices)
+
+    def _joined(self, requests: DataFrame) -> DataFrame:
+        endings = self.table.where("startswith(key, ' ')").toDF("ending", "by_ending")
+        by_word = super()._joined(requests).selectExpr("*", f"{self.ending_key('key')} AS ending")
+        by_both = salted_join(by_word, endings, ["ending"], ["row_id"])
+        return by_both.selectExpr("row_id", "position", "coalesce(value, by_ending) AS value")

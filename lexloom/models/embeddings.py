@@ -15,7 +15,7 @@ from lexloom.functions.arrays import unnest
 from lexloom.functions.batches import BatchCall, lengths
 from lexloom.functions.sql import literal, quoted
 from lexloom.functions.vectors import from_matrix
-from lexloom.joins import Lookup
+from lexloom.joins import EndingLookup, Lookup
 from lexloom.models.store import Model, ModelStore
 from lexloom.storage import checkpoint
 
@@ -97,15 +97,12 @@ class WordVectors(Model):
 
     @cached_property
     def by_word_or_ending(self) -> Lookup:
-        """The words, and under each ``ending_key`` the mean vector of the words that end so."""
+        """Gives (vector, known): a word's own vector, or else the mean vector of the words that end like it."""
         means = ", ".join(f"CAST(avg(get(vector, {i})) AS FLOAT)" for i in range(self.dimension))
-        endings = self.vectors.groupBy(F.expr(ending_key("word"))).agg(F.expr(f"array({means})"))
-        return Lookup(self.entries.union(endings))
-
-
-def ending_key(word: str) -> str:
-    """The last three characters behind a space, which no word holds."""
-    return f"concat(' ', substring({word}, -3))"
+        endings = self.vectors.groupBy(F.expr(EndingLookup.ending_key("word"))).agg(
+            F.expr(f"struct(array({means}) AS vector, 0 AS known)")
+        )
+        return EndingLookup(self.vectors.selectExpr("word", "struct(vector, 1 AS known)").union(endings))
 
 
 def _neighbour_profiles(df: DataFrame, text_col: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Stages that turn per-token tags into entities, and entities into documents."""
 
+import string
 from dataclasses import dataclass, replace
 
 from lexloom.annotations import CHUNK, DOCUMENT, NAMED_ENTITY, TOKEN, Layer, Worksheet
 from lexloom.functions import arrays, text
-from lexloom.functions.sql import let
+from lexloom.functions.sql import let, literal
 from lexloom.operators.base import Annotator
 
 
@@ -42,16 +43,24 @@ class NerConverter(Annotator):
         firsts, lasts = f"{bounds}.firsts", f"{bounds}.lasts"
         begins = sheet.define(arrays.pick(tokens.begin, firsts))
         ends = sheet.define(arrays.pick(tokens.end, lasts))
-        name = f"array_join({text.lowered('slice(tokens, first + 1, last - first + 1)')}, ' ')"
+
+        def per_chunk(expression: str, per_token: str) -> str:
+            inside = "slice(items, first + 1, last - first + 1)"
+            return let(f"zip_with({firsts}, {lasts}, (first, last) -> {expression.format(inside)})", items=per_token)
+
         metadata = {
             "entity": f"transform({arrays.pick(tags.result, firsts)}, tag -> substring(tag, 3))",
-            "name": let(f"zip_with({firsts}, {lasts}, (first, last) -> {name})", tokens=tokens.result),
+            "name": per_chunk("lower(array_join({}, ' '))", tokens.result),
             "sentence": arrays.pick(tokens.sentence, firsts),
             "chunk": arrays.positions(firsts),
         }
         metadata = {key: sheet.define(expression) for key, expression in metadata.items()}
-        results = sheet.define(text.cut(source_text(documents), begins, ends))
-        return Layer(CHUNK, results, begins, ends, metadata)
+        if tokens.spaced:
+            # Joining the tokens spares a run that keeps no spans from working out any position.
+            results = per_chunk(f"btrim(array_join({{}}, ''), {literal(string.whitespace)})", tokens.spaced)
+        else:
+            results = text.cut(source_text(documents), begins, ends)
+        return Layer(CHUNK, sheet.define(results), begins, ends, metadata)
 
 
 def _chunk_bounds(tags: Layer) -> str:

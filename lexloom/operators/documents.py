@@ -69,11 +69,12 @@ def split_documents(sheet: Worksheet, documents: Layer, pattern: str, kind: str)
     Positions refer to the source text, and each piece inherits the metadata of its document.
     """
     pieces = sheet.define(f"transform({documents.result}, document -> {text.matches('document', pattern)})")
+    spaced = f"flatten(transform({documents.result}, document -> {text.spaced_pieces('document', pattern)}))"
     ends = sheet.define(f"""flatten(zip_with({documents.result}, {documents.begin},
         (document, origin) -> {text.piece_ends('document', pattern, 'origin')}))""")
     results = sheet.define(f"flatten({pieces})")
     metadata = {key: sheet.define(arrays.repeat_for(array, pieces)) for key, array in documents.metadata.items()}
-    return Layer(kind, results, sheet.define(text.begins(results, ends)), ends, metadata)
+    return Layer(kind, results, sheet.define(text.begins(results, ends)), ends, metadata, spaced=sheet.define(spaced))
 
 
 @dataclass(eq=False)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from lexloom.annotations import DOCUMENT, SENTENCE_EMBEDDINGS, TOKEN, WORD_EMBEDDINGS, Layer, Worksheet
 from lexloom.functions import arrays, text, vectors
 from lexloom.functions.batches import lengths, run_starts
-from lexloom.models.embeddings import WordVectors, ending_key
+from lexloom.models.embeddings import WordVectors
 from lexloom.operators.base import Annotator
 
 _NEIGHBOUR_WEIGHT = 0.25
@@ -54,9 +54,8 @@ class ContextualEmbeddings(Annotator):
 
     def build(self, sheet: Worksheet) -> Layer:
         tokens = sheet.find(self.input_cols, TOKEN)
-        words = tokens.result if self.case_sensitive else sheet.define(text.lowered(tokens.result))
-        keys = f"concat({words}, transform({words}, word -> {ending_key('word')}))"
-        embeddings = self.model.by_word_or_ending.values(sheet, keys).then(
+        words = tokens.result if self.case_sensitive else text.lowered(tokens.result)
+        embeddings = self.model.by_word_or_ending.values(sheet, words).then(
             partial(_in_context, dimension=self.model.dimension), vectors.FLOAT_EMBEDDINGS, tokens.segment
         )
         space = self.storage_ref or f"{self.model.storage_ref}_in_context"
@@ -64,15 +63,12 @@ class ContextualEmbeddings(Annotator):
 
 
 def _in_context(found: pa.Array, segments: pa.Array, *, dimension: int) -> pa.Array:
-    """``found`` holds, per row, the vectors of its words and then those of their endings."""
-    n_tokens, flat = lengths(segments), found.flatten()
-    of_word = np.arange(n_tokens.sum()) + np.repeat(np.cumsum(n_tokens) - n_tokens, n_tokens)
-    known = vectors.is_present(flat)[of_word]
-    own = vectors.to_matrix(flat.take(np.where(known, of_word, of_word + np.repeat(n_tokens, n_tokens))), dimension)
+    own, known = vectors.from_embeddings(found, dimension)
     starts = run_starts(segments)
     before = np.roll(vectors.previous_rows(own, starts), dimension // 3, axis=1)
     after = np.roll(vectors.next_rows(own, starts), 2 * dimension // 3, axis=1)
-    return vectors.to_embeddings((own + _NEIGHBOUR_WEIGHT * (before + after)).astype(np.float32), known, n_tokens)
+    mixed = own + _NEIGHBOUR_WEIGHT * (before + after)
+    return vectors.to_embeddings(mixed.astype(np.float32, copy=False), known, lengths(found))
 
 
 @dataclass(eq=False)

@@ -28,26 +28,31 @@ class SpellChecker(Annotator):
         tokens = sheet.find(self.input_cols, TOKEN)
         words = sheet.define(text.lowered(tokens.result))
         word_counts = sheet.define(self.model.word_counts.values(sheet, words))
-        candidates = self._candidates(sheet, words, word_counts)
-        supported = arrays.regroup(self._supported(sheet, candidates, words, word_counts), arrays.sizes(candidates))
-        best = f"transform({supported}, options -> array_max(options))"
-        corrected = f"if(best.support >= {self.min_support}, {text.cased_like('best.word', 'token')}, token)"
-        return replace(tokens, result=sheet.define(f"zip_with({tokens.result}, {best}, (token, best) -> {corrected})"))
+        is_suspect = f"get(counts, i) IS NULL AND {is_word('get(words, i)')}"
+        suspects = sheet.define(
+            let(f"filter(sequence(0, size(words)), i -> {is_suspect})", words=words, counts=word_counts)
+        )
+
+        candidates = self._candidates(sheet, sheet.define(arrays.pick(words, suspects)))
+        options = sheet.define(f"""flatten(zip_with({suspects}, {candidates}, (i, found) ->
+            transform(found, word -> named_struct('i', i, 'word', word))))""")
+        supported = arrays.regroup(self._supported(sheet, options, words, word_counts), arrays.sizes(candidates))
+        choice = f"if(best.support >= {self.min_support}, {text.cased_like('best.word', 'token')}, token)"
+        chosen = f"""zip_with({arrays.pick(tokens.result, suspects)},
+            transform({supported}, options -> array_max(options)), (token, best) -> {choice})"""
+        return replace(tokens, result=sheet.define(arrays.replace_at(tokens.result, suspects, sheet.define(chosen))))
 
-    def _candidates(self, sheet: Worksheet, words: str, word_counts: str) -> str:
-        """Per token, the known words one edit away from it; none for a token that is known itself."""
-        keys = sheet.define(f"""zip_with({words}, {word_counts}, (word, n) ->
-            if(n IS NULL AND {is_word('word')}, {deletion_keys('word')}, array()))""")
+    def _candidates(self, sheet: Worksheet, unknown: str) -> str:
+        """For each of the ``unknown`` words, the known words that are one edit away from it."""
+        keys = sheet.define(f"transform({unknown}, word -> {deletion_keys('word')})")
         similar = sheet.define(self.model.similar_words.values(sheet, f"flatten({keys})"))
         swapped = "overlay(word PLACING reverse(substring(word, k, 2)) FROM k)"
         one_edit = f"levenshtein(word, other) = 1 OR exists(sequence(1, length(word)), k -> other = {swapped})"
-        return sheet.define(f"""zip_with({words}, {arrays.regroup(similar, arrays.sizes(keys))}, (word, lists) ->
+        return sheet.define(f"""zip_with({unknown}, {arrays.regroup(similar, arrays.sizes(keys))}, (word, lists) ->
             filter(array_distinct(flatten(array_compact(lists))), other -> {one_edit}))""")
 
-    def _supported(self, sheet: Worksheet, candidates: str, words: str, word_counts: str) -> str:
-        """All candidates of a row in one array of (support, word)."""
-        options = sheet.define(f"""flatten(transform({candidates}, (found, i) ->
-            transform(found, word -> named_struct('i', i, 'word', word))))""")
+    def _supported(self, sheet: Worksheet, options: str, words: str, word_counts: str) -> str:
+        """(support, word) for each of the ``options``, which propose a ``word`` for the position ``i``."""
         keys = [
             "o.word",
             pair_key("get(words, o.i - 1)", "o.word"),

@@ -63,6 +63,12 @@ def test_running_totals(spark, n):
     assert column(df, arrays.running_totals("numbers", start="5")) == [list(accumulate(numbers, initial=5))[1:]]
 
 
+@pytest.mark.parametrize(("indexes", "expected"), [([], "abcd"), ([0, 1], "XXcd"), ([1, 3], "aXcX")])
+def test_replace_at(spark, indexes, expected):
+    df = small_table(spark, [(0, list("abcd"), indexes)], "id int, letters array<string>, indexes array<int>")
+    assert column(df, arrays.replace_at("letters", "indexes", "transform(indexes, i -> 'X')")) == [list(expected)]
+
+
 def test_literals_survive_any_characters(spark):
     values = [text for text in TEXTS if text is not None] + ["it's \\' \\\\ `x` %_ \\u0041"]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
@@ -155,9 +161,10 @@ def test_a_chunk_ends_with_its_sentence(spark):
     assert column(tagged(spark, " New\n\nYork City", tags, by_sentence=True), "chunk.result") == [["New", "York City"]]
 
 
-def test_chunks_of_a_long_text_are_cut_across_block_borders(spark):
-    text, tags = "é😀 Ann Lee went. " * 20_000, ["O", "O", "B-PER", "I-PER", "O", "O"] * 20_000
-    assert column(tagged(spark, text, tags), "chunk.result") == [["Ann Lee"] * 20_000]
+def test_chunks_of_a_long_text_come_out_alike_from_fresh_and_from_saved_tokens(spark):
+    df = tagged(spark, "é😀 Ann Lee went. " * 5000, ["O", "O", "B-PER", "I-PER", "O", "O"] * 5000, by_sentence=True)
+    again = NerConverter(["sentence", "token", "tag"], "again").transform(df)
+    assert column(again, "array(chunk.result, again.result)") == [[["Ann Lee"] * 5000] * 2]
 
 
 def test_chunk_documents_are_tokenised_at_their_source_positions(spark):
