@@ -6,7 +6,7 @@ from lexloom.aggregates import top_per_group
 from lexloom.decoding.settings import RANDOM_BITS, Decoding
 from lexloom.functions.sql import literal
 from lexloom.joins import salted_join, shuffle_partitions
-from lexloom.storage import checkpoint, persisted
+from lexloom.storage import checkpoint, persisted, relay
 
 _PROMPT = ["row_id", "position"]
 _MEMBER = ["context", "pool", "member"]
@@ -32,9 +32,11 @@ def decode(prompts: DataFrame, candidates: DataFrame, rules: Decoding) -> DataFr
         "0D AS score",
         "state",
     )
+    store = relay(prompts.sparkSession)
+    beams = store(beams)
     with persisted(*tables):
         for _ in range(rules.max_length):
-            beams = checkpoint(_advance(_with_followers(beams, rules, *tables), rules))
+            beams = store(_advance(_with_followers(beams, rules, *tables), rules))
             if beams.where("context IS NOT NULL").isEmpty():
                 break
     winners = top_per_group(beams, _PROMPT, "score / greatest(n_new, 1) DESC, state", 1, "rank")
@@ -56,7 +58,7 @@ def _with_context(
 
 
 def _kept_in_place(table: DataFrame, keys: list[str]) -> DataFrame:
-    """Partitioned and sorted for its join, so that the steps shuffle their prompts but never the model."""
+    """Partitioned and sorted for its join, so that after the first step only the prompts are shuffled."""
     return table.repartition(shuffle_partitions(table), *keys).sortWithinPartitions(*keys)
 
 

@@ -12,6 +12,7 @@ from lexloom.functions.sql import literal
 from lexloom.models import logistic
 from lexloom.models.labels import collect_labels
 from lexloom.models.store import Model, ModelStore
+from lexloom.storage import checkpoint
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,10 @@ def fit_document_classifier(
     layer = sheet.find([embeddings_col], SENTENCE_EMBEDDINGS)
     embeddings, label = sheet.define(layer.embeddings), f"CAST({sheet.column(label_col)} AS STRING)"
     columns = {"labels": f"transform({embeddings}.known, n -> if(n > 0, {label}, NULL))", "embeddings": embeddings}
-    examples = sheet.select(id_col, **columns).distinct().drop(id_col) if id_col else sheet.select(**columns)
+    if id_col:
+        examples = checkpoint(sheet.select(id_col, **columns).distinct().drop(id_col))
+    else:
+        examples = sheet.select(**columns)
     fitted = logistic.fit(examples, lambda batch: vectors.from_embeddings(batch)[0], penalty)
     return LinearClassifier(**fitted._asdict(), storage_ref=layer.storage_ref)
 

@@ -12,7 +12,7 @@ from lexloom.functions.sql import literal, quoted
 from lexloom.joins import Join, Lookup, join_for, shuffle_partitions
 from lexloom.models.labels import collect_labels
 from lexloom.models.store import Model
-from lexloom.storage import checkpoint, persisted
+from lexloom.storage import persisted, relay
 
 _SOURCE = ["target_lang", "source_word"]
 _WORD_PAIR = [*_SOURCE, "target_word"]
@@ -46,14 +46,15 @@ class TranslationTable(Model):
         """
         if iterations < 1:
             raise ValueError("At least one iteration is needed")
-        tokens = _distinct_pairs(pairs, source_col, target_col, lang_col)
+        tokens, store = _distinct_pairs(pairs, source_col, target_col, lang_col), relay(pairs.sparkSession)
         with persisted(tokens):
             links = _links(tokens, order_preference)
-            weights = _shared_weights(links.selectExpr("*", "1D AS probability"))
+            weights = store(_shared_weights(links.selectExpr("*", "1D AS probability")))
             # The set of word pairs never changes, so one measurement settles all the joins.
             join = join_for(weights)
             for _ in range(iterations - 1):
-                weights = _shared_weights(join(links, _normalised(weights, join), _WORD_PAIR, ["pair"], "inner"))
+                rated = join(links, _normalised(weights, join), _WORD_PAIR, ["pair"], "inner")
+                weights = store(_shared_weights(rated))
         return cls(_normalised(weights, join))
 
     def languages(self) -> list[str]:
@@ -104,7 +105,7 @@ def _shared_weights(links: DataFrame) -> DataFrame:
     """The total weight of each word pair, given links that carry their current probability."""
     share = "prior * probability / sum(prior * probability) OVER (PARTITION BY pair, target_no)"
     weighted = links.selectExpr(*_WORD_PAIR, f"n_copies * {share} AS weight")
-    return checkpoint(weighted.groupBy(*_WORD_PAIR).agg(F.expr("sum(weight) AS weight")))
+    return weighted.groupBy(*_WORD_PAIR).agg(F.expr("sum(weight) AS weight"))
 
 
 def _normalised(weights: DataFrame, join: Join) -> DataFrame:

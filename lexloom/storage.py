@@ -1,8 +1,9 @@
 """Paths on any file system that Spark can reach, and the shared folder for intermediate results."""
 
+import itertools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,6 +116,24 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def relay(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """A function for loops that stores each step's table in the shared folder and reads it back.
+
+    Two folders take turns, so a table stays readable until the step after the next. ``checkpoint`` does
+    not suit a loop of joins: it keeps Spark's size estimate, whose digits double with every step until
+    planning stalls.
+    """
+    root = scratch_folder(spark, "steps")
+    folders = itertools.cycle([f"{root}/even", f"{root}/odd"])
+
+    def store(df: DataFrame) -> DataFrame:
+        folder = next(folders)
+        df.write.parquet(folder, "overwrite")
+        return spark.read.schema(df.schema).parquet(folder)
+
+    return store
+
+
 @contextmanager
 def persisted(*tables: DataFrame) -> Iterator[None]:
     """Keeps tables on the executors for several passes. A lost partition is recomputed from its lineage."""

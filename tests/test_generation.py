@@ -118,6 +118,11 @@ def test_joins_decode_exactly_like_a_broadcast_model(spark, forbid_broadcast, se
     assert broadcast[0] and broadcast[-2:] == [None, None]
 
 
+def test_joins_decode_a_long_text_without_slowing_down(spark, forbid_broadcast):
+    forbid_broadcast()
+    assert generate(spark, ["a"], ["a a a"], order=2, max_output_length=30) == [" ".join("a" * 30)]
+
+
 def test_draws_depend_on_the_seed_but_not_on_the_partitioning(spark):
     first = generate(spark, PROMPTS, do_sample=True, n_partitions=1)
     assert generate(spark, PROMPTS, do_sample=True, n_partitions=5) == first
