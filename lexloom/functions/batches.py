@@ -102,6 +102,20 @@ def run_starts(lists: pa.Array) -> np.ndarray:
     return starts
 
 
+def search_sorted(keys: pa.Array, sorted_keys: pa.Array) -> pa.Array:
+    """The position of each key among ``sorted_keys``, or null.
+
+    Unlike ``index_in``, a binary search does not go over all the sorted keys again for every batch.
+    """
+    if not len(sorted_keys):
+        return pa.nulls(len(keys), pa.int64())
+    found, step = np.zeros(len(keys), dtype=np.int64), 1 << len(sorted_keys).bit_length()
+    while step := step // 2:
+        further = np.minimum(found + step, len(sorted_keys) - 1)
+        found = np.where(pc.less_equal(sorted_keys.take(further), keys), further, found)
+    return pc.if_else(pc.equal(sorted_keys.take(found), keys), found, None)
+
+
 def map_distinct(lists: pa.Array, function: Callable[[str], str]) -> pa.ListArray:
     """``function`` applied to every string of the lists, and called once per distinct string."""
     encoded = lists.flatten().dictionary_encode()

@@ -16,25 +16,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, FloatType, IntegerType, StringType, StructType
 
 from lexloom.annotations import Worksheet
-from lexloom.functions.batches import BatchCall, group, lengths
+from lexloom.functions.batches import BatchCall, group, lengths, search_sorted
 from lexloom.functions.sql import quoted
 
 BROADCAST_SETTING = "spark.lexloom.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
+DEFAULT_BROADCAST_BYTES = 256 << 20
 
 _FIELD_OVERHEAD_BYTES = 8
+# How much larger than its values a table is as the hash table of a broadcast join.
+_HASH_TABLE_GROWTH = 4
 _ENDING_CHARS = 3
 
 Join = Callable[[DataFrame, DataFrame, Sequence[str], Sequence[str], str], DataFrame]
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measures the table's values and says whether every executor may hold a copy."""
+def fits_broadcast(table: DataFrame, growth: int = 1) -> bool:
+    """Measures the table's values and says whether a copy that is ``growth`` times as large is within the limit."""
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     row_bytes = " + ".join(
         f"{_FIELD_OVERHEAD_BYTES}L + {_bytes_of(quoted(column.name), column.dataType)}" for column in table.schema
     )
-    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] < limit
+    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] * growth < limit
 
 
 def _bytes_of(value: str, data_type: DataType) -> str:
@@ -82,20 +84,20 @@ def _broadcast_join(
 
 def join_for(table: DataFrame) -> Join:
     """The join that suits tables no larger than this one. It takes the arguments of ``salted_join``."""
-    return _broadcast_join if fits_broadcast(table) else salted_join
+    return _broadcast_join if fits_broadcast(table, _HASH_TABLE_GROWTH) else salted_join
 
 
 class Lookup:
     """A table of two columns, a unique string key and a value, which is measured and shipped only once."""
 
     def __init__(self, table: DataFrame):
-        self.table = table.toDF("key", "value")
+        self.table = table.toDF("key", "value").where("key IS NOT NULL")
 
     @cached_property
     def _copy(self) -> Broadcast | None:
         if not fits_broadcast(self.table):
             return None
-        columns = [column.combine_chunks() for column in self.table.toArrow().columns]
+        columns = [column.combine_chunks() for column in self.table.toArrow().sort_by("key").columns]
         return self.table.sparkSession.sparkContext.broadcast(columns)
 
     def values(self, sheet: Worksheet, keys: str) -> BatchCall:
@@ -107,13 +109,15 @@ class Lookup:
 
         def from_copy(key_lists: pa.Array) -> pa.Array:
             known_keys, known_values = copy.value
-            return group(known_values.take(positions(key_lists.flatten(), known_keys)), lengths(key_lists))
+            wanted = key_lists.flatten().dictionary_encode()
+            found = positions(wanted.dictionary, known_keys).take(wanted.indices)
+            return group(known_values.take(found), lengths(key_lists))
 
         return BatchCall(from_copy, (keys,), return_type)
 
     @staticmethod
     def _positions(keys: pa.Array, known_keys: pa.Array) -> pa.Array:
-        return pc.index_in(keys, known_keys)
+        return search_sorted(keys, known_keys)
 
     def _joined(self, requests: DataFrame) -> DataFrame:
         return salted_join(requests, self.table, ["key"], ["row_id"])
@@ -129,10 +133,8 @@ class EndingLookup(Lookup):
 
     @staticmethod
     def _positions(keys: pa.Array, known_keys: pa.Array) -> pa.Array:
-        words = keys.dictionary_encode()
-        endings = pc.binary_join_element_wise("", pc.utf8_slice_codeunits(words.dictionary, -_ENDING_CHARS), " ")
-        found = pc.coalesce(pc.index_in(words.dictionary, known_keys), pc.index_in(endings, known_keys))
-        return found.take(words.indices)
+        endings = pc.binary_join_element_wise("", pc.utf8_slice_codeunits(keys, -_ENDING_CHARS), " ")
+        return pc.coalesce(search_sorted(keys, known_keys), search_sorted(endings, known_keys))
 
     def _joined(self, requests: DataFrame) -> DataFrame:
         endings = self.table.where("startswith(key, ' ')").toDF("ending", "by_ending")

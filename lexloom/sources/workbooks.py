@@ -40,9 +40,10 @@ def write_workbooks(df: DataFrame, folder: str, mode: str = "overwrite", rows_pe
     """
     if not 0 < rows_per_workbook < xlsx.MAX_SHEET_ROWS:
         raise ValueError(f"A sheet holds between 1 and {xlsx.MAX_SHEET_ROWS - 1} rows below its header")
+    spark = df.sparkSession
     header = _row([_text_cell(literal(name), number) for number, name in enumerate(df.columns)])
     rows = df.selectExpr(_row([_cell(column, number) for number, column in enumerate(df.schema)]))
-    header_xml = df.sparkSession.sql(f"SELECT {header}").first()[0]
+    header_xml = spark.sql(f"SELECT {header}").first()[0]
 
     def workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         remaining = (row for batch in batches for row in batch.column(0).to_pylist())
@@ -52,13 +53,14 @@ def write_workbooks(df: DataFrame, folder: str, mode: str = "overwrite", rows_pe
             yield pa.record_batch({"content": [content[:-1]]})
 
     contents = rows.mapInArrow(workbooks, "content binary").selectExpr("CAST(content AS STRING)")
+    earlier = set(storage.glob(spark, f"{folder}/part-*.txt"))
     contents.write.mode(mode).option("maxRecordsPerFile", 1).text(folder, compression="none")
-    parts = storage.file_sizes(df.sparkSession, f"{folder}/part-*.txt")
-    for part, size in parts.items():
-        if not size:
+    sizes = storage.file_sizes(spark, f"{folder}/part-*.txt")
+    for part in sizes.keys() - earlier:
+        if not sizes[part]:
             header_only = xlsx.pack([header_xml.replace(_ROW_NUMBER, "1")])
-            storage.write_bytes(df.sparkSession, part, header_only, overwrite=True)
-        storage.rename(df.sparkSession, part, part.removesuffix(".txt") + ".xlsx")
+            storage.write_bytes(spark, part, header_only, overwrite=True)
+        storage.rename(spark, part, part.removesuffix(".txt") + ".xlsx")
 
 
 def _row(cells: list[str]) -> str:

@@ -5,11 +5,14 @@ from statistics import median
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from lexloom import storage
 from lexloom.aggregates import exact_median, sum_over_batches, top_per_group
-from lexloom.functions.batches import small_table
+from lexloom.functions.batches import search_sorted, small_table
 from lexloom.joins import BROADCAST_SETTING, fits_broadcast, salted_join
 from tests.compare import assert_same_rows
 from tests.frames import physical_plan
@@ -23,6 +26,14 @@ def test_a_table_is_measured_in_bytes_and_not_in_rows(spark, forbid_broadcast):
     assert not fits_broadcast(spark.range(1).selectExpr("array(named_struct('word', repeat('x', 10000))) AS value"))
 
 
+@settings(deadline=None, database=None)
+@given(st.sets(st.text("aé😀 ", max_size=3)), st.lists(st.text("aé😀 ", max_size=3)))
+def test_binary_search_finds_what_a_list_finds(known, wanted):
+    known = sorted(known)
+    found = search_sorted(pa.array(wanted, pa.string()), pa.array(known, pa.string()))
+    assert found.to_pylist() == [known.index(key) if key in known else None for key in wanted]
+
+
 def test_a_salted_join_spreads_a_hot_key_and_equals_a_plain_join(spark):
     rows = spark.range(6000).selectExpr("id", "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 7 > 0 THEN id % 50 END AS key")
     table = spark.range(40).selectExpr("id AS key", "id * 10 AS value")
