@@ -1,9 +1,12 @@
 """Ready-made queries that learn or load one model and apply it to a table of a data folder."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lexloom import duckdb_sql as duck
 from lexloom import tables
+from lexloom.concurrency import side_by_side
 from lexloom.functions.arrays import unnest
 from lexloom.functions.batches import small_table
 from lexloom.models.answers import AnswerSpans
@@ -184,9 +187,8 @@ def word_translation_probabilities(spark: SparkSession, data_dir: str) -> DataFr
     """The translation tables of all target languages, learned in one job and saved one by one."""
     trainer = Trainer.for_folder(spark, data_dir)
     table = TranslationTable.fit(trainer.train_rows("parallel_texts"), "source_text", "target_text", "target_lang")
-    for lang in table.languages():
-        trainer.store.save(f"translation_en_{lang}", table.for_language(lang))
-    return table.probabilities
+    saves = [partial(trainer.keep, f"translation_en_{lang}", table.for_language(lang)) for lang in table.languages()]
+    return reduce(DataFrame.union, [saved.probabilities for saved in side_by_side(spark, saves) or [table]])
 
 
 _TRANSLATION_ITERATIONS = ", ".join(
