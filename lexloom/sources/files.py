@@ -16,6 +16,7 @@ FORMATS = (*READABLE, "delta")
 SAVE_MODES = ("overwrite", "append", "error", "ignore")
 
 _LARGE_FILE_BYTES = 256 << 20
+_HEADER_BYTES = 64 << 10
 _COMPRESSION_EXTENSIONS = ("gz", "bz2", "deflate", "lz4", "snappy", "zst")
 _MICROSECONDS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -81,6 +82,9 @@ def read_table(
     if file_format in DELIMITED:
         if multiline is None:
             multiline = not _gains_from_splitting(spark, path)
+        if multiline and storage.first_bytes(spark, path, _HEADER_BYTES).partition(b"\n")[0].endswith(b"\r"):
+            # Left to detect this line end itself, Spark would also turn it into a line feed inside quotes.
+            reader = reader.option("lineSep", "\r\n")
         return reader.csv(path, sep=delimiter, header=True, escape='"', multiLine=multiline, inferSchema=schema is None)
     if file_format == "xls":
         reader = reader.options(header=True, inferSchema=schema is None)

@@ -4,7 +4,7 @@ import itertools
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,11 +69,17 @@ def copy(spark: SparkSession, source: str, target: str) -> None:
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as a manifest or a catalogue."""
     file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+
+
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """Up to ``count`` bytes from the start of a file; none for a folder."""
+    file_system, location = _locate(spark, path)
+    if not file_system.getFileStatus(location).isFile():
+        return b""
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readNBytes(count))
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes, overwrite: bool = False) -> None:
@@ -81,11 +87,8 @@ def write_bytes(spark: SparkSession, path: str, content: bytes, overwrite: bool
     file_system, location = _locate(spark, path)
     if not overwrite and file_system.exists(location):
         raise FileExistsError(f"{path} already exists")
-    stream = file_system.create(location, overwrite)
-    try:
+    with closing(file_system.create(location, overwrite)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
 
 
 def shared_folder(spark: SparkSession) -> str:

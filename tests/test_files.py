@@ -67,6 +67,11 @@ def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, monke
     assert (df.count(), df.rdd.getNumPartitions() > 1) == (9001, is_split)
 
 
+def test_quoted_line_breaks_survive_in_a_file_with_windows_line_ends(spark, tmp_path):
+    (tmp_path / "t.csv").write_bytes(b'id,text\r\n1,"a\r\nb"\r\n2,"c\nd"\n3,e\r\n')
+    assert_same_rows(read_table(spark, str(tmp_path / "t.csv")), [(1, "a\r\nb"), (2, "c\nd"), (3, "e")])
+
+
 def test_flat_formats_hold_nested_columns_as_json(spark, tmp_path):
     df = spark.range(1).selectExpr("id", "array('a', NULL) AS words")
     assert_same_rows(save_and_read(df, str(tmp_path / "t.csv")), [(0, '["a",null]')])
