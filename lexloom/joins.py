@@ -100,6 +100,10 @@ class Lookup:
         columns = [column.combine_chunks() for column in self.table.toArrow().sort_by("key").columns]
         return self.table.sparkSession.sparkContext.broadcast(columns)
 
+    @property
+    def is_broadcast(self) -> bool:
+        return self._copy is not None
+
     def values(self, sheet: Worksheet, keys: str) -> BatchCall:
         """For each string in the array ``keys``, its value, or null if it has none."""
         copy, positions = self._copy, self._positions

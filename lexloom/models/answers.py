@@ -53,7 +53,7 @@ class AnswerSpans(NaiveBayes):
     def fit(cls, sheet: Worksheet, question_col: str, context_col: str, answer_col: str) -> Self:
         """Learns from the rows whose marked answer, a plain column, stands in a relevant sentence."""
         asked, sentences = relevant_sentences(sheet, question_col, context_col)
-        answer = f"nullif(trim({sheet.column(answer_col)}), '')"
+        answer = sheet.define(f"nullif(trim({sheet.column(answer_col)}), '')")
         marks = sheet.define(f"""zip_with({sentences.result}, {sentences.begin},
             (sentence, origin) -> origin + nullif(instr(sentence, {answer}), 0) - 1)""")
         marked = replace(sentences, metadata={**sentences.metadata, "mark": marks})

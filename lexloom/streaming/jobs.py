@@ -13,7 +13,7 @@ from lexloom.plans.reports import BYTES_PER_MB
 from lexloom.plans.stage_lists import StageList
 from lexloom.sources import shards
 from lexloom.sources.files import write_table
-from lexloom.storage import persisted
+from lexloom.storage import make_folder, persisted
 from lexloom.streaming.arrivals import catch_up, read_arrivals
 from lexloom.streaming.keyed_table import KeyedTable
 
@@ -62,9 +62,23 @@ def follow_daily_sentiment(reviews: DataFrame, scorer: SentimentScorer, table: K
     A review counts once, however often and however late it is delivered, so there is no watermark.
     Reviews are scored first; the shuffle and the state then hold ids instead of texts.
     """
-    scored = scorer.score(reviews, "content").selectExpr(
-        "review_id", f"{utc_date('coalesce(created_at, arrived_at)')} AS review_day", "sentiment"
-    )
+
+    def score(rows: DataFrame) -> DataFrame:
+        day = utc_date("coalesce(created_at, arrived_at)")
+        return scorer.score(rows, "content").selectExpr(
+            "CAST(review_id AS BIGINT)", f"{day} AS review_day", "sentiment"
+        )
+
+    if scorer.vectors.by_word.is_broadcast:
+        scored = score(reviews)
+    else:
+        # Joined vectors need a table, so each batch is scored into a folder that is then read as the stream.
+        spark, folder = reviews.sparkSession, f"{table.path}/scored"
+        make_folder(spark, folder)
+        scoring = reviews.writeStream.foreachBatch(lambda batch, batch_id: _save_batch(score(batch), folder, batch_id))
+        catch_up(spark, scoring, f"{progress}-scoring")
+        schema = "review_id bigint, review_day date, sentiment string"
+        scored = read_arrivals(spark, folder, schema, recursiveFileLookup="true")
     days = _first_deliveries(scored, ["review_id"]).groupBy("review_day").agg(*sentiment_counts())
     _keep_current(days, table, progress)
 

@@ -61,7 +61,7 @@ def test_a_joined_model_is_applied_batch_by_batch(spark, store, deliver, tmp_pat
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")).select("lemma"), [("two@mouse",)])
 
 
-def test_daily_counts_survive_late_and_repeated_reviews_and_a_crash(spark, deliver, tmp_path):
+def test_daily_counts_survive_late_and_repeated_reviews_and_a_crash(spark, deliver, tmp_path, either_way):
     def reviews(*rows):
         return small_table(spark, rows, "review_id bigint, content string, created_at timestamp, arrived_at timestamp")
 
