@@ -8,6 +8,10 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame], DataFrame]
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system and path objects for ``path``."""
@@ -113,13 +117,55 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder in the shared folder, which is removed when the block ends."""
+    folder = scratch_folder(spark, label)
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
+def _written(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(folder, "overwrite")
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once into a table in the shared folder, which is removed when the application ends."""
+    folder = scratch_folder(df.sparkSession, "table")
+    table = _written(df, folder)
+    file_system, location = _locate(df.sparkSession, folder)
+    file_system.deleteOnExit(location)
+    return table
+
+
+@contextmanager
+def steps(spark: SparkSession) -> Iterator[Store]:
+    """For a computation in several steps: a function like ``stored`` whose tables last until the block ends.
+
+    Within the block, Spark also frees the shuffle files of each step as soon as the step is done.
+    """
+    setting, numbers = spark.conf.get(_SHUFFLE_CLEANUP_SETTING), itertools.count()
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        with temporary_folder(spark, "steps") as root:
+            yield lambda df: _written(df, f"{root}/{next(numbers)}")
+    finally:
+        if setting != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, setting)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Computes ``df`` once into the shared folder and cuts its lineage."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
-def relay(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+def relay(spark: SparkSession) -> Store:
     """A function for loops that stores each step's table in the shared folder and reads it back.
 
     Two folders take turns, so a table stays readable until the step after the next. ``checkpoint`` does
@@ -128,13 +174,7 @@ def relay(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
     """
     root = scratch_folder(spark, "steps")
     folders = itertools.cycle([f"{root}/even", f"{root}/odd"])
-
-    def store(df: DataFrame) -> DataFrame:
-        folder = next(folders)
-        df.write.parquet(folder, "overwrite")
-        return spark.read.schema(df.schema).parquet(folder)
-
-    return store
+    return lambda df: _written(df, next(folders))
 
 
 @contextmanager
