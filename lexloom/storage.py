@@ -1,11 +1,14 @@
 """Paths on any file system that Spark can reach, and the shared folder for intermediate results."""
 
 import itertools
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -35,6 +38,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def in_arrow(address: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and the path in it, by which a task can reach a ``qualified`` address."""
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", re.sub("^/", "file:/", address)), safe="/:@"))
+
+
+def as_pattern(path: str) -> str:
+    """The pattern that matches just ``path``. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern``, in order."""
     file_system, location = _locate(spark, pattern)
