@@ -18,7 +18,7 @@ _CHUNKS_PER_CALL = 256
 
 def default_tokenizer_file() -> str:
     """The address of the byte-level vocabulary in the folder that the variable ``TOKENIZER_DIR`` names."""
-    return Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").resolve().as_uri()
+    return f"file:{Path(os.environ['TOKENIZER_DIR'], 'byte_bpe_50k.json').resolve()}"
 
 
 class Encoder:
