@@ -51,6 +51,11 @@ class AbuseGrammar:
     reported: float = 0.2
     reach: int = 4
 
+    @property
+    def bare_insult(self) -> float:
+        """The factor of an insult with no cue around it."""
+        return self.unstressed_insult * self.unaimed_insult
+
     def compile(self) -> Transducer:
         """The composition of the five transducers."""
         return reduce(

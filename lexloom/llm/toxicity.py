@@ -18,17 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from lexloom import storage
-from lexloom.functions.sql import literal
 from lexloom.llm import abuse_grammar as grammar
 from lexloom.llm.corpus import Corpus, text_of
+from lexloom.llm.slur_lexicon import adapted_lexicon, entries_of
 
-_STEM_LENGTHS = (6, 5, 4)
-_WORD_IN_SQL = r"[\p{L}\p{N}]+(?:'[\p{L}\p{N}]+)?"
 _TOKEN = re.compile(r"""(?P<opening>[“«„]|(?<![^\s(])"(?=\S))|(?P<closing>["”»])|[^\W_]+(?:'[^\W_]+)?|,""")
 _CLAUSE_END = re.compile(r"[.!?;](?=\s)|\n")
-# A built-in weight counts as much as this many labelled documents.
-_PRIOR_DOCUMENTS = 2
 _VERDICT = "score double, clauses array<struct<kind: string, word: string, score: double, clause: string>>"
 
 
@@ -38,7 +33,7 @@ def _built_in_slurs() -> dict[str, float]:
 
 @dataclass(frozen=True)
 class ToxicityScorer:
-    """``slurs`` weighs lower-case words, or stems of four to six characters followed by ``*``, from 0 to 1."""
+    """``slurs`` weighs lower-case words, or stems of three to eight characters followed by ``*``, from 0 to 1."""
 
     slurs: Mapping[str, float] = field(default_factory=_built_in_slurs)
     rules: grammar.AbuseGrammar = grammar.AbuseGrammar()
@@ -49,41 +44,17 @@ class ToxicityScorer:
         labels: DataFrame,
         label_col: str = "toxic",
         max_examples: int = 50_000,
-        max_entries: int = 10_000,
-        min_precision: float = 0.8,
-        min_evidence: float = 3.0,
+        max_candidates: int = 5_000,
         id_col: str = "doc_id",
         text_col: str = "text",
     ) -> "ToxicityScorer":
         """This scorer with a lexicon adapted to at most ``max_examples`` labelled documents, drawn by hash.
 
-        An entry's weight is the smoothed share of toxic documents among those that have it. A word or stem is a
-        candidate if that share reaches ``min_precision`` and its log-likelihood ratio against chance reaches
-        ``min_evidence``. Each toxic document that the lexicon does not yet explain names its strongest candidate,
-        so words that merely keep an insult company are not learned. The ``max_entries`` most named are added.
-        Null labels are ignored, and without labels the lexicon stays as it is.
+        New entries are chosen among the ``max_candidates`` words and stems that lean most towards toxic documents.
+        Copies of a text count once, null labels are ignored, and without labels the lexicon stays as it is.
         """
         examples, _ = Corpus(docs, id_col, text_col).examples(labels, label_col, max_examples)
-        with storage.steps(docs.sparkSession) as store:
-            examples = store(examples.withColumn("example", F.monotonically_increasing_id()))
-            counts = store(
-                _entries(examples).groupBy("entry").agg(F.expr("sum(label) AS toxic"), F.expr("count(*) AS n"))
-            )
-            slurs = dict(self.slurs)
-            for entry, toxic, n in counts.where(F.col("entry").isin(list(slurs))).collect():
-                slurs[entry] = (toxic + _PRIOR_DOCUMENTS * slurs[entry]) / (n + _PRIOR_DOCUMENTS)
-            score = replace(self, slurs=slurs).verdict(F.col("text"))["score"]
-            unexplained = examples.where("label = 1").where(score < 0.5)
-            named = (
-                _entries(unexplained)
-                .join(_candidates(counts, min_precision, min_evidence), "entry")
-                .groupBy("example")
-                .agg(F.expr("max(struct(evidence, length(rtrim('*', entry)), NOT endswith(entry, '*'), entry, weight))"))
-                .toDF("example", "best")
-            )
-            votes = named.groupBy("best.entry", "best.weight").count()
-            learned = votes.orderBy(F.desc("count"), "entry").limit(max_entries).select("entry", "weight").collect()
-        return replace(self, slurs=dict(learned) | slurs)
+        return replace(self, slurs=adapted_lexicon(self.slurs, examples, self.rules.bare_insult, max_candidates))
 
     def verdict(self, text: Column) -> Column:
         """A struct (score, clauses): the chance that any clause is abusive, and every clause that matched."""
@@ -110,29 +81,6 @@ class ToxicityScorer:
         return docs.where(self.verdict(text_of(text_col))["score"] < threshold)
 
 
-def _entries(examples: DataFrame) -> DataFrame:
-    """(example, label, entry) for the distinct words and stems of each example."""
-    words = f"array_distinct(regexp_extract_all(lower(replace(text, '’', \"'\")), {literal(_WORD_IN_SQL)}, 0))"
-    stems = (
-        f"array_distinct(transform(filter(words, word -> length(word) >= {n}), word -> left(word, {n}) || '*'))"
-        for n in _STEM_LENGTHS
-    )
-    return examples.selectExpr("example", "label", f"{words} AS words").selectExpr(
-        "example", "label", f"explode(concat(words, {', '.join(stems)})) AS entry"
-    )
-
-
-def _candidates(counts: DataFrame, min_precision: float, min_evidence: float) -> DataFrame:
-    """(entry, evidence, weight) of the entries that are markedly more common in toxic documents than by chance."""
-    chance = counts.selectExpr("(coalesce(sum(toxic), 0) + 1) / (coalesce(sum(n), 0) + 2)").first()[0]
-    toxic, clean, n = F.col("toxic"), F.col("n") - F.col("toxic"), F.col("n")
-    evidence = toxic * F.log(toxic / n / chance) + F.coalesce(clean * F.log(clean / n / (1 - chance)), F.lit(0))
-    likelier = counts.where((toxic >= min_precision * n) & (toxic > chance * n))
-    return likelier.select("entry", evidence.alias("evidence"), (toxic / (n + 1)).alias("weight")).where(
-        F.col("evidence") >= min_evidence
-    )
-
-
 class _ClauseParser:
     def __init__(self, slurs: Mapping[str, float], rules: grammar.AbuseGrammar):
         self._slurs, self._transducer = slurs, rules.compile()
@@ -168,7 +116,6 @@ class _ClauseParser:
         readings = [(self._cues.get(word, grammar.OTHER), 1.0)]
         if readings[0][0] == grammar.VIOLENCE:
             readings.append((grammar.OTHER, 1.0))
-        for entry in (word, *(f"{word[:length]}*" for length in _STEM_LENGTHS)):
-            if entry in self._slurs:
-                return [*readings, (grammar.SLUR, self._slurs[entry])]
+        if weight := sum(self._slurs.get(entry, 0) for entry in entries_of(word)):
+            readings.append((grammar.SLUR, min(weight, 1.0)))
         return readings
