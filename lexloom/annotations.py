@@ -24,7 +24,7 @@ from lexloom.functions import arrays
 from lexloom.functions.batches import BatchCall
 from lexloom.functions.sql import literal, quoted
 from lexloom.functions.vectors import FLOAT_EMBEDDINGS
-from lexloom.storage import checkpoint
+from lexloom.storage import stored
 
 DOCUMENT = "document"
 TOKEN = "token"
@@ -120,21 +120,23 @@ class Worksheet:
         """Adds a working column with one value per element of ``keys``, found by joins.
 
         ``resolve`` turns a table of (row_id, position, key) into one of (row_id, position, value).
-        The rows are checkpointed with their ids, so a recomputed task cannot number them anew.
+        A row's id is the digest of its keys. Only the distinct lists of keys are stored, so the other
+        columns stay open to pruning, and equal rows are looked up once.
         """
         if self.df.isStreaming:
-            raise ValueError("This model is too large to broadcast; apply it to a stream batch by batch")
-        keys, row_id = self.define(keys), self.define("monotonically_increasing_id()")
-        rows = checkpoint(self.df)
-        requests = arrays.unnest(rows.selectExpr(f"{row_id} AS row_id", keys), ["row_id"], "position", key=keys)
+            raise ValueError("This model is too large to broadcast; annotate_arrivals applies it batch by batch")
+        keys = self.define(f"coalesce({keys}, array())")
+        row_id = self.define(f"unhex(md5(to_json({keys})))")
+        distinct = stored(self.df.selectExpr(f"{row_id} AS row_id", keys).distinct())
         found = f"{row_id}found"
         answers = (
-            resolve(requests)
+            resolve(arrays.unnest(distinct, ["row_id"], "position", key=keys))
             .groupBy(F.expr(f"row_id AS {row_id}"))
             .agg(F.expr(f"sort_array(collect_list(struct(position, value))).value AS {found}"))
         )
-        self._df = rows.join(answers, row_id, "left")
-        return self.define(f"coalesce({found}, array())")
+        self._df = self.df.join(answers, row_id, "left")
+        unasked = "raise_error('The input changed while it was being annotated; save it as a table first')"
+        return self.define(f"if(size({keys}) = 0, array(), coalesce({found}, {unasked}))")
 
     def column(self, name: str) -> str:
         """The SQL name of the plain column ``name``."""

@@ -1,60 +1,90 @@
-"""Decoding as one join and one top-k per step, for a model that no executor could hold."""
+"""Decoding by joins, for a model that no executor could hold.
+
+The model stays in place as one row per context, with an array of its followers. A step sends each live continuation
+to its context and chooses within that row, so a single beam costs one shuffle per step. The contexts at which many
+continuations stand are broadcast instead. After every few steps the finished prompts are set aside.
+"""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from lexloom import storage
 from lexloom.aggregates import top_per_group
-from lexloom.decoding.settings import RANDOM_BITS, Decoding
-from lexloom.functions.sql import literal
-from lexloom.joins import salted_join, shuffle_partitions
-from lexloom.storage import checkpoint, persisted, relay
+from lexloom.decoding import draws
+from lexloom.decoding.settings import Decoding
+from lexloom.functions.sql import let, literal
+from lexloom.joins import hot_keys, salted_join, shuffle_partitions
 
 _PROMPT = ["row_id", "position"]
+_BEAM = [*_PROMPT, "context", "history", "n_new", "score", "state"]
 _MEMBER = ["context", "pool", "member"]
+_STEPS_PER_TABLE = 5
 
 
 def decode(prompts: DataFrame, candidates: DataFrame, rules: Decoding) -> DataFrame:
     """From (row_id, position, words, state) to (row_id, position, value), the array of new tokens."""
-    contexts = checkpoint(candidates.select("context").distinct())
-    # A follower settles the context of the next step, so a step needs no join of its own for that.
-    extended = "array_append(array_remove(split(context, ' '), ''), next_token)"
-    steps = checkpoint(_with_context(candidates, extended, "next_context", contexts, ["context", "next_token"], rules))
-    tables = [_kept_in_place(steps, ["context"])]
-    if rules.pools_ties:
-        pools = steps.where("member = 0").select("context", "pool", "pool_size")
-        tables = [_kept_in_place(steps.drop("pool_size"), _MEMBER), _kept_in_place(pools, ["context"])]
-
-    history = "words" if rules.no_repeat_size else "slice(words, 1, 0)"
-    beams = _with_context(prompts, "words", "context", contexts, _PROMPT, rules).selectExpr(
-        *_PROMPT,
-        "if(size(words) > 0, context, NULL) AS context",
-        f"{history} AS history",
-        "0 AS n_new",
-        "0D AS score",
-        "state",
-    )
-    store = relay(prompts.sparkSession)
-    beams = store(beams)
-    with persisted(*tables):
-        for _ in range(rules.max_length):
-            beams = store(_advance(_with_followers(beams, rules, *tables), rules))
-            if beams.where("context IS NOT NULL").isEmpty():
-                break
-    winners = top_per_group(beams, _PROMPT, "score / greatest(n_new, 1) DESC, state", 1, "rank")
-    return winners.selectExpr(*_PROMPT, "slice(history, size(history) - n_new + 1, n_new) AS value")
+    with storage.steps(prompts.sparkSession) as store:
+        contexts = store(candidates.select("context").distinct())
+        # A follower settles the context of the next step, so a step needs no join of its own for that.
+        extended = "array_append(array_remove(split(context, ' '), ''), next_token)"
+        steps = store(_with_context(candidates, extended, "next_context", contexts, ["context", "next_token"], rules))
+        tables = [_kept_in_place(_follower_rows(steps, rules), ["context"])]
+        if rules.pools_ties:
+            tables.append(_kept_in_place(steps.where("member > 0").select(*_MEMBER, "next_token", "next_context"), _MEMBER))
+
+        beams = _with_context(prompts, "words", "context", contexts, _PROMPT, rules).selectExpr(
+            *_PROMPT,
+            "if(size(words) > 0, context, NULL) AS context",
+            f"{'words' if rules.no_repeat_size else 'slice(words, 1, 0)'} AS history",
+            "0 AS n_new",
+            "0D AS score",
+            "state",
+        )
+        with storage.persisted(*tables):
+            beams = _search(store(beams), rules, store, *tables)
+        winners = top_per_group(beams, _PROMPT, "score / greatest(n_new, 1) DESC, state", 1, "rank")
+        return storage.stored(winners.selectExpr(*_PROMPT, "slice(history, size(history) - n_new + 1, n_new) AS value"))
+
+
+def _search(
+    live: DataFrame, rules: Decoding, store: storage.Store, rows: DataFrame, members: DataFrame | None = None
+) -> DataFrame:
+    is_live, finished = "context IS NOT NULL", []
+    if rules.beam_size > 1:
+        is_live = f"bool_or({is_live}) OVER (PARTITION BY {', '.join(_PROMPT)})"
+    for n_done in range(0, rules.max_length, _STEPS_PER_TABLE):
+        waiting = live.where("context IS NOT NULL").selectExpr("context", "1 AS count")
+        hot = [key for key, _ in hot_keys(waiting, "xxhash64(context)")] if rules.has_few_options else []
+        for _ in range(min(_STEPS_PER_TABLE, rules.max_length - n_done)):
+            live = _advance(_with_followers(live, rows, hot), members, rules)
+        beams = store(live.selectExpr("*", f"{is_live} AS is_live"))
+        finished.append(beams.where("NOT is_live").select(_BEAM))
+        live = beams.where("is_live").select(_BEAM)
+        if live.isEmpty():
+            break
+    return reduce(DataFrame.union, finished, live)
 
 
 def _with_context(
     rows: DataFrame, words: str, name: str, contexts: DataFrame, spread_by: list[str], rules: Decoding
 ) -> DataFrame:
     """Adds the column ``name``: the longest end of the array ``words`` that has followers."""
-    kept = rows.columns
-    rows = rows.selectExpr("*", f"'' AS {name}")
+    found, known = rows.selectExpr("*", f"'' AS {name}"), contexts.selectExpr("context AS tail", "true AS is_context")
     for size in range(1, rules.context_size + 1):
-        tail = f"if(size({words}) >= {size}, array_join(slice({words}, -{size}, {size}), ' '), NULL)"
-        tails = rows.selectExpr("*", f"{tail} AS tail")
-        matched = salted_join(tails, contexts.selectExpr("context AS tail", "true AS is_context"), ["tail"], spread_by)
-        rows = matched.selectExpr(*kept, f"if(is_context, tail, {name}) AS {name}")
-    return rows
+        tail = f"if(size({words}) >= {size}, array_join(slice({words}, -{size}, {size}), ' '), NULL) AS tail"
+        counts = rows.selectExpr(tail, "1 AS count")
+        matched = salted_join(found.selectExpr("*", tail), known, ["tail"], spread_by, counts=counts)
+        found = matched.selectExpr(*rows.columns, f"if(is_context, tail, {name}) AS {name}")
+    return found
+
+
+def _follower_rows(steps: DataFrame, rules: Decoding) -> DataFrame:
+    """(context, followers). A pool stands there as its first member. Unlimited followers get a row each."""
+    pools = steps.where("member = 0") if rules.pools_ties else steps.selectExpr("*", "1L AS pool_size")
+    followers = F.expr("collect_list(struct(pool, pool_size, log_chance, next_token, next_context)) AS followers")
+    return pools.groupBy("context", *([] if rules.has_few_options else ["pool"])).agg(followers).drop("pool")
 
 
 def _kept_in_place(table: DataFrame, keys: list[str]) -> DataFrame:
@@ -62,38 +92,63 @@ def _kept_in_place(table: DataFrame, keys: list[str]) -> DataFrame:
     return table.repartition(shuffle_partitions(table), *keys).sortWithinPartitions(*keys)
 
 
-def _with_followers(beams: DataFrame, rules: Decoding, steps: DataFrame, pools: DataFrame | None = None) -> DataFrame:
-    """One row per continuation and allowed follower, or one with a null token where there is none."""
-    if pools is not None:
-        drawn = salted_join(beams, pools, ["context"], _PROMPT).selectExpr(
-            "*", "pmod(xxhash64(pool, state), pool_size) AS member"
-        )
-        return salted_join(drawn, steps, _MEMBER, _PROMPT)
-    allowed = f"NOT ({_is_stop(rules)} AND n_new + 1 < {rules.min_length})"
-    if size := rules.no_repeat_size:
-        completed = f"array_append(slice(history, -{max(size - 1, 1)}, {size - 1}), next_token)"
-        allowed += f""" AND NOT exists(sequence(0, size(history)), i ->
-            get(history, i + {size - 1}) <=> next_token AND slice(history, i + 1, {size}) = {completed})"""
-    return salted_join(beams, steps, ["context"], _PROMPT, condition=allowed).selectExpr("*", "1 AS pool_size")
+def _context_unless(condition: str) -> str:
+    """A continuation that needs no row of the model goes to a key of its own, which no context has."""
+    return f"if(context IS NULL OR {condition}, concat(' ', hex(row_id)), context)"
+
 
+def _with_followers(beams: DataFrame, rows: DataFrame, hot: list[int]) -> DataFrame:
+    is_hot = f"xxhash64(context) IN ({', '.join(f'{key}L' for key in hot)})" if hot else "false"
+    routed = beams.selectExpr("*", f"{_context_unless(is_hot)} AS route")
+    joined = routed.join(rows.toDF("route", "followers").hint("merge"), "route", "left")
+    if not hot:
+        return joined
+    with_both = joined.join(F.broadcast(rows.where(is_hot).toDF("context", "hot_followers")), "context", "left")
+    return with_both.withColumn("followers", F.coalesce("followers", "hot_followers"))
 
-def _advance(options: DataFrame, rules: Decoding) -> DataFrame:
+
+def _advance(beams: DataFrame, members: DataFrame | None, rules: Decoding) -> DataFrame:
     """Each prompt's best extensions. A continuation that has ended has a null context and stays as it is."""
-    extended = options.selectExpr(
+    options = beams.selectExpr(*_BEAM, f"inline_outer({_best_in_row(rules)})")
+    if not rules.has_few_options:
+        goes_on = f"bool_or(pool IS NOT NULL) OVER (PARTITION BY {', '.join(_PROMPT)}, history)"
+        options = options.selectExpr("*", f"{goes_on} AS goes_on").where("pool IS NOT NULL OR NOT goes_on").distinct()
+    if rules.beam_size > 1 or not rules.has_few_options:
+        order = f"coalesce(demerit, -({_merit('score', '1', 'state', rules)})), next_token, coalesce(next_state, state)"
+        options = top_per_group(options, _PROMPT, order, rules.beam_size, "rank")
+    if members is not None:
+        drawn = options.selectExpr("*", f"{draws.mix_in_sql('next_state', '1')} % pool_size AS member")
+        drawn = drawn.withColumn("context", F.expr(_context_unless("coalesce(member, 0) = 0")))
+        options = drawn.join(members.toDF(*_MEMBER, "own_token", "own_context").hint("merge"), _MEMBER, "left")
+        options = options.withColumns({f"next_{x}": F.coalesce(f"own_{x}", f"next_{x}") for x in ("token", "context")})
+    return options.selectExpr(
         *_PROMPT,
-        "next_token",
-        "pool_size",
-        f"if({_is_stop(rules)}, NULL, next_context) AS context",
+        f"if({_is_stop('next_token', rules)}, NULL, next_context) AS context",
         "if(next_token IS NULL, history, array_append(history, next_token)) AS history",
         "if(next_token IS NULL, n_new, n_new + 1) AS n_new",
         "score + coalesce(log_chance, 0) AS score",
-        "if(next_token IS NULL, state, xxhash64(state, xxhash64(next_token))) AS state",
+        "coalesce(next_state, state) AS state",
     )
-    uniform = f"(shiftrightunsigned(state, {64 - RANDOM_BITS}) + 0.5D) / {2**RANDOM_BITS}"
-    merit = f"score + ln(coalesce(pool_size, 1)) - ln(-ln({uniform}))" if rules.sample else "score"
-    best = top_per_group(extended, _PROMPT, f"{merit} DESC, next_token, state", rules.beam_size, "rank")
-    return best.drop("rank", "next_token", "pool_size")
 
 
-def _is_stop(rules: Decoding) -> str:
-    return f"next_token IN ({', '.join(map(literal, rules.stop_tokens))})" if rules.stop_tokens else "false"
+def _best_in_row(rules: Decoding) -> str:
+    """The best of the allowed ``followers``, one for each beam, with their negated merit and their next state."""
+    banned = "CAST(array() AS ARRAY<STRING>)"
+    if size := rules.no_repeat_size:
+        same_lead = [f"get(history, i - {back}) = get(history, size(history) - {back})" for back in range(1, size)]
+        banned = f"filter(history, (token, i) -> {' AND '.join(same_lead) or 'true'})"
+    too_early = f"{_is_stop('f.next_token', rules)} AND n_new + 1 < {rules.min_length}"
+    allowed = f"filter(followers, f -> NOT ({too_early} OR array_contains(banned, f.next_token)))"
+    next_state = draws.mix_in_sql("state", "f.pool")
+    option = f"""struct(
+        -({_merit("score + f.log_chance", "f.pool_size", next_state, rules)}) AS demerit, f.next_token,
+        {next_state} AS next_state, f.pool, f.pool_size, f.log_chance, f.next_context)"""
+    return let(f"slice(sort_array(transform({allowed}, f -> {option})), 1, {rules.beam_size})", banned=banned)
+
+
+def _merit(score: str, pool_size: str, state: str, rules: Decoding) -> str:
+    return f"{score} + ln({pool_size}) + {draws.gumbel_in_sql(state)}" if rules.sample else score
+
+
+def _is_stop(token: str, rules: Decoding) -> str:
+    return f"{token} IN ({', '.join(map(literal, rules.stop_tokens))})" if rules.stop_tokens else "false"

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexloom.decoding.draws import key_in_sql
 from lexloom.decoding.settings import Decoding
 from lexloom.joins import join_for
 from lexloom.models.ngrams import NgramModel
@@ -14,19 +15,21 @@ _MAX_POOL_SIZE = 100_000
 
 
 def candidates_for(model: NgramModel, rules: Decoding) -> DataFrame:
-    """(context, next_token, log_chance), and where the rules pool ties also (pool, member, pool_size)."""
-    takes_the_first = not (rules.sample or rules.beam_size > 1 or rules.can_refuse)
-    limit = 1 if takes_the_first else rules.top_k
+    """(context, next_token, log_chance, pool), and where the rules pool ties also (member, pool_size).
+
+    ``pool`` is the key from which a follower's random numbers are made. It is its own unless it is pooled.
+    """
+    limit, own_pool = rules.follower_limit, f"{key_in_sql('next_token')} AS pool"
     followers = (model.top_followers(limit) if limit > 0 else model).followers
     if limit > 0 and rules.top_p == 1 and rules.beam_size == 1:
         # A single continuation only compares followers of one context, so they need no common scale.
         return followers.selectExpr(
-            "context", "next_token", f"ln(n_occurrences) / {rules.temperature!r}D AS log_chance"
+            "context", "next_token", f"ln(n_occurrences) / {rules.temperature!r}D AS log_chance", own_pool
         )
 
     tiers = checkpoint(_nucleus_tiers(followers, rules))
     nucleus = join_for(tiers)(followers, tiers, ["context", "n_occurrences"], ["next_token"], "inner")
-    return (_pooled(nucleus) if rules.pools_ties else nucleus).drop("n_occurrences", "n_tied")
+    return (_pooled(nucleus) if rules.pools_ties else nucleus.selectExpr("*", own_pool)).drop("n_occurrences", "n_tied")
 
 
 def _nucleus_tiers(followers: DataFrame, rules: Decoding) -> DataFrame:
@@ -52,7 +55,7 @@ def _nucleus_tiers(followers: DataFrame, rules: Decoding) -> DataFrame:
 
 def _pooled(nucleus: DataFrame) -> DataFrame:
     part = f"pmod(xxhash64(next_token), n_tied DIV {_MAX_POOL_SIZE} + 1)"
-    pool = f"if(n_tied < {_MIN_POOL_SIZE}, xxhash64(next_token), xxhash64(n_occurrences, {part}))"
+    pool = f"if(n_tied < {_MIN_POOL_SIZE}, {key_in_sql('next_token')}, {key_in_sql('n_occurrences', part)})"
     return nucleus.selectExpr("*", f"{pool} AS pool").selectExpr(
         "*",
         "row_number() OVER (PARTITION BY context, pool ORDER BY next_token) - 1L AS member",

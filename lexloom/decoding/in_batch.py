@@ -7,9 +7,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from lexloom.decoding.settings import RANDOM_BITS, Decoding
+from lexloom.decoding import draws
+from lexloom.decoding.settings import Decoding
 from lexloom.functions.batches import BatchCall, group, lengths
-from lexloom.functions.hashing import xxhash64
 
 # Prompts whose step would weigh more extensions than this are decoded in smaller groups.
 _MAX_OPTIONS = 1 << 21
@@ -20,8 +20,7 @@ def decoder(prompts: str, candidates: DataFrame, rules: Decoding) -> BatchCall:
 
     ``candidates`` must have been found to fit a broadcast.
     """
-    table = candidates.selectExpr("*", "xxhash64(next_token) AS hash").toArrow()
-    shared = candidates.sparkSession.sparkContext.broadcast(_numbered(table, rules))
+    shared = candidates.sparkSession.sparkContext.broadcast(_numbered(candidates.toArrow(), rules))
 
     def decode(prompt_lists: pa.Array) -> pa.Array:
         model, (words, states) = shared.value, prompt_lists.flatten().flatten()
@@ -42,7 +41,7 @@ def _numbered(table: pa.Table, rules: Decoding) -> SimpleNamespace:
     """
     contexts, next_tokens = (table[name].combine_chunks() for name in ("context", "next_token"))
     encoded, vocabulary = contexts.dictionary_encode(), next_tokens.unique().sort()
-    pools = table["pool" if rules.pools_ties else "hash"].to_numpy()
+    pools = table["pool"].to_numpy()
     members = table["member"].to_numpy() if rules.pools_ties else np.zeros(len(table))
     order = np.lexsort([members, pools, encoded.indices.to_numpy()])
     first_entries = np.flatnonzero(members[order] == 0)
@@ -64,7 +63,6 @@ def _numbered(table: pa.Table, rules: Decoding) -> SimpleNamespace:
         next_contexts=per_entry(_context_numbers(extended, encoded.dictionary, rules), -1),
         stops=per_entry(pc.is_in(next_tokens, pa.array(rules.stop_tokens, pa.string())), False),
         log_chances=per_entry(table["log_chance"], 0),
-        hashes=per_entry(table["hash"], 0),
     )
 
 
@@ -92,14 +90,12 @@ def _search(model: SimpleNamespace, rules: Decoding, *start) -> pa.Array:
             return pa.concat_arrays([_search(model, rules, *(part[half] for part in start)) for half in halves])
         parents, pools = _options(model, rules, contexts, prompts.take(owners), new_tokens)
         entries = model.first_entries[pools]
-        if rules.pools_ties:
-            entries += xxhash64(model.pool_keys[pools], states[parents]) % model.pool_sizes[pools]
-
         scores = scores[parents] + model.log_chances[entries]
-        states = np.where(entries < 0, states[parents], xxhash64(states[parents], model.hashes[entries]))
-        merits = scores + np.log(model.pool_sizes[pools]) + _gumbel(states) if rules.sample else scores
+        states = np.where(entries < 0, states[parents], draws.mix(states[parents], model.pool_keys[pools]))
+        merits = scores + np.log(model.pool_sizes[pools]) + draws.gumbel(states) if rules.sample else scores
         kept = _best(owners[parents], rules.beam_size, merits, model.tokens[entries], states)
         parents, entries, scores, states = parents[kept], entries[kept], scores[kept], states[kept]
+        entries += draws.mix(states, 1) % model.pool_sizes[pools[kept]]
         owners, new_tokens = owners[parents], np.column_stack([new_tokens[parents], model.tokens[entries]])
         contexts = np.where(model.stops[entries], -1, model.next_contexts[entries])
 
@@ -148,8 +144,3 @@ def _best(owners: np.ndarray, limit: int, merits: np.ndarray, *tie_breakers: np.
 def _ranges(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """first, first + 1, ... for ``count`` numbers, for each pair in turn."""
     return np.arange(counts.sum()) + np.repeat(firsts - np.cumsum(counts) + counts, counts)
-
-
-def _gumbel(states: np.ndarray) -> np.ndarray:
-    uniform = ((states.view(np.uint64) >> (64 - RANDOM_BITS)) + 0.5) / 2**RANDOM_BITS
-    return -np.log(-np.log(uniform))

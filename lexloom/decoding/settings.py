@@ -2,9 +2,6 @@
 
 from dataclasses import dataclass
 
-# How many of a state's 64 bits make up a uniform random number.
-RANDOM_BITS = 52
-
 
 @dataclass(frozen=True)
 class Decoding:
@@ -44,6 +41,16 @@ class Decoding:
         """Whether some followers may not be allowed."""
         return bool(self.no_repeat_size or (self.stop_tokens and self.min_length > 1))
 
+    @property
+    def follower_limit(self) -> int:
+        """How many of a context's likeliest followers can ever be chosen; 0 for all."""
+        return max(self.top_k, 0) if self.sample or self.beam_size > 1 or self.can_refuse else 1
+
+    @property
+    def has_few_options(self) -> bool:
+        """Whether the options of a context are few enough for one row, however large the vocabulary is."""
+        return self.follower_limit > 0 or self.pools_ties
+
     @property
     def pools_ties(self) -> bool:
         """Whether a pool of equally likely followers is represented by one member, drawn evenly.

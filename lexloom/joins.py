@@ -58,7 +58,7 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _hot_keys(counts: DataFrame, key_hash: str) -> list[tuple[int, int]]:
+def hot_keys(counts: DataFrame, key_hash: str) -> list[tuple[int, int]]:
     """(hash, number of salts) of the keys that hold more than one share of the rows.
 
     There are ``_SHARES_PER_TASK`` shares for each shuffle partition, which bounds the length of the list.
@@ -84,7 +84,7 @@ def salted_join(
     keys are copied. The salt is a hash of the ``spread_by`` columns, so a retried task salts its rows alike.
     """
     keys, key_hash = list(on), f"xxhash64({', '.join(on)})"
-    if hot := _hot_keys(rows.selectExpr(*on, "1 AS count") if counts is None else counts, key_hash):
+    if hot := hot_keys(rows.selectExpr(*on, "1 AS count") if counts is None else counts, key_hash):
         salts = F.broadcast(small_table(rows.sparkSession, hot, "_key_hash bigint, _n_salts bigint"))
 
         def salted(df: DataFrame, salt: str) -> DataFrame:
@@ -123,12 +123,11 @@ class Lookup:
         columns = [column.combine_chunks() for column in self.table.toArrow().sort_by("key").columns]
         return self.table.sparkSession.sparkContext.broadcast(columns)
 
-    @property
-    def is_broadcast(self) -> bool:
-        return self._copy is not None
+    def values(self, sheet: Worksheet, keys: str, keys_in_batch: BatchCall | None = None) -> BatchCall:
+        """For each string in the array ``keys``, its value, or null if it has none.
 
-    def values(self, sheet: Worksheet, keys: str) -> BatchCall:
-        """For each string in the array ``keys``, its value, or null if it has none."""
+        ``keys_in_batch`` may make the same keys from less data, for a lookup within the batch.
+        """
         copy, positions = self._copy, self._positions
         return_type = ArrayType(self.table.schema["value"].dataType).simpleString()
         if copy is None:
@@ -140,7 +139,7 @@ class Lookup:
             found = positions(wanted.dictionary, known_keys).take(wanted.indices)
             return group(known_values.take(found), lengths(key_lists))
 
-        return BatchCall(from_copy, (keys,), return_type)
+        return (keys_in_batch or BatchCall(None, (keys,), "array<string>")).then(from_copy, return_type)
 
     @staticmethod
     def _positions(keys: pa.Array, known_keys: pa.Array) -> pa.Array:

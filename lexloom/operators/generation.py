@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from lexloom.annotations import DOCUMENT, Layer, Worksheet
-from lexloom.decoding import by_join, in_batch
+from lexloom.decoding import by_join, draws, in_batch
 from lexloom.decoding.candidates import candidates_for
 from lexloom.decoding.settings import Decoding
 from lexloom.functions import arrays, text
@@ -85,8 +85,11 @@ class TextGenerator(Annotator):
         return f"if(contains({document}, {user}), {last_turn}, {document})"
 
     def _states(self, sheet: Worksheet, documents: Layer) -> str:
-        """One starting state of the random draws per document."""
+        """One starting state of the random draws per document; without draws, the same for all."""
+        if not self._rules().sample:
+            return f"array_repeat(0L, size({documents.result}))"
         columns = [sheet.column(name) for name in as_list(self.seed_cols) or sheet.plain_columns]
         fields = ", ".join(f"'{number}', {column}" for number, column in enumerate(columns))
         row_state = f"xxhash64({self.seed}L, to_json(named_struct({fields}), map('timeZone', 'UTC')))"
-        return f"transform(array_repeat({row_state}, size({documents.result})), (state, i) -> xxhash64(state, i))"
+        own_state = f"pmod(xxhash64(state, i), {draws.N_STATES})"
+        return f"transform(array_repeat({row_state}, size({documents.result})), (state, i) -> {own_state})"

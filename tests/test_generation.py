@@ -4,7 +4,9 @@ from statistics import mean
 
 import pytest
 
-from lexloom.decoding import in_batch, queries
+from lexloom import storage
+from lexloom.decoding import by_join, in_batch, queries
+from lexloom.decoding.settings import Decoding
 from lexloom.models.ngrams import NgramModel
 from lexloom.operators.base import annotate
 from lexloom.operators.documents import DocumentAssembler
@@ -12,7 +14,7 @@ from lexloom.operators.generation import TextGenerator
 from lexloom.plans import preset_queries as presets
 from tests import plain
 from tests.compare import assert_same_rows, table_rows
-from tests.frames import column, texts
+from tests.frames import column, physical_plan, texts
 
 CORPUS = ["a b c . a b d . b c a !", "c c c b . d a b c", "d b a . e", None, *(f"a b n{n}" for n in range(12))]
 PROMPTS = ["A  b", "unknown", "e", "c c c", "x d", "a b", "a b", "", None]
@@ -107,6 +109,7 @@ def test_sampling_presets_follow_their_own_corpus(spark, data_dir, query, name,
         {"no_repeat_ngram_size": 1, "order": 2},
         {"beam_size": 3, "stop_tokens": ["."], "min_output_length": 3},
         {"do_sample": True, "temperature": 0.7, "no_repeat_ngram_size": 3, "order": 4},
+        {"top_k": 0, "no_repeat_ngram_size": 2},
         {"do_sample": True, "beam_size": 2, "top_k": -1, "top_p": 0.8, "stop_tokens": [".", "!"]},
     ],
     ids=str,
@@ -123,6 +126,18 @@ def test_joins_decode_a_long_text_without_slowing_down(spark, forbid_broadcast):
     assert generate(spark, ["a"], ["a a a"], order=2, max_output_length=30) == [" ".join("a" * 30)]
 
 
+def test_a_joined_step_shuffles_the_prompts_once_and_the_model_not_at_all(spark):
+    rules = Decoding(2, 0, 5, True, 1.0, top_k=50, top_p=1.0, beam_size=1, no_repeat_size=3, stop_tokens=())
+    follower = "named_struct('pool', id, 'pool_size', 1L, 'log_chance', 0D, 'next_token', 'a', 'next_context', 'a')"
+    rows = spark.range(9).selectExpr("string(id) AS context", f"array({follower}) AS followers")
+    beam = "binary(string(id))", "0", "string(id)", "array('a')", "0", "0D", "id"
+    with storage.persisted(rows := by_join._kept_in_place(rows, ["context"])):
+        rows.count()
+        beams = spark.range(9).selectExpr(*beam).toDF(*by_join._BEAM)
+        plan = physical_plan(by_join._advance(by_join._with_followers(beams, rows, []), None, rules))
+    assert plan.partition("InMemoryRelation")[0].count("Exchange") == 1 and "Window" not in plan
+
+
 def test_draws_depend_on_the_seed_but_not_on_the_partitioning(spark):
     first = generate(spark, PROMPTS, do_sample=True, n_partitions=1)
     assert generate(spark, PROMPTS, do_sample=True, n_partitions=5) == first
