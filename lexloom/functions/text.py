@@ -51,6 +51,16 @@ def words(text: str) -> str:
     return f"if(contains({text}, 'Σ'), {lowered(tokens(text))}, {tokens(f'lower({text})')})"
 
 
+def tally(strings: str) -> str:
+    """(value, n) for each distinct element of ``strings``."""
+    run = "named_struct('value', _sorted[_end - 1], 'n', _end - coalesce(get(_ends, _run - 1), 0))"
+    return let(
+        f"transform(_ends, (_end, _run) -> {run})",
+        _sorted=f"sort_array({strings})",
+        _ends="array_compact(transform(_sorted, (_value, _at) -> if(_value <=> get(_sorted, _at + 1), NULL, _at + 1)))",
+    )
+
+
 def spaced_pieces(text: str, pattern: str) -> str:
     """Each match with the white space before it, for a pattern that skips nothing but white space."""
     return matches(text, rf"\G\s*+(?:{pattern})")

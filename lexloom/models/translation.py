@@ -7,15 +7,17 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexloom import storage
 from lexloom.functions import text
-from lexloom.functions.sql import literal, quoted
+from lexloom.functions.sql import let, literal, quoted
 from lexloom.joins import Join, Lookup, join_for, shuffle_partitions
 from lexloom.models.labels import collect_labels
 from lexloom.models.store import Model
-from lexloom.storage import persisted, relay
 
-_SOURCE = ["target_lang", "source_word"]
-_WORD_PAIR = [*_SOURCE, "target_word"]
+_WORD_PAIR = ["target_lang", "source_word", "target_word"]
+# Within the iterations a word is a 64-bit hash.
+_NUMBERED_PAIR = ["source_no", "target_no"]
+_LINKS_PER_PIECE = 1 << 14
 
 # A name or number that also stands on the target side is kept unless another word is much likelier.
 _COPY_PREFERENCE = 1.5
@@ -46,16 +48,18 @@ class TranslationTable(Model):
         """
         if iterations < 1:
             raise ValueError("At least one iteration is needed")
-        tokens, store = _distinct_pairs(pairs, source_col, target_col, lang_col), relay(pairs.sparkSession)
-        with persisted(tokens):
-            links = _links(tokens, order_preference)
-            weights = store(_shared_weights(links.selectExpr("*", "1D AS probability")))
+        pieces = _pieces(pairs, source_col, target_col, lang_col, by_position=order_preference > 0)
+        with storage.persisted(pieces), storage.steps(pairs.sparkSession) as store:
+            links = _links(pieces, order_preference)
+            named = store(_shared_weights(links.selectExpr("*", "1D AS probability"), *_WORD_PAIR))
             # The set of word pairs never changes, so one measurement settles all the joins.
+            weights = named.drop(*_WORD_PAIR)
             join = join_for(weights)
             for _ in range(iterations - 1):
-                rated = join(links, _normalised(weights, join), _WORD_PAIR, ["pair"], "inner")
+                rated = join(links, _normalised(weights, join), _NUMBERED_PAIR, ["piece", "token"], "inner")
                 weights = store(_shared_weights(rated))
-        return cls(_normalised(weights, join))
+            learned = named.join(_normalised(weights, join), _NUMBERED_PAIR)
+            return cls(storage.stored(learned.select(*_WORD_PAIR, "probability")))
 
     def languages(self) -> list[str]:
         return [row.label for row in collect_labels(self.probabilities.selectExpr("target_lang AS label").distinct())]
@@ -71,44 +75,69 @@ class TranslationTable(Model):
         return Lookup(self.probabilities.groupBy("source_word").agg(best))
 
 
-def _distinct_pairs(pairs: DataFrame, source_col: str, target_col: str, lang_col: str) -> DataFrame:
-    """Each distinct sentence pair with its words and ``n_copies``, partitioned by its digest ``pair``."""
+def _pieces(pairs: DataFrame, source_col: str, target_col: str, lang_col: str, by_position: bool) -> DataFrame:
+    """Each distinct sentence pair with its ``n_copies``, cut along its target side into pieces of bounded work.
+
+    A side is an array of (word, no, n, place). Unless places matter, a word stands there once, with its count.
+    The pieces are partitioned by their digest ``piece``, so those of a long pair go to different tasks.
+    """
+
+    def side(name: str) -> str:
+        counted = "transform(words, word -> named_struct('value', word, 'n', 1))" if by_position else text.tally("words")
+        entry = "struct(w.value AS word, xxhash64(target_lang, w.value) AS no, w.n, (i + 0.5D) / size(words) AS place)"
+        return let(f"transform({counted}, (w, i) -> {entry})", words=text.words(name))
+
     names = {"target_lang": lang_col, "source": source_col, "target": target_col}
     return (
         pairs.selectExpr(*(f"{quoted(column)} AS {name}" for name, column in names.items()))
         .where(f"target_lang IS NOT NULL AND {text.has_text('source')} AND {text.has_text('target')}")
         .groupBy(*names)
         .agg(F.expr("count(*) AS n_copies"))
-        .selectExpr("*", "unhex(md5(to_json(array(target_lang, source, target)))) AS pair")
-        .repartition(shuffle_partitions(pairs), "pair")
+        .selectExpr("*", f"{side('source')} AS sources", f"{side('target')} AS targets")
+        .selectExpr("*", f"CAST(ceil({_LINKS_PER_PIECE} / size(sources)) AS INT) AS width")
+        .selectExpr("*", "explode_outer(sequence(1, size(targets), width)) AS first")
         .selectExpr(
-            "* EXCEPT (source, target)", f"{text.words('source')} AS sources", f"{text.words('target')} AS targets"
+            "unhex(md5(to_json(struct(target_lang, source, target, first)))) AS piece",
+            "target_lang",
+            "n_copies",
+            "sources",
+            "slice(targets, first, width) AS targets",
         )
+        .repartition(shuffle_partitions(pairs), "piece")
     )
 
 
-def _links(pairs: DataFrame, order_preference: float) -> DataFrame:
-    """One row for each source token and target token of a sentence pair, with the link's ``prior``.
+def _links(pieces: DataFrame, order_preference: float) -> DataFrame:
+    """One row for each source entry and target entry of a piece, with the link's ``prior`` and the target's ``mass``.
 
-    The links are made anew in every iteration and stay in their pair's partition, so with a
+    The links are made anew in every iteration and stay in their piece's partition, so with a
     broadcast table an iteration shuffles nothing but its partial sums.
     """
-    distance = "abs((source_no + 0.5D) / size(sources) - (target_no + 0.5D) / size(targets))"
     return (
-        pairs.selectExpr("*", "posexplode(targets) AS (target_no, target_word)")
-        .selectExpr("*", "posexplode(sources) AS (source_no, source_word)")
-        .selectExpr("pair", "target_no", "n_copies", *_WORD_PAIR, f"exp(-{order_preference}D * {distance}) AS prior")
+        pieces.selectExpr("*", "posexplode(targets) AS (token, t)")
+        .selectExpr("*", "explode(sources) AS s")
+        .selectExpr(
+            "piece",
+            "token",
+            "target_lang",
+            "s.word AS source_word",
+            "t.word AS target_word",
+            "s.no AS source_no",
+            "t.no AS target_no",
+            "n_copies * t.n AS mass",
+            f"s.n * exp(-{order_preference}D * abs(s.place - t.place)) AS prior",
+        )
     )
 
 
-def _shared_weights(links: DataFrame) -> DataFrame:
+def _shared_weights(links: DataFrame, *carried: str) -> DataFrame:
     """The total weight of each word pair, given links that carry their current probability."""
-    share = "prior * probability / sum(prior * probability) OVER (PARTITION BY pair, target_no)"
-    weighted = links.selectExpr(*_WORD_PAIR, f"n_copies * {share} AS weight")
-    return weighted.groupBy(*_WORD_PAIR).agg(F.expr("sum(weight) AS weight"))
+    share = "prior * probability / sum(prior * probability) OVER (PARTITION BY piece, token)"
+    weighted = links.selectExpr(*_NUMBERED_PAIR, *carried, f"mass * {share} AS weight")
+    return weighted.groupBy(*_NUMBERED_PAIR, *carried).agg(F.expr("sum(weight) AS weight"))
 
 
 def _normalised(weights: DataFrame, join: Join) -> DataFrame:
-    totals = weights.groupBy(*_SOURCE).agg(F.expr("sum(weight) AS total"))
-    with_totals = join(weights, totals, _SOURCE, ["target_word"], "inner")
-    return with_totals.selectExpr(*_WORD_PAIR, "weight / total AS probability")
+    totals = weights.groupBy("source_no").agg(F.expr("sum(weight) AS total"))
+    with_totals = join(weights, totals, ["source_no"], ["target_no"], "inner")
+    return with_totals.selectExpr(*_NUMBERED_PAIR, "weight / total AS probability")
