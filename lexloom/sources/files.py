@@ -1,12 +1,16 @@
 """Reading and saving tables in the format that a path's extension names."""
 
 import posixpath
+from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, MapType, StructField, StructType, UserDefinedType
 
 from lexloom import storage
+from lexloom.functions.batches import small_table
 from lexloom.functions.sql import quoted
+from lexloom.sources import delimited, records
 from lexloom.sources.workbooks import read_workbooks, write_workbooks
 
 DELIMITED = ("csv", "txt")
@@ -15,8 +19,6 @@ READABLE = (*DELIMITED, "json", "parquet", "avro", "orc", *WORKBOOKS)
 FORMATS = (*READABLE, "delta")
 SAVE_MODES = ("overwrite", "append", "error", "ignore")
 
-_LARGE_FILE_BYTES = 256 << 20
-_HEADER_BYTES = 64 << 10
 _COMPRESSION_EXTENSIONS = ("gz", "bz2", "deflate", "lz4", "snappy", "zst")
 _MICROSECONDS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -62,13 +64,11 @@ def read_table(
     *,
     schema: StructType | str | None = None,
     delimiter: str = ",",
-    multiline: bool | None = None,
 ) -> DataFrame:
     """Reads a file, or a folder of files with the same columns.
 
     Delimited text and workbooks start with a header. Without ``schema``, the types of these and of
-    JSON lines are inferred, which costs a pass over the data. A delimited file can only be split among
-    tasks if no quoted field spans lines; unless ``multiline`` says so, that is checked for large files.
+    JSON lines are inferred, which costs a pass over the data. A value that does not fit its type is null.
     """
     file_format = format_of(path, file_format)
     if not storage.exists(spark, path):
@@ -78,27 +78,45 @@ def read_table(
     if file_format == "delta":
         _require_delta(spark)
         return spark.read.load(path, "delta")
-    reader = spark.read if schema is None else spark.read.schema(schema)
     if file_format in DELIMITED:
-        if multiline is None:
-            multiline = not _gains_from_splitting(spark, path)
-        if multiline and storage.first_bytes(spark, path, _HEADER_BYTES).partition(b"\n")[0].endswith(b"\r"):
-            # Left to detect this line end itself, Spark would also turn it into a line feed inside quotes.
-            reader = reader.option("lineSep", "\r\n")
-        return reader.csv(path, sep=delimiter, header=True, escape='"', multiLine=multiline, inferSchema=schema is None)
+        return records.with_types(_read_delimited(spark, path, delimiter, schema), schema)
+    reader = spark.read if schema is None else spark.read.schema(schema)
     if file_format == "xls":
         reader = reader.options(header=True, inferSchema=schema is None)
-    return reader.format(_PROVIDERS.get(file_format, file_format)).load(path)
+    return reader.format(_PROVIDERS.get(file_format, file_format)).load(storage.as_pattern(path))
 
 
 def read_as_stored(
     spark: SparkSession, path: str, file_format: str | None = None, *, delimiter: str = ","
 ) -> DataFrame:
     """Like ``read_table``, but the values of delimited text stay strings, exactly as they are written."""
-    schema = None
-    if format_of(path, file_format) in DELIMITED:
-        schema = spark.read.csv(path, sep=delimiter, header=True, escape='"', multiLine=True).schema
-    return read_table(spark, path, file_format, schema=schema, delimiter=delimiter)
+    if format_of(path, file_format) in DELIMITED and storage.exists(spark, path):
+        return _read_delimited(spark, path, delimiter, None)
+    return read_table(spark, path, file_format)
+
+
+def _read_delimited(spark: SparkSession, path: str, delimiter: str, schema: StructType | str | None) -> DataFrame:
+    """The fields as strings, named by ``schema`` or else by the header."""
+    delimiter = delimiter.replace(r"\t", "\t")
+    found = delimited.records(delimited.read_lines(spark, path), [delimiter])
+
+    def split(rows: DataFrame, n_fields: int) -> DataFrame:
+        return rows.selectExpr(f"inline(array({delimited.fields('record', delimiter, n_fields)}))")
+
+    if schema is not None:
+        names = records.as_struct(schema).names
+    elif header := found.where("is_header").select("record").first():
+        one_row = small_table(spark, [header], "record string")
+        names = _distinct_names(split(one_row, delimited.count_fields(header.record, delimiter)).first())
+    else:
+        return found.select()
+    return split(found.where("NOT is_header"), len(names)).toDF(*names)
+
+
+def _distinct_names(header: Sequence[str | None]) -> list[str]:
+    """As in Spark's CSV source, an empty name is _c plus its position, and a repeated one gets its position added."""
+    counts = Counter(name.lower() for name in header if name)
+    return [name if name and counts[name.lower()] == 1 else f"{name or '_c'}{at}" for at, name in enumerate(header)]
 
 
 def write_table(
@@ -147,7 +165,7 @@ def save_and_read(df: DataFrame, path: str, *, delimiter: str = ",") -> DataFram
 
 def data_files(spark: SparkSession, folder: str) -> list[str]:
     """The files of a saved table, without markers and checksums."""
-    return storage.glob(spark, f"{folder}/[!._]*")
+    return storage.glob(spark, f"{storage.as_pattern(folder)}/[!._]*")
 
 
 def compact(spark: SparkSession, source: str, target: str, *, n_files: int = 1, delimiter: str = ",") -> None:
@@ -165,16 +183,6 @@ def compact(spark: SparkSession, source: str, target: str, *, n_files: int = 1,
     write_table(parts.repartition(n_files), target, format_of(source), delimiter=delimiter)
 
 
-def _gains_from_splitting(spark: SparkSession, path: str) -> bool:
-    """Whether some file is large, and every line closes the quotes that it opens."""
-    if storage.total_size(spark, path) < _LARGE_FILE_BYTES:
-        return False
-    lines = spark.read.text(path)
-    if lines.where(f"_metadata.file_size >= {_LARGE_FILE_BYTES}").isEmpty():
-        return False
-    return lines.where("""(length(value) - length(replace(value, '"'))) % 2 = 1""").isEmpty()
-
-
 def _flattened(df: DataFrame) -> DataFrame:
     def flat(column: StructField) -> str:
         name = quoted(column.name)

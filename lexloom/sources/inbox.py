@@ -5,24 +5,18 @@ from dataclasses import dataclass
 from functools import cached_property, reduce
 from typing import Self
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lexloom.functions.sql import literal, quoted
+from lexloom import storage
+from lexloom.functions.sql import let, literal, quoted
 from lexloom.functions.text import has_text
 from lexloom.joins import Join, join_for
-from lexloom.sources import whole_files
-from lexloom.sources.files import AVRO_SOURCE, DELIMITED, READABLE, WORKBOOKS, read_as_stored
+from lexloom.sources import binary_files, delimited
+from lexloom.sources.files import AVRO_SOURCE, DELIMITED, READABLE
 from lexloom.sources.records import json_object, record_columns, typed
 
-# Up to this size a file is taken into a task's memory whole.
-MAX_WHOLE_FILE_BYTES = 32 << 20
-# Each larger file, and each Avro schema, adds a scan of its own to the query plan.
-MAX_OWN_SCANS = 500
-
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 _TEXT_FORMATS = (*DELIMITED, "json")
 
@@ -32,10 +26,12 @@ class Inbox:
     """Reads all files of ``folder`` in one job, in which no file's defect stops the others.
 
     ``manifest`` lists the files by ``file_name``, with the ``field_sep`` of delimited ones (null for a
-    comma); its other columns are carried into the results. ``file_format`` overrides all extensions.
+    comma); its other columns are carried into the results. If files were stored under other names than
+    they came with, the report takes their format from an ``original_name``. ``file_format`` overrides
+    all extensions.
 
-    Any number of small files is packed into tasks. Large ones, and all JSON lines, go through Spark's
-    own sources, which stream and split them.
+    Every file of a format takes the same way, whatever its size and however many there are: small ones
+    are packed into tasks, and large ones are streamed and split among tasks.
     """
 
     folder: str
@@ -45,42 +41,45 @@ class Inbox:
     @classmethod
     def of_folder(cls, spark: SparkSession, folder: str, delimiter: str = ",", file_format: str | None = None) -> Self:
         """An inbox of all the non-empty files in ``folder``, with one separator for all."""
-        listing = spark.read.format("binaryFile").load(folder)
+        listing = spark.read.format("binaryFile").load(storage.as_pattern(folder))
         manifest = listing.selectExpr(f"{_FILE_NAME} AS file_name", f"{literal(delimiter)} AS field_sep")
         return cls(folder, manifest, file_format)
 
     def read(self, formats: Sequence[str] = READABLE, schema: StructType | str | None = None) -> DataFrame:
         """One row per record of the files of these formats, with the columns of ``schema`` or inferred ones.
 
-        A JSON line that is not one whole object has no values and stands in ``corrupt_line``.
+        A JSON line that is not one whole object has no values and stands in ``corrupt_line``. A JSON value
+        fits a given column only if it is of that kind, so neither does 5 fit text nor "5" a number. A file
+        that cannot be read to its end gives no rows at all.
         """
-        records = self._records(formats).where("NOT is_receipt")
-        records = self._join(records, self.manifest, ["file_name"], ["cells", "corrupt_line"], "inner")
+        records = self._records(formats)
+        if binary := [name for name in formats if name not in _TEXT_FORMATS]:
+            damaged = self._outcomes(binary, self._records(binary), "0").where("NOT is_whole")
+            manifest = self.manifest.join(damaged, "file_name", "anti")
+        else:
+            manifest = self.manifest
+        records = self._join(records, manifest, ["file_name"], ["cells", "corrupt_line"], "inner")
         carried = [name for name in self.manifest.columns if name != "field_sep"]
-        return typed(records, schema, before=carried, after=["corrupt_line"])
+        return typed(records, schema, carried, ["corrupt_line"], "false" if schema is None else "is_json")
 
     def report(self, control_column: str) -> DataFrame:
         """One row per file: its ``file_format``, its ``status``, ``n_rows`` and a ``control_total``.
 
-        The status is 'read', 'unsupported' or 'unreadable'. The control total adds up the whole
-        numbers in ``control_column``, so that a sender can check what arrived.
+        The status is 'unsupported', 'read' if every record of the file arrived, or else 'unreadable'. The
+        control total adds up the whole numbers in ``control_column``, so that a sender can check what arrived.
         """
         control = quoted(control_column)
-        records = typed(self._records(READABLE), f"{control} bigint", before=["file_name", "is_receipt"])
-        totals = records.groupBy("file_name").agg(
-            F.expr("bool_or(is_receipt) AS opened"),
-            F.expr("count_if(NOT is_receipt) AS n"),
-            F.expr(f"sum({control}) AS total"),
-        )
-        status = f"""CASE WHEN NOT {self._is_of(READABLE, 'file_name')} THEN 'unsupported'
-            WHEN opened OR {self._is_of(_TEXT_FORMATS, 'file_name')} THEN 'read' ELSE 'unreadable' END"""
+        records = typed(self._records(READABLE), f"{control} bigint", ["file_name"], strict="is_json")
+        known_as = "original_name" if "original_name" in self.manifest.columns else "file_name"
+        status = f"""CASE WHEN NOT {self._is_of(READABLE, known_as)} THEN 'unsupported'
+            WHEN is_whole THEN 'read' ELSE 'unreadable' END"""
         return (
-            self.manifest.join(totals, "file_name", "left")
-            .selectExpr("*", f"{self._format('file_name')} AS file_format", f"{status} AS status")
+            self.manifest.join(self._outcomes(READABLE, records, control), "file_name", "left")
+            .selectExpr("*", f"{self._format(known_as)} AS file_format", f"{status} AS status")
             .selectExpr(
-                "* EXCEPT (field_sep, opened, n, total)",
-                "if(status = 'read', coalesce(n, 0), NULL) AS n_rows",
-                "if(status = 'read', coalesce(total, 0), NULL) AS control_total",
+                "* EXCEPT (field_sep, is_whole, n, total)",
+                "if(status = 'read', n, NULL) AS n_rows",
+                "if(status = 'read', total, NULL) AS control_total",
             )
         )
 
@@ -93,8 +92,12 @@ class Inbox:
         return join_for(self.manifest)
 
     @cached_property
-    def _listing(self) -> DataFrame:
-        return self._spark.read.format("binaryFile").load(self.folder)
+    def _opened(self) -> DataFrame:
+        address = f"concat({literal(storage.qualified(self._spark, self.folder))}, '/', file_name) AS address"
+        files = self.manifest.where(self._is_of(READABLE, "file_name"))
+        return storage.stored(
+            binary_files.open_all(files.selectExpr("file_name", f"{self._format('file_name')} AS file_format", address))
+        )
 
     def _format(self, file_name: str) -> str:
         if self.file_format:
@@ -105,75 +108,83 @@ class Inbox:
         """As a filter on a scan, this keeps files of other formats from being opened at all."""
         return f"{self._format(file_name)} IN ({', '.join(map(literal, formats))})"
 
-    def _files(self, formats: Sequence[str], large: bool = False) -> DataFrame:
-        is_large = f"_metadata.file_size > {MAX_WHOLE_FILE_BYTES}"
-        files = self._listing.where(f"{self._is_of(formats)} AND ({is_large}) = {large}").selectExpr(
-            f"{_FILE_NAME} AS file_name", f"{self._format(_FILE_NAME)} AS file_format", "path", "content"
+    def _outcomes(self, formats: Sequence[str], records: DataFrame, control: str) -> DataFrame:
+        """(file_name, is_whole, n, total) of the files that could be opened. Binary ones state their row count."""
+        totals = records.groupBy("file_name").agg(F.expr("count(*) AS n"), F.expr(f"sum({control}) AS total"))
+        return (
+            self._opened.where(F.col("file_format").isin(*formats))
+            .join(totals, "file_name", "left")
+            .fillna(0, ["n", "total"])
+            .selectExpr("file_name", "coalesce(n = n_stated, true) AS is_whole", "n", "total")
         )
-        separators = self.manifest.selectExpr("file_name", "coalesce(nullif(field_sep, ''), ',') AS separator")
-        return self._join(files, separators, ["file_name"], ["file_name"], "inner")
 
     def _records(self, formats: Sequence[str]) -> DataFrame:
-        """Loosely typed records by file. A binary file that could be opened adds a row as its receipt."""
+        """Loosely typed records by file."""
         if not formats or set(formats) - set(READABLE):
             raise ValueError(f"The formats {formats} are not all among {READABLE}")
         parts = [self._json_records()] if "json" in formats else []
         if wanted := [name for name in formats if name in DELIMITED]:
-            parts.append(whole_files.delimited_records(self._files(wanted)))
-        if wanted := [name for name in formats if name in ("parquet", "orc", *WORKBOOKS)]:
-            parts.append(whole_files.binary_records(self._files(wanted)))
+            parts.append(self._delimited_records(wanted))
+        if wanted := [name for name in formats if name not in _TEXT_FORMATS]:
+            parts.append(binary_files.records(self._opened.where(F.col("file_format").isin(wanted))))
         if "avro" in formats:
             parts += self._avro_records()
-        if wanted := [name for name in formats if name != "json"]:
-            parts += self._large_file_records(wanted)
         return reduce(DataFrame.unionByName, map(_with_all_columns, parts))
 
     def _json_records(self) -> DataFrame:
-        lines = self._spark.read.text(self.folder).where(self._is_of(["json"])).where(has_text("value"))
+        lines = self._spark.read.text(storage.as_pattern(self.folder)).where(self._is_of(["json"]))
         variants = f"map_values({json_object('value', 'variant')})"
-        return lines.selectExpr(f"{_FILE_NAME} AS file_name", "value", f"{json_object('value')} AS fields").selectExpr(
-            "file_name",
-            "map_keys(fields) AS names",
-            "map_values(fields) AS cells",
-            f"transform({variants}, v -> schema_of_variant(v) = 'STRING') AS is_text",
-            "if(fields IS NULL, value, NULL) AS corrupt_line",
+        return (
+            lines.where(has_text("value"))
+            .selectExpr(f"{_FILE_NAME} AS file_name", "value", f"{json_object('value')} AS fields")
+            .selectExpr(
+                "file_name",
+                "map_keys(fields) AS names",
+                "map_values(fields) AS cells",
+                f"transform({variants}, v -> schema_of_variant(v) = 'STRING') AS is_text",
+                "if(fields IS NULL, value, NULL) AS corrupt_line",
+                "true AS is_json",
+            )
         )
 
-    def _avro_records(self) -> Iterator[DataFrame]:
-        files = whole_files.avro_schemas(self._files(["avro"]))
-        yield files.selectExpr("file_name", "true AS is_receipt")
-        for (schema,) in _own_scans(files.select("schema").distinct(), "Avro schemas"):
-            rows = self._spark.read.load(self.folder, AVRO_SOURCE, avroSchema=schema, ignoreCorruptFiles=True)
-            records = rows.where(self._is_of(["avro"])).selectExpr(f"{_FILE_NAME} AS file_name", *record_columns(rows))
-            yield records.join(files.where(f"schema = {literal(schema)}"), "file_name", "semi")
+    def _delimited_records(self, formats: Sequence[str]) -> DataFrame:
+        files = self.manifest.where(self._is_of(formats, "file_name")).selectExpr(
+            "xxhash64(file_name) AS file", "file_name", "coalesce(nullif(field_sep, ''), ',') AS separator"
+        )
+        # Lines must stay in their order, so they cannot be joined. A number for each file is less than Spark lists.
+        by_separator = dict(files.groupBy("separator").agg(F.collect_list("file")).collect()) or {",": [0]}
+        cases = " ".join(
+            f"WHEN file IN ({', '.join(f'{number}L' for number in numbers)}) THEN {literal(separator)}"
+            for separator, numbers in by_separator.items()
+        )
+        lines = delimited.read_lines(self._spark, self.folder).where(self._is_of(formats))
+        lines = lines.selectExpr("value", "_metadata", f"xxhash64({_FILE_NAME}) AS file")
+        records = delimited.records(lines.selectExpr("*", f"CASE {cases} END AS separator"), by_separator, "file")
 
-    def _large_file_records(self, formats: Sequence[str]) -> Iterator[DataFrame]:
-        for file in _own_scans(self._files(formats, large=True).drop("content"), "large files"):
-            try:
-                rows = read_as_stored(self._spark, file.path, file.file_format, delimiter=file.separator)
-            except (PySparkException, Py4JJavaError):
-                continue
-            name = f"{literal(file.file_name)} AS file_name"
-            records = rows.selectExpr(name, *record_columns(rows))
-            yield records.drop("is_text") if file.file_format in DELIMITED else records
-            yield self._spark.sql(f"SELECT {name}, true AS is_receipt")
+        headers = storage.stored(records.where("is_header").selectExpr("file", "record AS header").join(files, "file"))
+        width = 1 + (headers.selectExpr("max(length(header) - length(replace(header, separator)))").first()[0] or 0)
 
+        def cells(record: str) -> str:
+            parsed = delimited.by_separator(by_separator, lambda text: delimited.fields(record, text, width))
+            return let(f"array({', '.join(f'_fields.f{place}' for place in range(width))})", _fields=parsed)
 
-def _own_scans(needs: DataFrame, what: str) -> list[Row]:
-    rows = needs.limit(MAX_OWN_SCANS + 1).collect()
-    if len(rows) > MAX_OWN_SCANS:
-        raise ValueError(f"The inbox holds more than {MAX_OWN_SCANS} {what}; read it in parts, by shorter manifests")
-    return rows
+        named = headers.selectExpr("file", "file_name", "separator", f"{cells('header')} AS names")
+        rows = join_for(named)(records.where("NOT is_header"), named, ["file"], ["record"], "inner")
+        return rows.selectExpr("file_name", "names", f"{cells('record')} AS cells")
+
+    def _avro_records(self) -> Iterator[DataFrame]:
+        """Spark's Avro source takes one schema, so each distinct schema has a scan of its own."""
+        files = self._opened.where("avro_schema IS NOT NULL")
+        for (schema,) in files.select("avro_schema").distinct().collect():
+            folder = storage.as_pattern(self.folder)
+            rows = self._spark.read.load(folder, AVRO_SOURCE, avroSchema=schema, ignoreCorruptFiles=True)
+            records = rows.where(self._is_of(["avro"])).selectExpr(f"{_FILE_NAME} AS file_name", *record_columns(rows))
+            own = files.where(f"avro_schema = {literal(schema)}").select("file_name")
+            yield self._join(records, own, ["file_name"], ["cells"], "inner")
 
 
 def _with_all_columns(records: DataFrame) -> DataFrame:
-    defaults = {
-        "names": "CAST(NULL AS ARRAY<STRING>)",
-        "cells": "CAST(NULL AS ARRAY<STRING>)",
-        "is_text": "CAST(NULL AS ARRAY<BOOLEAN>)",
-        "corrupt_line": "CAST(NULL AS STRING)",
-        "is_receipt": "false",
-    }
+    defaults = {"is_text": "CAST(NULL AS ARRAY<BOOLEAN>)", "corrupt_line": "CAST(NULL AS STRING)", "is_json": "false"}
     return records.selectExpr(
         "*", *(f"{sql} AS {name}" for name, sql in defaults.items() if name not in records.columns)
     )

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, StringType, StructType
 
 from lexloom.functions.arrays import unnest
 from lexloom.functions.sql import let, literal, quoted
@@ -74,17 +74,46 @@ def infer_schema(records: DataFrame) -> StructType:
     return StructType.fromDDL(", ".join(definitions)) if definitions else StructType()
 
 
+def as_struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def typed(
-    records: DataFrame, schema: StructType | str | None, before: Sequence[str] = (), after: Sequence[str] = ()
+    records: DataFrame,
+    schema: StructType | str | None,
+    before: Sequence[str] = (),
+    after: Sequence[str] = (),
+    strict: str = "false",
 ) -> DataFrame:
-    """The columns of ``schema``, matched by name. An absent or ill-fitting value gives null."""
-    if schema is None:
-        schema = infer_schema(records)
-    elif isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    columns = [
-        f"try_cast(get(cells, CAST(array_position(names, {literal(column.name)}) AS INT) - 1)"
-        f" AS {column.dataType.simpleString()}) AS {quoted(column.name)}"
-        for column in schema
-    ]
+    """The columns of ``schema``, matched by name. An absent or ill-fitting value gives null.
+
+    In the records for which the SQL ``strict`` holds, only text fits a string column, and text fits no number.
+    """
+
+    def value(name: str, data_type: DataType) -> str:
+        place = f"CAST(array_position(names, {literal(name)}) AS INT) - 1"
+        cast = _cast(f"get(cells, {place})", data_type)
+        if not isinstance(data_type, (StringType, NumericType)):
+            return cast
+        return f"if({strict} AND get(is_text, {place}) != {isinstance(data_type, StringType)}, NULL, {cast})"
+
+    schema = infer_schema(records) if schema is None else as_struct(schema)
+    columns = [f"{value(column.name, column.dataType)} AS {quoted(column.name)}" for column in schema]
     return records.selectExpr(*map(quoted, before), *columns, *map(quoted, after))
+
+
+def with_types(strings: DataFrame, schema: StructType | str | None) -> DataFrame:
+    """A table of strings with the types of ``schema``, or with inferred ones. An ill-fitting value gives null."""
+    if schema is None and strings.columns:
+        schema = infer_schema(strings.selectExpr(*record_columns(strings)[:2], "array(false) AS is_text"))
+    types = {column.name: column.dataType for column in as_struct(schema or StructType())}
+    return strings.selectExpr(
+        *(f"{_cast(quoted(name), types.get(name, StringType()))} AS {quoted(name)}" for name in strings.columns)
+    )
+
+
+def _cast(cell: str, data_type: DataType) -> str:
+    if isinstance(data_type, (DoubleType, FloatType)):
+        # A plain cast would also take Java's own spellings, such as 3d, 1f and 0x1p3.
+        cell = f"""regexp_substr({cell}, {literal(rf"^\s*(?:{_TYPE_PATTERNS['double']})\s*$")})"""
+    return f"try_cast({cell} AS {data_type.simpleString()})"

@@ -31,7 +31,8 @@ def is_shard(path: str, prefix: str = SHARD_PREFIX) -> str:
 
 def read_lines(spark: SparkSession, root: str, prefix: str = SHARD_PREFIX) -> DataFrame:
     """(shard_path, raw_line) for all lines of the shards, with paths relative to ``root``."""
-    lines = spark.read.options(**scan_options(prefix)).text(root) if storage.exists(spark, root) else None
+    reader = spark.read.options(**scan_options(prefix))
+    lines = reader.text(storage.with_hidden_folders(spark, root)) if storage.exists(spark, root) else None
     if lines is None or lines.isEmpty():
         raise FileNotFoundError(f"There is no non-empty file named {prefix}* below {root}")
     root_path = re.sub(_SCHEME_AND_HOST, "", storage.qualified(spark, root)).rstrip("/")

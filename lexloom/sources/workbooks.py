@@ -1,9 +1,13 @@
 """Tables as folders of ``.xlsx`` workbooks. Tasks write and read the workbooks side by side."""
 
+import io
+import uuid
 from collections.abc import Iterator
 from itertools import chain, islice
+from typing import BinaryIO
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BooleanType,
@@ -34,9 +38,8 @@ _NEEDS_ESCAPE = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]|_(?=x[0-9A-Fa-f]{4})"
 def write_workbooks(df: DataFrame, folder: str, mode: str = "overwrite", rows_per_workbook: int = 100_000) -> None:
     """Saves a flat table as workbooks of one sheet each, with the header in the first row.
 
-    Spark's text writer stores the bytes of each workbook as a file of its own, which brings its save
-    modes and its handling of retried tasks on every file system. The line feed that it appends is
-    declared as the archive's comment.
+    Tasks write the workbooks under their final names, and a retried task replaces its own. They do so
+    within a Spark write of no rows, which applies the save mode before and marks the folder complete after.
     """
     if not 0 < rows_per_workbook < xlsx.MAX_SHEET_ROWS:
         raise ValueError(f"A sheet holds between 1 and {xlsx.MAX_SHEET_ROWS - 1} rows below its header")
@@ -44,23 +47,24 @@ def write_workbooks(df: DataFrame, folder: str, mode: str = "overwrite", rows_pe
     header = _row([_text_cell(literal(name), number) for number, name in enumerate(df.columns)])
     rows = df.selectExpr(_row([_cell(column, number) for number, column in enumerate(df.schema)]))
     header_xml = spark.sql(f"SELECT {header}").first()[0]
+    address, job = storage.qualified(spark, folder), uuid.uuid4().hex
 
-    def workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (file_system, path), task = storage.in_arrow(address), TaskContext.get()
         remaining = (row for batch in batches for row in batch.column(0).to_pylist())
-        for first in remaining:
-            sheet = chain([header_xml, first], islice(remaining, rows_per_workbook - 1))
-            content = xlsx.pack((row.replace(_ROW_NUMBER, str(n)) for n, row in enumerate(sheet, 1)), comment=b"\n")
-            yield pa.record_batch({"content": [content[:-1]]})
-
-    contents = rows.mapInArrow(workbooks, "content binary").selectExpr("CAST(content AS STRING)")
-    earlier = set(storage.glob(spark, f"{folder}/part-*.txt"))
-    contents.write.mode(mode).option("maxRecordsPerFile", 1).text(folder, compression="none")
-    sizes = storage.file_sizes(spark, f"{folder}/part-*.txt")
-    for part in sizes.keys() - earlier:
-        if not sizes[part]:
-            header_only = xlsx.pack([header_xml.replace(_ROW_NUMBER, "1")])
-            storage.write_bytes(spark, part, header_only, overwrite=True)
-        storage.rename(spark, part, part.removesuffix(".txt") + ".xlsx")
+        # The first task writes a workbook even without rows, so that an empty table keeps its header.
+        sheets = chain([[]] * (task.partitionId() == 0), ([row] for row in remaining))
+        for number, opening in enumerate(sheets):
+            sheet = chain([header_xml], opening, islice(remaining, rows_per_workbook - len(opening)))
+            name = f"part-{task.partitionId():05d}-{job}-{number:03d}.xlsx"
+            unfinished = f"{path}/.{name}.{task.taskAttemptId()}"
+            with file_system.open_output_stream(unfinished) as file:
+                file.write(xlsx.pack(row.replace(_ROW_NUMBER, str(n)) for n, row in enumerate(sheet, 1)))
+            file_system.move(unfinished, f"{path}/{name}")
+        yield from ()
+
+    nothing = rows.mapInArrow(write, "value string, absent int")
+    nothing.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("absent").text(folder)
 
 
 def _row(cells: list[str]) -> str:
@@ -96,9 +100,9 @@ def _text_cell(text: str, number: int) -> str:
     return f"""concat({_opening(number, 'inlineStr')}, '<is><t xml:space="preserve">', {xml}, '</t></is></c>')"""
 
 
-def workbook_records(content: bytes) -> Iterator[pa.RecordBatch]:
+def workbook_records(workbook: BinaryIO) -> Iterator[pa.RecordBatch]:
     """The rows below the header of a workbook's first sheet, as loosely typed records."""
-    rows = xlsx.sheet_rows(content)
+    rows = xlsx.sheet_rows(workbook)
     names = next((cells for cells, _ in rows if any(cells)), [])
     while batch := list(islice(rows, _ROWS_PER_BATCH)):
         cells, is_text = zip(*batch)
@@ -111,7 +115,7 @@ def read_workbooks(spark: SparkSession, path: str, schema: StructType | str | No
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch["content"]:
-                yield from workbook_records(content.as_py())
+                yield from workbook_records(io.BytesIO(content.as_py()))
 
-    files = spark.read.format("binaryFile").load(path).select("content")
+    files = spark.read.format("binaryFile").load(storage.as_pattern(path)).select("content")
     return typed(files.mapInArrow(records, RECORD_COLUMNS), schema)

@@ -6,6 +6,7 @@ import re
 import zipfile
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
+from typing import BinaryIO
 from xml.etree import ElementTree
 
 MAX_SHEET_ROWS = 1_048_576
@@ -42,11 +43,10 @@ def column_letters(number: int) -> str:
     return (column_letters(number // 26 - 1) if number >= 26 else "") + chr(ord("A") + number % 26)
 
 
-def pack(rows: Iterable[str], comment: bytes = b"") -> bytes:
+def pack(rows: Iterable[str]) -> bytes:
     """A workbook whose one sheet holds the given ``<row>`` elements."""
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        archive.comment = comment
         for name, xml in _FIXED_PARTS.items():
             archive.writestr(name, _DECLARATION + xml)
         with io.TextIOWrapper(archive.open("xl/worksheets/sheet1.xml", "w"), "utf-8", newline="") as sheet:
@@ -56,9 +56,9 @@ def pack(rows: Iterable[str], comment: bytes = b"") -> bytes:
     return content.getvalue()
 
 
-def sheet_rows(content: bytes) -> Iterator[tuple[list[str | None], list[bool]]]:
+def sheet_rows(workbook: BinaryIO) -> Iterator[tuple[list[str | None], list[bool]]]:
     """The rows of the first sheet: the cells as strings, and which of them are stored as text."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+    with zipfile.ZipFile(workbook) as archive:
 
         def elements(part: str, path: str) -> list[ElementTree.Element]:
             return ElementTree.fromstring(archive.read(part)).findall(path) if part in archive.namelist() else []

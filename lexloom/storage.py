@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from urllib.parse import quote
 
+from py4j.protocol import Py4JJavaError
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,16 +49,33 @@ def as_pattern(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def _matches(spark: SparkSession, pattern: str):
+    file_system, location = _locate(spark, pattern)
+    return file_system.globStatus(location) or []
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern``, in order."""
-    file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+    return [status.getPath().toString() for status in _matches(spark, pattern)]
 
 
-def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
-    """The size in bytes of each file that matches ``pattern``."""
-    file_system, location = _locate(spark, pattern)
-    return {status.getPath().toString(): status.getLen() for status in file_system.globStatus(location) or []}
+def with_hidden_folders(spark: SparkSession, root: str) -> str:
+    """A pattern for ``root`` and for all that starts with _ or . below it, which Spark's listing would pass over."""
+    hidden, level = [""], ""
+    while len(_matches(spark, f"{as_pattern(root)}{level}/*")):
+        if len(_matches(spark, f"{as_pattern(root)}{level}/[_.]*/*")):
+            hidden.append(f"{level}/[_.]*")
+        level += "/*"
+    return as_pattern(root.rstrip("/")) + (f"{{{','.join(hidden)}}}" if hidden[1:] else "")
+
+
+def count_files(spark: SparkSession, path: str) -> int:
+    """The number of files at any depth below ``path``; 0 if it is absent, or changes while they are counted."""
+    file_system, location = _locate(spark, path)
+    try:
+        return file_system.getContentSummary(location).getFileCount()
+    except Py4JJavaError:
+        return 0
 
 
 def total_size(spark: SparkSession, path: str) -> int:
@@ -90,15 +108,6 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
-    """Up to ``count`` bytes from the start of a file; none for a folder."""
-    file_system, location = _locate(spark, path)
-    if not file_system.getFileStatus(location).isFile():
-        return b""
-    with closing(file_system.open(location)) as stream:
-        return bytes(stream.readNBytes(count))
-
-
 def write_bytes(spark: SparkSession, path: str, content: bytes, overwrite: bool = False) -> None:
     """Writes a small file."""
     file_system, location = _locate(spark, path)
@@ -142,8 +151,13 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = _locate(spark, own_folder)
+    file_system.deleteOnExit(location)
+
+
 def _written(df: DataFrame, folder: str) -> DataFrame:
-    df.write.parquet(folder, "overwrite")
+    df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
@@ -151,8 +165,7 @@ def stored(df: DataFrame) -> DataFrame:
     """Computes ``df`` once into a table in the shared folder, which is removed when the application ends."""
     folder = scratch_folder(df.sparkSession, "table")
     table = _written(df, folder)
-    file_system, location = _locate(df.sparkSession, folder)
-    file_system.deleteOnExit(location)
+    _remove_at_exit(df.sparkSession, folder)
     return table
 
 
@@ -173,21 +186,11 @@ def steps(spark: SparkSession) -> Iterator[Store]:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Computes ``df`` once into the shared folder and cuts its lineage."""
+    """Computes ``df`` once into the shared folder and cuts its lineage. The files go when the application ends."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
-
-
-def relay(spark: SparkSession) -> Store:
-    """A function for loops that stores each step's table in the shared folder and reads it back.
-
-    Two folders take turns, so a table stays readable until the step after the next. ``checkpoint`` does
-    not suit a loop of joins: it keeps Spark's size estimate, whose digits double with every step until
-    planning stalls.
-    """
-    root = scratch_folder(spark, "steps")
-    folders = itertools.cycle([f"{root}/even", f"{root}/odd"])
-    return lambda df: _written(df, next(folders))
+    table = df.checkpoint()
+    _remove_at_exit(df.sparkSession, table._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return table
 
 
 @contextmanager

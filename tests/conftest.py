@@ -28,14 +28,20 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -51,6 +57,13 @@ def store(spark, tmp_path) -> ModelStore:
     return ModelStore(spark, str(tmp_path / "models"))
 
 
+@pytest.fixture
+def split_files_at(spark):
+    """Calling it makes Spark cut files into splits of so many bytes, for the rest of the test."""
+    yield lambda n_bytes: spark.conf.set("spark.sql.files.maxPartitionBytes", n_bytes)
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 @pytest.fixture
 def forbid_broadcast(spark):
     """Calling it makes every model table count as too large, for the rest of the test."""

@@ -1,5 +1,8 @@
+import csv
 import gzip
+import io
 import math
+import random
 import zipfile
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -10,7 +13,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from lexloom.functions.batches import small_table
-from lexloom.sources import files, xlsx
+from lexloom.sources import queries, xlsx
 from lexloom.sources.files import (
     UnsupportedFormat,
     compact,
@@ -22,7 +25,7 @@ from lexloom.sources.files import (
 )
 from lexloom.sources.workbooks import write_workbooks
 from tests.awkward import TEXTS
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, table_rows
 from tests.frames import texts
 
 SCHEMA = "text string, id bigint, figure double, flag boolean, day date, moment timestamp"
@@ -59,17 +62,30 @@ def test_any_mix_of_quotes_and_line_ends_survives_csv(spark, tmp_path, values):
     assert_same_rows(save_and_read(small_table(spark, rows, "a string, b string"), str(tmp_path / "t.csv")), rows)
 
 
-@pytest.mark.parametrize(("last_line", "is_split"), [('"a ""b"""', True), ('"a\nb"', False)])
-def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, monkeypatch, last_line, is_split):
-    monkeypatch.setattr(files, "_LARGE_FILE_BYTES", 1 << 20)
-    (tmp_path / "large.csv").write_text("text\n" + ("x" * 999 + "\n") * 9000 + last_line)
-    df = read_table(spark, str(tmp_path / "large.csv"), schema="text string")
-    assert (df.count(), df.rdd.getNumPartitions() > 1) == (9001, is_split)
+@pytest.mark.parametrize("split_bytes", [37, 301, 1 << 27])
+def test_a_file_gives_the_same_rows_however_it_is_split(spark, tmp_path, split_files_at, split_bytes):
+    draw = random.Random(0)
+    cells = ["", " ", "plain", '5" nail', '"a,b"', '"a\nb"', '"\r\n\n"', '""""', '",""\n"",\n,"', '"é😀\n"']
+    lines = [",".join(draw.choices(cells, k=3)) + draw.choice(["\n", "\r\n", "\n\n"]) for _ in range(70)]
+    content = f'a,b,"{"c" * 40}\n"\n' + "".join(lines) + '1,"' + "long\n" * 130 + '",end'
+    (tmp_path / "export [1].csv").write_bytes(content.encode())
+    split_files_at(split_bytes)
+    df = read_table(spark, str(tmp_path / "export [1].csv"))
+    header, *rows = filter(None, csv.reader(io.StringIO(content, newline="")))
+    assert df.columns == header and df.rdd.getNumPartitions() >= len(content) / split_bytes
+    assert_same_rows(df, [tuple(cell or None for cell in row) for row in rows])
 
 
-def test_quoted_line_breaks_survive_in_a_file_with_windows_line_ends(spark, tmp_path):
+def test_records_of_white_space_survive_splitting(spark, tmp_path, split_files_at):
+    (tmp_path / "t.csv").write_text("text\na\n \n\t\nb\n")
+    split_files_at(4)
+    assert_same_rows(read_table(spark, str(tmp_path / "t.csv")), [("a",), (" ",), ("\t",), ("b",)])
+
+
+@pytest.mark.parametrize("name", ["t.csv", "."])
+def test_quoted_line_breaks_survive_in_a_file_with_windows_line_ends(spark, tmp_path, name):
     (tmp_path / "t.csv").write_bytes(b'id,text\r\n1,"a\r\nb"\r\n2,"c\nd"\n3,e\r\n')
-    assert_same_rows(read_table(spark, str(tmp_path / "t.csv")), [(1, "a\r\nb"), (2, "c\nd"), (3, "e")])
+    assert_same_rows(read_table(spark, str(tmp_path / name), "csv"), [(1, "a\r\nb"), (2, "c\nd"), (3, "e")])
 
 
 def test_flat_formats_hold_nested_columns_as_json(spark, tmp_path):
@@ -115,6 +131,21 @@ def test_delta_is_refused_without_its_session_settings(spark, tmp_path):
     assert not (tmp_path / "t.delta").exists()
 
 
+def test_delta_is_refused_with_its_catalog_alone(spark, tmp_path):
+    df, setting = texts(spark, ["a"]), "spark.sql.catalog.spark_catalog"
+    spark.conf.set(setting, "org.apache.spark.sql.delta.catalog.DeltaCatalog")
+    try:
+        with pytest.raises(UnsupportedFormat, match="DeltaSparkSessionExtension$"):
+            write_table(df, str(tmp_path / "t.delta"))
+    finally:
+        spark.conf.unset(setting)
+
+
+def test_delta_query_reports_the_refusal(spark, small_dir):
+    (row,) = queries.delta_save_outcome(spark, small_dir).collect()
+    assert (row.outcome, row.n_rows) == ("refused", len(table_rows(small_dir, "reviews"))) and "Delta" in row.reason
+
+
 def test_merged_parts_have_one_header_and_unchanged_values(spark, tmp_path):
     source, target = str(tmp_path / "parts.csv"), str(tmp_path / "merged.csv")
     write_table(texts(spark, ["007", "1.50", "1e3"]).repartition(3), source)
@@ -133,12 +164,14 @@ def test_workbooks_are_valid_archives_within_the_row_limit(spark, tmp_path):
     sizes = []
     for path in (tmp_path / "t").glob("*.xlsx"):
         with zipfile.ZipFile(path) as archive:
-            assert archive.testzip() is None and archive.comment == b"\n"
+            assert archive.testzip() is None
             parts = {name: ElementTree.fromstring(archive.read(name)) for name in archive.namelist()}
         rows = parts["xl/worksheets/sheet1.xml"].findall("{*}sheetData/{*}row")
         assert [cell.attrib for cell in rows[1]] == [{"r": "A2", "t": "n"}, {"r": "B2", "t": "inlineStr"}]
         sizes.append(len(rows))
-    assert sorted(sizes) == [6, 11, 11]
+    assert sorted(sizes) == [6, 11, 11] and len(data_files(spark, str(tmp_path / "t"))) == 3
+    committed = (tmp_path / "t/_SUCCESS").stat().st_ctime_ns
+    assert all(path.stat().st_ctime_ns <= committed for path in (tmp_path / "t").glob("*.xlsx"))
 
 
 def test_a_text_beyond_a_cell_is_refused_rather_than_cut(spark, tmp_path):

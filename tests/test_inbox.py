@@ -1,5 +1,7 @@
 import shutil
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from lexloom.functions.batches import small_table
@@ -41,9 +43,9 @@ def inbox(spark, tmp_path_factory):
     return Inbox(str(folder), small_table(spark, manifest, "file_name string, field_sep string"))
 
 
-@pytest.mark.parametrize("whole_file_bytes", [1 << 20, 0])
-def test_delimited_files_are_matched_by_their_own_headers(inbox, monkeypatch, whole_file_bytes):
-    monkeypatch.setattr("lexloom.sources.inbox.MAX_WHOLE_FILE_BYTES", whole_file_bytes)
+@pytest.mark.parametrize("split_bytes", [1 << 27, 9])
+def test_delimited_files_are_matched_by_their_own_headers(inbox, split_files_at, split_bytes):
+    split_files_at(split_bytes)
     assert_same_rows(
         inbox.read(DELIMITED, "n int, word string, rate double").select("n", "word", "rate"),
         [
@@ -92,10 +94,35 @@ def test_the_report_has_a_row_for_every_file(inbox):
     assert_same_rows(inbox.report("n"), expected)
 
 
-def test_large_binary_files_are_reported_like_small_ones(inbox, monkeypatch):
-    monkeypatch.setattr("lexloom.sources.inbox.MAX_WHOLE_FILE_BYTES", 0)
-    report = Inbox(inbox.folder, inbox.manifest.where("file_name IN ('whole.parquet', 'cut.parquet')")).report("n")
-    assert_same_rows(report.select("status", "n_rows", "control_total"), [("read", 2, 21), ("unreadable", None, None)])
+def test_values_of_another_type_become_null(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("rate,word\n3d,a\n1f,b\n0x1p3,c\n-1.5e1,d\n")
+    lines = ['{"word": {"a": 1}, "rate": "1.5f"}', '{"word": [1, 2], "rate": "2"}', '{"word": true, "rate": 3}']
+    (tmp_path / "b.json").write_text("\n".join([*lines, '{"word": 4, "rate": false}']))
+    found = Inbox.of_folder(spark, str(tmp_path)).read(["csv", "json"], "rate double, word string")
+    expected = [(None, "a"), (None, "b"), (None, "c"), (-15.0, "d"), (3.0, None), *[(None, None)] * 3]
+    assert_same_rows(found.select("rate", "word"), expected)
+
+
+def test_split_files_have_the_status_of_their_whole_read(spark, tmp_path, split_files_at):
+    (tmp_path / "export [1].csv").write_text("n,note\n" + '1,"two\nlines"\n' * 3000)
+    for name in ("whole.parquet", "damaged.parquet"):
+        pq.write_table(pa.table({"n": range(3000)}), tmp_path / name, row_group_size=500)
+    with (tmp_path / "damaged.parquet").open("r+b") as file:
+        file.seek(pq.read_metadata(tmp_path / "whole.parquet").row_group(4).column(0).data_page_offset)
+        file.write(b"\xff" * 64)
+    names = [(name, None) for name in ("export [1].csv", "whole.parquet", "damaged.parquet", "absent.csv")]
+    inbox = Inbox(str(tmp_path), small_table(spark, names, "file_name string, field_sep string"))
+    split_files_at(10_000)
+    assert_same_rows(
+        inbox.report("n").drop("file_format"),
+        [
+            ("export [1].csv", "read", 3000, 3000),
+            ("whole.parquet", "read", 3000, sum(range(3000))),
+            ("damaged.parquet", "unreadable", None, None),
+            ("absent.csv", "unreadable", None, None),
+        ],
+    )
+    assert_same_rows(inbox.read(["parquet"], "n int").groupBy("file_name").count(), [("whole.parquet", 3000)])
 
 
 def test_a_stated_format_overrides_the_extensions(spark, tmp_path):

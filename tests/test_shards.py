@@ -47,6 +47,17 @@ def test_a_tree_without_content_is_refused(spark, tmp_path):
             shards.read_lines(spark, str(root))
 
 
+def test_shards_below_hidden_folders_are_found(spark, tmp_path):
+    folders = [str(tmp_path / name) for name in ("kept", "rejects", "progress")]
+    paths = ["AA/wiki_00", "_old/AA/wiki_01", ".bak/wiki_02", "_old/AA/.deeper/wiki_03"]
+    for lot in (paths[:1], paths[1:]):
+        for path in lot:
+            write_shard(tmp_path / "tree" / path, {"id": path, "text": RUN})
+        convert_arriving_shards(spark, str(tmp_path / "tree"), *folders)
+    assert_same_rows(spark.read.parquet(folders[0]).select("id"), zip(paths))
+    assert_same_rows(shards.read_lines(spark, str(tmp_path / "tree")).select("shard_path"), zip(paths))
+
+
 def test_arriving_shards_are_converted_once_however_old(spark, tree, tmp_path):
     folders = [str(tmp_path / name) for name in ("kept", "rejects", "progress")]
     convert_arriving_shards(spark, str(tree), *folders, files_per_batch=1)
