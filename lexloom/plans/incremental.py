@@ -5,10 +5,13 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lexloom import storage
 from lexloom.functions.sql import quoted, utc_date
 from lexloom.sources.files import write_table
+from lexloom.sources.records import as_struct
 
 
 def monthly_batches(df: DataFrame, time_col: str) -> dict[str, DataFrame]:
@@ -39,13 +42,30 @@ class BatchOutput:
     batch_col: str = "batch_month"
 
     def submit(self, name: str, batch: DataFrame, annotate: Callable[[DataFrame], DataFrame]) -> bool:
-        """Annotates and stores a batch unless it is stored already, and says whether it did.
+        """Annotates and stores a batch unless just these rows are stored already, and says whether it did.
 
-        Only the batch's own folder is written. What a stopped attempt left there is replaced.
+        Only the batch's own folder is written, together with a digest of each input row. A batch that has grown
+        is stored anew, and so is one that a stopped attempt left unfinished. One that lacks stored rows is refused.
         """
         folder = f"{self.path}/{self.batch_col}={name}"
-        return not storage.is_complete(self.spark, folder) and write_table(annotate(batch), folder, "parquet")
+        ledger = f"{folder}/_digests"
+        digests = batch.selectExpr("unhex(md5(to_json(struct(*), map('timeZone', 'UTC')))) AS digest")
+        if storage.is_complete(self.spark, ledger):
+            earlier = self.spark.read.schema(digests.schema).parquet(storage.as_pattern(ledger))
+            signed = digests.selectExpr("*", "1 AS n").union(earlier.selectExpr("*", "-1"))
+            fewest, most = signed.groupBy("digest").agg(F.sum("n").alias("n")).agg(F.min("n"), F.max("n")).first()
+            if (fewest or 0) < 0:
+                raise ValueError(f"The batch {name} lacks rows that were stored with it before; submit it whole")
+            if not most:
+                return False
+        write_table(annotate(batch), folder, "parquet")
+        return write_table(digests, ledger, "parquet")
 
-    def read(self) -> DataFrame:
-        stored, column = self.spark.read.parquet(self.path), quoted(self.batch_col)
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
+        """All stored batches. With the ``schema`` of some of their columns, it also works before there is one."""
+        storage.make_folder(self.spark, self.path)
+        reader, column = self.spark.read, quoted(self.batch_col)
+        if schema is not None:
+            reader = reader.schema(StructType([*as_struct(schema)]).add(self.batch_col, "string"))
+        stored = reader.parquet(storage.as_pattern(self.path))
         return stored.selectExpr(f"* EXCEPT ({column})", f"CAST({column} AS STRING) AS {column}")

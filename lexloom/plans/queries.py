@@ -1,7 +1,6 @@
 """Ready-made queries that run declared stage lists and report on runs."""
 
 import time
-from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +14,8 @@ from lexloom.plans.job import Run, RunRequest, RunStopped, Workspace, run_job
 from lexloom.plans.stage_lists import Catalogue, without_scratch
 from lexloom.sources.files import read_table
 
+_STOP_ATTEMPTS = 5
+
 
 def scratch_workspace(spark: SparkSession, data_dir: str) -> Workspace:
     """New output and report folders in the shared folder, with the presets and the models of ``data_dir``."""
@@ -51,18 +52,31 @@ STATEMENT_WORD_FORMS_SQL = f"""
         GROUP BY statement_id) USING (statement_id)"""
 
 
-def sentences_after_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved sentences of the documents, after a run was stopped while writing and submitted again."""
-    workspace = scratch_workspace(spark, data_dir)
-    n_partitions = 4 * spark.sparkContext.defaultParallelism
-    request = RunRequest(tables.table_path(data_dir, "documents"), "sentences", n_partitions)
-    first = Run(spark, request, workspace)
-    running = in_background(spark, first.execute)
-    while not running.done() and not first.is_writing:
+def stop_while_writing(run: Run) -> bool:
+    """Starts ``run``, stops it once it writes, and says whether that came before its end."""
+    running = in_background(run.spark, run.execute)
+    while not running.done() and not run.is_writing:
         time.sleep(0.01)
-    first.stop()
-    with suppress(RunStopped):
+    run.stop()
+    try:
         running.result()
+    except RunStopped:
+        return not storage.is_complete(run.spark, run.output_path)
+    return False
+
+
+def sentences_after_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved sentences of the documents, after a run was stopped while writing and submitted again.
+
+    A run that ends before the stop reaches it proves nothing, and is tried again with more tasks.
+    """
+    for attempt in range(_STOP_ATTEMPTS):
+        workspace, n_partitions = scratch_workspace(spark, data_dir), spark.sparkContext.defaultParallelism << attempt
+        request = RunRequest(tables.table_path(data_dir, "documents"), "sentences", 4 * n_partitions)
+        if stop_while_writing(Run(spark, request, workspace)) or tables.scan(spark, data_dir, "documents").isEmpty():
+            break
+    else:
+        raise RuntimeError(f"None of {_STOP_ATTEMPTS} runs could be stopped while it was writing")
     saved = run_job(spark, request, workspace).output
     return saved.selectExpr("doc_id", "size(sentences) AS n_sentences", "sentences")
 
@@ -75,11 +89,17 @@ SENTENCES_AFTER_RERUN_SQL = f"""
 def tokenizing_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved summary of a run that tokenises all reviews in 200 partitions."""
     workspace = scratch_workspace(spark, data_dir)
-    request = RunRequest(tables.table_path(data_dir, "reviews"), "tokens", 200, text_col="content", time_stages=True)
+    request = RunRequest(tables.table_path(data_dir, "reviews"), "tokens", 200, text_col="content")
     run_job(spark, request, workspace)
     return reports.read_summaries(spark, workspace.report_dir).drop("run_tag")
 
 
+def stemming_run_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved report of an ordinary run that stems all reviews: each annotator's time and Spark's stage figures."""
+    request = RunRequest(tables.table_path(data_dir, "reviews"), "stems", 200, text_col="content")
+    return reports.read_figures(spark, run_job(spark, request, scratch_workspace(spark, data_dir)).report_folder)
+
+
 def stage_metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stage log as the saved report shows it, in seconds and megabytes."""
     report = reports.stage_report(tables.scan(spark, data_dir, "stage_log"))
@@ -120,7 +140,7 @@ def reviews_appended_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = list(monthly_batches(tables.load(spark, data_dir, "reviews"), "arrived_at").items())
     for month, batch in batches + batches[-1:]:
         output.submit(month, batch, with_terms)
-    return output.read().select("review_id", "batch_month", "terms")
+    return output.read("review_id bigint, terms array<string>").select("review_id", "batch_month", "terms")
 
 
 REVIEWS_APPENDED_BY_MONTH_SQL = f"""

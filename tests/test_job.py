@@ -1,7 +1,5 @@
 import json
 import re
-import subprocess
-import sys
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -12,6 +10,7 @@ import pytest
 
 from lexloom import cli
 from lexloom.functions.batches import small_table
+from lexloom.models.store import UnknownModel
 from lexloom.plans import queries, reports
 from lexloom.plans.incremental import BatchOutput, monthly_batches
 from lexloom.plans.job import Run, RunRequest, RunStopped, Workspace, run_job
@@ -84,6 +83,18 @@ def test_an_empty_input_gives_an_empty_output(spark, workspace, notes):
     assert (result.summary["input_rows"], result.output.count()) == (0, 0)
 
 
+def test_a_file_without_any_record_gives_an_empty_output(spark, workspace, tmp_path):
+    (tmp_path / "none.json").write_text("")
+    assert run_job(spark, RunRequest(str(tmp_path / "none.json"), "tokens", 2), workspace).output.count() == 0
+
+
+def test_carried_columns_stay_as_written(spark, workspace, tmp_path):
+    (tmp_path / "codes.csv").write_text("code,price,text\n00123,1.50,Lamps\n")
+    result = run_job(spark, RunRequest(str(tmp_path / "codes.csv"), "terms"), workspace)
+    (part,) = Path(result.output_path).glob("*.csv")
+    assert part.read_text() == "code,price,text,terms\n00123,1.50,Lamps,lamps\n"
+
+
 def test_bad_requests_are_refused_before_anything_runs(spark, workspace, notes, tmp_path):
     for request, error in [
         (RunRequest(str(tmp_path / "absent.csv"), "terms"), FileNotFoundError),
@@ -119,6 +130,13 @@ def test_a_stopped_run_leaves_no_output_and_no_running_job(spark, workspace, tmp
     assert saved_summary(run.report_folder)["error"].startswith("RunStopped")
 
 
+def test_a_rerun_needs_a_first_run_that_was_really_stopped(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(Run, "stop", lambda run: None)
+    monkeypatch.setattr(queries, "_STOP_ATTEMPTS", 1)
+    with pytest.raises(RuntimeError, match="could be stopped"):
+        queries.sentences_after_rerun(spark, small_dir)
+
+
 def test_reports_are_never_overwritten(spark, tmp_path):
     for save in (
         lambda: reports.save_summary(spark, str(tmp_path), {}),
@@ -200,6 +218,16 @@ def test_a_batch_is_stored_once_and_an_unfinished_one_is_replaced(spark, tmp_pat
     assert_same_rows(output.read(), [(1, "2025-01"), (2, "2025-02")])
 
 
+def test_a_batch_that_has_grown_loses_nothing(spark, tmp_path):
+    output = BatchOutput(spark, str(tmp_path / "output"))
+    assert output.read("id bigint").collect() == []
+    stored = [output.submit("2025-01", spark.range(n).selectExpr("id % 7 AS id"), lambda df: df) for n in (3, 9, 9)]
+    assert stored == [True, True, False]
+    with pytest.raises(ValueError, match="lacks rows"):
+        output.submit("2025-01", spark.range(5, 50), lambda df: df)
+    assert_same_rows(output.read(), [(n % 7, "2025-01") for n in range(9)])
+
+
 def test_command_line_trains_and_runs_a_preset(spark, small_dir, tmp_path, capsys):
     trial, store = str(tmp_path / "trial.csv"), ["--models", str(tmp_path / "models"), "--data", small_dir]
     folders = ["--output-dir", str(tmp_path), "--report-dir", str(tmp_path / "reports")]
@@ -214,19 +242,32 @@ def test_command_line_trains_and_runs_a_preset(spark, small_dir, tmp_path, capsy
     assert merged.read_text().splitlines()[0].endswith(",gaussian_column,class")
 
 
-def test_stage_metrics_come_from_the_event_log(small_dir, tmp_path):
-    script = f"""
-from pyspark.sql import SparkSession
-from lexloom import cli
-settings = {{"spark.eventLog.enabled": True, "spark.eventLog.dir": {str(tmp_path)!r}, "spark.ui.enabled": False}}
-SparkSession.builder.master("local[2]").config(map=settings).getOrCreate()
-cli.main()
-"""
-    arguments = ["run", "tokens", f"{small_dir}/documents.parquet", "--partitions", "3"]
-    folders = ["--output-dir", str(tmp_path / "output"), "--report-dir", str(tmp_path / "reports")]
-    subprocess.run(
-        [sys.executable, "-c", script, *arguments, *folders], cwd=Path(cli.__file__).parents[1], check=True, timeout=300
-    )
-    (report,) = tmp_path.glob(f"reports/*/{reports.STAGES_FOLDER}/*.json")
-    (writing,) = [stage for stage in map(json.loads, report.read_text().splitlines()) if stage["bytes_written"]]
-    assert writing["num_tasks"] == 3 and writing["shuffle_in_mb"] > 0 and writing["stage_sec"] > 0
+def test_command_line_trains_the_models_that_a_catalogue_names_or_refuses(spark, small_dir, tmp_path, capsys):
+    def train(stage_name, model_name):
+        stages = [
+            {"name": "document_assembler", "params": {"inputCol": "text", "outputCol": "document"}},
+            {"name": stage_name, "params": {"inputCol": "document", "outputCol": "out", "model_name": model_name}},
+        ]
+        (tmp_path / "own.json").write_text(json.dumps({"models": {"own": {"stages": stages}}}))
+        cli.main(["train", "--catalogue", str(tmp_path / "own.json"), "--models", str(tmp_path), "--data", small_dir])
+        return capsys.readouterr().out
+
+    assert "my_languages" in train("language_detector", "my_languages")
+    assert "nothing" in train("language_detector", "my_languages")
+    with pytest.raises(UnknownModel, match="neither learned nor loaded"):
+        train("translator", "into_latin")
+
+
+def test_an_ordinary_run_reports_its_own_measured_figures(spark, data_dir):
+    spark.range(0, 10, 1, 7).collect()
+    rows = result_rows(queries.stemming_run_figures(spark, data_dir).orderBy("section", "item_no"))
+    annotators = {row["name"]: row["elapsed_ms"] for row in rows if row["section"] == "annotators"}
+    assert list(annotators) == ["document_assembler", "sentence_detector", "tokenizer", "stemmer", "finisher"]
+    assert min(annotators.values()) > 0 and annotators["stemmer"] > annotators["finisher"]
+
+    stages, n_reviews = rows[len(annotators) :], len(table_rows(data_dir, "reviews"))
+    totals = {name: sum(stage[name] for stage in stages) for name in list(stages[0])[3:]}
+    assert [stage["item_no"] for stage in stages] == list(range(1, len(stages) + 1)) and min(totals.values()) > 0
+    assert totals["records_read"] >= totals["records_written"] == n_reviews
+    assert totals["executor_ms"] > sum(annotators.values())
+    assert {stage["n_tasks"] for stage in stages} & {7, 200} == {200}
