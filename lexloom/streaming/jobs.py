@@ -9,35 +9,30 @@ from pyspark.sql import functions as F
 from lexloom.analytics.sentiment import SentimentScorer, sentiment_counts
 from lexloom.functions.sql import utc_date
 from lexloom.models.store import ModelStore
+from lexloom.operators.base import annotate
 from lexloom.plans.reports import BYTES_PER_MB
-from lexloom.plans.stage_lists import StageList
+from lexloom.plans.stage_lists import StageList, without_scratch
 from lexloom.sources import shards
 from lexloom.sources.files import write_table
-from lexloom.storage import make_folder, persisted
+from lexloom.storage import make_folder, persisted, with_hidden_folders
 from lexloom.streaming.arrivals import catch_up, read_arrivals
 from lexloom.streaming.keyed_table import KeyedTable
 
 
 def annotate_arrivals(
-    arrivals: DataFrame,
-    stage_list: StageList,
-    store: ModelStore | None,
-    output: str,
-    progress: str,
-    by_batch: bool = False,
+    arrivals: DataFrame, stage_list: StageList, store: ModelStore | None, output: str, progress: str
 ) -> None:
-    """Runs a batch stage list, unchanged, on a stream and appends the result to Parquet.
+    """Runs a batch stage list, unchanged, on a stream and adds a Parquet folder ``batch_id=N`` for each batch.
 
-    A model that is too large to broadcast has to be joined, which a stream cannot do. ``by_batch``
-    then treats each batch as a table and saves it in a folder ``batch_id=N`` of its own.
+    Each batch is treated as a table, so a model may have any size, and may outgrow a broadcast between two starts.
     """
-    if by_batch:
-        writer = arrivals.writeStream.foreachBatch(
-            lambda batch, batch_id: _save_batch(stage_list.run(batch, store), output, batch_id)
-        )
-    else:
-        writer = stage_list.run(arrivals, store).writeStream.format("parquet").option("path", output)
-    catch_up(arrivals.sparkSession, writer, progress)
+    stages = stage_list.build(store)
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        _save_batch(without_scratch(annotate(batch, stages), stages), output, batch_id)
+
+    make_folder(arrivals.sparkSession, output)
+    catch_up(arrivals.sparkSession, arrivals.writeStream.foreachBatch(save), progress)
 
 
 def convert_arriving_shards(
@@ -50,7 +45,10 @@ def convert_arriving_shards(
             _save_batch(batch.where("is_record").select(*shards.ARTICLE_FIELDS), output, batch_id)
             _save_batch(batch.where("NOT is_record").select("raw_line"), rejects, batch_id)
 
-    lines = read_arrivals(spark, root, "raw_line string", "text", files_per_batch, **shards.scan_options())
+    for folder in (output, rejects):
+        make_folder(spark, folder)
+    tree = with_hidden_folders(spark, root)
+    lines = read_arrivals(spark, tree, "raw_line string", "text", files_per_batch, **shards.scan_options())
     wanted = shards.parse_articles(lines).where(f"NOT is_record OR {shards.has_letter_run('text')}")
     slim = wanted.selectExpr("* EXCEPT (raw_line)", "if(is_record, NULL, raw_line) AS raw_line")
     catch_up(spark, slim.writeStream.foreachBatch(save), progress)
@@ -60,7 +58,8 @@ def follow_daily_sentiment(reviews: DataFrame, scorer: SentimentScorer, table: K
     """Keeps the counts of positive, negative and unscored reviews per ``review_day``.
 
     A review counts once, however often and however late it is delivered, so there is no watermark.
-    Reviews are scored first; the shuffle and the state then hold ids instead of texts.
+    Reviews are scored first; the shuffle and the state then hold ids instead of texts. Each batch is
+    scored as a table, which works for a model of any size, into a folder that is then read as a stream.
     """
 
     def score(rows: DataFrame) -> DataFrame:
@@ -69,16 +68,12 @@ def follow_daily_sentiment(reviews: DataFrame, scorer: SentimentScorer, table: K
             "CAST(review_id AS BIGINT)", f"{day} AS review_day", "sentiment"
         )
 
-    if scorer.vectors.by_word.is_broadcast:
-        scored = score(reviews)
-    else:
-        # Joined vectors need a table, so each batch is scored into a folder that is then read as the stream.
-        spark, folder = reviews.sparkSession, f"{table.path}/scored"
-        make_folder(spark, folder)
-        scoring = reviews.writeStream.foreachBatch(lambda batch, batch_id: _save_batch(score(batch), folder, batch_id))
-        catch_up(spark, scoring, f"{progress}-scoring")
-        schema = "review_id bigint, review_day date, sentiment string"
-        scored = read_arrivals(spark, folder, schema, recursiveFileLookup="true")
+    spark, folder = reviews.sparkSession, f"{table.path}/scored"
+    make_folder(spark, folder)
+    scoring = reviews.writeStream.foreachBatch(lambda batch, batch_id: _save_batch(score(batch), folder, batch_id))
+    catch_up(spark, scoring, f"{progress}-scoring")
+    schema = "review_id bigint, review_day date, sentiment string"
+    scored = read_arrivals(spark, folder, schema, recursiveFileLookup="true")
     days = _first_deliveries(scored, ["review_id"]).groupBy("review_day").agg(*sentiment_counts())
     _keep_current(days, table, progress)
 
@@ -113,9 +108,8 @@ def _first_deliveries(stream: DataFrame, key: list[str]) -> DataFrame:
 
 
 def _keep_current(totals: DataFrame, table: KeyedTable, progress: str) -> None:
-    """The state is split as finely as the table, so ``n_buckets`` sizes both."""
     writer = totals.writeStream.outputMode("update").foreachBatch(table.upsert)
-    catch_up(totals.sparkSession, writer, progress, state_partitions=table.n_buckets)
+    catch_up(totals.sparkSession, writer, progress, state_partitions=table.n_partitions)
 
 
 def _save_batch(batch: DataFrame, output: str, batch_id: int) -> None:

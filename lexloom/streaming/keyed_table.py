@@ -3,53 +3,58 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lexloom import storage
+from lexloom.aggregates import top_per_group
 from lexloom.functions.sql import quoted
 
-_BUCKET = "key_bucket"
+_BATCH = "changed_in_batch"
+_SNAPSHOT_MARKER = "_SNAPSHOT"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Rows lie in ``n_buckets`` folders by a hash of ``key``; a batch rewrites only those that it touches.
+    """A batch writes only the rows that it changes, into a folder of its own, and a key's latest row counts.
 
-    The new content of these folders is staged in full before any is replaced. If the job dies while
-    they are being replaced, the repeated batch finds the staged rows and puts them in place again.
+    Every ``snapshot_every`` batches one writes all current rows instead, so that a read never has to merge more
+    than that many folders. The state of the stream that feeds the table is split into ``n_partitions``.
     """
 
     spark: SparkSession
     path: str
     key: str
-    n_buckets: int = 256
+    n_partitions: int = 256
+    snapshot_every: int = 32
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Inserts or replaces the rows of ``changes``. The signature suits ``foreachBatch``."""
-        marker = f"{self._staged}/_batch_{batch_id}"
-        changes = changes.selectExpr("*", f"pmod(hash({quoted(self.key)}), {self.n_buckets}) AS {_BUCKET}")
-        with storage.persisted(changes):
-            # This computes the whole batch, also a repeated one; without that a stream cannot save its state.
-            touched = [bucket for (bucket,) in changes.select(_BUCKET).distinct().collect()]
-            if not storage.exists(self.spark, marker):
-                self._merged(changes, touched).write.parquet(self._staged, "overwrite")
-                storage.write_bytes(self.spark, marker, b"")
-        staged = self.spark.read.schema(changes.schema).parquet(self._staged).hint("rebalance", _BUCKET)
-        staged.write.option("partitionOverwriteMode", "dynamic").parquet(self._rows, "overwrite", partitionBy=_BUCKET)
+        """Inserts or replaces the rows of ``changes``; a repeated batch replaces itself. Suits ``foreachBatch``."""
+        earlier = self._batches_to_merge(before=batch_id)
+        if len(earlier) < self.snapshot_every:
+            changes.write.parquet(self._folder(batch_id), "overwrite")
+        else:
+            versions = self._versions(earlier).unionByName(changes.selectExpr("*", f"{batch_id} AS {_BATCH}"))
+            self._latest(versions).write.parquet(self._folder(batch_id), "overwrite")
+            storage.write_bytes(self.spark, f"{self._folder(batch_id)}/{_SNAPSHOT_MARKER}", b"")
 
     def read(self) -> DataFrame:
-        """The current rows. Read them between batches, since a batch replaces files."""
-        return self.spark.read.schema(self.spark.read.parquet(self._staged).schema).parquet(self._rows).drop(_BUCKET)
+        """The rows as the last finished batch left them."""
+        return self._latest(self._versions(self._batches_to_merge(before=float("inf"))))
 
-    @property
-    def _rows(self) -> str:
-        return f"{self.path}/rows"
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/rows/{_BATCH}={batch_id}"
 
-    @property
-    def _staged(self) -> str:
-        return f"{self.path}/staged"
+    def _batches_to_merge(self, before: float) -> list[int]:
+        def marked(marker: str) -> list[int]:
+            paths = storage.glob(self.spark, f"{storage.as_pattern(self.path)}/rows/{_BATCH}=*/{marker}")
+            batch_ids = (int(path.removesuffix(f"/{marker}").rpartition("=")[2]) for path in paths)
+            return [batch_id for batch_id in batch_ids if batch_id < before]
 
-    def _merged(self, changes: DataFrame, buckets: list[int]) -> DataFrame:
-        storage.make_folder(self.spark, self._rows)
-        current = self.spark.read.schema(changes.schema).parquet(self._rows).where(F.col(_BUCKET).isin(buckets))
-        return changes.unionByName(current.join(changes, current[self.key].eqNullSafe(changes[self.key]), "anti"))
+        snapshot = max(marked(_SNAPSHOT_MARKER), default=0)
+        return [batch_id for batch_id in marked("_SUCCESS") if batch_id >= snapshot]
+
+    def _versions(self, batch_ids: list[int]) -> DataFrame:
+        folders = (storage.as_pattern(self._folder(batch_id)) for batch_id in batch_ids)
+        return self.spark.read.option("basePath", f"{self.path}/rows").parquet(*folders)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return top_per_group(versions, [quoted(self.key)], f"{_BATCH} DESC", 1, "_rank").drop("_rank", _BATCH)

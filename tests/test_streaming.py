@@ -41,10 +41,10 @@ def test_a_stream_gives_what_the_batch_run_gives(spark, store, deliver, tmp_path
     jobs.annotate_arrivals(deliver(df.where("id BETWEEN 5 AND 9")), stage_list, store, *folders)
     forget_last_commit(folders[1])
     jobs.annotate_arrivals(deliver(df.where("id > 9")), stage_list, store, *folders)
-    assert_same_rows(spark.read.parquet(folders[0]), map(tuple, stage_list.run(df, store).collect()))
+    assert_same_rows(spark.read.parquet(folders[0]).drop("batch_id"), map(tuple, stage_list.run(df, store).collect()))
 
 
-def test_a_joined_model_is_applied_batch_by_batch(spark, store, deliver, tmp_path, forbid_broadcast):
+def test_a_stream_resumes_after_its_model_has_outgrown_a_broadcast(spark, store, deliver, tmp_path, forbid_broadcast):
     store.save("mine", LemmaDictionary(small_table(spark, [("mice", "mouse")], "form string, lemma string")))
     stages = [
         {"name": "document_assembler", "params": {"inputCol": "text", "outputCol": "document"}},
@@ -52,26 +52,27 @@ def test_a_joined_model_is_applied_batch_by_batch(spark, store, deliver, tmp_pat
         {"name": "lemmatizer", "params": {"inputCol": "token", "outputCol": "lemma", "model_name": "mine"}},
         {"name": "finisher", "params": {"inputCols": ["lemma"]}},
     ]
-    arrivals = deliver(texts(spark, ["two mice"]))
-    job = arrivals, StageList({"stages": stages}), store, str(tmp_path / "out"), str(tmp_path / "progress")
+    job = StageList({"stages": stages}), store, str(tmp_path / "out"), str(tmp_path / "progress")
+    jobs.annotate_arrivals(deliver(texts(spark, ["two mice"])), *job)
     forbid_broadcast()
-    with pytest.raises(ValueError, match="batch by batch"):
-        jobs.annotate_arrivals(*job)
-    jobs.annotate_arrivals(*job, by_batch=True)
-    assert_same_rows(spark.read.parquet(str(tmp_path / "out")).select("lemma"), [("two@mouse",)])
+    store.save("mine", store.load(LemmaDictionary, "mine"))
+    jobs.annotate_arrivals(deliver(texts(spark, ["ten mice"])), *job)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out")).select("lemma"), [("two@mouse",), ("ten@mouse",)])
 
 
-def test_daily_counts_survive_late_and_repeated_reviews_and_a_crash(spark, deliver, tmp_path, either_way):
+def test_daily_counts_survive_late_and_repeated_reviews_and_a_crash(spark, deliver, tmp_path, forbid_broadcast):
     def reviews(*rows):
         return small_table(spark, rows, "review_id bigint, content string, created_at timestamp, arrived_at timestamp")
 
     january, june = datetime(2025, 1, 1, 23, 30, tzinfo=UTC), datetime(2025, 6, 1, tzinfo=UTC)
     classifier = LinearClassifier(["negative", "positive"], [[-1], [1]], [0, 0], "plane")
-    table = KeyedTable(spark, str(tmp_path / "days"), "review_day", n_buckets=2)
+    table = KeyedTable(spark, str(tmp_path / "days"), "review_day", n_partitions=2)
     job = SentimentScorer(word_vectors(spark, good=[1], bad=[-1]), classifier), table
     progress = str(tmp_path / "progress")
     jobs.follow_daily_sentiment(deliver(reviews((1, "good", january, january), (2, "bad", None, june))), *job, progress)
     forget_last_commit(progress)
+    forbid_broadcast()
+    job = SentimentScorer(word_vectors(spark, good=[1], bad=[-1]), classifier), table
     jobs.follow_daily_sentiment(
         deliver(reviews((1, "good", january, january), (3, None, january, june))), *job, progress
     )
@@ -92,15 +93,19 @@ def test_run_totals_count_equal_rows_once_and_retries_apart(spark, deliver, tmp_
     assert_same_rows(table.read(), [("a", 2, 0.75, 1.0, moment), ("b", 1, 0.0, 0.0, None)])
 
 
-def test_an_upsert_rewrites_only_its_buckets_and_recovers_from_a_crash(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id", n_buckets=4)
-    table.upsert(spark.range(20).selectExpr("nullif(id, 0) AS id", "'old' AS value"), 0)
-    before = set(tmp_path.glob("rows/*/*.parquet"))
-    change = spark.range(1).selectExpr("nullif(id, 0) AS id", "'new' AS value")
-    table.upsert(change, 1)
-    (rewritten,) = set(tmp_path.glob("rows/*/*.parquet")) - before
-
-    # A crash between removing a bucket's old files and moving in the new ones leaves it empty.
-    rewritten.unlink()
-    table.upsert(change, 1)
-    assert_same_rows(table.read(), [(None, "new"), *((n, "old") for n in range(1, 20))])
+def test_an_upsert_writes_only_its_changes_and_recovers_from_a_crash(spark, tmp_path):
+    def change(batch_id):
+        return spark.range(1 if batch_id else 20).selectExpr("nullif(id, 0) AS id", f"{batch_id} AS value"), batch_id
+
+    table = KeyedTable(spark, str(tmp_path), "id", snapshot_every=2)
+    for batch_id in (0, 1, 2):
+        table.upsert(*change(batch_id))
+    # A crash while a batch is being written leaves its folder without its markers.
+    for marker in tmp_path.glob("rows/*=2/_*"):
+        marker.unlink()
+    assert_same_rows(table.read(), [(None, 1), *((n, 0) for n in range(1, 20))])
+    for batch_id in (2, 3):
+        table.upsert(*change(batch_id))
+    assert_same_rows(table.read(), [(None, 3), *((n, 0) for n in range(1, 20))])
+    assert [spark.read.parquet(str(path)).count() for path in sorted(tmp_path.glob("rows/*"))] == [20, 1, 20, 1]
+    assert len({Path(path).parent for path in table.read().inputFiles()}) == 2
