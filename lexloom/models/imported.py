@@ -13,6 +13,9 @@ from lexloom.models.store import Model
 NETWORK_FILE = "model.onnx"
 TOKENIZER_FILE = "tokenizer.json"
 CONFIG_FILE = "config.json"
+LABELS_FILE = "labels.txt"
+# Some exporters keep the tokenizer and the labels in a folder of their own.
+ASSETS_FOLDER = "assets/"
 
 
 @dataclass(frozen=True)
@@ -28,19 +31,26 @@ class ImportedModel(Model):
     labels: list[str]
     max_tokens: int
     storage_ref: str
+    tokenizer_file: str = TOKENIZER_FILE
 
     @classmethod
     def from_export(cls, spark: SparkSession, folder: str, storage_ref: str, max_tokens: int = 512) -> Self:
-        """Checks the export, and takes the labels from the ``id2label`` of its optional config file."""
+        """Checks the export. Labels come from the ``id2label`` of a config file, or from a file with one per line."""
+
+        def place(name: str) -> str | None:
+            return next((p for p in (name, ASSETS_FOLDER + name) if storage.exists(spark, f"{folder}/{p}")), None)
+
+        def content(name: str) -> str:
+            return storage.read_text(spark, f"{folder}/{place(name)}") if place(name) else ""
+
         for name in (NETWORK_FILE, TOKENIZER_FILE):
-            if not storage.exists(spark, f"{folder}/{name}"):
+            if not place(name):
                 raise FileNotFoundError(f"The export {folder} has no {name}")
-        config_path = f"{folder}/{CONFIG_FILE}"
-        config = json.loads(storage.read_text(spark, config_path)) if storage.exists(spark, config_path) else {}
+        config = json.loads(content(CONFIG_FILE) or "{}")
         names = config.get("id2label", {})
-        labels = [names[number] for number in sorted(names, key=int)]
+        labels = [names[number] for number in sorted(names, key=int)] or content(LABELS_FILE).strip().splitlines()
         max_tokens = min(max_tokens, config.get("max_position_embeddings", max_tokens))
-        return cls(folder, f"export-{uuid.uuid4().hex}", labels, max_tokens, storage_ref)
+        return cls(folder, f"export-{uuid.uuid4().hex}", labels, max_tokens, storage_ref, place(TOKENIZER_FILE))
 
     def save_files(self, spark: SparkSession, folder: str) -> None:
         # Executors keep fetched folders side by side, so each export needs a name of its own.

@@ -23,7 +23,7 @@ from lexloom.annotations import (
 )
 from lexloom.functions import vectors
 from lexloom.functions.batches import BatchCall, group, lengths, run_starts
-from lexloom.models.imported import NETWORK_FILE, TOKENIZER_FILE, ImportedModel
+from lexloom.models.imported import NETWORK_FILE, ImportedModel
 from lexloom.operators.base import Annotator
 from lexloom.operators.classifiers import labelled
 
@@ -44,7 +44,8 @@ class ImportedModelRunner(Annotator):
     def build(self, sheet: Worksheet) -> Layer:
         if self.batch_size < 1:
             raise ValueError("The batch size must be positive")
-        network = _Network(self._reachable_folder(sheet), self.model.max_tokens, self.batch_size)
+        folder = self._reachable_folder(sheet)
+        network = _Network(folder, self.model.tokenizer_file, self.model.max_tokens, self.batch_size)
         if self.per_token:
             spans, label_kind, vector_kind = sheet.find(self.input_cols, TOKEN), NAMED_ENTITY, WORD_EMBEDDINGS
             outputs = BatchCall(network.per_token, (spans.result, spans.segment), vectors.FLOAT_EMBEDDINGS)
@@ -70,6 +71,7 @@ class ImportedModelRunner(Annotator):
 @dataclass
 class _Network:
     folder: str
+    tokenizer_file: str
     max_tokens: int
     batch_size: int
 
@@ -80,7 +82,7 @@ class _Network:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         folder = self.folder if os.path.isabs(self.folder) else SparkFiles.get(self.folder)
-        tokenizer = Tokenizer.from_file(os.path.join(folder, TOKENIZER_FILE))
+        tokenizer = Tokenizer.from_file(os.path.join(folder, self.tokenizer_file))
         tokenizer.no_padding()
         tokenizer.no_truncation()
         options = onnxruntime.SessionOptions()
