@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from lexloom.functions.batches import slices
 
-_MAX_COLLECTED_SUMS = 64
+_MAX_COLLECTED_SUMS = 16
 
 
 def sum_over_batches(df: DataFrame, statistic: Callable[..., np.ndarray]) -> np.ndarray:
     """The sum of a fixed-size ``statistic`` of the columns of ``df``, which it gets as Arrow arrays.
 
     Every task adds up its own batches. The sums of many tasks are merged in a tree, so no process
-    receives more than a few dozen of them. Without any rows the sum is a plain 0.
+    receives more than about sixteen of them. Without any rows the sum is a plain 0.
     """
 
     def total_of(parts: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:

@@ -1,22 +1,29 @@
 """Finding names with a saved tagger, and summing up where and how they are mentioned."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexloom.analytics.vocabulary import with_first_flags
-from lexloom.annotations import Worksheet
+from lexloom.annotations import NAMED_ENTITY, Worksheet
+from lexloom.functions import text, vectors
 from lexloom.functions.arrays import unnest
+from lexloom.functions.batches import BatchCall, group, lengths, run_starts, structs
+from lexloom.joins import Lookup
 from lexloom.models.embeddings import WordVectors
 from lexloom.models.linear import LinearClassifier
 from lexloom.models.store import ModelStore
 from lexloom.operators.base import Stage
 from lexloom.operators.chunks import NerConverter
-from lexloom.operators.classifiers import NerTagger
+from lexloom.operators.classifiers import NerTagger, valid_tags
 from lexloom.operators.embeddings import WordEmbeddings
 from lexloom.operators.tokens import tokenized
+from lexloom.storage import stored
 
 
 @dataclass(frozen=True)
@@ -43,10 +50,47 @@ class EntityFinder:
 
     def mentions(self, df: DataFrame, text_col: str) -> DataFrame:
         """Adds ``mentions``, an array of (entity, name) with the type and the lower-cased name of each."""
-        sheet = self.find(df, text_col, "mentions")
-        found = sheet.layer("mentions").metadata
-        pair = "(entity, name) -> named_struct('entity', entity, 'name', name)"
-        return sheet.select(*sheet.plain_columns, mentions=f"zip_with({found['entity']}, {found['name']}, {pair})")
+        return _with_mentions(self.find(df, text_col, "mentions"))
+
+    def mentions_and_sentiment(self, df: DataFrame, text_col: str, classifier: LinearClassifier) -> DataFrame:
+        """Also adds the ``sentiment`` of the text's mean vector, from the same tokens and the same lookup.
+
+        Both models are linear in a single word's vector. So each word of the vocabulary is scored once, and a token
+        looks up only its word's tag and sentiment scores.
+        """
+        for model in (self.tagger, classifier):
+            model.check_space(self.vectors)
+        score = BatchCall(partial(_word_scores, tagger=self.tagger, classifier=classifier), ("vector",), "array<double>")
+        by_word = Lookup(stored(score.add_to(self.vectors.entries, "scores").drop("vector")))
+        sheet = tokenized(df, text_col)
+        tokens = sheet.layer("token")
+        judge = partial(_judge, tags=self.tagger.labels, sentiments=classifier.labels)
+        found = by_word.values(sheet, text.lowered(tokens.result))
+        verdict = sheet.define(found.then(judge, "struct<tags: array<string>, sentiment: string>", tokens.segment))
+        sheet.add_layer("token_tag", replace(tokens, kind=NAMED_ENTITY, result=sheet.define(f"{verdict}.tags")))
+        sheet.add_column("sentiment", f"{verdict}.sentiment")
+        NerConverter(["document", "token", "token_tag"], "mentions").apply(sheet)
+        return _with_mentions(sheet)
+
+
+def _with_mentions(sheet: Worksheet) -> DataFrame:
+    found = sheet.layer("mentions").metadata
+    pair = "(entity, name) -> named_struct('entity', entity, 'name', name)"
+    return sheet.select(*sheet.plain_columns, mentions=f"zip_with({found['entity']}, {found['name']}, {pair})")
+
+
+def _word_scores(word_vectors: pa.Array, *, tagger: LinearClassifier, classifier: LinearClassifier) -> pa.Array:
+    """For each word, the number of its tag followed by its score for each sentiment."""
+    matrix = vectors.to_matrix(word_vectors, classifier.dimension)
+    return vectors.from_matrix(np.column_stack([tagger.scores(matrix).argmax(axis=1), classifier.scores(matrix)]))
+
+
+def _judge(found: pa.Array, segments: pa.Array, *, tags: list[str], sentiments: list[str]) -> pa.Array:
+    scores, is_known = vectors.to_matrix(found.flatten(), 1 + len(sentiments)), vectors.is_present(found.flatten())
+    tagged = valid_tags(tags, scores[:, 0].astype(int), is_known, run_starts(segments))
+    totals, n_known = (vectors.segment_sums(values, lengths(found)) for values in (scores[:, 1:], is_known))
+    best = pa.array(totals.argmax(axis=1), mask=n_known == 0)
+    return structs(tags=group(tagged, lengths(found)), sentiment=pa.array(sentiments).take(best))
 
 
 def sentiment_by_entity(reviews: DataFrame) -> DataFrame:

@@ -96,8 +96,8 @@ HELD_OUT_ENTITY_SCORES_SQL = f"""
 def sentiment_by_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the reviews that mention each name feel."""
     store = tables.open_store(spark, data_dir)
-    scored = SentimentScorer.load(store).score(tables.load(spark, data_dir, "reviews"), "content")
-    return entities.sentiment_by_entity(EntityFinder.load(store).mentions(scored, "content"))
+    reviews, classifier = tables.load(spark, data_dir, "reviews"), SentimentScorer.load(store).classifier
+    return entities.sentiment_by_entity(EntityFinder.load(store).mentions_and_sentiment(reviews, "content", classifier))
 
 
 SENTIMENT_BY_ENTITY_SQL = f"""

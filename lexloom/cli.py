@@ -52,14 +52,19 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--format", help="instead of the input's extension")
     run.add_argument("--schema", help="such as 'id bigint, text string'; saves the pass that infers types")
     run.add_argument("--delimiter", default=",")
-    run.add_argument("--multiline", action=argparse.BooleanOptionalAction, help="whether quoted fields span lines")
     run.add_argument("--output-dir", default="output")
     run.add_argument("--report-dir", default="reports")
     run.add_argument("--no-save", action="store_true")
     run.add_argument("--parquet", action="store_true", help="save Parquet instead of the input's format")
     run.add_argument("--time-stages", action="store_true")
 
-    command(_train, "model_key", with_store=True)
+    train = command(_train, with_store=True)
+    train.add_argument("model_keys", nargs="*", help="by default all stage lists of the catalogue")
+    train.add_argument("--catalogue", help="JSON file with your own stage lists")
+    train.add_argument("--again", action="store_true", help="also replace the models that are saved already")
+    train.add_argument("--translation-iterations", type=int, default=Trainer.translation_iterations)
+    train.add_argument("--max-passes", type=int, default=Trainer.max_passes, help="a tagger must converge in so many")
+
     command(_import_vectors, "name", "input", with_store=True)
     command(_import_network, "name", "export", with_store=True)
     command(_convert, "root", "output").add_argument("--files", type=int, default=1, help="0: one per task")
@@ -76,13 +81,17 @@ def _store(spark: SparkSession, options: argparse.Namespace) -> ModelStore:
     return tables.open_store(spark, options.data, options.models) if options.data else ModelStore(spark, options.models)
 
 
+def _catalogue(spark: SparkSession, options: argparse.Namespace) -> Catalogue:
+    if not options.catalogue:
+        return Catalogue.presets()
+    return Catalogue.from_json(storage.read_text(spark, options.catalogue))
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a stage list over a file or a SQL query, save the result and write a report."""
-    source, catalogue = options.input, Catalogue.presets()
+    source = options.input
     if options.sql:
         source = SqlSource.from_settings(json.loads(storage.read_text(spark, options.input)))
-    if options.catalogue:
-        catalogue = Catalogue.from_json(storage.read_text(spark, options.catalogue))
     request = RunRequest(
         source,
         options.model_key,
@@ -95,10 +104,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         file_format=options.format,
         schema=options.schema,
         delimiter=options.delimiter,
-        multiline=options.multiline,
         time_stages=options.time_stages,
     )
-    workspace = Workspace(options.output_dir, options.report_dir, _store(spark, options), catalogue)
+    workspace = Workspace(options.output_dir, options.report_dir, _store(spark, options), _catalogue(spark, options))
     result = run_job(spark, request, workspace)
     for title, preview in (("Input", result.input_preview), ("Output", result.output_preview)):
         print(f"{title} preview:", *(f"  {row!s:.200}" for row in preview), sep="\n")
@@ -107,12 +115,12 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Learn and save the models that a preset needs, from the tables in --data."""
+    """Learn and save the models that stage lists need, from the tables in --data."""
     if not options.data:
         raise SystemExit("train needs --data")
-    stages = Catalogue.presets()[options.model_key].stages
-    learned = Trainer(options.data, _store(spark, options)).learn([stage.model_name for stage in stages])
-    print(f"Saved in {options.models}: {', '.join(learned) or 'nothing; this preset needs no learned model'}")
+    trainer = Trainer(options.data, _store(spark, options), options.translation_iterations, options.max_passes)
+    learned = trainer.learn(_catalogue(spark, options), options.model_keys, options.again)
+    print(f"Saved in {options.models}: {', '.join(learned) or 'nothing; every model that is needed is there'}")
 
 
 def _import_vectors(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -16,9 +16,6 @@ from lexloom.operators.documents import split_documents
 
 START, INSIDE, OUTSIDE = "start", "inside", "outside"
 
-# A sentence is relevant if it matches the question at least this well, relative to the best one.
-_MIN_RELEVANCE = 0.6
-
 
 class AnswerSpans(NaiveBayes):
     """Tells from the kind of question and a token's surroundings whether an answer starts or goes on there."""
@@ -51,13 +48,18 @@ class AnswerSpans(NaiveBayes):
 
     @classmethod
     def fit(cls, sheet: Worksheet, question_col: str, context_col: str, answer_col: str) -> Self:
-        """Learns from the rows whose marked answer, a plain column, stands in a relevant sentence."""
-        asked, sentences = relevant_sentences(sheet, question_col, context_col)
+        """Learns from the rows whose marked answer, a plain column, stands in a sentence of the context.
+
+        Of several such sentences, the one that shares most with the question is taken to be the marked one.
+        """
+        asked, sentences = rated_sentences(sheet, question_col, context_col)
         answer = sheet.define(f"nullif(trim({sheet.column(answer_col)}), '')")
         marks = sheet.define(f"""zip_with({sentences.result}, {sentences.begin},
             (sentence, origin) -> origin + nullif(instr(sentence, {answer}), 0) - 1)""")
         marked = replace(sentences, metadata={**sentences.metadata, "mark": marks})
-        tokens = split_documents(sheet, marked, text.TOKEN, TOKEN)
+        fits = f"zip_with({marks}, {sentences.metadata['relevance']}, (mark, fit) -> if(mark IS NULL, NULL, fit))"
+        is_marked = sheet.define(let("transform(fits, fit -> fit = best)", fits=fits, best="array_max(fits)"))
+        tokens = split_documents(sheet, sheet.filtered(marked, is_marked, "flag -> flag"), text.TOKEN, TOKEN)
         labels = f"""zip_with({tokens.begin}, {tokens.metadata['mark']}, (begin, mark) -> CASE
             WHEN begin = mark THEN '{START}'
             WHEN begin > mark AND begin < mark + length({answer}) THEN '{INSIDE}'
@@ -85,16 +87,17 @@ class AnswerSpans(NaiveBayes):
         return cls.untrained(store.spark) if name == "untrained" else None
 
 
-def relevant_sentences(sheet: Worksheet, question_col: str, context_col: str) -> tuple[str, Layer]:
-    """The question's words, and the sentences of the context that share most with it.
+def rated_sentences(sheet: Worksheet, question_col: str, context_col: str) -> tuple[str, Layer]:
+    """The question's words, and all sentences of the context with their ``relevance`` to it, at most 1.
 
-    A shared word counts for more, the fewer sentences of this context hold it.
+    A shared word counts for more, the fewer sentences of this context hold it. Without a question there are none.
     """
     question, context = sheet.find([question_col], DOCUMENT), sheet.find([context_col], DOCUMENT)
     asked = sheet.define(text.words(f"array_join({question.result}, ' ')"))
+    context = sheet.filtered(context, sheet.define(f"array_repeat(size({asked}), size({context.result}))"), "n -> n > 0")
     sentences = split_documents(sheet, context, text.sentence_pattern(), DOCUMENT)
     relevance = let(
-        "transform(scores, score -> if(size(asked) = 0, 0, (score + 1e-9) / (best + 1e-9)))",
+        "transform(scores, score -> (score + 1e-9) / (best + 1e-9))",
         asked=f"array_distinct({asked})",
         shared=f"transform({sentences.result}, sentence -> array_intersect(asked, {text.words('sentence')}))",
         weights="""map_from_arrays(asked, transform(asked, word ->
@@ -103,5 +106,4 @@ def relevant_sentences(sheet: Worksheet, question_col: str, context_col: str) ->
         best="array_max(scores)",
     )
     metadata = {"sentence": sheet.define(arrays.positions(sentences.result)), "relevance": sheet.define(relevance)}
-    is_relevant = f"relevance -> relevance >= {_MIN_RELEVANCE}"
-    return asked, sheet.filtered(replace(sentences, metadata=metadata), metadata["relevance"], is_relevant)
+    return asked, replace(sentences, metadata=metadata)

@@ -71,9 +71,11 @@ class NaiveBayes(Model):
     def log_scores(self, sheet: Worksheet, feature_lists: str) -> BatchCall:
         """Embeddings whose vectors hold, for each list of features, one log score per label."""
         feature_lists = sheet.define(feature_lists)
+        return self._added_up(self._by_feature.values(sheet, f"flatten({feature_lists})"), arrays.sizes(feature_lists))
+
+    def _added_up(self, evidence: BatchCall, sizes: str) -> BatchCall:
         add_up = partial(_add_evidence, log_priors=np.array(self.log_priors))
-        evidence = self._by_feature.values(sheet, f"flatten({feature_lists})")
-        return evidence.then(add_up, vectors.DOUBLE_EMBEDDINGS, arrays.sizes(feature_lists))
+        return evidence.then(add_up, vectors.DOUBLE_EMBEDDINGS, sizes)
 
     def predict(self, sheet: Worksheet, feature_lists: str) -> BatchCall:
         """The likeliest label for each list of features; the commonest one if no feature is known."""

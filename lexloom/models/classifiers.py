@@ -2,13 +2,19 @@
 
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lexloom.annotations import TOKEN, Layer, Worksheet
 from lexloom.functions import arrays, text
+from lexloom.functions.batches import BatchCall, group, lengths
 from lexloom.functions.sql import let, quoted
+from lexloom.functions.vectors import segment_sums
 from lexloom.models.bayes import NaiveBayes
 
+_CODE_POINT_BITS = 21
+
 
 def _labelled_texts(df: DataFrame, text_col: str, label_col: str) -> DataFrame:
     return df.where(text.has_text(quoted(text_col))).selectExpr(
@@ -28,6 +34,26 @@ class LanguageProfiles(NaiveBayes):
         texts = _labelled_texts(df, text_col, lang_col)
         return cls.from_examples(texts.selectExpr("label", f"{cls.features('text')} AS features"))
 
+    def log_scores(self, sheet: Worksheet, documents: str) -> BatchCall:
+        """Takes the texts themselves. They go to the batch whole, and are cut into their features there."""
+        padded = sheet.define(f"transform({documents}, document -> concat(' ', lower(document), ' '))")
+        features = f"flatten(transform({documents}, document -> {self.features('document')}))"
+        evidence = self._by_feature.values(sheet, features, BatchCall(_trigrams, (padded,), "array<string>"))
+        return self._added_up(evidence, f"transform({padded}, document -> length(document) - 2)")
+
+
+def _trigrams(documents: pa.Array) -> pa.Array:
+    """For each row, the sequences of three characters of all its texts. Only the distinct ones become strings."""
+    texts = documents.flatten().to_pylist()
+    sizes = np.array([len(document) - 2 for document in texts], np.int64)
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").astype(np.int64)
+    starts = np.arange(sizes.sum()) + 2 * np.repeat(np.arange(len(texts)), sizes)
+    packed = pa.array(sum(points[starts + n] << n * _CODE_POINT_BITS for n in range(3))).dictionary_encode()
+    unpacked = (packed.dictionary.to_numpy()[:, None] >> np.arange(3) * _CODE_POINT_BITS) % (1 << _CODE_POINT_BITS)
+    joined = unpacked.astype("<u4").tobytes().decode("utf-32-le")
+    distinct = pa.array([joined[first : first + 3] for first in range(0, len(joined), 3)], pa.string())
+    return group(pa.DictionaryArray.from_arrays(packed.indices, distinct), segment_sums(sizes, lengths(documents)))
+
 
 class BagOfWords(NaiveBayes):
     """Puts a text into a class by the lower-cased tokens that it holds."""

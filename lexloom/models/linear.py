@@ -10,17 +10,21 @@ from lexloom.functions import vectors
 from lexloom.functions.batches import run_starts
 from lexloom.functions.sql import literal
 from lexloom.models import logistic
+from lexloom.models.embeddings import WordVectors
 from lexloom.models.labels import collect_labels
 from lexloom.models.store import Model, ModelStore
 from lexloom.storage import checkpoint
 
+MAX_PASSES = 1000
+
 
 @dataclass(frozen=True)
 class LinearClassifier(Model):
     """One row of ``weights`` and one ``bias`` per label, for vectors of the space ``storage_ref``.
 
     The labels stand in code point order, so the first of several equal scores is the smallest
-    label. A ``windowed`` classifier sees a token together with its two neighbours.
+    label. A ``windowed`` classifier sees a token together with its two neighbours, and with
+    ``flags_unknown`` also which of the three words have no vector of their own.
     """
 
     labels: list[str]
@@ -28,8 +32,9 @@ class LinearClassifier(Model):
     bias: list[float]
     storage_ref: str
     windowed: bool = False
+    flags_unknown: bool = True
     training_loss: float | None = None
-    n_examples: int | None = None
+    label_counts: list[int] | None = None
 
     @classmethod
     def from_store_tables(cls, store: ModelStore, name: str, lang: str) -> Self | None:
@@ -45,12 +50,20 @@ class LinearClassifier(Model):
             storage_ref=rows[0].storage_ref,
         )
 
+    @property
+    def n_examples(self) -> int:
+        return sum(self.label_counts or [])
+
     @property
     def dimension(self) -> int:
         """The length of the vectors that the classifier takes."""
-        return len(self.weights[0]) // 3 - 1 if self.windowed else len(self.weights[0])
+        return len(self.weights[0]) // 3 - self.flags_unknown if self.windowed else len(self.weights[0])
 
-    def check_space(self, embeddings: Layer) -> None:
+    def scores(self, features: np.ndarray) -> np.ndarray:
+        """One score per row and label, the same in whichever batch a row stands."""
+        return vectors.linear_scores(features, np.array(self.weights), np.array(self.bias))
+
+    def check_space(self, embeddings: Layer | WordVectors) -> None:
         """Refuses vectors of another space, on which the weights would give nonsense."""
         if embeddings.storage_ref != self.storage_ref:
             raise ValueError(
@@ -58,10 +71,10 @@ class LinearClassifier(Model):
             )
 
 
-def window_features(matrix: np.ndarray, known: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Per token: its vector and whether its word is unknown, and the same for both neighbours."""
-    own = np.column_stack([matrix, known == 0])
-    return np.hstack([own, vectors.previous_rows(own, starts), vectors.next_rows(own, starts)])
+def window_features(matrix: np.ndarray, known: np.ndarray, starts: np.ndarray, flags_unknown: bool) -> np.ndarray:
+    """Per token: the vectors of the token before it, its own and the next, each with a flag if that is wanted."""
+    own = np.column_stack([matrix, known == 0]) if flags_unknown else matrix
+    return np.hstack([vectors.previous_rows(own, starts), own, vectors.next_rows(own, starts)])
 
 
 def fit_document_classifier(
@@ -78,25 +91,32 @@ def fit_document_classifier(
         examples = checkpoint(sheet.select(id_col, **columns).distinct().drop(id_col))
     else:
         examples = sheet.select(**columns)
-    fitted = logistic.fit(examples, lambda batch: vectors.from_embeddings(batch)[0], penalty)
+    fitted = logistic.fit(examples, lambda batch: vectors.from_embeddings(batch)[0], penalty, MAX_PASSES, binary=True)
     return LinearClassifier(**fitted._asdict(), storage_ref=layer.storage_ref)
 
 
 def fit_token_tagger(
-    sheet: Worksheet, embeddings_col: str, tags_col: str, penalty: float = 0.00001, max_passes: int = 7
+    sheet: Worksheet,
+    embeddings_col: str,
+    tags_col: str,
+    penalty: float = 0.00001,
+    max_passes: int = MAX_PASSES,
+    flags_unknown: bool = True,
 ) -> LinearClassifier:
     """Learns the array ``tags_col`` from windows of token vectors, in the rows with one tag per token.
 
-    Only the order of a token's scores matters, and that settles after a few passes. The vectors are
+    The fit runs until the loss converges, and raises if ``max_passes`` are too few. The vectors are
     looked up anew in each pass, which is cheaper than storing one per token.
     """
     layer, tags = sheet.find([embeddings_col], WORD_EMBEDDINGS), sheet.column(tags_col)
     features = layer.embeddings.then(
-        lambda batch, segments: window_features(*vectors.from_embeddings(batch), run_starts(segments)),
+        lambda batch, segments: window_features(*vectors.from_embeddings(batch), run_starts(segments), flags_unknown),
         "array<array<float>>",
         layer.segment,
     )
     paired = f"if(size({tags}) = size({layer.result}), {tags}, array_repeat(NULL, size({layer.result})))"
     examples = sheet.select(labels=paired, **{f"input{n}": sql for n, sql in enumerate(features.arguments)})
     fitted = logistic.fit(examples, features.function, penalty, max_passes)
-    return LinearClassifier(**fitted._asdict(), storage_ref=layer.storage_ref, windowed=True)
+    return LinearClassifier(
+        **fitted._asdict(), storage_ref=layer.storage_ref, windowed=True, flags_unknown=flags_unknown
+    )

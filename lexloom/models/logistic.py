@@ -1,10 +1,13 @@
-"""Logistic regression by Newton's method.
+"""Multinomial logistic regression by L-BFGS on summed gradients, run until it converges.
 
-Every step is a pass over all examples, so the number of steps is what a fit costs. With second
-derivatives it takes about ten, where gradient methods take dozens. In return a task's result grows
-with the square of the number of features, which suits vectors of up to a few hundred values.
+Every step is a pass over all examples, so the number of steps is what a fit costs. Beside the exact loss and
+gradient, a pass therefore estimates the curvature within blocks of features, and the steps start from that. The
+blocks are as wide as a fixed budget allows. A narrow model is a single block and takes a dozen Newton steps; a wide
+one takes more steps, and its tasks' results grow only in proportion to the number of features.
 """
 
+import math
+from collections import deque
 from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
@@ -20,7 +23,15 @@ from lexloom.models.labels import NoExamples, collect_labels
 from lexloom.storage import persisted
 
 # The fit has converged once a further step is expected to gain less than this share of the loss.
-_TOLERANCE = 1e-5
+_TOLERANCE = 1e-6
+_CURVATURE_VALUES = 1 << 20
+# The curvature of a batch is estimated from about this many rows, drawn by how uncertain they are.
+_CURVATURE_ROWS = 4096
+_REMEMBERED_STEPS = 20
+
+
+class NotConverged(RuntimeError):
+    """The loss was still falling after the allowed number of passes."""
 
 
 class Fit(NamedTuple):
@@ -28,71 +39,132 @@ class Fit(NamedTuple):
     weights: list[list[float]]
     bias: list[float]
     training_loss: float
-    n_examples: int
+    label_counts: list[int]
+
+
+class _Point(NamedTuple):
+    coefficients: np.ndarray
+    loss: float
+    gradient: np.ndarray
+    curvature: np.ndarray
 
 
-def fit(examples: DataFrame, features: Callable[..., np.ndarray], penalty: float, max_passes: int = 100) -> Fit:
-    """Fits each label against the rest; of two labels, the first keeps zero weights.
+def fit(
+    examples: DataFrame, features: Callable[..., np.ndarray], penalty: float, max_passes: int, binary: bool = False
+) -> Fit:
+    """Fits one row of weights and a bias per label. With ``binary``, the first of just two labels keeps zeros.
 
     The first column of ``examples`` is the array ``labels``, in which null skips an example. From a
     batch of the other columns, ``features`` makes a matrix with one row per element of ``labels``.
     The loss is the mean log loss plus ``penalty`` times the squared weights; the bias is free.
     """
     with persisted(examples):
-        seen = examples.selectExpr("explode(array_distinct(array_compact(labels))) AS label").distinct()
-        labels = [row.label for row in collect_labels(seen)]
-        if not labels:
+        seen = examples.selectExpr("explode_outer(labels) AS label").where("label IS NOT NULL")
+        counts = dict(collect_labels(seen.groupBy("label").count()))
+        if not counts:
             raise NoExamples()
-        targets = labels[1:] if len(labels) == 2 else labels
+        n_fixed = int(binary and len(counts) == 2)
+
+        def measure(coefficients: np.ndarray | int) -> _Point:
+            sums = partial(_batch_sums, features=features, names=list(counts), n_fixed=n_fixed, trial=coefficients)
+            means = sum_over_batches(examples, sums) / sum(counts.values())
+            return _penalised(means, coefficients, len(counts) - n_fixed, penalty, shifts_freely=not n_fixed)
+
+        best = _minimise(measure, max_passes)
+    coefficients = np.pad(best.coefficients, [(n_fixed, 0), (0, 0)])
+    return Fit(list(counts), coefficients[:, :-1].tolist(), coefficients[:, -1].tolist(), best.loss, [*counts.values()])
+
+
+def _block_shape(n_labels: int, width: int) -> tuple[int, int]:
+    """The number of curvature blocks, and of the features in each."""
+    block_width = min(width, max(1, _CURVATURE_VALUES // (width * n_labels**2)))
+    return math.ceil(width / block_width), block_width
 
-        def sums_at(trial: np.ndarray | int) -> np.ndarray:
-            batch_sums = partial(_batch_sums, features=features, targets=targets, coefficients=trial)
-            return sum_over_batches(examples, batch_sums)
 
-        coefficients, loss, n_examples = _minimise(sums_at, penalty, max_passes)
-    coefficients = np.pad(coefficients, [(len(labels) - len(targets), 0), (0, 0)])
-    return Fit(labels, coefficients[:, :-1].tolist(), coefficients[:, -1].tolist(), loss, n_examples)
+def _in_blocks(rows: np.ndarray, n_labels: int) -> np.ndarray:
+    """(block, row, feature) of a matrix (row, feature); the first block is filled up with zeros in front."""
+    n_blocks, block_width = _block_shape(n_labels, rows.shape[1])
+    padded = np.pad(rows, [(0, 0), (n_blocks * block_width - rows.shape[1], 0)])
+    return padded.reshape(len(rows), n_blocks, block_width).swapaxes(0, 1)
 
 
 def _batch_sums(
-    labels: pa.Array, *columns: pa.Array, features: Callable, targets: list[str], coefficients: np.ndarray | int
+    labels: pa.Array, *columns: pa.Array, features: Callable, names: list[str], n_fixed: int, trial: np.ndarray | int
 ) -> np.ndarray | int:
-    """Per target label, as rows of one matrix: the Hessian, then the gradient, then loss and count."""
+    """In one flat array: the number of values read, the loss, the gradient and the curvature blocks."""
     labels = labels.flatten()
     if labels.null_count == len(labels):
         return 0
     x = features(*columns)[is_present(labels)]
-    x = np.column_stack([x, np.ones(len(x), dtype=x.dtype)])
-    n_rows, width = x.shape
-    target_numbers = pc.index_in(labels.drop_null(), pa.array(targets)).fill_null(-1).to_numpy()
-    sums = np.zeros((len(targets), width + 2, width))
-    for number, margins in enumerate(np.full((len(targets), width), coefficients, x.dtype) @ x.T):
-        is_target = target_numbers == number
-        chances = 0.5 + 0.5 * np.tanh(margins / 2)
-        scaled = x * np.sqrt(chances * (1 - chances))[:, None]
-        sums[number, :-2] = scaled.T @ scaled
-        sums[number, -2] = (chances - is_target) @ x
-        sums[number, -1, :2] = np.logaddexp(0, np.where(is_target, -margins, margins)).sum(), n_rows
-    return sums
-
-
-def _minimise(sums_at: Callable, penalty: float, max_passes: int) -> tuple[np.ndarray, float, int]:
-    """The best coefficients found from a start at 0, their loss and the number of examples."""
-    best, best_loss, step = 0, np.inf, 0
-    for _ in range(max_passes):
-        sums = sums_at(best - step)
-        n_examples = int(sums[0, -1, 1])
-        hessians, gradients, losses = (part / n_examples for part in (sums[:, :-2], sums[:, -2], sums[:, -1, 0]))
-        trial = np.zeros_like(gradients) + best - step
-        ridge = np.append(np.full(trial.shape[1] - 1, penalty), 0)
-        loss = float(losses.sum() + (ridge * trial**2).sum())
-        if not np.isfinite(loss):
-            raise ValueError("The training vectors hold values that are not finite")
-        if loss > best_loss:
-            step /= 2
+    x = np.column_stack([x, np.ones(len(x))])
+    is_own = pc.index_in(labels.drop_null(), pa.array(names)).to_numpy()[:, None] == np.arange(len(names))
+    scores = np.pad(x @ np.full((len(names) - n_fixed, x.shape[1]), trial, float).T, [(0, 0), (n_fixed, 0)])
+    scores -= scores.max(axis=1, keepdims=True)
+    scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    chances = np.exp(scores)
+    gradient = (chances - is_own)[:, n_fixed:].T @ x
+    curvature = _curvature(x, chances[:, n_fixed:])
+    return np.concatenate([[x.size, -scores[is_own].sum()], gradient.ravel(), curvature.ravel()])
+
+
+def _curvature(x: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """For each block, the second derivatives of the loss by (label, feature) and (label, feature)."""
+    doubt, n_labels = (chances * (1 - chances)).sum(axis=1) + 1e-12, chances.shape[1]
+    inclusion = np.minimum(1, _CURVATURE_ROWS * doubt / doubt.sum())
+    drawn = np.diff(np.round(np.cumsum(inclusion)), prepend=0) > 0
+    blocks = _in_blocks(x[drawn] / np.sqrt(inclusion[drawn, None]), n_labels)
+    chances, (n_blocks, _, block_width) = np.where(chances[drawn] < 1e-12, 0, chances[drawn]), blocks.shape
+    found = np.empty((n_blocks, n_labels, block_width, n_labels, block_width))
+    for block, own in zip(blocks, found):
+        by_label = (chances[:, :, None] * block[:, None]).reshape(len(block), n_labels * block_width)
+        own[:] = -(by_label.T @ by_label).reshape(own.shape)
+        own[range(n_labels), :, range(n_labels)] += (by_label.T @ block).reshape(n_labels, block_width, block_width)
+    return found
+
+
+def _penalised(means: np.ndarray, trial: np.ndarray | int, n_labels: int, penalty: float, shifts_freely: bool) -> _Point:
+    if not np.isfinite(means).all():
+        raise ValueError("The training vectors hold values that are not finite")
+    width = round(means[0])
+    (n_blocks, block_width), trial = _block_shape(n_labels, width), np.full((n_labels, width), trial, float)
+    gradient, curvature = np.split(means[2:], [trial.size])
+    ridge = np.append(np.full(width - 1, penalty), 0)
+    curvature = curvature.reshape(n_blocks, n_labels * block_width, -1)
+    np.einsum("bii->bi", curvature)[:] += np.tile(_in_blocks(2 * ridge[None], n_labels)[:, 0], n_labels) + 1e-10
+    if shifts_freely:
+        # Raising all biases alike changes nothing, so steps are kept from going that way.
+        curvature[-1, block_width - 1 :: block_width, block_width - 1 :: block_width] += 1
+    loss = float(means[1] + (ridge * trial**2).sum())
+    return _Point(trial, loss, gradient.reshape(trial.shape) + 2 * ridge * trial, curvature)
+
+
+def _step(point: _Point, history: deque) -> np.ndarray:
+    """The two-loop recursion of L-BFGS, around a solve with the curvature blocks."""
+    step, amounts = point.gradient, []
+    for moved, changed in reversed(history):
+        amounts.append(np.vdot(moved, step) / np.vdot(moved, changed))
+        step = step - amounts[-1] * changed
+    blocks = _in_blocks(step, len(step))
+    solved = np.linalg.solve(point.curvature, blocks.reshape(len(blocks), -1, 1)).reshape(blocks.shape)
+    step = solved.swapaxes(0, 1).reshape(len(step), -1)[:, -step.shape[1] :]
+    for moved, changed in history:
+        step = step + (amounts.pop() - np.vdot(changed, step) / np.vdot(moved, changed)) * moved
+    return step
+
+
+def _minimise(measure: Callable[[np.ndarray | int], _Point], max_passes: int) -> _Point:
+    best = measure(0)
+    # A single block holds all the curvature, which earlier steps could only blur.
+    history = deque(maxlen=_REMEMBERED_STEPS if len(best.curvature) > 1 else 0)
+    step, share = _step(best, history), 1.0
+    for _ in range(1, max_passes):
+        slope = np.vdot(best.gradient, step)
+        if slope / 2 <= max(_TOLERANCE * best.loss, 1e-10):
+            return best
+        trial = measure(best.coefficients - share * step)
+        if trial.loss > best.loss:
+            share *= max(0.1, share * slope / (2 * (trial.loss - best.loss + share * slope)))
             continue
-        best, best_loss, gradients = trial, loss, gradients + 2 * ridge * trial
-        step = np.linalg.solve(hessians + np.diag(2 * ridge + 1e-12), gradients[..., None])[..., 0]
-        if (gradients * step).sum() / 2 <= max(_TOLERANCE * loss, 1e-9):
-            break
-    return best, best_loss, n_examples
+        history.append((trial.coefficients - best.coefficients, trial.gradient - best.gradient))
+        best, step, share = trial, _step(trial, history), 1.0
+    raise NotConverged(f"The loss of {best.loss:.6g} was still falling after {max_passes} passes")

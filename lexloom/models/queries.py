@@ -2,30 +2,31 @@
 
 from functools import partial, reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from lexloom import duckdb_sql as duck
-from lexloom import tables
+from lexloom import storage, tables
+from lexloom.analytics.translation_quality import with_bleu
 from lexloom.concurrency import side_by_side
 from lexloom.functions.arrays import unnest
 from lexloom.functions.batches import small_table
-from lexloom.models.answers import AnswerSpans
-from lexloom.models.classifiers import LanguageProfiles
+from lexloom.functions.sql import literal
+from lexloom.functions.text import has_text
 from lexloom.models.embeddings import WordVectors
-from lexloom.models.labels import NoExamples
+from lexloom.models.labels import collect_labels
+from lexloom.models.lexicon import LEXICON, LemmaDictionary, StopWords
 from lexloom.models.linear import LinearClassifier
-from lexloom.models.spelling import SpellingModel
-from lexloom.models.store import MULTILINGUAL
 from lexloom.models.training import CONTEXTUAL_SPACE, STATIC_VECTORS, Trainer
 from lexloom.models.translation import TranslationTable
 from lexloom.operators.answering import QuestionAnswerer
 from lexloom.operators.base import annotate
-from lexloom.operators.classifiers import LanguageDetector, TokenClassifier, score_vectors
+from lexloom.operators.classifiers import LanguageDetector, SentimentClassifier, TokenClassifier, score_vectors
 from lexloom.operators.documents import DocumentAssembler, MultiDocumentAssembler, SentenceDetector
 from lexloom.operators.embeddings import ContextualEmbeddings, SentenceEmbeddings, WordEmbeddings
 from lexloom.operators.finishers import EmbeddingsFinisher, Finisher, annotation_rows
 from lexloom.operators.spelling import SpellChecker
-from lexloom.operators.tokens import tokenized
+from lexloom.operators.tokens import Lemmatizer, StopWordsCleaner, Tokenizer, tokenized
 from lexloom.operators.translation import Translator
 from lexloom.plans.stage_lists import Catalogue
 
@@ -124,8 +125,7 @@ DENSE_VECTOR_PREDICTIONS_SQL = f"""
 def review_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every review, by a detector learned from the labelled training reviews."""
     trainer = Trainer.for_folder(spark, data_dir)
-    profiles = LanguageProfiles.fit(trainer.train_rows("reviews"), "content", "lang")
-    detector = LanguageDetector("document", "language", trainer.keep("language_detector", profiles, MULTILINGUAL))
+    detector = LanguageDetector("document", "language", trainer.languages())
     sheet = annotate(trainer.table("reviews"), [DocumentAssembler("content", "document"), detector])
     found = sheet.layer("language")
     return sheet.select(
@@ -145,8 +145,7 @@ def learned_token_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def corrected_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each statement's tokens after a corrector, learned from proofread statements, has gone over them."""
     trainer = Trainer.for_folder(spark, data_dir)
-    model = trainer.keep("spell_checker", SpellingModel.fit(trainer.train_rows("statements"), "text", "proofread"))
-    sheet = tokenized(trainer.table("statements"), "text", SpellChecker("token", "checked", model))
+    sheet = tokenized(trainer.table("statements"), "text", SpellChecker("token", "checked", trainer.spelling()))
     corrected = sheet.layer("checked").result
     return sheet.select("statement_id", n_tokens=f"size({corrected})", corrected=corrected)
 
@@ -155,11 +154,7 @@ def extracted_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to each question, as a span of the row's own context."""
     trainer = Trainer.for_folder(spark, data_dir)
     assembler = MultiDocumentAssembler(["question", "context"], ["asked", "given"])
-    try:
-        spans = AnswerSpans.fit(annotate(trainer.train_rows("qa_pairs"), [assembler]), "asked", "given", "marked_span")
-    except NoExamples:
-        spans = AnswerSpans.untrained(spark)
-    answerer = QuestionAnswerer(["asked", "given"], "found", trainer.keep("question_answering", spans))
+    answerer = QuestionAnswerer(["asked", "given"], "found", trainer.answers())
     sheet = annotate(trainer.table("qa_pairs"), [assembler, answerer])
     found = sheet.layer("found")
     return sheet.select(
@@ -183,6 +178,53 @@ def learned_sentiment_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, "weight_no int, weight double, loss double, n_reviews bigint")
 
 
+def learned_tagger_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per entity tag, the converged weights for the vectors of the previous, own and next token, and its tokens."""
+    model = Trainer.for_folder(spark, data_dir).static_tagger("entity_tagger", penalty=0.00005, flags_unknown=False)
+    rows = [(*row, model.training_loss) for row in zip(model.labels, model.weights, model.bias, model.label_counts)]
+    return small_table(spark, rows, "tag string, weights array<double>, bias double, n_tokens bigint, loss double")
+
+
+def annotations_by_loaded_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review's lemmas and sentiment, by stages that were saved as one unit over an earlier one, and loaded."""
+    store, path = tables.open_store(spark, data_dir), storage.scratch_folder(spark, "stages")
+    stages = [
+        DocumentAssembler("content", "document"),
+        Tokenizer("document", "token"),
+        StopWordsCleaner("token", "kept", store.load(StopWords, LEXICON), case_sensitive=True),
+        Lemmatizer("kept", "lemma", store.load(LemmaDictionary, LEXICON)),
+        SentenceEmbeddings("document", "vector", store.load(WordVectors, STATIC_VECTORS)),
+        SentimentClassifier("vector", "verdict", store.load(LinearClassifier, "sentiment_linear")),
+    ]
+    for version in (stages[:2], stages):
+        PipelineModel(version).write().overwrite().save(path)
+    sheet = annotate(tables.load(spark, data_dir, "reviews"), PipelineModel.load(path).stages)
+    verdict = sheet.layer("verdict")
+    sentiment = f"if(get({verdict.metadata['known']}, 0) > 0, {verdict.result}[0], NULL)"
+    return sheet.select("review_id", lemmas=sheet.layer("lemma").result, sentiment=sentiment)
+
+
+def held_out_translation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each held-out pair as its language's saved model translates it, with its matches and the language's BLEU."""
+    trainer = Trainer.for_folder(spark, data_dir)
+    table, usable = trainer.fit_translation(), f"{has_text('source_text')} AND {has_text('target_text')}"
+    held_out = trainer.table("parallel_texts").where(f"data_split = 'test' AND {usable}")
+
+    def translated(pairs: DataFrame, model: TranslationTable) -> DataFrame:
+        stages = [DocumentAssembler("source_text", "document"), Translator("document", "translation", model)]
+        return annotate(pairs, [*stages, Finisher("translation")]).to_frame()
+
+    def by_saved_model(lang: str) -> DataFrame:
+        model = trainer.keep(f"translation_en_{lang}", table.for_language(lang))
+        return translated(held_out.where(f"target_lang = {literal(lang)}"), model)
+
+    languages = collect_labels(held_out.selectExpr("target_lang AS label").distinct())
+    parts = side_by_side(spark, [partial(by_saved_model, row.label) for row in languages])
+    pairs = reduce(DataFrame.union, parts or [translated(held_out, table)])
+    scored = with_bleu(pairs, "translation", "target_text", "target_lang")
+    return scored.select("pair_id", "target_lang", "translation", "n_tokens", "n_target_tokens", "matches", "bleu")
+
+
 def word_translation_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The translation tables of all target languages, learned in one job and saved one by one."""
     trainer = Trainer.for_folder(spark, data_dir)

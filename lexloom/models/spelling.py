@@ -13,18 +13,20 @@ from lexloom.joins import Lookup
 from lexloom.models.store import Model
 from lexloom.storage import checkpoint
 
-# Anything longer is an identifier or a link rather than a word, and is left as written.
-MAX_WORD_CHARS = 64
-
+_KEY_CHARS = 32
 _IS_SINGLE_WORD = "NOT contains(key, ' ')"
 
 
 def is_word(token: str) -> str:
-    return rf"(length({token}) <= {MAX_WORD_CHARS} AND {token} RLIKE '\\p{{L}}' AND {token} NOT RLIKE '\\p{{N}}')"
+    return rf"({token} RLIKE '\\p{{L}}' AND {token} NOT RLIKE '\\p{{N}}')"
 
 
 def deletion_keys(word: str) -> str:
-    """The word and its forms without one character. Words that are one edit apart share a key."""
+    """The word's start, and its forms without one character.
+
+    Words of any length that are one edit apart share such a key, wherever in them the edit lies.
+    """
+    word = f"left({word}, {_KEY_CHARS})"
     shortened = f"transform(sequence(1, length({word})), _at -> overlay({word} PLACING '' FROM _at FOR 1))"
     return f"array_distinct(array_append({shortened}, {word}))"
 
@@ -42,8 +44,7 @@ class SpellingModel(Model):
     """Counts over lower-cased tokens, for a noisy-channel corrector (Kernighan et al., 1990).
 
     ``counts`` has (key, n) for the words of proofread text, for adjacent pairs of them and for the
-    corrections that proofreaders made. ``similar`` has the ``words`` behind each deletion ``key``;
-    they differ from the key by one character, so the alphabet bounds their number.
+    corrections that proofreaders made. ``similar`` has the ``words`` behind each deletion ``key``.
     """
 
     counts: DataFrame

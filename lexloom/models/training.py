@@ -1,7 +1,7 @@
-"""Learning the models that the presets name from the tables of a data folder, and saving them."""
+"""Learning the models that stage lists name from the tables of a data folder, and saving them."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
 
@@ -10,17 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from lexloom import tables
 from lexloom.concurrency import side_by_side
 from lexloom.functions.sql import literal
-from lexloom.models.classifiers import BagOfWords, TokenLabels
+from lexloom.models.answers import AnswerSpans
+from lexloom.models.classifiers import BagOfWords, LanguageProfiles, TokenLabels
 from lexloom.models.embeddings import WordVectors
-from lexloom.models.labels import fully_tagged
-from lexloom.models.linear import LinearClassifier, fit_document_classifier, fit_token_tagger
+from lexloom.models.labels import NoExamples, fully_tagged
+from lexloom.models.linear import MAX_PASSES, LinearClassifier, fit_document_classifier, fit_token_tagger
 from lexloom.models.ngrams import NgramModel
-from lexloom.models.store import M, ModelStore
+from lexloom.models.spelling import SpellingModel
+from lexloom.models.store import MULTILINGUAL, M, Model, ModelStore, UnknownModel
 from lexloom.models.translation import TranslationTable
-from lexloom.operators.base import annotate
-from lexloom.operators.documents import DocumentAssembler
+from lexloom.operators import classifiers
+from lexloom.operators.answering import QuestionAnswerer
+from lexloom.operators.base import annotate, as_list
+from lexloom.operators.documents import DocumentAssembler, MultiDocumentAssembler
 from lexloom.operators.embeddings import ContextualEmbeddings, SentenceEmbeddings, WordEmbeddings
+from lexloom.operators.spelling import SpellChecker
 from lexloom.operators.tokens import tokenized
+from lexloom.plans.stage_lists import Catalogue, DeclaredStage, StageList
 
 STATIC_VECTORS = "static_32"
 CONTEXTUAL_SPACE = "contextual_32"
@@ -30,33 +36,75 @@ CONTEXTUAL_SPACE = "contextual_32"
 class Trainer:
     """Each method learns one model, saves it in ``store`` and returns it as loaded from there.
 
-    Labels are only ever taken from rows whose ``data_split`` is 'train'.
+    Labels are only ever taken from rows whose ``data_split`` is 'train'. A tagger that has not
+    converged within ``max_passes`` is an error.
     """
 
     data_dir: str
     store: ModelStore
+    translation_iterations: int = 5
+    max_passes: int = MAX_PASSES
+    vectors_name: str = STATIC_VECTORS
+    contextual_space: str = CONTEXTUAL_SPACE
 
     @classmethod
     def for_folder(cls, spark: SparkSession, data_dir: str) -> Self:
         """A trainer with a new store of its own."""
         return cls(data_dir, tables.open_store(spark, data_dir))
 
-    def learn(self, names: Iterable[str]) -> list[str]:
-        """Learns those of the named models that the trainer knows how to learn, and returns their names."""
-        recipes = {
-            "translation_en_es": partial(self.translation, "es"),
-            "translation_en_fr": partial(self.translation, "fr"),
-            "review_sentiment": self.review_sentiment,
-            "identity_classes": self.identity_classes,
-            "static_tagger": self.static_tagger,
-            "contextual_tagger": self.contextual_tagger,
-            "fine_labels": self.fine_labels,
-            "reviews": self.review_language,
-            "statements": self.statement_language,
+    def learn(self, catalogue: Catalogue, model_keys: Iterable[str] = (), again: bool = False) -> list[str]:
+        """Learns the models that the catalogue's stage lists, or those with these keys, need; returns their names.
+
+        A model is saved under the name and language that its stage asks for. One that the store holds already
+        stays, unless ``again`` is set. If a model can be neither learned nor loaded, nothing is learned.
+        """
+        recipes = {}
+        for stage_list in (catalogue[key] for key in list(model_keys) or catalogue.declarations):
+            for stage in (stage for stage in stage_list.stages if stage.model_kind):
+                recipe, saved_as = self._recipe(stage, stage_list), (stage.model_name, stage.params["lang"])
+                can_load = self._can_load(stage)
+                if not (recipe or can_load):
+                    raise UnknownModel(f"The model {stage.model_name!r} can be neither learned nor loaded")
+                if recipe and (again or not can_load):
+                    recipes[saved_as] = partial(recipe, *saved_as)
+        side_by_side(self.store.spark, recipes.values())
+        return [name for name, _ in recipes]
+
+    def _can_load(self, stage: DeclaredStage) -> bool:
+        try:
+            stage.build(self.store)
+        except UnknownModel:
+            return False
+        return True
+
+    def _recipe(self, stage: DeclaredStage, stage_list: StageList) -> Callable[[str, str], Model] | None:
+        """The kind of a stage says what it learns from. For translation and generation, the model's name does.
+
+        A linear model is learned on the vectors of the stage that feeds it.
+        """
+        inputs = as_list(stage.params["input_cols"])
+        embedder = next(
+            (s for s in stage_list.stages if s.model_kind is WordVectors and s.params["output_col"] in inputs), stage
+        )
+        space = embedder.params.get("storage_ref", embedder.model_name)
+        linear = replace(self, vectors_name=embedder.model_name, contextual_space=space)
+        tagger = linear.contextual_tagger if embedder.kind is ContextualEmbeddings else linear.static_tagger
+        by_kind = {
+            classifiers.LanguageDetector: self.languages,
+            classifiers.SentimentClassifier: linear.review_sentiment,
+            classifiers.SequenceClassifier: self.identity_classes,
+            classifiers.NerTagger: tagger,
+            classifiers.TokenClassifier: self.fine_labels,
+            SpellChecker: self.spelling,
+            QuestionAnswerer: self.answers,
+        }
+        by_name = {
+            (TranslationTable, "translation_en_es"): partial(self.translation, "es"),
+            (TranslationTable, "translation_en_fr"): partial(self.translation, "fr"),
+            (NgramModel, "reviews"): self.review_language,
+            (NgramModel, "statements"): self.statement_language,
         }
-        wanted = [name for name in names if name in recipes]
-        side_by_side(self.store.spark, [recipes[name] for name in wanted])
-        return wanted
+        return by_kind.get(stage.kind) or by_name.get((stage.model_kind, stage.model_name))
 
     def table(self, name: str) -> DataFrame:
         return tables.load(self.store.spark, self.data_dir, name)
@@ -69,57 +117,78 @@ class Trainer:
         self.store.save(name, model, lang)
         return self.store.load(type(model), name, lang)
 
-    def fit_translation(self, target_lang: str) -> TranslationTable:
-        """English into ``target_lang``, not yet saved. With word order as a guide, three iterations settle it."""
-        pairs = self.train_rows("parallel_texts").where(f"target_lang = {literal(target_lang)}")
-        return TranslationTable.fit(
-            pairs, "source_text", "target_text", "target_lang", iterations=3, order_preference=4
-        )
-
-    def translation(self, target_lang: str) -> TranslationTable:
-        return self.keep(f"translation_en_{target_lang}", self.fit_translation(target_lang))
-
-    def review_sentiment(self) -> LinearClassifier:
+    def languages(self, name: str = "language_detector", lang: str = MULTILINGUAL) -> LanguageProfiles:
+        return self.keep(name, LanguageProfiles.fit(self.train_rows("reviews"), "content", "lang"), lang)
+
+    def spelling(self, name: str = "spell_checker", lang: str = "en") -> SpellingModel:
+        return self.keep(name, SpellingModel.fit(self.train_rows("statements"), "text", "proofread"), lang)
+
+    def answers(self, name: str = "question_answering", lang: str = "en") -> AnswerSpans:
+        """Where answers lie; without any marked answer, the rule of thumb."""
+        assembler = MultiDocumentAssembler(["question", "context"], ["asked", "given"])
+        try:
+            spans = AnswerSpans.fit(annotate(self.train_rows("qa_pairs"), [assembler]), "asked", "given", "marked_span")
+        except NoExamples:
+            spans = AnswerSpans.untrained(self.store.spark)
+        return self.keep(name, spans, lang)
+
+    def fit_translation(self, target_lang: str | None = None) -> TranslationTable:
+        """English into ``target_lang``, or into every language of the pairs, guided by word order; not yet saved."""
+        pairs = self.train_rows("parallel_texts")
+        if target_lang:
+            pairs = pairs.where(f"target_lang = {literal(target_lang)}")
+        columns = "source_text", "target_text", "target_lang"
+        return TranslationTable.fit(pairs, *columns, iterations=self.translation_iterations, order_preference=4)
+
+    def translation(self, target_lang: str, name: str | None = None, lang: str = "en") -> TranslationTable:
+        return self.keep(name or f"translation_en_{target_lang}", self.fit_translation(target_lang), lang)
+
+    def review_sentiment(self, name: str = "review_sentiment", lang: str = "en") -> LinearClassifier:
         """Polarity from the mean word vector of a text, learned from the distinct English reviews."""
         reviews = self.train_rows("reviews").where("lang = 'en' AND polarity IN ('positive', 'negative')")
-        vectors = self.store.load(WordVectors, STATIC_VECTORS)
-        stages = [DocumentAssembler("content", "document"), SentenceEmbeddings("document", "vector", vectors)]
+        stages = [DocumentAssembler("content", "document"), SentenceEmbeddings("document", "vector", self._vectors)]
         sheet = annotate(reviews, stages)
-        return self.keep("review_sentiment", fit_document_classifier(sheet, "vector", "polarity", id_col="review_id"))
+        return self.keep(name, fit_document_classifier(sheet, "vector", "polarity", id_col="review_id"), lang)
 
-    def identity_classes(self) -> BagOfWords:
-        return self.keep("identity_classes", BagOfWords.fit(self.train_rows("statements"), "text", "identity_class"))
+    def identity_classes(self, name: str = "identity_classes", lang: str = "en") -> BagOfWords:
+        return self.keep(name, BagOfWords.fit(self.train_rows("statements"), "text", "identity_class"), lang)
 
-    def static_tagger(self) -> LinearClassifier:
-        embeddings = WordEmbeddings("token", "vector", self.store.load(WordVectors, STATIC_VECTORS))
-        sheet = tokenized(self._tagged("entity_tags"), "text", embeddings)
-        return self.keep("static_tagger", fit_token_tagger(sheet, "vector", "entity_tags"))
+    def static_tagger(self, name: str = "static_tagger", lang: str = "en", **settings) -> LinearClassifier:
+        """``settings`` are those of ``fit_token_tagger``."""
+        sheet = tokenized(self._tagged("entity_tags"), "text", WordEmbeddings("token", "vector", self._vectors))
+        tagger = fit_token_tagger(sheet, "vector", "entity_tags", max_passes=self.max_passes, **settings)
+        return self.keep(name, tagger, lang)
 
-    def contextual_tagger(self, *also_tagged: str) -> LinearClassifier:
+    def contextual_tagger(
+        self, name: str = "contextual_tagger", lang: str = "en", also_tagged: Iterable[str] = ()
+    ) -> LinearClassifier:
         """``also_tagged`` names further tag columns that a row must have in full to be learned from."""
-        vectors = self.store.load(WordVectors, STATIC_VECTORS)
-        embeddings = ContextualEmbeddings("token", "vector", vectors, storage_ref=CONTEXTUAL_SPACE)
+        embeddings = ContextualEmbeddings("token", "vector", self._vectors, storage_ref=self.contextual_space)
         sheet = tokenized(self._tagged("entity_tags", *also_tagged), "text", embeddings, by_sentence=True)
-        return self.keep("contextual_tagger", fit_token_tagger(sheet, "vector", "entity_tags"))
+        return self.keep(name, fit_token_tagger(sheet, "vector", "entity_tags", max_passes=self.max_passes), lang)
 
-    def fine_labels(self, *also_tagged: str) -> TokenLabels:
+    def fine_labels(self, name: str = "fine_labels", lang: str = "en", also_tagged: Iterable[str] = ()) -> TokenLabels:
         sheet = tokenized(self._tagged("fine_tags", *also_tagged), "text")
-        return self.keep("fine_labels", TokenLabels.fit(sheet, "token", "fine_tags"))
+        return self.keep(name, TokenLabels.fit(sheet, "token", "fine_tags"), lang)
 
     def entity_cascade(self) -> None:
         """Both models of the cascade, from the same rows."""
-        recipes = [partial(self.contextual_tagger, "fine_tags"), partial(self.fine_labels, "entity_tags")]
-        side_by_side(self.store.spark, recipes)
+        recipes, both = [self.contextual_tagger, self.fine_labels], ["entity_tags", "fine_tags"]
+        side_by_side(self.store.spark, [partial(recipe, also_tagged=both) for recipe in recipes])
 
     def fit_review_language(self) -> NgramModel:
         """The language model of all English reviews, not yet saved. It uses no labels."""
         return NgramModel.fit(self.table("reviews").where("lang = 'en'"), "content")
 
-    def review_language(self) -> NgramModel:
-        return self.keep("reviews", self.fit_review_language())
+    def review_language(self, name: str = "reviews", lang: str = "en") -> NgramModel:
+        return self.keep(name, self.fit_review_language(), lang)
+
+    def statement_language(self, name: str = "statements", lang: str = "en") -> NgramModel:
+        return self.keep(name, NgramModel.fit(self.table("statements"), "text"), lang)
 
-    def statement_language(self) -> NgramModel:
-        return self.keep("statements", NgramModel.fit(self.table("statements"), "text"))
+    @property
+    def _vectors(self) -> WordVectors:
+        return self.store.load(WordVectors, self.vectors_name)
 
     def _tagged(self, *tag_cols: str) -> DataFrame:
         return fully_tagged(self.train_rows("tagged_texts"), *tag_cols)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from lexloom.annotations import CHUNK, TOKEN, Layer, Worksheet
 from lexloom.functions import arrays, text
 from lexloom.functions.sql import let
-from lexloom.models.answers import INSIDE, START, AnswerSpans, relevant_sentences
+from lexloom.models.answers import INSIDE, START, AnswerSpans, rated_sentences
 from lexloom.operators.base import Annotator
 from lexloom.operators.chunks import source_text
 from lexloom.operators.documents import split_documents
@@ -27,7 +27,7 @@ class QuestionAnswerer(Annotator):
     def build(self, sheet: Worksheet) -> Layer:
         if len(self.input_cols) != 2:
             raise ValueError("Question answering takes two inputs: the question and its context")
-        asked, sentences = relevant_sentences(sheet, *self.input_cols)
+        asked, sentences = rated_sentences(sheet, *self.input_cols)
         tokens = split_documents(sheet, sentences, text.TOKEN, TOKEN)
         scores = sheet.define(self.model.log_scores(sheet, self.model.features(asked, tokens))) + ".vector"
         span = sheet.define(self._span(scores, tokens))

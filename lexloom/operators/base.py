@@ -6,16 +6,19 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.ml import Transformer
+from pyspark.ml.util import MLReadable, MLWritable
 from pyspark.sql import DataFrame
 
 from lexloom.annotations import Layer, Worksheet
+from lexloom.operators.saving import StageReader, StageWriter
 
 
 @dataclass(eq=False)
-class Stage(Transformer):
+class Stage(Transformer, MLReadable, MLWritable):
     """A step that adds columns to a table and never adds or removes a row.
 
-    Column arguments take one name or a list of names.
+    Column arguments take one name or a list of names. ``save`` keeps a stage with its settings and
+    its model under one path, alone or as part of a ``pyspark.ml`` pipeline, and ``load`` needs only that.
     """
 
     input_cols: list[str]
@@ -36,6 +39,13 @@ class Stage(Transformer):
     def apply(self, sheet: Worksheet) -> None:
         """Adds the stage's columns to ``sheet``."""
 
+    def write(self) -> StageWriter:
+        return StageWriter(self)
+
+    @classmethod
+    def read(cls) -> StageReader:
+        return StageReader(cls)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return annotate(dataset, [self]).to_frame()
 

@@ -45,8 +45,7 @@ class LanguageDetector(Annotator):
 
     def build(self, sheet: Worksheet) -> Layer:
         documents = sheet.find(self.input_cols, DOCUMENT)
-        features = f"transform({documents.result}, document -> {self.model.features('document')})"
-        return labelled(sheet, documents, LANGUAGE, self.model.predict(sheet, features))
+        return labelled(sheet, documents, LANGUAGE, self.model.predict(sheet, documents.result))
 
 
 @dataclass(eq=False)
@@ -70,17 +69,13 @@ class SentimentClassifier(Annotator):
     def build(self, sheet: Worksheet) -> Layer:
         texts = sheet.find(self.input_cols, SENTENCE_EMBEDDINGS)
         self.model.check_space(texts)
-        classify = partial(_classify, **_coefficients(self.model))
+        classify = partial(_classify, model=self.model)
         return labelled(sheet, texts, CATEGORY, texts.embeddings.then(classify, vectors.PREDICTIONS))
 
 
-def _coefficients(model: LinearClassifier) -> dict:
-    return {"labels": model.labels, "weights": np.array(model.weights), "bias": np.array(model.bias)}
-
-
-def _classify(embeddings: pa.Array, *, labels: list[str], weights: np.ndarray, bias: np.ndarray) -> pa.Array:
-    matrix, known = vectors.from_embeddings(embeddings, weights.shape[1])
-    return vectors.to_predictions(vectors.linear_scores(matrix, weights, bias), labels, known, lengths(embeddings))
+def _classify(embeddings: pa.Array, *, model: LinearClassifier) -> pa.Array:
+    matrix, known = vectors.from_embeddings(embeddings, model.dimension)
+    return vectors.to_predictions(model.scores(matrix), model.labels, known, lengths(embeddings))
 
 
 @dataclass(eq=False)
@@ -96,34 +91,26 @@ class NerTagger(Annotator):
     def build(self, sheet: Worksheet) -> Layer:
         tokens = sheet.find(self.input_cols, WORD_EMBEDDINGS)
         self.model.check_space(tokens)
-        tag = partial(_tag, dimension=self.model.dimension, windowed=self.model.windowed, **_coefficients(self.model))
-        tags = sheet.define(tokens.embeddings.then(tag, "array<string>", tokens.segment))
+        tags = sheet.define(tokens.embeddings.then(partial(_tag, model=self.model), "array<string>", tokens.segment))
         return replace(tokens, kind=NAMED_ENTITY, result=tags, embeddings=None, storage_ref=None)
 
 
-def _tag(
-    embeddings: pa.Array,
-    segments: pa.Array,
-    *,
-    dimension: int,
-    windowed: bool,
-    labels: list[str],
-    weights: np.ndarray,
-    bias: np.ndarray,
-) -> pa.Array:
-    matrix, known = vectors.from_embeddings(embeddings, dimension)
+def _tag(embeddings: pa.Array, segments: pa.Array, *, model: LinearClassifier) -> pa.Array:
+    matrix, known = vectors.from_embeddings(embeddings, model.dimension)
     starts = run_starts(segments)
-    features = window_features(matrix, known, starts) if windowed else matrix
-    best = (features @ weights.T + bias).argmax(axis=1)
+    features = window_features(matrix, known, starts, model.flags_unknown) if model.windowed else matrix
+    best = model.scores(features).argmax(axis=1)
+    return group(valid_tags(model.labels, best, (known > 0) | model.windowed, starts), lengths(embeddings))
+
 
+def valid_tags(labels: list[str], best: np.ndarray, is_known: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The tags of tokens whose labels have the numbers ``best``. No entity reaches back over one of ``starts``."""
     label_types = [label[2:] if label[:2] in ("B-", "I-") else label for label in labels]
     types = ["O", *sorted(set(label_types) - {"O"})]
-    token_types = np.array([types.index(name) for name in label_types])[best]
-    if not windowed:
-        token_types[known == 0] = 0
+    token_types = np.array([types.index(name) for name in label_types])[best] * is_known
     opens = starts | np.char.startswith(labels, "B-")[best] | (token_types != np.roll(token_types, 1))
     tags = pa.array([name if name == "O" else prefix + name for name in types for prefix in ("I-", "B-")])
-    return group(tags.take(2 * token_types + opens), lengths(embeddings))
+    return tags.take(2 * token_types + opens)
 
 
 @dataclass(eq=False)
@@ -144,7 +131,7 @@ def score_vectors(df: DataFrame, vector_col: str, model: LinearClassifier, batch
     """
     if batch_size < 1:
         raise ValueError("The batch size must be positive")
-    vector, classify = quoted(vector_col), partial(_classify, **_coefficients(model))
+    vector, classify = quoted(vector_col), partial(_classify, model=model)
     usable = f"size({vector}) = {model.dimension} AND forall({vector}, v -> coalesce(abs(v) < double('inf'), false))"
     embeddings = f"if({usable}, array(named_struct('vector', {vector}, 'known', 1)), array())"
 

@@ -45,7 +45,8 @@ class ContextualEmbeddings(Annotator):
 
     It is the word's static vector plus a part of the vectors before and after it, each rotated by
     its own amount so that the two sides stay apart. An unknown word starts from the mean vector of
-    the words that end like it. The result is a vector space of its own, named ``storage_ref``.
+    the words that end like it. The result is a vector space of its own, named ``storage_ref``;
+    by default it takes the model's name.
     """
 
     model: WordVectors
@@ -58,7 +59,7 @@ class ContextualEmbeddings(Annotator):
         embeddings = self.model.by_word_or_ending.values(sheet, words).then(
             partial(_in_context, dimension=self.model.dimension), vectors.FLOAT_EMBEDDINGS, tokens.segment
         )
-        space = self.storage_ref or f"{self.model.storage_ref}_in_context"
+        space = self.storage_ref or self.model.storage_ref
         return replace(tokens, kind=WORD_EMBEDDINGS, embeddings=embeddings, storage_ref=space)
 
 

@@ -47,7 +47,8 @@ class SpellChecker(Annotator):
         keys = sheet.define(f"transform({unknown}, word -> {deletion_keys('word')})")
         similar = sheet.define(self.model.similar_words.values(sheet, f"flatten({keys})"))
         swapped = "overlay(word PLACING reverse(substring(word, k, 2)) FROM k)"
-        one_edit = f"levenshtein(word, other) = 1 OR exists(sequence(1, length(word)), k -> other = {swapped})"
+        one_edit = f"""CASE levenshtein(word, other, 2)
+            WHEN 1 THEN true WHEN 2 THEN exists(sequence(1, length(word)), k -> other = {swapped}) ELSE false END"""
         return sheet.define(f"""zip_with({unknown}, {arrays.regroup(similar, arrays.sizes(keys))}, (word, lists) ->
             filter(array_distinct(flatten(array_compact(lists))), other -> {one_edit}))""")
 

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from lexloom import storage
+from lexloom.concurrency import side_by_side
 from lexloom.models.training import Trainer
 from lexloom.operators.rows import pair_labels
 from lexloom.plans.stage_lists import Catalogue
@@ -63,7 +64,7 @@ def spanish_translations(spark: SparkSession, data_dir: str) -> DataFrame:
 def translations_with_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts of three tables in Spanish and with their sentiment, from one run with two branches."""
     trainer = Trainer.for_folder(spark, data_dir)
-    trainer.learn(["translation_en_es", "review_sentiment"])
+    trainer.learn(Catalogue.presets(), ["custom"])
     reviews = ("reviews", "review_id", "content", f"{_HELD_OUT} AND lang = 'en'")
     return _run_and_save(trainer, "custom", _texts(trainer, *_sentences_to_translate("es"), reviews)).drop("text")
 
@@ -114,6 +115,25 @@ def entity_token_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_labels(found, ["text_id"], "entity_tokens", "fine_labels")
 
 
+def results_of_trained_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review languages, corrected statements and answers, from a catalogue whose models are learned in one request."""
+    trainer = Trainer.for_folder(spark, data_dir)
+    catalogue = Catalogue({key: Catalogue.presets().declarations[key] for key in ("language", "spelling", "answers")})
+    trainer.learn(catalogue)
+    runs = [
+        (catalogue["language"].reading("content"), "reviews", "review_id", "language"),
+        (catalogue["spelling"], "statements", "statement_id", "corrected"),
+        (catalogue["answers"], "qa_pairs", "qa_id", "answer"),
+    ]
+    results = (
+        stage_list.run(trainer.table(name), trainer.store).selectExpr(
+            f"'{name}' AS origin", f"{key} AS source_id", f"nullif({output}, '') AS result"
+        )
+        for stage_list, name, key, output in runs
+    )
+    return reduce(DataFrame.union, results)
+
+
 def sampled_continuations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prompt continued with text drawn from the language model of the reviews."""
     trainer = Trainer.for_folder(spark, data_dir)
@@ -125,6 +145,6 @@ def sampled_continuations(spark: SparkSession, data_dir: str) -> DataFrame:
 def continuations_from_named_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prompt continued from the one of two saved language models that the preset names."""
     trainer = Trainer.for_folder(spark, data_dir)
-    trainer.learn(["reviews", "statements"])
+    side_by_side(spark, [trainer.review_language, trainer.statement_language])
     generated = _run_and_save(trainer, "generate_named", trainer.table("prompts"))
     return generated.selectExpr("prompt_id", "nullif(generation, '') AS generation")

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from lexloom.analytics.queries import review_sentiment_scores
 from lexloom.models import queries as models
 from lexloom.models.training import Trainer
 from lexloom.plans import preset_queries as presets
@@ -276,3 +277,76 @@ def test_every_preset_copes_with_a_partition_that_holds_no_text(spark, small_dir
 )
 def test_awkward_rows_are_all_kept(spark, awkward_dir, query, name):
     assert len(result_rows(query(spark, awkward_dir))) == len(table_rows(awkward_dir, name))
+
+
+def test_the_entity_tagger_reaches_the_minimum_of_its_loss(spark, small_dir):
+    found, vectors, x, tags = result_rows(models.learned_tagger_weights(spark, small_dir)), static_vectors(small_dir), [], []
+    for row in table_rows(small_dir, "tagged_texts"):
+        if row["data_split"] == "train" and plain.is_well_tagged(row, "entity_tags"):
+            padded = [vectors.get(word, np.zeros(32)) for word in ["", *plain.words(row["text"]), ""]]
+            x += [np.concatenate([*window, [1]]) for window in zip(padded, padded[1:], padded[2:])]
+            tags += row["entity_tags"]
+    assert {row["tag"]: row["n_tokens"] for row in found} == Counter(tags)
+    coefficients, ridge = np.array([[*row["weights"], row["bias"]] for row in found]), np.append(np.full(96, 5e-5), 0)
+    chances = np.exp(np.array(x) @ coefficients.T)
+    chances /= chances.sum(axis=1, keepdims=True)
+    is_own = np.array(tags)[:, None] == [row["tag"] for row in found]
+    assert found[0]["loss"] == pytest.approx((ridge * coefficients**2).sum() - np.log(chances[is_own]).mean())
+    assert np.abs((chances - is_own).T @ x / len(x) + 2 * ridge * coefficients).max() < 2e-5
+
+
+def test_translation_scores_equal_plain_bleu(spark, data_dir):
+    def sequences(words, n):
+        return Counter(zip(*(words[skip:] for skip in range(n))))
+
+    found = by_key(models.held_out_translation_scores(spark, data_dir), "pair_id")
+    pairs = [r for r in held_out(data_dir, "parallel_texts") if plain.tokens(r["source_text"]) and plain.tokens(r["target_text"])]
+    assert found.keys() == {pair["pair_id"] for pair in pairs}
+    for lang in ("es", "fr"):
+        rows = [found[pair["pair_id"]] | pair for pair in pairs if pair["target_lang"] == lang]
+        sides = [(plain.words(row["translation"]), plain.words(row["target_text"])) for row in rows]
+        matches = [[(sequences(own, n) & sequences(target, n)).total() for n in range(1, 5)] for own, target in sides]
+        assert [row["matches"] for row in rows] == matches
+        totals = [sum(sequences(own, n).total() for own, _ in sides) for n in range(1, 5)]
+        brevity = min(1, np.exp(1 - sum(len(target) for _, target in sides) / totals[0]))
+        bleu = brevity * (np.sum(matches, axis=0) / totals).prod() ** 0.25
+        assert all(row["bleu"] == pytest.approx(bleu) for row in rows)
+        assert mean(2 * row["matches"][0] / (row["n_tokens"] + row["n_target_tokens"]) for row in rows) >= 0.55
+
+
+def test_loaded_stages_give_the_plain_lemmas_and_sentiment(spark, awkward_dir):
+    english = [row for row in table_rows(awkward_dir, "lexicon") if row["lang"] == "en"]
+    stop_words = {row["form"] for row in english if row["entry_kind"] == "stop"}
+    pairs = [(row["form"].lower(), row["lemma"]) for row in english if row["entry_kind"] == "lemma" and row["lemma"]]
+    lemmas = dict(sorted(pairs, reverse=True))
+    sentiments = dict(review_sentiment_scores(spark, awkward_dir).select("review_id", "sentiment").collect())
+    expected = [
+        (
+            row["review_id"],
+            [lemmas.get(token.lower(), token) for token in plain.tokens(row["content"]) if token not in stop_words],
+            sentiments[row["review_id"]],
+        )
+        for row in table_rows(awkward_dir, "reviews")
+    ]
+    assert_same_rows(models.annotations_by_loaded_stages(spark, awkward_dir), expected)
+
+
+def test_a_catalogue_trained_in_one_request_is_right_on_held_out_rows(spark, data_dir):
+    rows = presets.results_of_trained_catalogue(spark, data_dir).collect()
+    found = {(origin, source_id): result for origin, source_id, result in rows}
+    reviews = [row for row in held_out(data_dir, "reviews") if row["lang"] and len(row["content"] or "") >= 40]
+    assert plain.mean_recall((row["lang"], found["reviews", row["review_id"]]) for row in reviews) >= 0.85
+
+    is_right = defaultdict(list)
+    for row in held_out(data_dir, "statements"):
+        typed, meant, result = *map(plain.tokens, (row["text"], row["proofread"])), found["statements", row["statement_id"]]
+        assert (result is None) == (not typed)
+        if typed and len(typed) == len(meant):
+            for token, wanted, corrected in zip(typed, meant, result.split(" "), strict=True):
+                is_right[token != wanted].append(corrected == wanted)
+    assert mean(is_right[True]) >= 0.6 and mean(is_right[False]) >= 0.97
+
+    needed = "question", "context", "marked_span"
+    asked = [row for row in held_out(data_dir, "qa_pairs") if all(plain.has_text(row[name]) for name in needed)]
+    answers = [(found["qa_pairs", row["qa_id"]], row["marked_span"]) for row in asked]
+    assert mean(plain.bag_f1(*map(plain.words, pair)) for pair in answers) >= 0.5

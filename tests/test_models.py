@@ -1,18 +1,21 @@
 """Model stages on small hand-made models and corpora."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.ml.linalg import DenseVector
 
 from lexloom import tables
 from lexloom.functions.batches import small_table
+from lexloom.models import logistic, translation
 from lexloom.models.answers import AnswerSpans
 from lexloom.models.classifiers import BagOfWords, LanguageProfiles, TokenLabels
 from lexloom.models.embeddings import WordVectors
 from lexloom.models.lexicon import StopWords
-from lexloom.models.linear import LinearClassifier, fit_document_classifier
+from lexloom.models.linear import LinearClassifier, fit_document_classifier, fit_token_tagger
 from lexloom.models.spelling import SpellingModel
 from lexloom.models.store import MULTILINGUAL, UnknownModel
 from lexloom.models.translation import TranslationTable
@@ -26,11 +29,11 @@ from lexloom.operators.classifiers import (
     TokenClassifier,
     score_vectors,
 )
-from lexloom.operators.documents import MultiDocumentAssembler
+from lexloom.operators.documents import DocumentAssembler, MultiDocumentAssembler
 from lexloom.operators.embeddings import ContextualEmbeddings, SentenceEmbeddings, WordEmbeddings
-from lexloom.operators.finishers import EmbeddingsFinisher
+from lexloom.operators.finishers import EmbeddingsFinisher, Finisher
 from lexloom.operators.spelling import SpellChecker
-from lexloom.operators.tokens import tokenized
+from lexloom.operators.tokens import Normalizer, StopWordsCleaner, Tokenizer, tokenized
 from lexloom.operators.translation import Translator
 from tests.frames import column, texts, word_vectors
 
@@ -105,6 +108,11 @@ def test_contextual_vectors_depend_on_the_sentence_and_on_nothing_else(spark, ei
     assert df.schema["c"].metadata["storageRef"] == "mixed"
 
 
+def test_contextual_vectors_take_the_name_of_their_model_by_default(spark):
+    df = run(spark, ["big"], ContextualEmbeddings("token", "c", word_vectors(spark, big=[1, 0, 0])))
+    assert df.schema["c"].metadata["storageRef"] == "plane"
+
+
 def test_case_sensitive_vectors_miss_other_spellings(spark):
     stage = ContextualEmbeddings("token", "c", word_vectors(spark, big=[1, 0, 0]), case_sensitive=True)
     assert column(run(spark, ["big", "BIG"], stage), "c.embeddings") == [[[1, 0, 0]], [[0, 0, 0]]]
@@ -144,6 +152,30 @@ def test_document_classifier_learns_separable_labels(spark, n_labels):
     assert column(run(spark, words, embedding, SentimentClassifier("s", "out", model)), "out[0].result") == words
 
 
+def wide_tagging_sheet(spark):
+    draw, tags = np.random.default_rng(0), {f"w{n}": ["O", "B-PER", "B-LOC"][n % 3] for n in range(30)}
+    embedding = WordEmbeddings("token", "w", word_vectors(spark, **{w: draw.normal(0, 0.1, 768).tolist() for w in tags}))
+    rows = [(n, " ".join(words), [*map(tags.get, words)]) for n, words in enumerate(draw.choice([*tags], (40, 6)))]
+    return tokenized(small_table(spark, rows, "id int, text string, tags array<string>").coalesce(1), "text", embedding)
+
+
+def test_a_tagger_converges_on_wide_vectors(spark):
+    sheet = wide_tagging_sheet(spark)
+    NerTagger("w", "out", fit_token_tagger(sheet, "w", "tags", penalty=0.001)).apply(sheet)
+    assert all(column(sheet.to_frame(), "out.result = tags"))
+
+
+def test_a_tagger_that_has_not_converged_is_an_error(spark):
+    with pytest.raises(logistic.NotConverged):
+        fit_token_tagger(wide_tagging_sheet(spark), "w", "tags", max_passes=2)
+
+
+@pytest.mark.parametrize("width", [100, 2308, 100_000])
+def test_a_task_result_grows_at_most_linearly_with_the_features(width):
+    n_blocks, block_width = logistic._block_shape(9, width)
+    assert n_blocks * (9 * block_width) ** 2 <= 2**21 + 81 * width
+
+
 def test_nothing_to_learn_from_is_an_error(spark):
     with pytest.raises(ValueError, match="no labelled examples"):
         BagOfWords.fit(labelled_texts(spark, [("text", None), (" ", "label")]), "text", "label")
@@ -182,6 +214,24 @@ def test_translation_keeps_capitals_punctuation_and_unknown_words(spark, either_
     assert column(df, "out.result") == [["El PERRO.", "Un gato Tom"], []]
 
 
+@pytest.mark.parametrize("by_position", [False, True])
+def test_a_long_sentence_pair_is_spread_over_tasks(spark, by_position):
+    side = " ".join(f"w{n % 1000}" for n in range(2000))
+    corpus = small_table(spark, [(side, side, "es")], "source string, target string, lang string")
+    pieces = translation._pieces(corpus, "source", "target", "lang", by_position)
+    work = pieces.selectExpr("spark_partition_id() AS task", "size(sources) * size(targets) AS n").groupBy("task").sum("n")
+    n_links = [n for _, n in work.collect()]
+    assert sum(n_links) == (2000 if by_position else 1000) ** 2 and max(n_links) < sum(n_links) / 3
+
+
+def test_words_of_any_length_are_corrected(spark):
+    word = "donaudampfschiff" * 8
+    corpus = small_table(spark, [(word, word)] * 5, "text string, proofread string")
+    checker = SpellChecker("token", "out", SpellingModel.fit(corpus, "text", "proofread"))
+    typos = [word[1:], word[:31] + "x" + word[31:], word[:100] + "x" + word[101:], word[:31] + "df" + word[33:]]
+    assert column(run(spark, [*typos, word + "xx"], checker), "out[0].result") == [word] * 4 + [word + "xx"]
+
+
 def test_spelling_uses_the_neighbours_and_keeps_case(spark, either_way):
     # The misspellings are made up for the test.
     proofread = ["i ride the horse", "i paint the house"] * 10 + ["the horse runs", "the house stands"] * 10
@@ -211,6 +261,30 @@ def test_an_answer_is_found_at_the_end_of_a_long_context(spark, either_way):
     assert found == [[("La  Paz", context.index("La  Paz"))], [], [], [("x", 0)]]
 
 
+def test_an_answer_outside_the_best_matching_sentence_is_learned_from(spark):
+    row = "Where was Ann born?", "Ann was born where she lives. That is Oslo.", "Oslo"
+    df = small_table(spark, [row], "q string, c string, marked string")
+    model = AnswerSpans.fit(annotate(df, [MultiDocumentAssembler(["q", "c"], ["a", "b"])]), "a", "b", "marked")
+    assert "start" in model.labels
+
+
+def test_a_saved_pipeline_gives_the_same_rows_and_a_stage_can_be_wired_anew(spark, tmp_path):
+    cleaner = StopWordsCleaner("form", "kept", StopWords.of(spark, ["The"]), case_sensitive=True)
+    normalizer = Normalizer("token", "form", lowercase=False, cleanup_patterns=[r"\d"])
+    start = [DocumentAssembler("text", "document"), Tokenizer("document", "token")]
+    pipeline = Pipeline(stages=[*start, normalizer, cleaner, Finisher("kept", separator="+")])
+    df, path = texts(spark, ["The the Lamp2 7", None]), str(tmp_path / "pipeline")
+    Pipeline(stages=start).save(path)
+    pipeline.write().overwrite().save(path)
+    assert [column(p.fit(df).transform(df), "kept") for p in (pipeline, Pipeline.load(path))] == [["the+Lamp", ""]] * 2
+
+    cleaner.save(str(tmp_path / "stage"))
+    rewired = replace(StopWordsCleaner.load(str(tmp_path / "stage")), input_cols="token", output_col="other")
+    assert column(run(spark, ["The the"], rewired), "other.result") == [["the"]]
+    with pytest.raises(FileNotFoundError, match="no saved stage"):
+        StopWordsCleaner.load(str(tmp_path))
+
+
 def test_questions_can_be_answered_without_any_marked_answer(spark, store):
     df = small_table(
         spark, [(0, "Who founded Acme?", "It is 1990. Acme was founded by Ann Lee.")], "id int, q string, c string"

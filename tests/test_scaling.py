@@ -1,6 +1,7 @@
 """The joins and aggregates that have to stay correct, and spread out, when tables grow or skew."""
 
 import random
+from pathlib import Path
 from statistics import median
 from types import SimpleNamespace
 
@@ -12,10 +13,15 @@ from hypothesis import strategies as st
 
 from lexloom import storage
 from lexloom.aggregates import exact_median, sum_over_batches, top_per_group
+from lexloom.analytics.queries import sentiment_by_entity
 from lexloom.functions.batches import search_sorted, small_table
 from lexloom.joins import BROADCAST_SETTING, fits_broadcast, salted_join
+from lexloom.models.classifiers import LanguageProfiles
+from lexloom.operators.classifiers import LanguageDetector
+from lexloom.operators.embeddings import WordEmbeddings
+from lexloom.operators.tokens import tokenized
 from tests.compare import assert_same_rows
-from tests.frames import physical_plan
+from tests.frames import physical_plan, word_vectors
 
 
 def test_a_table_is_measured_in_bytes_and_not_in_rows(spark, forbid_broadcast):
@@ -36,10 +42,45 @@ def test_binary_search_finds_what_a_list_finds(known, wanted):
 
 def test_a_salted_join_spreads_a_hot_key_and_equals_a_plain_join(spark):
     rows = spark.range(6000).selectExpr("id", "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 7 > 0 THEN id % 50 END AS key")
-    table = spark.range(40).selectExpr("id AS key", "id * 10 AS value")
+    # Large enough that Spark does not broadcast it of its own accord.
+    table = spark.range(-2_000_000, 40).selectExpr("id AS key", "id * 10 AS value")
     joined = salted_join(rows, table, ["key"], ["id"])
     assert_same_rows(joined, map(tuple, rows.join(table, "key", "left").select("id", "key", "value").collect()))
     assert "hashpartitioning(key" in physical_plan(joined) and "_salt" in physical_plan(joined)
+    assert len({task for key, task in joined.selectExpr("key", "spark_partition_id()").collect() if key == 0}) > 2
+
+
+def test_even_keys_are_not_salted(spark):
+    rows = spark.range(6000).selectExpr("id", "id % 500 AS key")
+    assert "_salt" not in physical_plan(salted_join(rows, spark.range(40).toDF("key"), ["key"], ["id"]))
+
+
+def test_a_joined_lookup_stores_nothing_but_its_distinct_keys(spark, forbid_broadcast):
+    forbid_broadcast()
+    df = spark.range(50).selectExpr("id", "concat('up ', id % 2) AS text")
+    sheet = tokenized(df, "text", WordEmbeddings("token", "vector", word_vectors(spark, up=[1])))
+    stored = spark.read.parquet(*sheet.df.inputFiles())
+    assert [kind for _, kind in stored.dtypes] == ["binary", "array<string>"] and stored.count() == 2
+
+
+def test_entity_sentiment_tokenises_once_and_calls_python_once(spark, small_dir):
+    plan = physical_plan(sentiment_by_entity(spark, small_dir))
+    assert (plan.count("regexp_extract_all"), plan.count("EvalPython")) == (1, 1)
+
+
+def test_language_detection_sends_whole_texts_to_python(spark):
+    df = spark.range(2).selectExpr("concat('text ', id) AS text", "string(id) AS lang")
+    sheet = tokenized(df, "text", LanguageDetector("document", "out", LanguageProfiles.fit(df, "text", "lang")))
+    assert "regexp_extract_all" not in physical_plan(sheet.select(out=sheet.layer("out").result))
+
+
+def test_the_tables_of_steps_are_removed_and_the_session_is_left_as_it_was(spark):
+    settings = spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+    with storage.steps(spark) as store:
+        files = [Path(file.removeprefix("file:")) for file in store(spark.range(5)).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == settings
 
 
 def test_top_rows_are_cut_before_the_shuffle(spark):
