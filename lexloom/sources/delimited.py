@@ -8,6 +8,7 @@ records that reach across splits are stitched together apart, and Spark's CSV pa
 
 import itertools
 import re
+import sys
 from collections.abc import Callable, Collection, Iterable, Iterator
 from operator import itemgetter
 
@@ -34,33 +35,37 @@ _RECORDS = "file bigint, is_header boolean, record string"
 _FRAGMENTS = "file bigint, first_split bigint, split bigint, is_header boolean, fragment string"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The text source for a file or folder, with carriage returns left in the lines."""
-    return spark.read.text(storage.as_pattern(path), lineSep="\n")
+def records(
+    spark: SparkSession,
+    path: str,
+    separators: Collection[str],
+    file: str = "xxhash64(_metadata.file_path)",
+    separator: str = "NULL",
+    is_wanted: str = "true",
+) -> DataFrame:
+    """(file, is_header, record) for the non-empty records of a file or folder, without their line ends.
 
-
-def records(lines: DataFrame, separators: Collection[str], file: str = "xxhash64(_metadata.file_path)") -> DataFrame:
-    """(file, is_header, record) for the non-empty records of ``read_lines``, without their line ends.
-
-    ``lines`` must not have been shuffled. ``file`` is the SQL for a number that tells its files apart. With several
-    ``separators``, each file is tried with the one that its line's column ``separator`` names.
+    The other arguments are SQL over a file's ``_metadata``: a number that tells it apart, which of several
+    ``separators`` it has, and whether to read it.
     """
 
     def ends_inside(pattern: str) -> str:
         return by_separator(separators, lambda sep: f"value RLIKE {literal(pattern.replace('SEP', sep))}")
 
+    split_bytes = _even_split_bytes(spark, path)
+    lines = _lines(spark, path, split_bytes).where(is_wanted)
+    lines = lines.selectExpr("value", "_metadata", f"{file} AS file", f"{separator} AS separator")
     marked = lines.selectExpr(
-        f"{file} AS file",
+        "file",
         "_metadata.file_block_start AS split",
         f"""contains(value, '"') AND {ends_inside(_OPENS)} AS opens""",
         f"""NOT contains(value, '"') OR {ends_inside(_STAYS_OPEN)} AS stays_open""",
         "value",
         "_metadata.file_size AS file_size",
     )
-    settings = lines.sparkSession._jsparkSession.sessionState().conf()
-    may_be_split = marked.where(f"file_size > {min(settings.filesOpenCostInBytes(), settings.filesMaxPartitionBytes())}")
+    may_be_split = marked.where(f"file_size > {split_bytes}")
     continued = _continued_records(may_be_split)
-    shared = lines.sparkSession.sparkContext.broadcast(continued)
+    shared = spark.sparkContext.broadcast(continued)
 
     def only(kind: str):
         return lambda batches: (batch for batch in _join_lines(batches, shared.value) if kind in batch.column_names)
@@ -79,9 +84,19 @@ def fields(record: str, separator: str, n_fields: int) -> str:
     return f"""from_csv({record}, '{schema}', map('sep', {literal(separator.replace("\\", "\\\\"))}, 'escape', '"'))"""
 
 
-def count_fields(header: str, separator: str) -> int:
-    """The number of fields in one record."""
-    return re.sub(rf'(?:\A|(?<={re.escape(separator)}))"{_QUOTED}"', "", header).count(separator) + 1
+def header(spark: SparkSession, path: str, separator: str) -> list[str | None]:
+    """The fields of the first record of a file, or of one of a folder's files; none if there is no record."""
+    lines = _lines(spark, path, split_bytes=sys.maxsize)
+    field = re.compile(rf'(?:"{_QUOTED}"?)?(?:(?!{re.escape(separator)})[^\n])*+')
+    for n_lines in (16**power for power in itertools.count(1)):
+        head = lines.take(n_lines)
+        text = "\n".join(line for (line,) in head).lstrip("\r\n")
+        end, n_fields = field.match(text).end(), 1
+        while text.startswith(separator, end):
+            end, n_fields = field.match(text, end + len(separator)).end(), n_fields + 1
+        if end < len(text) or len(head) < n_lines:
+            record = literal(text[:end].removesuffix("\r"))
+            return list(spark.sql(f"SELECT {fields(record, separator, n_fields)}").first()[0]) if text else []
 
 
 def by_separator(separators: Collection[str], sql_for: Callable[[str], str]) -> str:
@@ -91,6 +106,28 @@ def by_separator(separators: Collection[str], sql_for: Callable[[str], str]) ->
     return f"CASE separator {cases}ELSE {sql_for(last)} END" if others else sql_for(last)
 
 
+def _even_split_bytes(spark: SparkSession, path: str) -> int:
+    """The split size that Spark would choose now, by the session's settings and its number of cores."""
+    settings = spark._jsparkSession.sessionState().conf()
+    work = storage.total_size(spark, path) + storage.count_files(spark, path) * settings.filesOpenCostInBytes()
+    per_core = max(work // spark.sparkContext.defaultParallelism, settings.filesOpenCostInBytes())
+    return min(per_core, settings.filesMaxPartitionBytes())
+
+
+def _lines(spark: SparkSession, path: str, split_bytes: int) -> DataFrame:
+    """The lines with their carriage returns, in splits of this size.
+
+    Spark sizes splits anew for every scan, by the executors that it has just then. All passes over the lines have to
+    see the same splits, so the source belongs to a copy of the session in which that size is fixed.
+    """
+    pinned = spark._jsparkSession.cloneSession()
+    pinned.conf().set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    pinned.conf().set("spark.sql.files.minPartitionNum", "1")
+    source = pinned.read().option("lineSep", "\n").text(storage.as_pattern(path)).logicalPlan()
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, source), spark)
+
+
 def _splits(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], Iterator[pa.RecordBatch]]]:
     """((file, split), its lines) for each split that a task reads."""
 

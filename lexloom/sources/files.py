@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, MapType, StructField, StructType, UserDefinedType
 
 from lexloom import storage
-from lexloom.functions.batches import small_table
 from lexloom.functions.sql import quoted
 from lexloom.sources import delimited, records
 from lexloom.sources.workbooks import read_workbooks, write_workbooks
@@ -98,19 +97,11 @@ def read_as_stored(
 def _read_delimited(spark: SparkSession, path: str, delimiter: str, schema: StructType | str | None) -> DataFrame:
     """The fields as strings, named by ``schema`` or else by the header."""
     delimiter = delimiter.replace(r"\t", "\t")
-    found = delimited.records(delimited.read_lines(spark, path), [delimiter])
-
-    def split(rows: DataFrame, n_fields: int) -> DataFrame:
-        return rows.selectExpr(f"inline(array({delimited.fields('record', delimiter, n_fields)}))")
-
-    if schema is not None:
-        names = records.as_struct(schema).names
-    elif header := found.where("is_header").select("record").first():
-        one_row = small_table(spark, [header], "record string")
-        names = _distinct_names(split(one_row, delimited.count_fields(header.record, delimiter)).first())
-    else:
-        return found.select()
-    return split(found.where("NOT is_header"), len(names)).toDF(*names)
+    names = records.as_struct(schema).names if schema else _distinct_names(delimited.header(spark, path, delimiter))
+    rows = delimited.records(spark, path, [delimiter]).where("NOT is_header")
+    if not names:
+        return rows.select()
+    return rows.selectExpr(f"inline(array({delimited.fields('record', delimiter, len(names))}))").toDF(*names)
 
 
 def _distinct_names(header: Sequence[str | None]) -> list[str]:

@@ -157,9 +157,8 @@ class Inbox:
             f"WHEN file IN ({', '.join(f'{number}L' for number in numbers)}) THEN {literal(separator)}"
             for separator, numbers in by_separator.items()
         )
-        lines = delimited.read_lines(self._spark, self.folder).where(self._is_of(formats))
-        lines = lines.selectExpr("value", "_metadata", f"xxhash64({_FILE_NAME}) AS file")
-        records = delimited.records(lines.selectExpr("*", f"CASE {cases} END AS separator"), by_separator, "file")
+        number, separator = f"xxhash64({_FILE_NAME})", f"CASE {cases} END"
+        records = delimited.records(self._spark, self.folder, by_separator, number, separator, self._is_of(formats))
 
         headers = storage.stored(records.where("is_header").selectExpr("file", "record AS header").join(files, "file"))
         width = 1 + (headers.selectExpr("max(length(header) - length(replace(header, separator)))").first()[0] or 0)

@@ -76,6 +76,14 @@ def test_a_file_gives_the_same_rows_however_it_is_split(spark, tmp_path, split_f
     assert_same_rows(df, [tuple(cell or None for cell in row) for row in rows])
 
 
+def test_splits_stay_put_when_the_session_changes_before_the_rows_are_read(spark, tmp_path, split_files_at):
+    (tmp_path / "t.csv").write_text("text\n" + '"a\nb\nc"\n' * 40)
+    split_files_at(50)
+    df = read_table(spark, str(tmp_path / "t.csv"), schema="text string")
+    split_files_at(67)
+    assert_same_rows(df, [("a\nb\nc",)] * 40)
+
+
 def test_records_of_white_space_survive_splitting(spark, tmp_path, split_files_at):
     (tmp_path / "t.csv").write_text("text\na\n \n\t\nb\n")
     split_files_at(4)
