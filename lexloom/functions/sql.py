@@ -4,6 +4,9 @@ The array expressions of this library nest several lambdas. As SQL they read bet
 ``Column`` objects, and reach the JVM in one call instead of hundreds.
 """
 
+import json
+from collections.abc import Iterable, Sequence
+
 
 def literal(value: str) -> str:
     """A string literal that stands for exactly ``value``."""
@@ -12,6 +15,13 @@ def literal(value: str) -> str:
     return "'" + escaped.replace("${", "$\\u007B") + "'"
 
 
+def table_of(rows: Iterable[Sequence], **types: str) -> str:
+    """A query that gives a few ``rows`` of numbers, strings and lists, with columns of these names and types."""
+    records = json.dumps([dict(zip(types, row)) for row in rows])
+    columns = ", ".join(f"{name}: {sql_type}" for name, sql_type in types.items())
+    return f"SELECT inline(from_json({literal(records)}, 'array<struct<{columns}>>'))"
+
+
 def quoted(name: str) -> str:
     """An identifier for the column ``name``, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"

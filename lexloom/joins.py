@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, FloatType, IntegerType, StringType, StructType
 
 from lexloom.annotations import Worksheet
-from lexloom.functions.batches import BatchCall, group, lengths, search_sorted, small_table
-from lexloom.functions.sql import quoted
+from lexloom.functions.batches import BatchCall, group, lengths, search_sorted
+from lexloom.functions.sql import quoted, table_of
 
 BROADCAST_SETTING = "spark.lexloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 256 << 20
@@ -85,7 +85,7 @@ def salted_join(
     """
     keys, key_hash = list(on), f"xxhash64({', '.join(on)})"
     if hot := hot_keys(rows.selectExpr(*on, "1 AS count") if counts is None else counts, key_hash):
-        salts = F.broadcast(small_table(rows.sparkSession, hot, "_key_hash bigint, _n_salts bigint"))
+        salts = F.broadcast(rows.sparkSession.sql(table_of(hot, _key_hash="bigint", _n_salts="bigint")))
 
         def salted(df: DataFrame, salt: str) -> DataFrame:
             marked = df.join(salts, F.expr(f"{key_hash} = _key_hash"), "left")
