@@ -83,15 +83,17 @@ def _verdicts(corpus: Corpus, fan_in: int, compare_texts: bool) -> DataFrame:
 
 def _merge_tree(digests: DataFrame, fan_in: int) -> DataFrame:
     """(digest, witness, keeper, count) for each distinct text."""
-    n_slices = max(4 * shuffle_partitions(digests), math.ceil(digests.count() / _ENTRIES_PER_RUN))
+    sizes = "count(*)", "coalesce(max(node), 0) + 1"
+    n_rows, n_nodes = digests.select(F.spark_partition_id().alias("node")).selectExpr(*sizes).first()
+    n_slices = max(4 * shuffle_partitions(digests), math.ceil(n_rows / _ENTRIES_PER_RUN))
+    # A second scan has more partitions if executors have joined since the first; these then share a leaf.
     runs = (
-        digests.withColumn("node", F.spark_partition_id())
+        digests.withColumn("node", F.spark_partition_id() % n_nodes)
         .groupBy("node", *_CONTENT)
         .agg(F.expr("min(own) AS keeper"), F.expr("count(*) AS count"))
         .groupBy(F.expr(f"pmod(xxhash64(digest), {n_slices}) AS slice"), "node")
         .agg(F.expr("sort_array(collect_list(struct(digest, witness, keeper, count))) AS run"))
     )
-    n_nodes = digests.rdd.getNumPartitions()
     while n_nodes > 1:
         runs, n_nodes = _merge_round(runs, fan_in), math.ceil(n_nodes / fan_in)
     return runs.selectExpr("inline_outer(run)")
