@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexloom import storage
-from lexloom.functions.batches import small_table
-from lexloom.functions.sql import let, literal
+from lexloom.functions.sql import let, literal, table_of
 from lexloom.joins import join_for
 from lexloom.llm.corpus import Corpus
 
@@ -154,8 +153,8 @@ def _containment_join(blocks: DataFrame, templates: Sequence[tuple[str, list[str
         needed = max(1, math.ceil(round(threshold * len(tokens), 9)))
         prefix = tokens[: len(tokens) - needed + 1]
         prefixes += [(token, number, label, tokens, needed) for token in prefix]
-    index = small_table(
-        blocks.sparkSession, prefixes, "token bigint, template int, label string, wanted array<bigint>, needed int"
+    index = blocks.sparkSession.sql(
+        table_of(prefixes, token="bigint", template="int", label="string", wanted="array<bigint>", needed="int")
     )
     least_needed = min(needed for *_, needed in prefixes)
 
