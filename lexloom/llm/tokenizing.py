@@ -78,7 +78,7 @@ def _distinct_chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, list[int]]:
 def _is_plain_byte_level(settings: dict) -> bool:
     splitter = settings["pre_tokenizer"] or {}
     return (
-        (splitter.get("type"), splitter.get("add_prefix_space"), splitter.get("use_regex")) == ("ByteLevel", False, True)
+        splitter.items() >= {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items()
         and settings["normalizer"] is None
         and not any(settings["model"].get(affix) for affix in ("continuing_subword_prefix", "end_of_word_suffix"))
         and all(token["special"] for token in settings["added_tokens"])

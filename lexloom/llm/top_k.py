@@ -152,8 +152,9 @@ def _exact_types(score_limit: int, n_ids: int) -> tuple[type, type]:
 
 
 def _vectors(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+    columns = f"CAST({quoted(id_col)} AS BIGINT) AS id", f"CAST({quoted(vector_col)} AS ARRAY<BIGINT>) AS vector"
     return storage.stored(
-        df.selectExpr(f"CAST({quoted(id_col)} AS BIGINT) AS id", f"CAST({quoted(vector_col)} AS ARRAY<BIGINT>) AS vector")
+        df.selectExpr(*columns)
         .where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
         .groupBy("id")
         .agg(F.expr("min(vector) AS vector"))

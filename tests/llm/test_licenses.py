@@ -28,7 +28,8 @@ def plain_base(doc_id: int | None, text: str | None) -> tuple:
 
 
 def test_phrases_are_found_wherever_their_words_stand_in_a_row(spark):
-    texts = ["CC BY", "cc. By cc-by_cc", "All\n\nrights. RESERVED! general public", "écc by, cc byé", "acc by cc  by cc"]
+    texts = ["CC BY", "cc. By cc-by_cc", "All\n\nrights. RESERVED! general public", "écc by, cc byé"]
+    texts += ["acc by cc  by cc"]
     rows = list(enumerate(texts)) + odd_rows() + [(9, f"{prose(9, 30_000)} General Public License")]
     found = scan_licenses(with_clashing_columns(documents(spark, rows)))
     assert_same_rows(found.select(BASE_COLUMNS), [plain_base(*row) for row in rows])

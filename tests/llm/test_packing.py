@@ -39,7 +39,7 @@ def encoders(request):
     return Encoder(vocabulary(request.param)), whole_text_encoder(vocabulary(request.param))
 
 
-FRAGMENTS = [" ", " ", "  ", "\n", "\t", "\xa0", " ", "\x85", "\x1c", "a", "the", "'s", "'", "1", "é", "😀", "!", "\0"]
+FRAGMENTS = [*"  \n\t\xa0\u2003\x85\x1c\0a'1é😀!", "  ", "the", "'s"]
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -81,7 +81,8 @@ def test_documents_come_back_whole_from_their_sequences(spark, plain_ids, pool_w
     for row in sequences:
         ids = np.frombuffer(row.ids, "<u4").tolist()
         assert len(ids) == row.padded_length == (row.n_tokens if row.n_tokens.bit_count() == 1 else 200)
-        assert [0, *itertools.accumulate(p.length for p in row.pieces)] == [*(p.offset for p in row.pieces), row.n_tokens]
+        ends = itertools.accumulate(p.length for p in row.pieces)
+        assert [0, *ends] == [*(p.offset for p in row.pieces), row.n_tokens]
         for p in row.pieces:
             pieces[p.doc_id, p.doc_tokens, p.row_id] += enumerate(ids[p.offset : p.offset + p.length], p.start)
     rebuilt = Counter((doc_id, n, tuple(sorted(ids))) for (doc_id, n, _), ids in pieces.items())

@@ -92,7 +92,8 @@ def test_exact_and_edited_passages_go_and_short_ones_stay(spark):
     rows = {row.doc_id: row for row in PassageDeduplicator().deduplicate(docs).collect()}
     assert_deduplicated(texts, list(rows.values()))
     assert rows[2].text == "Kept  start.\nKept\tend. "
-    expected = [(2, 2, 52, 1, 30, 1.0), (3, 10, 129, 1, 30, 1 - 5 / 119), (6, 0, 60, 1, 30, 1.0), (6, 100, 160, 1, 90, 1.0)]
+    expected = [(2, 2, 52, 1, 30, 1.0), (3, 10, 129, 1, 30, 1 - 5 / 119)]
+    expected += [(6, 0, 60, 1, 30, 1.0), (6, 100, 160, 1, 90, 1.0)]
     assert_same_rows(PassageDeduplicator().passages(docs), expected)
 
 

@@ -55,7 +55,8 @@ def test_updates_follow_the_published_rule():
 def test_shards_learn_what_only_word_pairs_show_however_the_table_is_partitioned(spark, monkeypatch):
     monkeypatch.setattr(quality, "_EXAMPLES_PER_SHARD", 100)
     labels = {n: random.Random(n).randrange(2) for n in range(500)}
-    rows = [(n, f"{prose(n, 4)} {['sense makes', 'makes sense'][label]} {prose(-n - 999, 4)}") for n, label in labels.items()]
+    pairs = ["sense makes", "makes sense"]
+    rows = [(n, f"{prose(n, 4)} {pairs[label]} {prose(-n - 999, 4)}") for n, label in labels.items()]
     known = small_table(spark, list(labels.items())[:400], LABELS)
     model = QualityClassifier.fit(documents(spark, rows, 2), known)
     assert np.array_equal(model.weights, QualityClassifier.fit(documents(spark, rows, 5), known).weights)

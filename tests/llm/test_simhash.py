@@ -31,7 +31,7 @@ def close_pairs(fingerprints, max_distance: int = 3) -> list[tuple]:
 def plain_components(rows) -> list[tuple]:
     printed = [(doc_id, plain_fingerprint(text)) for doc_id, text in sorted(rows, key=lambda row: id_order(row[0]))]
     roots, first_ids = plain_roots(close_pairs(value for _, value in printed)), {}
-    return [(doc_id, f"{value:016x}", first_ids.setdefault(roots.get(value, value), doc_id)) for doc_id, value in printed]
+    return [(n, f"{value:016x}", first_ids.setdefault(roots.get(value, value), n)) for n, value in printed]
 
 
 def drifting_copies() -> list[tuple]:
