@@ -60,8 +60,9 @@ class EntityFinder:
         """
         for model in (self.tagger, classifier):
             model.check_space(self.vectors)
-        score = BatchCall(partial(_word_scores, tagger=self.tagger, classifier=classifier), ("vector",), "array<double>")
-        by_word = Lookup(stored(score.add_to(self.vectors.entries, "scores").drop("vector")))
+        score = partial(_word_scores, tagger=self.tagger, classifier=classifier)
+        scored = BatchCall(score, ("vector",), "array<double>").add_to(self.vectors.entries, "scores")
+        by_word = Lookup(stored(scored.drop("vector")))
         sheet = tokenized(df, text_col)
         tokens = sheet.layer("token")
         judge = partial(_judge, tags=self.tagger.labels, sentiments=classifier.labels)

@@ -32,7 +32,8 @@ def decode(prompts: DataFrame, candidates: DataFrame, rules: Decoding) -> DataFr
         steps = store(_with_context(candidates, extended, "next_context", contexts, ["context", "next_token"], rules))
         tables = [_kept_in_place(_follower_rows(steps, rules), ["context"])]
         if rules.pools_ties:
-            tables.append(_kept_in_place(steps.where("member > 0").select(*_MEMBER, "next_token", "next_context"), _MEMBER))
+            members = steps.where("member > 0").select(*_MEMBER, "next_token", "next_context")
+            tables.append(_kept_in_place(members, _MEMBER))
 
         beams = _with_context(prompts, "words", "context", contexts, _PROMPT, rules).selectExpr(
             *_PROMPT,

@@ -94,7 +94,8 @@ def rated_sentences(sheet: Worksheet, question_col: str, context_col: str) -> tu
     """
     question, context = sheet.find([question_col], DOCUMENT), sheet.find([context_col], DOCUMENT)
     asked = sheet.define(text.words(f"array_join({question.result}, ' ')"))
-    context = sheet.filtered(context, sheet.define(f"array_repeat(size({asked}), size({context.result}))"), "n -> n > 0")
+    n_asked = sheet.define(f"array_repeat(size({asked}), size({context.result}))")
+    context = sheet.filtered(context, n_asked, "n -> n > 0")
     sentences = split_documents(sheet, context, text.sentence_pattern(), DOCUMENT)
     relevance = let(
         "transform(scores, score -> (score + 1e-9) / (best + 1e-9))",

@@ -122,7 +122,9 @@ def _curvature(x: np.ndarray, chances: np.ndarray) -> np.ndarray:
     return found
 
 
-def _penalised(means: np.ndarray, trial: np.ndarray | int, n_labels: int, penalty: float, shifts_freely: bool) -> _Point:
+def _penalised(
+    means: np.ndarray, trial: np.ndarray | int, n_labels: int, penalty: float, shifts_freely: bool
+) -> _Point:
     if not np.isfinite(means).all():
         raise ValueError("The training vectors hold values that are not finite")
     width = round(means[0])

@@ -83,7 +83,7 @@ def _pieces(pairs: DataFrame, source_col: str, target_col: str, lang_col: str, b
     """
 
     def side(name: str) -> str:
-        counted = "transform(words, word -> named_struct('value', word, 'n', 1))" if by_position else text.tally("words")
+        counted = "transform(words, word -> struct(word AS value, 1 AS n))" if by_position else text.tally("words")
         entry = "struct(w.value AS word, xxhash64(target_lang, w.value) AS no, w.n, (i + 0.5D) / size(words) AS place)"
         return let(f"transform({counted}, (w, i) -> {entry})", words=text.words(name))
 

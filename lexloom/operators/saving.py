@@ -42,5 +42,6 @@ class StageReader(MLReader):
         about = json.loads(storage.read_text(spark, f"{path}/{_METADATA}"))
         if about["class"] != _class_name(kind):
             raise ValueError(f"{path} holds a {about['class']}, not a {kind.__name__}")
-        models = {part.name: ModelStore(spark, path).load(part.type, _MODEL) for part in fields(kind) if part.name == _MODEL}
+        store = ModelStore(spark, path)
+        models = {_MODEL: store.load(part.type, _MODEL) for part in fields(kind) if part.name == _MODEL}
         return kind(**about["paramMap"], **models)._resetUid(about["uid"])

@@ -280,7 +280,8 @@ def test_awkward_rows_are_all_kept(spark, awkward_dir, query, name):
 
 
 def test_the_entity_tagger_reaches_the_minimum_of_its_loss(spark, small_dir):
-    found, vectors, x, tags = result_rows(models.learned_tagger_weights(spark, small_dir)), static_vectors(small_dir), [], []
+    found, vectors = result_rows(models.learned_tagger_weights(spark, small_dir)), static_vectors(small_dir)
+    x, tags = [], []
     for row in table_rows(small_dir, "tagged_texts"):
         if row["data_split"] == "train" and plain.is_well_tagged(row, "entity_tags"):
             padded = [vectors.get(word, np.zeros(32)) for word in ["", *plain.words(row["text"]), ""]]
@@ -300,7 +301,8 @@ def test_translation_scores_equal_plain_bleu(spark, data_dir):
         return Counter(zip(*(words[skip:] for skip in range(n))))
 
     found = by_key(models.held_out_translation_scores(spark, data_dir), "pair_id")
-    pairs = [r for r in held_out(data_dir, "parallel_texts") if plain.tokens(r["source_text"]) and plain.tokens(r["target_text"])]
+    pairs = held_out(data_dir, "parallel_texts")
+    pairs = [pair for pair in pairs if plain.has_text(pair["source_text"]) and plain.has_text(pair["target_text"])]
     assert found.keys() == {pair["pair_id"] for pair in pairs}
     for lang in ("es", "fr"):
         rows = [found[pair["pair_id"]] | pair for pair in pairs if pair["target_lang"] == lang]
@@ -339,7 +341,8 @@ def test_a_catalogue_trained_in_one_request_is_right_on_held_out_rows(spark, dat
 
     is_right = defaultdict(list)
     for row in held_out(data_dir, "statements"):
-        typed, meant, result = *map(plain.tokens, (row["text"], row["proofread"])), found["statements", row["statement_id"]]
+        typed, meant = plain.tokens(row["text"]), plain.tokens(row["proofread"])
+        result = found["statements", row["statement_id"]]
         assert (result is None) == (not typed)
         if typed and len(typed) == len(meant):
             for token, wanted, corrected in zip(typed, meant, result.split(" "), strict=True):

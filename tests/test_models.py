@@ -154,7 +154,8 @@ def test_document_classifier_learns_separable_labels(spark, n_labels):
 
 def wide_tagging_sheet(spark):
     draw, tags = np.random.default_rng(0), {f"w{n}": ["O", "B-PER", "B-LOC"][n % 3] for n in range(30)}
-    embedding = WordEmbeddings("token", "w", word_vectors(spark, **{w: draw.normal(0, 0.1, 768).tolist() for w in tags}))
+    vectors = {word: draw.normal(0, 0.1, 768).tolist() for word in tags}
+    embedding = WordEmbeddings("token", "w", word_vectors(spark, **vectors))
     rows = [(n, " ".join(words), [*map(tags.get, words)]) for n, words in enumerate(draw.choice([*tags], (40, 6)))]
     return tokenized(small_table(spark, rows, "id int, text string, tags array<string>").coalesce(1), "text", embedding)
 
@@ -219,8 +220,8 @@ def test_a_long_sentence_pair_is_spread_over_tasks(spark, by_position):
     side = " ".join(f"w{n % 1000}" for n in range(2000))
     corpus = small_table(spark, [(side, side, "es")], "source string, target string, lang string")
     pieces = translation._pieces(corpus, "source", "target", "lang", by_position)
-    work = pieces.selectExpr("spark_partition_id() AS task", "size(sources) * size(targets) AS n").groupBy("task").sum("n")
-    n_links = [n for _, n in work.collect()]
+    work = pieces.selectExpr("spark_partition_id() AS task", "size(sources) * size(targets) AS n")
+    n_links = [n for _, n in work.groupBy("task").sum("n").collect()]
     assert sum(n_links) == (2000 if by_position else 1000) ** 2 and max(n_links) < sum(n_links) / 3
 
 
