@@ -18,12 +18,13 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, NumericType, StringType, StructField, StructType
 
 from lexloom.functions import arrays
 from lexloom.functions.batches import BatchCall
 from lexloom.functions.sql import literal, quoted
 from lexloom.functions.vectors import FLOAT_EMBEDDINGS
+from lexloom.salting import salted_join
 from lexloom.storage import stored
 
 DOCUMENT = "document"
@@ -127,14 +128,14 @@ class Worksheet:
             raise ValueError("This model is too large to broadcast; annotate_arrivals applies it batch by batch")
         keys = self.define(f"coalesce({keys}, array())")
         row_id = self.define(f"unhex(md5(to_json({keys})))")
-        distinct = stored(self.df.selectExpr(f"{row_id} AS row_id", keys).distinct())
+        distinct = stored(self.df.groupBy(row_id, keys).count())
         found = f"{row_id}found"
         answers = (
-            resolve(arrays.unnest(distinct, ["row_id"], "position", key=keys))
+            resolve(arrays.unnest(distinct.withColumnRenamed(row_id, "row_id"), ["row_id"], "position", key=keys))
             .groupBy(F.expr(f"row_id AS {row_id}"))
             .agg(F.expr(f"sort_array(collect_list(struct(position, value))).value AS {found}"))
         )
-        self._df = self.df.join(answers, row_id, "left")
+        self._df = salted_join(self.df, answers, [row_id], self._telling_columns() or [row_id], counts=distinct)
         unasked = "raise_error('The input changed while it was being annotated; save it as a table first')"
         return self.define(f"if(size({keys}) = 0, array(), coalesce({found}, {unasked}))")
 
@@ -213,6 +214,12 @@ class Worksheet:
         columns = {name: self.column(name) for name in names} | expressions
         return self.df.selectExpr(*(f"{sql} AS {quoted(name)}" for name, sql in columns.items()))
 
+    def _telling_columns(self) -> list[str]:
+        """The plain columns by which rows with equal texts are most cheaply told apart."""
+        plain = [column for column in self.df.schema if column.name in self.plain_columns]
+        kind = NumericType if any(isinstance(column.dataType, NumericType) for column in plain) else StringType
+        return [quoted(column.name) for column in plain if isinstance(column.dataType, kind)]
+
     def _flush(self) -> None:
         """Adds the waiting definitions, which do not depend on each other, in one projection."""
         if self._pending:

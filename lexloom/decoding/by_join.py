@@ -15,7 +15,7 @@ from lexloom.aggregates import top_per_group
 from lexloom.decoding import draws
 from lexloom.decoding.settings import Decoding
 from lexloom.functions.sql import let, literal
-from lexloom.joins import hot_keys, salted_join, shuffle_partitions
+from lexloom.salting import hot_keys, salted_join, shuffle_partitions
 
 _PROMPT = ["row_id", "position"]
 _BEAM = [*_PROMPT, "context", "history", "n_new", "score", "state"]

@@ -17,7 +17,8 @@ from pyspark.sql.types import ArrayType, DataType, FloatType, IntegerType, Strin
 
 from lexloom.annotations import Worksheet
 from lexloom.functions.batches import BatchCall, group, lengths, search_sorted
-from lexloom.functions.sql import quoted, table_of
+from lexloom.functions.sql import quoted
+from lexloom.salting import salted_join
 
 BROADCAST_SETTING = "spark.lexloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 256 << 20
@@ -26,8 +27,6 @@ _FIELD_OVERHEAD_BYTES = 8
 # How much larger than its values a table is as the hash table of a broadcast join.
 _HASH_TABLE_GROWTH = 4
 _ENDING_CHARS = 3
-_SHARES_PER_TASK = 4
-_SMALLEST_SHARE = 32
 
 Join = Callable[[DataFrame, DataFrame, Sequence[str], Sequence[str], str], DataFrame]
 
@@ -54,51 +53,6 @@ def _bytes_of(value: str, data_type: DataType) -> str:
     return "4" if isinstance(data_type, (FloatType, IntegerType)) else "8"
 
 
-def shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def hot_keys(counts: DataFrame, key_hash: str) -> list[tuple[int, int]]:
-    """(hash, number of salts) of the keys that hold more than one share of the rows.
-
-    There are ``_SHARES_PER_TASK`` shares for each shuffle partition, which bounds the length of the list.
-    """
-    n_shares = _SHARES_PER_TASK * shuffle_partitions(counts)
-    by_hash = counts.groupBy(F.expr(f"{key_hash} AS key_hash")).agg(F.expr("sum(count) AS n"))
-    share = by_hash.selectExpr(f"greatest(sum(n) / {n_shares}, {_SMALLEST_SHARE})").scalar()
-    return by_hash.select("key_hash", F.ceil(F.col("n") / share).alias("n_salts")).where("n_salts > 1").collect()
-
-
-def salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "left",
-    condition: str = "true",
-    counts: DataFrame | None = None,
-) -> DataFrame:
-    """An inner or left join in which the rows of a hot key are spread over many tasks.
-
-    The keys are counted first, unless ``counts`` has them with their ``count``. Only the entries of hot
-    keys are copied. The salt is a hash of the ``spread_by`` columns, so a retried task salts its rows alike.
-    """
-    keys, key_hash = list(on), f"xxhash64({', '.join(on)})"
-    if hot := hot_keys(rows.selectExpr(*on, "1 AS count") if counts is None else counts, key_hash):
-        salts = F.broadcast(rows.sparkSession.sql(table_of(hot, _key_hash="bigint", _n_salts="bigint")))
-
-        def salted(df: DataFrame, salt: str) -> DataFrame:
-            marked = df.join(salts, F.expr(f"{key_hash} = _key_hash"), "left")
-            return marked.selectExpr("*", f"{salt} AS _salt").drop("_key_hash", "_n_salts")
-
-        rows = salted(rows, f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_n_salts, 1))")
-        table = salted(table, "explode(sequence(0L, coalesce(_n_salts, 1) - 1))")
-        keys.append("_salt")
-    twins = {key: f"_table_{key}" for key in keys}
-    matching = " AND ".join([*(f"{key} = {twin}" for key, twin in twins.items()), f"({condition})"])
-    return rows.join(table.withColumnsRenamed(twins), F.expr(matching), how).drop("_salt", *twins.values())
-
-
 def _broadcast_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from lexloom import storage
 from lexloom.functions import text
 from lexloom.functions.sql import let, literal, quoted
-from lexloom.joins import Join, Lookup, join_for, shuffle_partitions
+from lexloom.joins import Join, Lookup, join_for
 from lexloom.models.labels import collect_labels
 from lexloom.models.store import Model
+from lexloom.salting import shuffle_partitions
 
 _WORD_PAIR = ["target_lang", "source_word", "target_word"]
 # Within the iterations a word is a 64-bit hash.

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from lexloom import storage
 from lexloom.functions.batches import group
-from lexloom.joins import shuffle_partitions
+from lexloom.salting import shuffle_partitions
 from lexloom.sources.files import WORKBOOKS
 from lexloom.sources.records import RECORD_COLUMNS
 from lexloom.sources.workbooks import RECORD_SCHEMA, workbook_records

@@ -259,10 +259,10 @@ def test_contextual_vectors_vary_with_the_context_but_keep_the_word(spark, small
 
 def test_every_preset_copes_with_a_partition_that_holds_no_text(spark, small_dir):
     trainer, catalogue = Trainer.for_folder(spark, small_dir), Catalogue.presets()
-    stage_lists = [catalogue[key] for key in catalogue.declarations]
-    trainer.learn({stage.model_name for stage_list in stage_lists for stage in stage_list.stages})
-    for stage_list in stage_lists:
-        (row,) = stage_list.run(texts(spark, [" "]), trainer.store).drop("id", "text").collect()
+    trainer.learn(catalogue)
+    blank = texts(spark, [" "]).selectExpr("*", "text AS question", "text AS context")
+    for key in catalogue.declarations:
+        (row,) = catalogue[key].run(blank, trainer.store).drop(*blank.columns).collect()
         assert all(value in ("", []) for value in row)
 
 

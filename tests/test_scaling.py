@@ -15,11 +15,12 @@ from lexloom import storage
 from lexloom.aggregates import exact_median, sum_over_batches, top_per_group
 from lexloom.analytics.queries import sentiment_by_entity
 from lexloom.functions.batches import search_sorted, small_table
-from lexloom.joins import BROADCAST_SETTING, fits_broadcast, salted_join
+from lexloom.joins import BROADCAST_SETTING, fits_broadcast
 from lexloom.models.classifiers import LanguageProfiles
 from lexloom.operators.classifiers import LanguageDetector
 from lexloom.operators.embeddings import WordEmbeddings
 from lexloom.operators.tokens import tokenized
+from lexloom.salting import salted_join
 from tests.compare import assert_same_rows
 from tests.frames import physical_plan, word_vectors
 
@@ -60,7 +61,14 @@ def test_a_joined_lookup_stores_nothing_but_its_distinct_keys(spark, forbid_broa
     df = spark.range(50).selectExpr("id", "concat('up ', id % 2) AS text")
     sheet = tokenized(df, "text", WordEmbeddings("token", "vector", word_vectors(spark, up=[1])))
     stored = spark.read.parquet(*sheet.df.inputFiles())
-    assert [kind for _, kind in stored.dtypes] == ["binary", "array<string>"] and stored.count() == 2
+    assert [kind for _, kind in stored.dtypes] == ["binary", "array<string>", "bigint"] and stored.count() == 2
+
+
+def test_a_joined_lookup_spreads_the_rows_of_a_hot_text(spark, forbid_broadcast):
+    forbid_broadcast()
+    df = spark.range(600).selectExpr("id", "if(id % 3 = 0, 'up', string(id)) AS text")
+    found = tokenized(df, "text", WordEmbeddings("token", "vector", word_vectors(spark, up=[1]))).to_frame()
+    assert "_salt" in physical_plan(found) and found.where("vector[0].embeddings[0] = 1").count() == 200
 
 
 def test_entity_sentiment_tokenises_once_and_calls_python_once(spark, small_dir):
