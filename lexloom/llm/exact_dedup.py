@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from lexloom import storage
 from lexloom.functions.sql import let
-from lexloom.joins import salted_join, shuffle_partitions
 from lexloom.llm.corpus import KEY, Corpus, public_id
+from lexloom.salting import salted_join, shuffle_partitions
 
 # Single spaces are left alone, which spares the pattern nearly all of its matches.
 _NORMALIZED = r"regexp_replace(text, r'[\x20\x09-\x0D]{2,}|[\x09-\x0D]', ' ')"
