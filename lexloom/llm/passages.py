@@ -92,7 +92,8 @@ class PassageDeduplicator:
                 .agg(F.expr("sort_array(collect_list(struct(source_id, source_variant, start, source_start))) AS all"))
             )
             chained = store(_map_rows(matches, self._chained, _CHAINED))
-            work = chained.drop("chains").join(_with_source_words(chained, texts), KEY, "left").join(texts, KEY)
+            # Both joins with the texts have the same form, so Spark shuffles them once for the two.
+            work = texts.join(chained.drop("chains"), KEY).join(_with_source_words(chained, texts), KEY, "left")
             aligned = store(_map_rows(work, self._aligned, _ALIGNED))
             found = aligned.selectExpr(*KEY, "inline(passages)").unionByName(self._verbatim_runs(aligned, store))
             passage = f"struct(start, end, {public_id('source_id')} AS source_id, source_start, identity)"
@@ -147,8 +148,8 @@ class PassageDeduplicator:
                 is_new = not is_removed[found.start : found.end].all()
                 if is_new and found.end - found.start >= self.min_words and found.identity >= self.min_identity:
                     is_removed[found.start : found.end] = True
-                    source_start = request["first"].as_py() + found.source_start
-                    passages.append((found.start, found.end, request["source_id"].as_py(), source_start, found.identity))
+                    origin = request["source_id"].as_py(), request["first"].as_py() + found.source_start
+                    passages.append((found.start, found.end, *origin, found.identity))
         return passages, is_removed
 
     def _open_runs(self, words: np.ndarray, seeded: np.ndarray, is_removed: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -194,7 +195,7 @@ def _with_earliest(seeds: DataFrame, store: storage.Store) -> DataFrame:
 def _with_source_words(chained: DataFrame, texts: DataFrame) -> DataFrame:
     """(id, variant, requests): each document's chains, the longest first, with the words of the source they need."""
     chains = chained.selectExpr(*KEY, "inline(chains)")
-    sources = texts.join(chains.select(_SOURCE_KEY).distinct().toDF(*KEY), KEY, "left_semi")
+    sources = texts.join(chains.select(_SOURCE_KEY).distinct().toDF(*KEY), KEY)
     codes = sources.select(*KEY, F.arrow_udf(_word_codes, "array<int>")("text")).toDF(*_SOURCE_KEY, "codes")
     request = "struct(-length AS order, source_id, first, fragments, slice(codes, first + 1, length) AS words)"
     requests = salted_join(chains, codes, _SOURCE_KEY, KEY, "inner").selectExpr(*KEY, f"{request} AS request")
