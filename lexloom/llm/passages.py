@@ -9,7 +9,7 @@
 """
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,10 +22,11 @@ from pyspark.sql.types import StructType
 
 from lexloom import storage
 from lexloom.functions.batches import group
+from lexloom.functions.sql import table_of
 from lexloom.llm import chaining
 from lexloom.llm.corpus import KEY, Corpus, public_id
 from lexloom.llm.words import Words, small_batches, span_hashes, text_bytes, text_slices
-from lexloom.salting import salted_join
+from lexloom.salting import hot_keys, salted_join
 
 _SOURCE_KEY = ["source_id", "source_variant"]
 _SEEDS = "id bigint, variant bigint, start int, seed bigint"
@@ -35,6 +36,8 @@ _ALIGNED = """id bigint, variant bigint, open_starts array<int>, open_hashes arr
     passages array<struct<start: int, end: int, source_id: bigint, source_start: int, identity: double>>"""
 _PASSAGES = "ARRAY<STRUCT<start: INT, end: INT, source_id: BIGINT, source_start: INT, identity: DOUBLE>>"
 _ROWS_PER_BATCH = 256
+# Hot seeds show in one of so many documents. They only decide how the seeds are spread, never what is found.
+_SAMPLED_ONE_IN = 16
 
 
 @dataclass(frozen=True)
@@ -85,9 +88,8 @@ class PassageDeduplicator:
         """(id, variant, passages) for the documents that have any."""
         texts = corpus.documents.select(*KEY, "text")
         with storage.steps(texts.sparkSession) as store:
-            seeds = texts.mapInArrow(lambda batches: map(self._seeds, small_batches(batches)), _SEEDS)
             matches = (
-                _with_earliest(seeds, store)
+                _with_earliest(texts, self._seeds, store)
                 .groupBy(KEY)
                 .agg(F.expr("sort_array(collect_list(struct(source_id, source_variant, start, source_start))) AS all"))
             )
@@ -99,7 +101,10 @@ class PassageDeduplicator:
             passage = f"struct(start, end, {public_id('source_id')} AS source_id, source_start, identity)"
             return storage.stored(found.groupBy(KEY).agg(F.expr(f"sort_array(collect_list({passage})) AS passages")))
 
-    def _seeds(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+    def _seeds(self, texts: DataFrame) -> DataFrame:
+        return texts.mapInArrow(lambda batches: map(self._smallest_hashes, small_batches(batches)), _SEEDS)
+
+    def _smallest_hashes(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         words = Words.of(batch["text"])
         padded = np.append(words.hashes(), np.zeros(self.seed_words + self.window, np.uint64))
         starts = np.arange(len(padded) - self.seed_words)
@@ -160,10 +165,12 @@ class PassageDeduplicator:
         return starts.astype(np.int32), hashes.view(np.int64)
 
     def _verbatim_runs(self, aligned: DataFrame, store: storage.Store) -> DataFrame:
-        runs = aligned.selectExpr(*KEY, "inline(arrays_zip(open_starts, open_hashes)) AS (start, seed)")
+        def runs(documents: DataFrame) -> DataFrame:
+            return documents.selectExpr(*KEY, "inline(arrays_zip(open_starts, open_hashes)) AS (start, seed)")
+
         diagonal = [*KEY, *_SOURCE_KEY, "shift"]
         return (
-            _with_earliest(runs, store)
+            _with_earliest(aligned, runs, store)
             .where("id != source_id OR variant != source_variant")
             .selectExpr("*", "source_start - start AS shift")
             .selectExpr("*", f"start - row_number() OVER (PARTITION BY {', '.join(diagonal)} ORDER BY start) AS streak")
@@ -173,7 +180,7 @@ class PassageDeduplicator:
         )
 
 
-def _map_rows(df: DataFrame, rows_of, schema: str) -> DataFrame:
+def _map_rows(df: DataFrame, rows_of: Callable[[pa.RecordBatch], Iterator[tuple]], schema: str) -> DataFrame:
     """The rows that ``rows_of`` yields for each Arrow batch of ``df``."""
     row_type = to_arrow_type(StructType.fromDDL(schema))
 
@@ -184,12 +191,30 @@ def _map_rows(df: DataFrame, rows_of, schema: str) -> DataFrame:
     return df.mapInArrow(run, schema)
 
 
-def _with_earliest(seeds: DataFrame, store: storage.Store) -> DataFrame:
-    """The occurrences of the seeds that occur more than once, each with the place of its seed's earliest."""
-    earliest = F.expr("min(struct(id AS source_id, variant AS source_variant, start AS source_start)) AS earliest")
-    counted = seeds.groupBy("seed").agg(earliest, F.expr("count(*) AS count"))
-    shared = store(counted.where("count > 1").select("seed", "earliest.*", "count"))
-    return salted_join(seeds, shared.drop("count"), ["seed"], [*KEY, "start"], "inner", counts=shared)
+def _with_earliest(documents: DataFrame, seeds_of: Callable[[DataFrame], DataFrame], store: storage.Store) -> DataFrame:
+    """The occurrences of the seeds that occur more than once, each with the place of its seed's earliest.
+
+    All seeds are shuffled once. The few hot ones are salted, and their earliest is the earliest over their salts.
+    """
+    sample = seeds_of(documents.where(f"pmod(hash(id, variant), {_SAMPLED_ONE_IN}) = 0"))
+    hot = hot_keys(sample.selectExpr("seed", "1 AS count"), "seed")
+    salts = F.broadcast(documents.sparkSession.sql(table_of(hot, seed="bigint", n_salts="bigint")))
+    place = "struct(id AS source_id, variant AS source_variant, start AS source_start)"
+    alike = "OVER (PARTITION BY seed, salt)"
+    shared = store(
+        seeds_of(documents)
+        .join(salts, "seed", "left")
+        .selectExpr(*KEY, "start", "seed", "pmod(hash(id, variant, start), n_salts) AS salt")
+        .selectExpr("*", f"min({place}) {alike} AS earliest", f"count(*) {alike} AS n")
+        .where("n > 1 OR salt IS NOT NULL")
+        .selectExpr(*KEY, "start", "earliest", "if(salt IS NULL, NULL, seed) AS hot_seed")
+    )
+    overall = shared.where("hot_seed IS NOT NULL").groupBy("hot_seed").agg(F.expr("min(earliest) AS overall"))
+    return (
+        shared.join(F.broadcast(overall), "hot_seed", "left")
+        .withColumn("earliest", F.coalesce("overall", "earliest"))
+        .select(*KEY, "start", "earliest.*")
+    )
 
 
 def _with_source_words(chained: DataFrame, texts: DataFrame) -> DataFrame:
