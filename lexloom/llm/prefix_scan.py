@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+_PARTS_PER_SECTION = 64
+
 
 def exclusive_scan(
     df: DataFrame,
@@ -16,19 +18,29 @@ def exclusive_scan(
 ) -> DataFrame:
     """``df`` with a column ``<name>_before`` for each of ``sums`` and ``maxima``, over the group's earlier rows.
 
-    Rows are in the order of ``part``, which cuts a group into ranges of moderate size, and then of ``order``.
-    Each range is scanned by itself and gets what the ranges before it carry over, so only one row for each range
-    of a group ever meets in a task. Before a group's first row a sum is 0 and a maximum null.
+    Rows are in the order of ``part``, a number that cuts a group into ranges of moderate size, and then of
+    ``order``. Each range is scanned by itself and gets what the ranges before it carry over. The ranges' totals are
+    scanned in sections the same way, so only one row for each section of a group ever meets in a task. Before a
+    group's first row a sum is 0 and a maximum null.
     """
     aggregates = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
-    earlier_parts = Window.partitionBy(*group).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(*group, part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    totals = df.groupBy(*group, part).agg(*(total(name).alias(name) for name, total in aggregates.items()))
-    carried = totals.select(
-        *group, part, *(total(name).over(earlier_parts).alias(f"{name}_before") for name, total in aggregates.items())
-    )
-    scanned = {
-        f"{name}_before": F.zeroifnull(f"{name}_before") + F.zeroifnull(F.sum(name).over(earlier_rows)) for name in sums
-    }
-    scanned |= {f"{name}_before": F.greatest(f"{name}_before", F.max(name).over(earlier_rows)) for name in maxima}
-    return df.join(carried, [*group, part]).withColumns(scanned)
+    before = [f"{name}_before" for name in aggregates]
+
+    def totals(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*group, *keys).agg(*(total(name).alias(name) for name, total in aggregates.items()))
+
+    def scanned(rows: DataFrame, within: Sequence[str], by: Sequence[str]) -> DataFrame:
+        """Adds the earlier rows with the same keys ``within`` to what has been carried over to them."""
+        earlier = Window.partitionBy(*group, *within).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+        columns = [F.zeroifnull(f"{name}_before") + F.zeroifnull(F.sum(name).over(earlier)) for name in sums]
+        columns += [F.greatest(f"{name}_before", F.max(name).over(earlier)) for name in maxima]
+        return rows.withColumns(dict(zip(before, columns)))
+
+    def with_carry(rows: DataFrame, carried: DataFrame, key: str) -> DataFrame:
+        return rows.join(carried.select(*group, key, *before), [*group, key])
+
+    parts = totals(df, part).withColumn("_section", F.expr(f"{part} DIV {_PARTS_PER_SECTION}"))
+    nothing = {f"{name}_before": F.lit(0 if name in sums else None) for name in aggregates}
+    sections = scanned(totals(parts, "_section").withColumns(nothing), [], ["_section"])
+    parts = scanned(with_carry(parts, sections, "_section"), ["_section"], [part])
+    return scanned(with_carry(df, parts, part), [part], order)

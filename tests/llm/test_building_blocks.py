@@ -44,7 +44,7 @@ def test_slices_cover_every_text_once_and_stay_small(texts):
 
 def test_a_scan_in_parts_equals_one_over_the_whole_group(spark):
     draw = random.Random(0)
-    rows = [(key, n // 7, n, draw.choice([None, *range(50)])) for key in "ab" for n in range(40) if n // 7 != 2]
+    rows = [(key, n // 7 * 30, n, draw.choice([None, *range(50)])) for key in "ab" for n in range(40) if n // 7 != 2]
     df = small_table(spark, rows, "key string, part int, n int, x bigint").selectExpr("*", "x AS y").repartition(4)
     expected = []
     for key, _, n, _ in rows:
