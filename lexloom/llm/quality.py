@@ -23,6 +23,7 @@ from lexloom.llm.corpus import Corpus
 from lexloom.llm.words import Words, mixed, small_batches, span_hashes, text_slices
 
 _EXAMPLES_PER_SHARD = 2048
+_STATE_CHUNKS = 256
 _LENGTH_STEPS = (1, 3, 5, 12)
 # Lower-case and non-ASCII letters are one kind of byte, capitals and digits one each, and every sign is its own.
 _BYTE_KINDS = np.arange(256, dtype=np.uint64)
@@ -122,8 +123,7 @@ class QualityClassifier:
         """Learns from the whole texts of at most ``max_examples`` documents, drawn by hash from those with a label.
 
         ``labels`` has the ids and ``label_col``, 0 or 1; null labels are ignored. Shards and their order come from
-        hashes, so the model does not depend on partitioning. Each pass brings at most ``max_shards`` states of
-        ``n_features`` values together. Without any example, every text scores 0.5.
+        hashes, so the model does not depend on partitioning. Without any example, every text scores 0.5.
         """
         examples, n_examples = Corpus(docs, id_col, text_col).examples(labels, label_col, max_examples)
         n_shards = min(max_shards, max(1, math.ceil(n_examples / _EXAMPLES_PER_SHARD)))
@@ -155,14 +155,25 @@ class QualityClassifier:
 
 
 def _averaged_pass(shards: DataFrame, start: np.ndarray, rule: Ftrl, max_n: int) -> np.ndarray:
+    """Tasks average the shards' states chunk by chunk, so a single state comes back however many shards there are."""
+
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state, n_examples = start.astype(np.float64), 0
         for batch in small_batches(batches):
             rule.learn(state, hashed_ngrams(batch["text"], max_n, state.shape[1]), batch["label"].to_pylist())
             n_examples += len(batch)
-        yield pa.record_batch({"n_examples": [n_examples], "state": [state.astype(np.float32).tobytes()]})
-
-    learned = shards.mapInArrow(learn, "n_examples bigint, state binary").collect()
-    total = sum(n * np.frombuffer(state, np.float32).astype(np.float64) for n, state in learned)
-    n_examples = sum(n for n, _ in learned)
-    return (total / n_examples).astype(np.float32).reshape(start.shape) if n_examples else start
+        if n_examples:
+            chunks = [chunk.tobytes() for chunk in np.array_split(state.astype(np.float32).ravel(), _STATE_CHUNKS)]
+            yield pa.record_batch({"chunk": range(len(chunks)), "values": chunks, "n": [n_examples] * len(chunks)})
+
+    def average(versions: pa.Table) -> pa.Table:
+        # A fixed order makes the rounding of the sum the same in every run.
+        versions = versions.sort_by("values")
+        values = [np.frombuffer(version, np.float32) for version in versions["values"].to_pylist()]
+        mean = np.average(values, axis=0, weights=versions["n"]).astype(np.float32)
+        return pa.table({"chunk": versions["chunk"][:1], "values": [mean.tobytes()]})
+
+    learned = shards.mapInArrow(learn, "chunk bigint, values binary, n bigint")
+    chunks = sorted(learned.groupBy("chunk").applyInArrow(average, "chunk bigint, values binary").collect())
+    joined = b"".join(values for _, values in chunks)
+    return np.frombuffer(joined, np.float32).reshape(start.shape) if chunks else start
