@@ -3,13 +3,17 @@
 Fingerprints are split into blocks of bits. Two that differ in at most d bits agree in all but d blocks, so joining
 on every choice of that many blocks finds all close pairs, and their Hamming distance is then verified. The number
 of blocks grows with the corpus, which keeps buckets small and never changes the result. Equal fingerprints are
-merged first. A bucket that is crowded all the same is verified in tiles on many tasks, and each task passes on only
-a spanning forest of the links that it finds.
+merged first.
+
+A large group of near copies crowds its buckets all the same. The pigeonhole principle holds again for the bits in
+which a crowded bucket's members vary, so it is split on blocks of these until its parts are small. A task thus
+compares a fingerprint with a bounded number of others, and passes on only a spanning forest of the links it finds.
 """
 
 import itertools
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexloom import storage
+from lexloom.functions.sql import let
 from lexloom.llm.components import connected_components, local_stars
 from lexloom.llm.corpus import Corpus, public_id
 from lexloom.salting import salted_join
@@ -26,13 +31,14 @@ _BITS = 64
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
 _LINKS_AT_ONCE = 1 << 20
+_MEMBERS_AT_ONCE = 64
 
 
 def near_duplicates(
     docs: DataFrame,
     shingle_words: int = 3,
     max_distance: int = 3,
-    tile_size: int = 512,
+    bucket_size: int = 4096,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -41,9 +47,10 @@ def near_duplicates(
     Documents are linked if their fingerprints, given as 16 hex digits, differ in at most ``max_distance`` bits.
     The component's id is the smallest that can be reached over links. Texts without words, null ones included,
     have the fingerprint 0 and link like any other. Repeated rows get the same answer, and a null id names a
-    component only if that has no other id. At most ``tile_size`` fingerprints are compared with as many at once.
+    component only if that has no other id. Buckets of over ``bucket_size`` fingerprints are split further,
+    which loses no link.
     """
-    return _groups(Corpus(docs, id_col, text_col), shingle_words, max_distance, tile_size).selectExpr(
+    return _groups(Corpus(docs, id_col, text_col), shingle_words, max_distance, bucket_size).selectExpr(
         f"{public_id('own.id')} AS doc_id",
         "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint",
         f"{public_id('keeper.id')} AS component_id",
@@ -54,13 +61,13 @@ def drop_near_duplicates(
     docs: DataFrame,
     shingle_words: int = 3,
     max_distance: int = 3,
-    tile_size: int = 512,
+    bucket_size: int = 4096,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """One row for each component of ``near_duplicates``, that with the smallest id, with its columns unchanged."""
     corpus = Corpus(docs, id_col, text_col)
-    groups = _groups(corpus, shingle_words, max_distance, tile_size)
+    groups = _groups(corpus, shingle_words, max_distance, bucket_size)
     return corpus.without(groups.where("own != keeper").select("own.*"))
 
 
@@ -104,28 +111,56 @@ def block_masks(n_fingerprints: int, max_distance: int) -> list[int]:
     return np.fromiter(masks, np.uint64).view(np.int64).tolist()
 
 
-def close_links(fingerprints: DataFrame, max_distance: int, tile_size: int, store: storage.Store) -> DataFrame:
+def close_links(fingerprints: DataFrame, max_distance: int, bucket_size: int, store: storage.Store) -> DataFrame:
     """Edges (a, b) that connect the distinct values of ``fingerprint`` exactly as their close pairs do."""
+    settled = settled_buckets(fingerprints, max_distance, bucket_size, store)
+    doubtful = settled.where("hub IS NULL").groupBy("bucket").agg(F.expr("collect_list(fingerprint) AS members"))
+    verified = doubtful.select("members").mapInArrow(lambda rows: _verify(rows, max_distance), "a bigint, b bigint")
+    return verified.union(settled.where("hub IS NOT NULL").select("fingerprint", "hub"))
+
+
+def settled_buckets(fingerprints: DataFrame, max_distance: int, bucket_size: int, store: storage.Store) -> DataFrame:
+    """(bucket, fingerprint, hub) such that any two close fingerprints share a bucket.
+
+    If a bucket's members vary in at most ``max_distance`` bits, all are close, and ``hub`` is the smallest of them.
+    Every other bucket has no hub and at most ``bucket_size`` members.
+    """
     masks = ", ".join(f"{mask}L" for mask in block_masks(fingerprints.count(), max_distance))
-    entries = fingerprints.selectExpr("fingerprint", f"explode(array({masks})) AS mask").selectExpr(
-        "fingerprint", "xxhash64(mask, fingerprint & mask) AS bucket"
-    )
-    buckets = store(entries.groupBy("bucket").count().where("count > 1"))
-    chunks = store(
-        salted_join(entries, buckets, ["bucket"], ["fingerprint"], "inner", counts=buckets)
-        .selectExpr("*", f"ceil(count / {tile_size}) AS n_chunks")
-        .groupBy("bucket", "n_chunks", F.expr("pmod(hash(fingerprint), n_chunks) AS chunk"))
-        .agg(F.expr("collect_list(fingerprint) AS members"))
-    )
-    rows = chunks.where("chunk > 0").selectExpr(
-        "bucket", "chunk AS row", "explode(sequence(0L, chunk - 1)) AS column", "members"
+    crowded, settled = fingerprints.selectExpr("fingerprint", "0L AS bucket", f"array({masks}) AS masks"), []
+    while not (settled and crowded.isEmpty()):
+        entries = crowded.selectExpr("fingerprint", "bucket", "explode(masks) AS mask").selectExpr(
+            "fingerprint", "xxhash64(bucket, mask, fingerprint & mask) AS bucket"
+        )
+        buckets = store(_shared_buckets(entries, max_distance, bucket_size))
+        placed = store(salted_join(entries, buckets, ["bucket"], ["fingerprint"], "inner", counts=buckets))
+        settled.append(placed.where("masks IS NULL").select("bucket", "fingerprint", "hub"))
+        crowded = placed.where("masks IS NOT NULL")
+    return reduce(DataFrame.union, settled)
+
+
+def _shared_buckets(entries: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
+    """(bucket, count, hub, masks) of the buckets that may hold a close pair. Only crowded ones have ``masks``.
+
+    The masks deal out a bucket's varying bits. Each gets at least one, so every part is smaller than the bucket.
+    """
+    n_blocks, all_close = max_distance + 1, f"bit_count(varying) <= {max_distance}"
+    masks = let(
+        f"""transform(sequence(0, {max_distance}), block -> aggregate(
+            filter(bits, (bit, i) -> i % {n_blocks} = block), 0L, (mask, bit) -> mask | shiftleft(1L, bit)))""",
+        bits=f"filter(sequence(0, {_BITS - 1}), bit -> getbit(varying, bit) = 1)",
     )
-    columns = chunks.where("chunk < n_chunks - 1").selectExpr(
-        "bucket", "explode(sequence(chunk + 1, n_chunks - 1)) AS row", "chunk AS column", "members AS others"
+    summary = "count(*) AS count", "min(fingerprint) AS least", "bit_or(fingerprint) ^ bit_and(fingerprint) AS varying"
+    return (
+        entries.groupBy("bucket")
+        .agg(*map(F.expr, summary))
+        .where(f"count > 2 OR count = 2 AND {all_close}")
+        .selectExpr(
+            "bucket",
+            "count",
+            f"if({all_close}, least, NULL) AS hub",
+            f"if({all_close} OR count <= {bucket_size}, NULL, {masks}) AS masks",
+        )
     )
-    across = rows.join(columns.hint("merge"), ["bucket", "row", "column"]).select("members", "others")
-    tiles = chunks.selectExpr("members", "members AS others").union(across)
-    return tiles.mapInArrow(lambda batches: _verify(batches, max_distance), "a bigint, b bigint")
 
 
 def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
@@ -133,10 +168,11 @@ def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa
         return pa.record_batch(list(local_stars(*map(np.concatenate, zip(*links)))), ["a", "b"])
 
     links, n_links = [], 0
-    for batch in batches:
-        for members, others in zip(*map(_lists, batch.columns)):
-            left, right = np.nonzero(np.bitwise_count((members[:, None] ^ others).view(np.uint64)) <= max_distance)
-            links.append((members[left], others[right]))
+    for members in itertools.chain.from_iterable(_lists(batch["members"]) for batch in batches):
+        for first in range(0, len(members), _MEMBERS_AT_ONCE):
+            some, later = members[first : first + _MEMBERS_AT_ONCE], members[first + 1 :]
+            left, right = np.nonzero(np.bitwise_count((some[:, None] ^ later).view(np.uint64)) <= max_distance)
+            links.append((some[left], later[right]))
             n_links += len(left)
             if n_links > _LINKS_AT_ONCE or len(links) > math.isqrt(_LINKS_AT_ONCE):
                 yield forest()
@@ -150,7 +186,7 @@ def _lists(column: pa.Array) -> list[np.ndarray]:
     return np.split(column.flatten().to_numpy(), offsets[1:-1] - offsets[0])
 
 
-def _groups(corpus: Corpus, shingle_words: int, max_distance: int, tile_size: int) -> DataFrame:
+def _groups(corpus: Corpus, shingle_words: int, max_distance: int, bucket_size: int) -> DataFrame:
     """(own, fingerprint, keeper) for every row: its own key, and the smallest key of its component."""
     printed = storage.stored(
         corpus.rows.select(
@@ -159,7 +195,7 @@ def _groups(corpus: Corpus, shingle_words: int, max_distance: int, tile_size: in
     )
     with storage.steps(printed.sparkSession) as store:
         distinct = store(printed.groupBy("fingerprint").agg(F.expr("min(own) AS first"), F.expr("count(*) AS count")))
-        roots = connected_components(close_links(distinct, max_distance, tile_size, store), store)
+        roots = connected_components(close_links(distinct, max_distance, bucket_size, store), store)
         members = store(
             distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left").withColumn(
                 "root", F.coalesce("root", "fingerprint")

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from lexloom import storage
 from lexloom.functions.batches import small_table
 from lexloom.llm import queries
-from lexloom.llm.simhash import block_masks, close_links, drop_near_duplicates, near_duplicates
+from lexloom.llm.simhash import block_masks, close_links, drop_near_duplicates, near_duplicates, settled_buckets
 from tests.compare import assert_same_rows, table_rows
 from tests.llm.corpora import documents, id_order, odd_rows, prose, with_clashing_columns
 from tests.llm.test_building_blocks import plain_roots
@@ -57,16 +57,33 @@ def test_components_equal_those_of_all_pairs(spark):
     assert {row.doc_id for row in kept.collect()} == {row[2] for row in expected}
 
 
-@pytest.mark.parametrize("tile_size", [7, 512])
-def test_crowded_buckets_lose_no_link(spark, tile_size):
+@pytest.mark.parametrize("bucket_size", [7, 512])
+def test_crowded_buckets_lose_no_link(spark, bucket_size):
     draw = random.Random(2)
     values = {-(2**63) + sum(1 << bit for bit in draw.sample(range(30), 5)) for _ in range(400)}
     table = small_table(spark, [(value,) for value in values], "fingerprint bigint")
     with storage.steps(spark) as store:
-        links = close_links(table, 3, tile_size, store).collect()
+        links = close_links(table, 3, bucket_size, store).collect()
     assert plain_roots(links) == plain_roots(close_pairs(values)) != {}
 
 
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark):
+    n_copies, bucket_size = 1 << 14, 256
+    crowd = spark.range(n_copies).selectExpr("~id AS fingerprint")
+    with storage.steps(spark) as store:
+        sizes = settled_buckets(crowd, 1, bucket_size, store).groupBy("bucket").count()
+        largest, n_comparisons = sizes.selectExpr("max(count)", "sum(count * count)").first()
+    assert largest <= bucket_size and n_comparisons < n_copies**2 / 50
+
+
+@pytest.mark.parametrize("values", [range(8), [0, 15], [0, 15, 240], [0, 7, 15]])
+def test_buckets_in_which_all_or_none_are_close(spark, values):
+    table = small_table(spark, [(value,) for value in values], "fingerprint bigint")
+    with storage.steps(spark) as store:
+        links = close_links(table, 3, 4, store).where("a != b").collect()
+    assert plain_roots(links) == plain_roots(close_pairs(values))
+
+
 @settings(deadline=None, database=None)
 @given(st.integers(0, 10**11), st.sets(st.integers(0, 63), max_size=5))
 def test_close_fingerprints_share_a_mask_at_any_corpus_size(n_fingerprints, flipped):
