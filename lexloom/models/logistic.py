@@ -27,6 +27,8 @@ _TOLERANCE = 1e-6
 _CURVATURE_VALUES = 1 << 20
 # The curvature of a batch is estimated from about this many rows, drawn by how uncertain they are.
 _CURVATURE_ROWS = 4096
+# Raising its diagonal by this factor keeps the rounded curvature positive definite.
+_ROUNDING_MARGIN = 1 + 1e-5
 _REMEMBERED_STEPS = 20
 
 
@@ -108,18 +110,39 @@ def _batch_sums(
 
 
 def _curvature(x: np.ndarray, chances: np.ndarray) -> np.ndarray:
-    """For each block, the second derivatives of the loss by (label, feature) and (label, feature)."""
-    doubt, n_labels = (chances * (1 - chances)).sum(axis=1) + 1e-12, chances.shape[1]
+    """For each block, the second derivatives of the loss by unordered pair of labels and of features.
+
+    They only steer the steps, so single precision is enough.
+    """
+    variances, n_labels = chances * (1 - chances), chances.shape[1]
+    doubt = variances.sum(axis=1) + 1e-12
     inclusion = np.minimum(1, _CURVATURE_ROWS * doubt / doubt.sum())
     drawn = np.diff(np.round(np.cumsum(inclusion)), prepend=0) > 0
-    blocks = _in_blocks(x[drawn] / np.sqrt(inclusion[drawn, None]), n_labels)
-    chances, (n_blocks, _, block_width) = np.where(chances[drawn] < 1e-12, 0, chances[drawn]), blocks.shape
-    found = np.empty((n_blocks, n_labels, block_width, n_labels, block_width))
-    for block, own in zip(blocks, found):
-        by_label = (chances[:, :, None] * block[:, None]).reshape(len(block), n_labels * block_width)
-        own[:] = -(by_label.T @ by_label).reshape(own.shape)
-        own[range(n_labels), :, range(n_labels)] += (by_label.T @ block).reshape(n_labels, block_width, block_width)
-    return found
+    blocks = _in_blocks(x[drawn] / np.sqrt(inclusion[drawn, None]), n_labels).astype(np.float32)
+    chances, variances = (np.where(v[drawn] < 1e-12, 0, v[drawn]).astype(np.float32) for v in (chances, variances))
+    (_, n_rows, block_width), found = blocks.shape, []
+    for block in blocks:
+        by_chance, by_variance = (
+            (v[:, :, None] * block[:, None]).reshape(n_rows, n_labels * block_width) for v in (chances, variances)
+        )
+        own = -(by_chance.T @ by_chance).reshape(n_labels, block_width, n_labels, block_width).swapaxes(1, 2)
+        own[np.diag_indices(n_labels)] = (by_variance.T @ block).reshape(n_labels, block_width, block_width)
+        found.append(own[np.triu_indices(n_labels)][:, *np.triu_indices(block_width)])
+    return np.stack(found)
+
+
+def _pair_numbers(size: int) -> np.ndarray:
+    """For each ordered pair, the place of the unordered one in the upper triangle."""
+    numbers = np.zeros((size, size), int)
+    numbers[np.triu_indices(size)] = np.arange(math.comb(size + 1, 2))
+    return np.maximum(numbers, numbers.T)
+
+
+def _unfolded(curvature: np.ndarray, n_labels: int, block_width: int) -> np.ndarray:
+    """The values of ``_curvature`` as a matrix for each block, by (label, feature) and (label, feature)."""
+    by_pairs = curvature.reshape(-1, math.comb(n_labels + 1, 2), math.comb(block_width + 1, 2))
+    unfolded = by_pairs[:, _pair_numbers(n_labels)[:, None, :, None], _pair_numbers(block_width)[:, None]]
+    return unfolded.reshape(len(by_pairs), n_labels * block_width, -1)
 
 
 def _penalised(
@@ -128,11 +151,13 @@ def _penalised(
     if not np.isfinite(means).all():
         raise ValueError("The training vectors hold values that are not finite")
     width = round(means[0])
-    (n_blocks, block_width), trial = _block_shape(n_labels, width), np.full((n_labels, width), trial, float)
+    (_, block_width), trial = _block_shape(n_labels, width), np.full((n_labels, width), trial, float)
     gradient, curvature = np.split(means[2:], [trial.size])
     ridge = np.append(np.full(width - 1, penalty), 0)
-    curvature = curvature.reshape(n_blocks, n_labels * block_width, -1)
-    np.einsum("bii->bi", curvature)[:] += np.tile(_in_blocks(2 * ridge[None], n_labels)[:, 0], n_labels) + 1e-10
+    curvature = _unfolded(curvature, n_labels, block_width)
+    diagonal = np.einsum("bii->bi", curvature)
+    diagonal *= _ROUNDING_MARGIN
+    diagonal += np.tile(_in_blocks(2 * ridge[None], n_labels)[:, 0], n_labels) + 1e-10
     if shifts_freely:
         # Raising all biases alike changes nothing, so steps are kept from going that way.
         curvature[-1, block_width - 1 :: block_width, block_width - 1 :: block_width] += 1

@@ -177,6 +177,16 @@ def test_a_task_result_grows_at_most_linearly_with_the_features(width):
     assert n_blocks * (9 * block_width) ** 2 <= 2**21 + 81 * width
 
 
+@pytest.mark.parametrize("n_labels", [1, 4])
+def test_the_curvature_that_tasks_send_unfolds_to_the_second_derivatives(n_labels):
+    draw = np.random.default_rng(0)
+    x, chances = draw.normal(size=(50, 6)), draw.dirichlet(np.full(5, 9), 50)[:, :n_labels]
+    plain = sum(np.kron(np.diag(p) - np.outer(p, p), np.outer(row, row)) for p, row in zip(chances, x))
+    sent = logistic._curvature(x, chances)
+    assert sent.size < plain.size
+    assert np.allclose(logistic._unfolded(sent, n_labels, 6)[0], plain, atol=1e-4)
+
+
 def test_nothing_to_learn_from_is_an_error(spark):
     with pytest.raises(ValueError, match="no labelled examples"):
         BagOfWords.fit(labelled_texts(spark, [("text", None), (" ", "label")]), "text", "label")
