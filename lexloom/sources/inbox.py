@@ -151,13 +151,12 @@ class Inbox:
         files = self.manifest.where(self._is_of(formats, "file_name")).selectExpr(
             "xxhash64(file_name) AS file", "file_name", "coalesce(nullif(field_sep, ''), ',') AS separator"
         )
-        # Lines must stay in their order, so they cannot be joined. A number for each file is less than Spark lists.
-        by_separator = dict(files.groupBy("separator").agg(F.collect_list("file")).collect()) or {",": [0]}
-        cases = " ".join(
-            f"WHEN file IN ({', '.join(f'{number}L' for number in numbers)}) THEN {literal(separator)}"
-            for separator, numbers in by_separator.items()
-        )
-        number, separator = f"xxhash64({_FILE_NAME})", f"CASE {cases} END"
+        # Lines must stay in their order, so they cannot be joined. The plan names the files not separated by commas.
+        listed = files.groupBy("separator").agg(F.expr("collect_list(file) FILTER (WHERE separator != ',')"))
+        by_separator, number, separator = dict(listed.collect()) or {",": []}, f"xxhash64({_FILE_NAME})", "','"
+        for other in sorted(by_separator.keys() - {","}):
+            numbers = ", ".join(f"{file}L" for file in by_separator[other])
+            separator = f"if(file IN ({numbers}), {literal(other)}, {separator})"
         records = delimited.records(self._spark, self.folder, by_separator, number, separator, self._is_of(formats))
 
         headers = storage.stored(records.where("is_header").selectExpr("file", "record AS header").join(files, "file"))
