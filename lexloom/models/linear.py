@@ -63,7 +63,8 @@ class LinearClassifier(Model):
         """One score per row and label, the same in whichever batch a row stands."""
         return vectors.linear_scores(features, np.array(self.weights), np.array(self.bias))
 
-    def check_space(self, embeddings: Layer | WordVectors) -> None:
+    # Tasks get this class by value, and with it every class that an unquoted hint names.
+    def check_space(self, embeddings: "Layer | WordVectors") -> None:
         """Refuses vectors of another space, on which the weights would give nonsense."""
         if embeddings.storage_ref != self.storage_ref:
             raise ValueError(

@@ -1,4 +1,5 @@
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import SQLTransformer
 
@@ -89,3 +90,9 @@ def test_token_vectors_stay_in_python_between_lookup_and_tagger(spark, small_dir
     plan = physical_plan(sheet.to_frame())
     assert plan.count("ArrowEvalPython") == 1
     assert "Exchange" not in plan
+
+
+@pytest.mark.filterwarnings("error::DeprecationWarning")
+def test_a_classifier_travels_to_tasks_without_the_worksheet():
+    shipped = cloudpickle.dumps(LinearClassifier(["LOC", "O"], [[1, 0], [0, 1]], [0, 0], "plane"))
+    assert b"Worksheet" not in shipped
