@@ -2,9 +2,10 @@
 
 Seeds on one diagonal merge into fragments. Fragments are chained in an order that both texts agree on, at a cost
 for the gaps between them (Abouelhoda and Ohlebusch 2005). A chain is then aligned word by word: its gaps are
-bridged and its ends extended by furthest-reaching edit paths (Ukkonen 1985).
+bridged at their edit distance (Myers 1999) and its ends extended by furthest-reaching edit paths (Ukkonen 1985).
 """
 
+import itertools
 import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
@@ -14,8 +15,7 @@ import numpy as np
 
 # What a skipped word costs a chain, on either side, where a matched word earns 1.
 GAP_COST = 0.125
-# A passage ends where it would need more edits than this in one stretch.
-MAX_EDITS_IN_A_ROW = 8
+_ROUNDING = 1e-9
 
 
 class Fragment(NamedTuple):
@@ -107,34 +107,52 @@ def chains(fragments: Sequence[Fragment]) -> list[list[Fragment]]:
     return found
 
 
-def align(words: np.ndarray, source: np.ndarray, chain: Sequence[Fragment], min_identity: float) -> Iterator[Alignment]:
-    """The chain as alignments. It is broken wherever bridging a gap would take the identity below ``min_identity``."""
+def align(
+    words: np.ndarray, source: np.ndarray, chain: Sequence[Fragment], min_identity: float, min_words: int = 50
+) -> Iterator[Alignment]:
+    """The longest parts of the chain that keep ``min_identity``, as alignments; they may overlap.
 
-    def extended(core: Alignment) -> Alignment:
-        left = _extension(words[: core.start][::-1], source[: core.source_start][::-1], min_identity)
-        right = _extension(words[core.end :], source[core.source_end :], min_identity)
-        ends = core.start - left[0], core.end + right[0], core.source_start - left[1], core.source_end + right[1]
-        return Alignment(*ends, core.edits + left[2] + right[2])
-
-    core = None
-    for part in chain:
-        mismatches = int((words[part.start : part.end] != source[part.source_start : part.source_end]).sum())
-        if core:
-            gap = _edit_distance(words[core.end : part.start], source[core.source_end : part.source_start])
-            bridged = core._replace(end=part.end, source_end=part.source_end, edits=core.edits + gap + mismatches)
-            if bridged.identity >= min_identity:
-                core = bridged
-                continue
-            yield extended(core)
-        core = Alignment(part.start, part.end, part.source_start, part.source_end, mismatches)
-    yield extended(core)
+    A gap may take any number of edits that the words before and after it pay for. What is left of that budget
+    extends the ends. An end that may agree by chance is taken only if the alignment is too short without it.
+    """
+    rate = 1 - min_identity
+    for core in _longest_parts(words, source, chain, rate):
+        lefts = _extensions(words[: core.start][::-1], source[: core.source_start][::-1], rate * min_words)
+        rights = _extensions(words[core.end :], source[core.source_end :], rate * min_words)
+        options = []
+        for left, right in itertools.product(lefts, rights):
+            ends = core.start - left[0], core.end + right[0], core.source_start - left[1], core.source_end + right[1]
+            length, edits, is_sure = ends[1] - ends[0], core.edits + left[2] + right[2], left[3] and right[3]
+            if edits <= rate * length + _ROUNDING:
+                options.append(((length >= min_words, is_sure, length * is_sure, -edits), Alignment(*ends, edits)))
+        yield max(options, default=(None, core))[1]
+
+
+def _longest_parts(words: np.ndarray, source: np.ndarray, chain: Sequence[Fragment], rate: float) -> list[Alignment]:
+    """The runs of fragments that have at most ``rate`` edits per word and lie within no other such run."""
+    edits, edits_before, edits_after = 0, [], []
+    for last, part in zip([None, *chain], chain):
+        if last:
+            edits += _edit_distance(words[last.end : part.start], source[last.source_end : part.source_start])
+        edits_before.append(edits)
+        edits += int(np.count_nonzero(words[part.start : part.end] != source[part.source_start : part.source_end]))
+        edits_after.append(edits)
+    excess = [edits - rate * part.end for edits, part in zip(edits_after, chain)]
+    least_ahead = list(itertools.accumulate(reversed(excess), min))[::-1]
+    parts, reached = [], -1
+    for first, (edits, head) in enumerate(zip(edits_before, chain)):
+        last = bisect_right(least_ahead, edits - rate * head.start + _ROUNDING) - 1
+        if last >= first and last > reached:
+            tail, reached = chain[last], last
+            parts.append(Alignment(head.start, tail.end, head.source_start, tail.source_end, edits_after[last] - edits))
+    return parts
 
 
 def _wavefronts(words: np.ndarray, source: np.ndarray) -> Iterator[dict[int, int]]:
     """For 0, 1, ... edits: how many words can be aligned, by the source's lead over the text at that point."""
     words, source = memoryview(words), memoryview(source)
     front = {0: -1}
-    for edits in range(MAX_EDITS_IN_A_ROW + 1):
+    for edits in range(max(len(words), len(source)) + 1):
         before, front = front, {}
         for lead in range(max(-edits, -len(words)), min(edits, len(source)) + 1):
             limit = min(len(words), len(source) - lead)
@@ -145,21 +163,40 @@ def _wavefronts(words: np.ndarray, source: np.ndarray) -> Iterator[dict[int, int
         yield front
 
 
-def _edit_distance(words: np.ndarray, source: np.ndarray) -> float:
-    """The number of edits between two stretches, or infinity if it is above ``MAX_EDITS_IN_A_ROW``."""
-    lead = len(source) - len(words)
-    fronts = enumerate(_wavefronts(words, source))
-    return next((edits for edits, front in fronts if front.get(lead) == len(words)), math.inf)
-
-
-def _extension(words: np.ndarray, source: np.ndarray, min_identity: float) -> tuple[int, int, int]:
-    """(words, source words, edits) by which an alignment goes on, in steps that each keep ``min_identity``."""
-    n_words = n_source = n_edits = 0
-    while True:
-        for edits, front in enumerate(_wavefronts(words[n_words:], source[n_source:])):
-            reach, _, lead = max((reach, -abs(lead), lead) for lead, reach in front.items())
-            if reach and 1 - edits / reach >= min_identity:
-                n_words, n_source, n_edits = n_words + reach, n_source + reach + lead, n_edits + edits
-                break
-        else:
-            return n_words, n_source, n_edits
+def _edit_distance(words: np.ndarray, source: np.ndarray) -> int:
+    """The number of edits between two stretches. A column of the table is held as the bits of its steps."""
+    if not len(words) or not len(source):
+        return len(words) + len(source)
+    places = {}
+    for place, word in enumerate(words.tolist()):
+        places[word] = places.get(word, 0) | 1 << place
+    column = (1 << len(words)) - 1
+    up, down = column, 0
+    for word in source.tolist():
+        equal = places.get(word, 0) | down
+        level = ((equal & up) + up) ^ up | equal
+        rises, falls = (down | ~(level | up)) << 1 | 1, (up & level) << 1
+        up, down = (falls | ~(level | rises)) & column, rises & level & column
+    return len(source) + up.bit_count() - down.bit_count()
+
+
+def _extensions(words: np.ndarray, source: np.ndarray, patience: float) -> list[tuple[int, int, int, bool]]:
+    """The (words, source words, edits, is sure) by which an alignment can go on, each to a word that agrees.
+
+    One is sure if half its words agree, or if it ends both texts. The texts have parted where the edits outnumber
+    the agreeing words by more than ``patience``; a seed beyond that place is the chain's to bridge.
+    """
+    found = [(0, 0, 0, True)]
+    for edits, front in enumerate(_wavefronts(words, source)):
+        if 2 * edits - max(edits, *front.values()) > patience + _ROUNDING or found[-1][0] == len(words):
+            break
+        ends = [
+            (reach, -abs(lead), lead)
+            for lead, reach in front.items()
+            if reach > found[-1][0] and reach + lead > 0 and words[reach - 1] == source[reach + lead - 1]
+        ]
+        if ends:
+            reach, _, lead = max(ends)
+            is_sure = reach >= 2 * edits or (reach, reach + lead) == (len(words), len(source))
+            found.append((reach, reach + lead, edits, is_sure))
+    return found

@@ -149,7 +149,8 @@ class PassageDeduplicator:
             chain = [chaining.Fragment(*fragment) for fragment in request["fragments"].as_py()]
             if is_removed[chain[0].start : chain[-1].end].all():
                 continue
-            for found in chaining.align(words, request["words"].values.to_numpy(), chain, self.min_identity):
+            source = request["words"].values.to_numpy()
+            for found in chaining.align(words, source, chain, self.min_identity, self.min_words):
                 is_new = not is_removed[found.start : found.end].all()
                 if is_new and found.end - found.start >= self.min_words and found.identity >= self.min_identity:
                     is_removed[found.start : found.end] = True

@@ -72,11 +72,21 @@ def test_an_alignment_never_understates_its_edits(before, between, after, source
     words, source = before + one + between + two + after, source_before + one + source_between + two + source_after
     chain = [Fragment(words.index(first), source.index(first), 20) for first in (10, 30)]
     found = list(chaining.align(np.array(words, np.int32), np.array(source, np.int32), chain, 0.8))
-    assert (len(found) == 1) == (edit_distance(between, source_between) <= chaining.MAX_EDITS_IN_A_ROW)
+    assert (len(found) == 1) == (5 * edit_distance(between, source_between) <= 40 + len(between))
     for start, end, source_start, source_end, edits in found:
         assert edit_distance(words[start:end], source[source_start:source_end]) <= edits <= 0.2 * (end - start) + 1e-9
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(*[st.lists(st.integers(0, 3), max_size=80)] * 2)
+def test_a_gap_costs_its_edit_distance_and_later_words_pay_for_it(between, source_between):
+    one, two = list(range(10, 15)), list(range(100, 500))
+    words, source = (np.array(one + gap + two, np.int32) for gap in (between, source_between))
+    chain = [Fragment(0, 0, 5), Fragment(5 + len(between), 5 + len(source_between), 400)]
+    expected = (0, len(words), 0, len(source), edit_distance(between, source_between))
+    assert list(chaining.align(words, source, chain, 0.8)) == [expected]
+
+
 def test_exact_and_edited_passages_go_and_short_ones_stay(spark):
     passage = prose(0, 120).split()
     edited = [*passage[:25], "new", *passage[25:50], *passage[52:80], "other", *passage[81:110], "x", *passage[111:]]
@@ -103,6 +113,14 @@ def test_a_passage_is_found_although_its_parts_came_earlier_elsewhere(spark):
     assert_same_rows(PassageDeduplicator().passages(documents(spark, texts.items())), [(4, 1, 71, 3, 0, 1.0)])
 
 
+def test_a_sentence_may_be_inserted_deleted_or_replaced(spark):
+    one, two, three, sentence = (prose(n, size).split() for n, size in enumerate([90, 100, 100, 10]))
+    copies = [one[:45] + sentence + one[45:], two[:45] + two[55:], three[:45] + sentence + three[55:]]
+    docs = documents(spark, enumerate(map(" ".join, [one, two, three, *copies])))
+    expected = [(3, 0, 100, 0, 0, 0.9), (4, 0, 90, 1, 0, 1 - 10 / 90), (5, 0, 100, 2, 0, 0.9)]
+    assert_same_rows(PassageDeduplicator().passages(docs), expected)
+
+
 def test_patchworks_stutters_and_a_hot_passage(spark):
     draw = random.Random(0)
     parts = [prose(n, draw.randrange(5, 30)) for n in range(12)] + ["la " * 25, "tick tock " * 9, "la " * 7]
