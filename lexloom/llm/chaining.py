@@ -13,6 +13,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from lexloom.llm.words import span_hashes
+
 # What a skipped word costs a chain, on either side, where a matched word earns 1.
 GAP_COST = 0.125
 _ROUNDING = 1e-9
@@ -48,12 +50,49 @@ class Alignment(NamedTuple):
         return 1 - self.edits / (self.end - self.start)
 
 
-def merge_seeds(starts: np.ndarray, source_starts: np.ndarray, seed_words: int, max_step: int) -> list[Fragment]:
-    """Seeds, in the text's order, merged where they follow each other on one diagonal within ``max_step`` words."""
-    is_break = (np.diff(starts) > max_step) | (np.diff(starts - source_starts) != 0)
-    firsts, lasts = np.flatnonzero(np.append(True, is_break)), np.flatnonzero(np.append(is_break, True))
-    lengths = starts[lasts] - starts[firsts] + seed_words
-    return list(map(Fragment, starts[firsts].tolist(), source_starts[firsts].tolist(), lengths.tolist()))
+def seed_hashes(words: np.ndarray, seed_words: int) -> np.ndarray:
+    """The hash of each run of ``seed_words`` words."""
+    starts = np.arange(len(words) - seed_words + 1)
+    return span_hashes(words.astype(np.uint64), starts, starts + seed_words)
+
+
+def shared_fragments(words: np.ndarray, source: np.ndarray, seed_words: int, min_words: int) -> list[Fragment]:
+    """The runs of ``seed_words`` or more that both texts have, sorted by start.
+
+    A run of ``min_words`` is a passage by itself, and stands for all that lie within it. Runs that overlap cannot
+    be chained whole, so they are offered in pieces.
+    """
+
+    def keys(text: np.ndarray, opening: int) -> np.ndarray:
+        """Each seed's hash, with the word before it as the lower half. A run begins where only those words differ."""
+        seeds = seed_hashes(text, seed_words)
+        return seeds << 32 | np.append(opening, text)[: len(seeds)].astype(np.uint32)
+
+    own, others = keys(words, 0), keys(source, 1)
+    order = np.argsort(others, kind="stable")
+    firsts = np.searchsorted(others[order], [own >> 32 << 32, own])
+    ends = np.searchsorted(others[order], [own, own | 0xFFFFFFFF], "right")
+    runs, settled = [], 0
+    for start in np.flatnonzero((firsts[0] < firsts[1]) | (ends[0] < ends[1])).tolist():
+        places = order[slice(*firsts[:, start])].tolist() + order[slice(*ends[:, start])].tolist()
+        found = [Fragment(start, place, _common_length(words[start:], source[place:])) for place in places]
+        for run in sorted(found, key=lambda run: (-run.length, run.source_start)):
+            if run.length >= seed_words and run.end > settled:
+                runs.append(run)
+                settled = run.end if run.length >= min_words else settled
+    if all(a.end <= b.start and a.source_end <= b.source_start for a, b in itertools.pairwise(runs)):
+        return runs
+    return sorted(
+        Fragment(start + first, source_start + first, end - first)
+        for start, source_start, length in runs
+        for first, end in itertools.pairwise([*range(0, min(length, min_words + 1), seed_words), length])
+    )
+
+
+def _common_length(words: np.ndarray, source: np.ndarray) -> int:
+    differs = words[: len(source)] != source[: len(words)]
+    first = int(differs.argmax())
+    return first if differs[first] else len(differs)
 
 
 class _PrefixMaxima:

@@ -3,7 +3,7 @@
 1. Seeds are the hashes of word k-mers, thinned out to the smallest in every window (Schleimer et al. 2003).
 2. Every occurrence of a seed is joined to the seed's earliest, never to all others, so a passage with a million
    copies makes a million matches.
-3. A document's matches with each source are chained, and each chain is aligned with the source's words around it.
+3. A document is chained and aligned with the whole text of each source that its seeds lead to.
 4. The earliest occurrences of a passage's seeds may all lie in documents that hold only parts of it. So whatever
    has shared seeds and is still standing is compared once more, by the hash of every run of the full length.
 """
@@ -11,6 +11,7 @@
 import itertools
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +26,13 @@ from lexloom.functions.batches import group
 from lexloom.functions.sql import table_of
 from lexloom.llm import chaining
 from lexloom.llm.corpus import KEY, Corpus, public_id
-from lexloom.llm.words import Words, small_batches, span_hashes, text_bytes, text_slices
+from lexloom.llm.words import Words, small_batches, span_hashes, text_bytes
 from lexloom.salting import hot_keys, salted_join
 
 _SOURCE_KEY = ["source_id", "source_variant"]
 _SEEDS = "id bigint, variant bigint, start int, seed bigint"
-_CHAINED = """id bigint, variant bigint, seeded array<int>, chains array<struct<
-    source_id: bigint, source_variant: bigint, first: int, length: int, fragments: array<array<int>>>>"""
-_ALIGNED = """id bigint, variant bigint, open_starts array<int>, open_hashes array<bigint>,
-    passages array<struct<start: int, end: int, source_id: bigint, source_start: int, identity: double>>"""
+_FOUND = "id bigint, variant bigint, start int, end int, source_id bigint, source_start int, identity double"
+_OPEN_RUNS = "id bigint, variant bigint, open_starts array<int>, open_hashes array<bigint>"
 _PASSAGES = "ARRAY<STRUCT<start: INT, end: INT, source_id: BIGINT, source_start: INT, identity: DOUBLE>>"
 _ROWS_PER_BATCH = 256
 # Hot seeds show in one of so many documents. They only decide how the seeds are spread, never what is found.
@@ -88,16 +87,19 @@ class PassageDeduplicator:
         """(id, variant, passages) for the documents that have any."""
         texts = corpus.documents.select(*KEY, "text")
         with storage.steps(texts.sparkSession) as store:
-            matches = (
-                _with_earliest(texts, self._seeds, store)
-                .groupBy(KEY)
-                .agg(F.expr("sort_array(collect_list(struct(source_id, source_variant, start, source_start))) AS all"))
+            coded = _map_rows(texts, _word_codes, "id bigint, variant bigint, codes binary")
+            matches = _with_earliest(texts, self._seeds, store)
+            likely = store(
+                matches.where("id != source_id OR variant != source_variant")
+                .groupBy(*KEY, *_SOURCE_KEY)
+                .agg(F.expr("count(*) AS n_seeds"))
             )
-            chained = store(_map_rows(matches, self._chained, _CHAINED))
-            # Both joins with the texts have the same form, so Spark shuffles them once for the two.
-            work = texts.join(chained.drop("chains"), KEY).join(_with_source_words(chained, texts), KEY, "left")
-            aligned = store(_map_rows(work, self._aligned, _ALIGNED))
-            found = aligned.selectExpr(*KEY, "inline(passages)").unionByName(self._verbatim_runs(aligned, store))
+            found = store(self._aligned(likely, coded))
+            removed = found.groupBy(KEY).agg(F.expr("collect_list(array(start, end)) AS removed"))
+            marked = coded.join(removed, KEY, "left")
+            seeded = matches.groupBy(KEY).agg(F.expr("collect_list(start) AS seeded"))
+            runs = store(_map_rows(marked.join(seeded, KEY), self._open_runs, _OPEN_RUNS))
+            found = found.unionByName(self._verbatim_runs(runs, store))
             passage = f"struct(start, end, {public_id('source_id')} AS source_id, source_start, identity)"
             return storage.stored(found.groupBy(KEY).agg(F.expr(f"sort_array(collect_list({passage})) AS passages")))
 
@@ -116,54 +118,47 @@ class PassageDeduplicator:
         located = batch.select(KEY).take(rows).append_column("start", pa.array(chosen - words.bounds[rows], pa.int32()))
         return located.append_column("seed", pa.array(hashes[chosen].view(np.int64)))
 
-    def _chained(self, batch: pa.RecordBatch) -> Iterator[tuple]:
-        """For each document, where its shared seeds start, and its chains with the span of the source they need."""
-        matches, bounds = batch["all"].flatten(), batch["all"].offsets.to_numpy()
-        columns = np.stack([column.to_numpy() for column in matches.flatten()])
-        keys = zip(*(batch[name].to_pylist() for name in KEY))
-        for key, own in zip(keys, np.split(columns, bounds[1:-1] - bounds[0], axis=1)):
-            requests = []
-            for pair in np.split(own, np.flatnonzero(np.diff(own[:2]).any(axis=0)) + 1, axis=1):
-                if (source := tuple(pair[:2, 0].tolist())) == key:
-                    continue
-                # In a stutter one seed recurs at every step, and its first occurrence says it all.
-                starts, source_starts = pair[2:, np.diff(pair[3], prepend=-1) != 0]
-                for chain in chaining.chains(chaining.merge_seeds(starts, source_starts, self.seed_words, self.window)):
-                    first = max(chain[0].source_start - self.min_words, 0)
-                    fragments = [[start, source_start - first, length] for start, source_start, length in chain]
-                    requests.append((*source, first, chain[-1].source_end + self.min_words - first, fragments))
-            yield *key, np.sort(own[2]).astype(np.int32), requests
-
-    def _aligned(self, batch: pa.RecordBatch) -> Iterator[tuple]:
-        for some in small_batches([batch]):
-            keys = zip(*(some[name].to_pylist() for name in KEY))
-            for key, words, seeded, requests in zip(keys, _word_codes(some["text"]), some["seeded"], some["requests"]):
-                words = words.values.to_numpy()
-                passages, is_removed = self._align_chains(words, requests.values or [])
-                yield *key, *self._open_runs(words, seeded.values.to_numpy(), is_removed), passages
-
-    def _align_chains(self, words: np.ndarray, requests: pa.Array) -> tuple[list[tuple], np.ndarray]:
-        """The passages of one document, and which words they cover. Longer chains come first and settle the rest."""
-        passages, is_removed = [], np.zeros(len(words), bool)
-        for request in requests:
-            chain = [chaining.Fragment(*fragment) for fragment in request["fragments"].as_py()]
+    def _aligned(self, pairs: DataFrame, coded: DataFrame) -> DataFrame:
+        """The new passages in these pairs. A task holds one document and one source at a time, the likeliest first."""
+        sources = coded.select(*KEY, "codes").toDF(*_SOURCE_KEY, "codes")
+        work = (
+            coded.join(pairs.select(KEY).distinct(), KEY)
+            .unionByName(salted_join(pairs, sources, _SOURCE_KEY, KEY, "inner"), allowMissingColumns=True)
+            .repartition(*KEY)
+            .sortWithinPartitions(*KEY, F.desc_nulls_first("n_seeds"), *_SOURCE_KEY)
+        )
+        return _map_rows(work, self._align_documents, _FOUND)
+
+    def _align_documents(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for key, rows in itertools.groupby(_rows(batches), itemgetter(*KEY)):
+            words, is_removed = _words_of(next(rows))
+            for row in rows:
+                for found in self._new_passages(words, np.frombuffer(row["codes"], np.int32), is_removed):
+                    yield *key, found.start, found.end, row["source_id"], found.source_start, found.identity
+
+    def _new_passages(
+        self, words: np.ndarray, source: np.ndarray, is_removed: np.ndarray
+    ) -> Iterator[chaining.Alignment]:
+        """The passages from one source that cover words still standing, which are then marked as removed."""
+        if is_removed.all():
+            return
+        for chain in chaining.chains(chaining.shared_fragments(words, source, self.seed_words, self.min_words)):
             if is_removed[chain[0].start : chain[-1].end].all():
                 continue
-            source = request["words"].values.to_numpy()
             for found in chaining.align(words, source, chain, self.min_identity, self.min_words):
                 is_new = not is_removed[found.start : found.end].all()
                 if is_new and found.end - found.start >= self.min_words and found.identity >= self.min_identity:
                     is_removed[found.start : found.end] = True
-                    origin = request["source_id"].as_py(), request["first"].as_py() + found.source_start
-                    passages.append((found.start, found.end, *origin, found.identity))
-        return passages, is_removed
+                    yield found
 
-    def _open_runs(self, words: np.ndarray, seeded: np.ndarray, is_removed: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _open_runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         """Starts and hashes of the runs of ``min_words`` that have a shared seed in every window and still stand."""
-        is_seeded = _covered(len(words), seeded - self.window + 1, seeded + self.seed_words + self.window - 1)
-        starts = np.flatnonzero(_all_in_a_row(is_seeded, self.min_words) & ~_all_in_a_row(is_removed, self.min_words))
-        hashes = span_hashes(words.astype(np.uint64), starts, starts + self.min_words) if len(starts) else starts
-        return starts.astype(np.int32), hashes.view(np.int64)
+        for row in _rows(batches):
+            (words, is_removed), seeded = _words_of(row), np.array(row["seeded"])
+            is_seeded = _covered(len(words), seeded - self.window + 1, seeded + self.seed_words + self.window - 1)
+            is_open = _all_in_a_row(is_seeded, self.min_words) & ~_all_in_a_row(is_removed, self.min_words)
+            hashes = chaining.seed_hashes(words, self.min_words)[is_open]
+            yield row["id"], row["variant"], np.flatnonzero(is_open).astype(np.int32), hashes.view(np.int64)
 
     def _verbatim_runs(self, aligned: DataFrame, store: storage.Store) -> DataFrame:
         def runs(documents: DataFrame) -> DataFrame:
@@ -181,12 +176,12 @@ class PassageDeduplicator:
         )
 
 
-def _map_rows(df: DataFrame, rows_of: Callable[[pa.RecordBatch], Iterator[tuple]], schema: str) -> DataFrame:
-    """The rows that ``rows_of`` yields for each Arrow batch of ``df``."""
+def _map_rows(df: DataFrame, rows_of: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]], schema: str) -> DataFrame:
+    """The rows that ``rows_of`` yields for the Arrow batches of each task."""
     row_type = to_arrow_type(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in itertools.batched(itertools.chain.from_iterable(map(rows_of, batches)), _ROWS_PER_BATCH):
+        for rows in itertools.batched(rows_of(batches), _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
     return df.mapInArrow(run, schema)
@@ -218,20 +213,27 @@ def _with_earliest(documents: DataFrame, seeds_of: Callable[[DataFrame], DataFra
     )
 
 
-def _with_source_words(chained: DataFrame, texts: DataFrame) -> DataFrame:
-    """(id, variant, requests): each document's chains, the longest first, with the words of the source they need."""
-    chains = chained.selectExpr(*KEY, "inline(chains)")
-    sources = texts.join(chains.select(_SOURCE_KEY).distinct().toDF(*KEY), KEY)
-    codes = sources.select(*KEY, F.arrow_udf(_word_codes, "array<int>")("text")).toDF(*_SOURCE_KEY, "codes")
-    request = "struct(-length AS order, source_id, first, fragments, slice(codes, first + 1, length) AS words)"
-    requests = salted_join(chains, codes, _SOURCE_KEY, KEY, "inner").selectExpr(*KEY, f"{request} AS request")
-    return requests.groupBy(KEY).agg(F.expr("sort_array(collect_list(request)) AS requests"))
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for first in range(0, len(batch), _ROWS_PER_BATCH):
+            yield from batch[first : first + _ROWS_PER_BATCH].to_pylist()
+
+
+def _word_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """(id, variant, codes) for each text, with 32-bit hashes of its words as bytes."""
+    for batch in small_batches(batches):
+        words = Words.of(batch["text"])
+        codes = np.split(words.hashes().astype(np.int32), words.bounds[1:-1])
+        yield from zip(*(batch[name].to_pylist() for name in KEY), (own.tobytes() for own in codes))
 
 
-def _word_codes(texts: pa.Array) -> pa.Array:
-    """For each text, 32-bit hashes of its words."""
-    slices = (Words.of(texts[rows]) for rows in text_slices(texts))
-    return pa.concat_arrays([group(words.hashes().astype(np.int32), words.counts) for words in slices])
+def _words_of(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """A document's word codes, and which of them lie in the passages found so far."""
+    words = np.frombuffer(row["codes"], np.int32)
+    is_removed = np.zeros(len(words), bool)
+    for start, end in row.get("removed") or []:
+        is_removed[start:end] = True
+    return words, is_removed
 
 
 def _covered(length: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

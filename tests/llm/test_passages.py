@@ -28,6 +28,10 @@ def edit_distance(one: list, other: list) -> int:
     return int(row[-1])
 
 
+def with_changes(words: list[str], places) -> str:
+    return " ".join(f"changed{place}" if place in places else word for place, word in enumerate(words))
+
+
 def chain_score(chain) -> float:
     gaps = [(b.start - a.end, b.source_start - a.source_end) for a, b in itertools.pairwise(chain)]
     if any(min(gap) < 0 for gap in gaps):
@@ -121,6 +125,13 @@ def test_a_sentence_may_be_inserted_deleted_or_replaced(spark):
     assert_same_rows(PassageDeduplicator().passages(docs), expected)
 
 
+def test_a_copy_is_followed_to_both_its_ends(spark):
+    one, two = prose(0, 300).split(), prose(1, 300).split()
+    texts = [" ".join(one), " ".join(two), with_changes(one, range(30, 300, 8)), with_changes(two, range(5, 270, 8))]
+    expected = [(2, 0, 300, 0, 0, 1 - 34 / 300), (3, 0, 300, 1, 0, 1 - 34 / 300)]
+    assert_same_rows(PassageDeduplicator().passages(documents(spark, enumerate(texts))), expected)
+
+
 def test_patchworks_stutters_and_a_hot_passage(spark):
     draw = random.Random(0)
     parts = [prose(n, draw.randrange(5, 30)) for n in range(12)] + ["la " * 25, "tick tock " * 9, "la " * 7]
