@@ -8,7 +8,7 @@ bridged at their edit distance (Myers 1999) and its ends extended by furthest-re
 import itertools
 import math
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -147,15 +147,22 @@ def chains(fragments: Sequence[Fragment]) -> list[list[Fragment]]:
 
 
 def align(
-    words: np.ndarray, source: np.ndarray, chain: Sequence[Fragment], min_identity: float, min_words: int = 50
+    words: np.ndarray,
+    source: np.ndarray,
+    chain: Sequence[Fragment],
+    min_identity: float,
+    min_words: int = 50,
+    is_due: Callable[[int, int], bool] = lambda start, end: True,
 ) -> Iterator[Alignment]:
-    """The longest parts of the chain that keep ``min_identity``, as alignments; they may overlap.
+    """The longest parts of the chain that keep ``min_identity`` and whose span ``is_due``, as alignments; they may overlap.
 
     A gap may take any number of edits that the words before and after it pay for. What is left of that budget
     extends the ends. An end that may agree by chance is taken only if the alignment is too short without it.
     """
     rate = 1 - min_identity
     for core in _longest_parts(words, source, chain, rate):
+        if not is_due(core.start, core.end):
+            continue
         lefts = _extensions(words[: core.start][::-1], source[: core.source_start][::-1], rate * min_words)
         rights = _extensions(words[core.end :], source[core.source_end :], rate * min_words)
         options = []

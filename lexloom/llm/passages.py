@@ -1,16 +1,19 @@
 """Substring deduplication: passages that an earlier document already has, word for word or nearly, are cut out.
 
-1. Seeds are the hashes of word k-mers, thinned out to the smallest in every window (Schleimer et al. 2003).
-2. Every occurrence of a seed is joined to the seed's earliest, never to all others, so a passage with a million
-   copies makes a million matches.
-3. A document is chained and aligned with the whole text of each source that its seeds lead to.
-4. The earliest occurrences of a passage's seeds may all lie in documents that hold only parts of it. So whatever
-   has shared seeds and is still standing is compared once more, by the hash of every run of the full length.
+1. Seeds are the hashes of word k-mers. The smallest in every window (Schleimer et al. 2003) are joined to their
+   earliest occurrence, so a passage with a million copies makes a million matches. This settles most copies cheaply.
+2. A document is chained and aligned with the whole text of each source that its seeds lead to.
+3. The earliest occurrences of a passage's seeds may all lie in documents that hold only parts of it. So every k-mer
+   that is still standing, unthinned, is compared with all its earlier occurrences, and step 2 is repeated wherever
+   the words around the two leave room for a passage. That work grows with the square of a short line's frequency.
 """
 
 import itertools
+import math
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 from operator import itemgetter
 
 import numpy as np
@@ -24,7 +27,7 @@ from pyspark.sql.types import StructType
 from lexloom import storage
 from lexloom.functions.batches import group
 from lexloom.functions.sql import table_of
-from lexloom.llm import chaining
+from lexloom.llm import chaining, surroundings
 from lexloom.llm.corpus import KEY, Corpus, public_id
 from lexloom.llm.words import Words, small_batches, span_hashes, text_bytes
 from lexloom.salting import hot_keys, salted_join
@@ -32,11 +35,21 @@ from lexloom.salting import hot_keys, salted_join
 _SOURCE_KEY = ["source_id", "source_variant"]
 _SEEDS = "id bigint, variant bigint, start int, seed bigint"
 _FOUND = "id bigint, variant bigint, start int, end int, source_id bigint, source_start int, identity double"
-_OPEN_RUNS = "id bigint, variant bigint, open_starts array<int>, open_hashes array<bigint>"
+_ALL_SEEDS = "id bigint, variant bigint, seed array<bigint>, before array<int>, is_open array<boolean>, start array<int>"
+_OCCURRENCES = """seed bigint, n_blocks int, id bigint, variant bigint, before int, is_open boolean, context binary,
+    start int"""
+_PAIRS = "id bigint, variant bigint, start int, source_id array<bigint>, source_variant array<bigint>"
 _PASSAGES = "ARRAY<STRUCT<start: INT, end: INT, source_id: BIGINT, source_start: INT, identity: DOUBLE>>"
 _ROWS_PER_BATCH = 256
 # Hot seeds show in one of so many documents. They only decide how the seeds are spread, never what is found.
 _SAMPLED_ONE_IN = 16
+# Sources with fewer thinned seeds are mostly chance, and wait for the complete search.
+_LIKELY_SEEDS = 4
+# The complete search takes a large corpus's seeds in shares, one after the other, to need less disk at a time.
+_WORDS_PER_SHARE = 1 << 24
+_MAX_SHARES = 6
+# The occurrences of a frequent seed are dealt into blocks of about this size, and a task compares two blocks.
+_BLOCK_SIZE = 4096
 
 
 @dataclass(frozen=True)
@@ -45,8 +58,8 @@ class PassageDeduplicator:
 
     Words are split at ASCII white space, and A-Z count as a-z. A passage's identity, one minus its edits per word,
     is at least ``min_identity``. Of word-for-word runs of ``min_words``, none is left standing in two documents.
-    An edited passage is found through a seed that it shares, which ``seed_words + window - 1`` unedited words in a
-    row guarantee. What a document repeats only within itself is left alone.
+    An edited passage is found through any ``seed_words`` unedited words in a row, wherever else these occur.
+    ``window`` thins only the seeds of the quick first search. What a document repeats only within itself is left alone.
 
     Null and empty texts have no words. A null id counts as the largest, different texts under one id are put in a
     fixed order, and rows that agree in id and text are one document and get the same result.
@@ -88,18 +101,18 @@ class PassageDeduplicator:
         texts = corpus.documents.select(*KEY, "text")
         with storage.steps(texts.sparkSession) as store:
             coded = _map_rows(texts, _word_codes, "id bigint, variant bigint, codes binary")
-            matches = _with_earliest(texts, self._seeds, store)
             likely = store(
-                matches.where("id != source_id OR variant != source_variant")
+                _with_earliest(texts, self._seeds, store)
+                .where("id != source_id OR variant != source_variant")
                 .groupBy(*KEY, *_SOURCE_KEY)
                 .agg(F.expr("count(*) AS n_seeds"))
+                .where(f"n_seeds >= {_LIKELY_SEEDS}")
             )
             found = store(self._aligned(likely, coded))
             removed = found.groupBy(KEY).agg(F.expr("collect_list(array(start, end)) AS removed"))
-            marked = coded.join(removed, KEY, "left")
-            seeded = matches.groupBy(KEY).agg(F.expr("collect_list(start) AS seeded"))
-            runs = store(_map_rows(marked.join(seeded, KEY), self._open_runs, _OPEN_RUNS))
-            found = found.unionByName(self._verbatim_runs(runs, store))
+            marked = store(coded.join(removed, KEY, "left"))
+            others = store(self._possible_sources(marked, store))
+            found = found.unionByName(self._aligned(others, marked))
             passage = f"struct(start, end, {public_id('source_id')} AS source_id, source_start, identity)"
             return storage.stored(found.groupBy(KEY).agg(F.expr(f"sort_array(collect_list({passage})) AS passages")))
 
@@ -133,47 +146,130 @@ class PassageDeduplicator:
         for key, rows in itertools.groupby(_rows(batches), itemgetter(*KEY)):
             words, is_removed = _words_of(next(rows))
             for row in rows:
-                for found in self._new_passages(words, np.frombuffer(row["codes"], np.int32), is_removed):
+                source = np.frombuffer(row["codes"], np.int32)
+                for found in self._new_passages(words, source, is_removed, row.get("starts")):
                     yield *key, found.start, found.end, row["source_id"], found.source_start, found.identity
 
     def _new_passages(
-        self, words: np.ndarray, source: np.ndarray, is_removed: np.ndarray
+        self, words: np.ndarray, source: np.ndarray, is_removed: np.ndarray, starts: list[int] | None = None
     ) -> Iterator[chaining.Alignment]:
-        """The passages from one source that cover words still standing, which are then marked as removed."""
-        if is_removed.all():
+        """The passages from one source that cover words still standing, which are then marked as removed.
+
+        The complete search names the ``starts`` of all seeds that may lie in one. The quick search tries long chains.
+        """
+        is_wanted = True if starts is None else _covered(len(words), np.array(starts), np.add(starts, self.seed_words))
+        if not (is_wanted := is_wanted & ~is_removed).any():
             return
+
+        def is_due(start: int, end: int) -> bool:
+            return (starts is not None or end - start >= self.min_words) and is_wanted[start:end].any()
+
         for chain in chaining.chains(chaining.shared_fragments(words, source, self.seed_words, self.min_words)):
-            if is_removed[chain[0].start : chain[-1].end].all():
+            if not is_due(chain[0].start, chain[-1].end):
                 continue
-            for found in chaining.align(words, source, chain, self.min_identity, self.min_words):
+            for found in chaining.align(words, source, chain, self.min_identity, self.min_words, is_due):
                 is_new = not is_removed[found.start : found.end].all()
                 if is_new and found.end - found.start >= self.min_words and found.identity >= self.min_identity:
-                    is_removed[found.start : found.end] = True
+                    is_removed[found.start : found.end], is_wanted[found.start : found.end] = True, False
                     yield found
 
-    def _open_runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        """Starts and hashes of the runs of ``min_words`` that have a shared seed in every window and still stand."""
-        for row in _rows(batches):
-            (words, is_removed), seeded = _words_of(row), np.array(row["seeded"])
-            is_seeded = _covered(len(words), seeded - self.window + 1, seeded + self.seed_words + self.window - 1)
-            is_open = _all_in_a_row(is_seeded, self.min_words) & ~_all_in_a_row(is_removed, self.min_words)
-            hashes = chaining.seed_hashes(words, self.min_words)[is_open]
-            yield row["id"], row["variant"], np.flatnonzero(is_open).astype(np.int32), hashes.view(np.int64)
+    def _possible_sources(self, marked: DataFrame, store: storage.Store) -> DataFrame:
+        """Each document with every earlier one that may share a passage around a seed which is still standing."""
+        n_words = marked.selectExpr("sum(length(codes) DIV 4)").first()[0] or 1
+        n_shares = min(math.ceil(n_words / _WORDS_PER_SHARE), _MAX_SHARES)
+        shares = [
+            store(self._matches(marked, store(self._wanted_seeds(marked, share, n_shares))))
+            for share in range(n_shares)
+        ]
+        return (
+            reduce(DataFrame.union, shares)
+            .selectExpr(*KEY, "start", "inline(arrays_zip(source_id, source_variant))")
+            .groupBy(*KEY, *_SOURCE_KEY)
+            .agg(F.expr("collect_set(start) AS starts"))
+            .selectExpr("*", "CAST(size(starts) AS BIGINT) AS n_seeds")
+        )
 
-    def _verbatim_runs(self, aligned: DataFrame, store: storage.Store) -> DataFrame:
-        def runs(documents: DataFrame) -> DataFrame:
-            return documents.selectExpr(*KEY, "inline(arrays_zip(open_starts, open_hashes)) AS (start, seed)")
+    def _wanted_seeds(self, marked: DataFrame, share: int, n_shares: int) -> DataFrame:
+        """(id, variant, start, n_blocks) for all occurrences of the seeds that stand somewhere after their earliest.
 
-        diagonal = [*KEY, *_SOURCE_KEY, "shift"]
+        A seed that always follows the same word is left to the seed which begins with that word. A hot seed is
+        salted, and wanted without these tests.
+        """
+
+        def seeds_of(documents: DataFrame) -> DataFrame:
+            lists = _map_rows(documents, partial(self._all_seeds, share, n_shares), _ALL_SEEDS)
+            return lists.selectExpr(*KEY, "inline(arrays_zip(seed, before, is_open, start))")
+
+        def over_all(aggregate: str) -> str:
+            return f"{aggregate} OVER (PARTITION BY seed, salt)"
+
+        def varies(column: str) -> str:
+            return f"{over_all(f'min({column})')} != {over_all(f'max({column})')}"
+
+        is_repeated = f"{over_all('max(if(is_open, id, NULL))')} > {over_all('min(id)')} OR {varies('variant')}"
+        is_wanted = f"salt IS NOT NULL OR ({is_repeated}) AND {varies('before')}"
+        n_blocks = f"CAST(ceil({over_all('count(*)')} / {_BLOCK_SIZE}) AS INT)"
         return (
-            _with_earliest(aligned, runs, store)
-            .where("id != source_id OR variant != source_variant")
-            .selectExpr("*", "source_start - start AS shift")
-            .selectExpr("*", f"start - row_number() OVER (PARTITION BY {', '.join(diagonal)} ORDER BY start) AS streak")
-            .groupBy(*diagonal, "streak")
-            .agg(F.expr("min(start) AS start"), F.expr(f"max(start) + {self.min_words} AS end"))
-            .selectExpr(*KEY, "start", "end", "source_id", "start + shift AS source_start", "1D AS identity")
+            _salted(marked, seeds_of)
+            .selectExpr("*", f"{is_wanted} AS is_wanted", f"{n_blocks} AS n_blocks")
+            .where("is_wanted")
+            .selectExpr(*KEY, "start", "n_blocks", "if(salt IS NULL, NULL, seed) AS hot_seed")
+        )
+
+    def _described_seeds(self, row: dict) -> tuple[np.ndarray, ...]:
+        """For every k-mer of a document: its hash, the word before it, and whether any of its words still stands.
+
+        Where no standing seed precedes, a hash of the document takes that word's place, so that a search begins there.
+        """
+        words, is_removed = _words_of(row)
+        seeds = chaining.seed_hashes(words, self.seed_words).view(np.int64)
+        is_open, before = ~_all_in_a_row(is_removed, self.seed_words), np.roll(words, 1)[: len(seeds)]
+        before[:1] = before[1:][is_open[1:] & ~is_open[:-1]] = zlib.crc32(b"%d %d" % itemgetter(*KEY)(row)) - 2**31
+        return seeds, before, is_open
+
+    def _all_seeds(self, share: int, n_shares: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for row in _rows(batches):
+            seeds, before, is_open = self._described_seeds(row)
+            starts = np.flatnonzero(seeds % n_shares == share).astype(np.int32)
+            yield row["id"], row["variant"], seeds[starts], before[starts], is_open[starts], starts
+
+    def _matches(self, marked: DataFrame, wanted: DataFrame) -> DataFrame:
+        """(id, variant, start, source_id, source_variant): for each standing seed, the arrays of its possible sources."""
+        hot = wanted.where("hot_seed IS NOT NULL").groupBy("hot_seed").count()
+        place = f"array(start, coalesce(CAST(ceil(count / {_BLOCK_SIZE}) AS INT), n_blocks))"
+        places = wanted.join(F.broadcast(hot), "hot_seed", "left").groupBy(KEY)
+        documents = marked.join(places.agg(F.expr(f"flatten(collect_list({place})) AS places")), KEY)
+        groups = (
+            _map_rows(documents, self._occurrences, _OCCURRENCES)
+            .selectExpr("*", "pmod(hash(id, variant), n_blocks) AS own", "explode(sequence(0, n_blocks - 1)) AS other")
+            .where("own != other OR n_blocks = 1")
+            .groupBy("seed", F.least("own", "other"), F.greatest("own", "other"))
+            .agg(F.expr("collect_list(struct(id, variant, before, is_open, context, start)) AS all"))
         )
+        return _map_rows(groups.select("all"), self._compared, _PAIRS)
+
+    def _occurrences(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for row in _rows(batches):
+            starts, n_blocks = row["places"][::2], row["places"][1::2]
+            seeds, *facts = (column[starts].tolist() for column in self._described_seeds(row))
+            contexts = self._screen.contexts(np.frombuffer(row["codes"], np.int32), starts)
+            yield from zip(seeds, n_blocks, *(itertools.repeat(row[name]) for name in KEY), *facts, contexts, starts)
+
+    def _compared(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        screen = self._screen
+        for batch in batches:
+            columns = [column.to_numpy(zero_copy_only=False) for column in batch["all"].flatten().flatten()]
+            ids, variants, before, is_open, contexts, starts = columns
+            ranks = np.unique(np.stack([ids, variants], axis=1), axis=0, return_inverse=True)[1].ravel()
+            order, bounds = np.lexsort((ranks, batch["all"].value_parent_indices())), batch["all"].offsets.to_numpy()
+            for rows in np.split(order, bounds[1:-1] - bounds[0]):
+                for own, sources in screen.matches(contexts[rows], ranks[rows], before[rows], is_open[rows]):
+                    place = (int(column[rows[own]]) for column in (ids, variants, starts))
+                    yield *place, ids[rows[sources]], variants[rows[sources]]
+
+    @property
+    def _screen(self) -> surroundings.Screen:
+        return surroundings.Screen(self.min_words, self.min_identity)
 
 
 def _map_rows(df: DataFrame, rows_of: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]], schema: str) -> DataFrame:
@@ -187,20 +283,24 @@ def _map_rows(df: DataFrame, rows_of: Callable[[Iterator[pa.RecordBatch]], Itera
     return df.mapInArrow(run, schema)
 
 
+def _salted(documents: DataFrame, seeds_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The seeds of the documents with a ``salt``, which is null for all but the few hot ones."""
+    sample = seeds_of(documents.where(f"pmod(hash(id, variant), {_SAMPLED_ONE_IN}) = 0"))
+    hot = hot_keys(sample.selectExpr("seed", "1 AS count"), "seed")
+    salts = F.broadcast(documents.sparkSession.sql(table_of(hot, seed="bigint", n_salts="bigint")))
+    seeds = seeds_of(documents).join(salts, "seed", "left")
+    return seeds.selectExpr("*", "pmod(hash(id, variant, start), n_salts) AS salt").drop("n_salts")
+
+
 def _with_earliest(documents: DataFrame, seeds_of: Callable[[DataFrame], DataFrame], store: storage.Store) -> DataFrame:
     """The occurrences of the seeds that occur more than once, each with the place of its seed's earliest.
 
     All seeds are shuffled once. The few hot ones are salted, and their earliest is the earliest over their salts.
     """
-    sample = seeds_of(documents.where(f"pmod(hash(id, variant), {_SAMPLED_ONE_IN}) = 0"))
-    hot = hot_keys(sample.selectExpr("seed", "1 AS count"), "seed")
-    salts = F.broadcast(documents.sparkSession.sql(table_of(hot, seed="bigint", n_salts="bigint")))
     place = "struct(id AS source_id, variant AS source_variant, start AS source_start)"
     alike = "OVER (PARTITION BY seed, salt)"
     shared = store(
-        seeds_of(documents)
-        .join(salts, "seed", "left")
-        .selectExpr(*KEY, "start", "seed", "pmod(hash(id, variant, start), n_salts) AS salt")
+        _salted(documents, seeds_of)
         .selectExpr("*", f"min({place}) {alike} AS earliest", f"count(*) {alike} AS n")
         .where("n > 1 OR salt IS NOT NULL")
         .selectExpr(*KEY, "start", "earliest", "if(salt IS NULL, NULL, seed) AS hot_seed")

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from lexloom.llm import chaining, queries
 from lexloom.llm.chaining import Fragment
 from lexloom.llm.passages import PassageDeduplicator
+from lexloom.llm.surroundings import Screen
 from tests.compare import assert_same_rows, table_rows
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 
@@ -91,6 +92,25 @@ def test_a_gap_costs_its_edit_distance_and_later_words_pay_for_it(between, sourc
     assert list(chaining.align(words, source, chain, 0.8)) == [expected]
 
 
+def test_the_screen_lets_every_passage_through_and_stops_short_stutters():
+    draw, screen, seed = random.Random(0), Screen(50, 0.8), [1, 2, 3, 4, 5]
+
+    def n_passed(words: list[int], source: list[int], n_copies: int) -> int:
+        contexts = [screen.contexts(np.array(text), [text.index(1)])[0] for text in [source] * n_copies + [words]]
+        ranks = np.arange(n_copies + 1)
+        return sum(len(sources) for _, sources in screen.matches(contexts, ranks, ranks, ranks == n_copies))
+
+    for size in range(50, 100):
+        sides = [list(range(10, 10 + (n_left := draw.randrange(size - 6)))), list(range(200, 193 + size - n_left))]
+        words = [6, *sides[0], *seed, *sides[1], 7]
+        for edit in range(size // 5):
+            side = draw.choice(sides)
+            place = draw.randrange(len(side) + 1)
+            side[place : place + draw.randrange(2)] = [500 + edit] * draw.choice([0, 1, 1])
+        assert [n_passed(words, [6, *sides[0], *seed, *sides[1], 7], n) for n in (1, 8)] == [1, 8]
+    assert n_passed([2] * 20 + [1] * 45 + [3] * 20, [4] * 20 + [1] * 60, 8) == 0
+
+
 def test_exact_and_edited_passages_go_and_short_ones_stay(spark):
     passage = prose(0, 120).split()
     edited = [*passage[:25], "new", *passage[25:50], *passage[52:80], "other", *passage[81:110], "x", *passage[111:]]
@@ -132,6 +152,23 @@ def test_a_copy_is_followed_to_both_its_ends(spark):
     assert_same_rows(PassageDeduplicator().passages(documents(spark, enumerate(texts))), expected)
 
 
+def test_an_edited_passage_is_found_although_its_parts_came_earlier_elsewhere(spark):
+    passage = prose(0, 70).split()
+    parts = [f"own{n} " * 20 + " ".join(passage[:45] if n % 2 else passage[25:]) for n in range(140)]
+    docs = documents(spark, enumerate([*parts, " ".join(passage), with_changes(passage, [35])]))
+    assert_same_rows(PassageDeduplicator().passages(docs), [(141, 0, 70, 140, 0, 1 - 1 / 70)])
+
+
+def test_blocks_and_shares_lose_no_source(spark, monkeypatch):
+    monkeypatch.setattr("lexloom.llm.passages._BLOCK_SIZE", 1)
+    monkeypatch.setattr("lexloom.llm.passages._WORDS_PER_SHARE", 1200)
+    texts = []
+    for passage in (prose(n, 70).split() for n in range(10)):
+        texts += [" ".join(passage[:45]), " ".join(passage[25:]), " ".join(passage), with_changes(passage, [35])]
+    expected = [(n + 3, 0, 70, n + 2, 0, 1 - 1 / 70) for n in range(0, 40, 4)]
+    assert_same_rows(PassageDeduplicator().passages(documents(spark, enumerate(texts))), expected)
+
+
 def test_patchworks_stutters_and_a_hot_passage(spark):
     draw = random.Random(0)
     parts = [prose(n, draw.randrange(5, 30)) for n in range(12)] + ["la " * 25, "tick tock " * 9, "la " * 7]
