@@ -67,7 +67,7 @@ class PassageDeduplicator:
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 8
+    seed_words: int = 5
     window: int = 12
     id_col: str = "doc_id"
     text_col: str = "text"

@@ -169,6 +169,21 @@ def test_blocks_and_shares_lose_no_source(spark, monkeypatch):
     assert_same_rows(PassageDeduplicator().passages(documents(spark, enumerate(texts))), expected)
 
 
+def test_recall_of_edited_passages_equals_that_of_brute_force(spark):
+    draw, texts, expected = random.Random(0), {}, set()
+    shapes = [(50, 10), (60, 9), (60, 6), (100, 20), (60, 14)] * 60
+    # Edits at the very ends would only make a shorter passage.
+    changes = [(size, draw.sample(range(1, size - 1), n_edits)) for size, n_edits in shapes]
+    for n, (size, places) in enumerate([*changes, (200, range(4, 200, 8)), (200, range(4, 196, 6))]):
+        source = prose(n, size).split()
+        texts[n], texts[1000 + n] = " ".join(source), with_changes(source, places)
+        if 5 * edit_distance(texts[1000 + n].split(), source) <= size:
+            expected.add(1000 + n)
+    rows = PassageDeduplicator().deduplicate(documents(spark, texts.items())).collect()
+    assert_deduplicated(texts, rows)
+    assert {row.doc_id for row in rows if not row.text} == expected
+
+
 def test_patchworks_stutters_and_a_hot_passage(spark):
     draw = random.Random(0)
     parts = [prose(n, draw.randrange(5, 30)) for n in range(12)] + ["la " * 25, "tick tock " * 9, "la " * 7]
