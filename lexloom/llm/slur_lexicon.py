@@ -6,6 +6,7 @@ keeps an insult company explains nothing more, and is left out.
 """
 
 import heapq
+import itertools
 from collections.abc import Mapping
 
 import numpy as np
@@ -44,7 +45,7 @@ def adapted_lexicon(
     """The ``given`` entries reweighed by ``examples`` (text, label), and the new ones that these call for.
 
     One mention of an entry makes a document toxic with ``chance_per_weight`` times the entry's weight. The picking
-    holds at most one count for each candidate and toxic example in memory.
+    takes all candidates, ``max_candidates`` at a time, and holds one count for each entry at hand and toxic example.
     """
     with storage.steps(examples.sparkSession) as store:
         lowered = """lower(replace(text, '’', "'"))"""
@@ -61,9 +62,11 @@ def adapted_lexicon(
         weights = dict(given)
         for entry, toxic, clean in counts.where(F.col("entry").isin(list(given))).collect():
             weights[entry] = (toxic + _PRIOR_DOCUMENTS * given[entry]) / (toxic + clean + _PRIOR_DOCUMENTS)
-        candidates = {entry: clean for entry, clean in _candidates(counts, max_candidates) if entry not in given}
-        mentions = _mentions(_by_entry(words.where("label = 1")), [*given, *candidates])
-    return weights | _pick(weights, candidates, mentions, chance_per_weight)
+        for batch in itertools.batched(_candidates(counts), max_candidates):
+            candidates = {entry: clean for entry, clean in batch if entry not in given}
+            mentions = _mentions(_by_entry(words.where("label = 1")), [*weights, *candidates])
+            weights |= _pick(weights, candidates, mentions, chance_per_weight)
+    return weights
 
 
 def _by_entry(words: DataFrame) -> DataFrame:
@@ -72,13 +75,13 @@ def _by_entry(words: DataFrame) -> DataFrame:
     return words.selectExpr("*", f"explode(array({', '.join(entries)})) AS entry").where("entry IS NOT NULL")
 
 
-def _candidates(counts: DataFrame, limit: int) -> list[tuple[str, int]]:
-    """The entries that are most clearly commoner in toxic documents than by chance, with their clean mentions."""
+def _candidates(counts: DataFrame) -> list[tuple[str, int]]:
+    """The entries that are commoner in toxic documents than by chance, clearest first, with their clean mentions."""
     chance = counts.selectExpr("coalesce((sum(toxic) + 1) / (sum(toxic + clean) + 2), 0.5D)").first()[0]
     toxic, clean, n = F.col("toxic"), F.col("clean"), F.col("toxic") + F.col("clean")
     evidence = toxic * F.log(toxic / n / chance) + F.zeroifnull(clean * F.log(clean / n / (1 - chance)))
     leaning = counts.where((toxic >= max(chance, 0.5) * n) & (evidence >= _MIN_EVIDENCE))
-    return leaning.orderBy(evidence.desc(), "entry").select("entry", "clean").take(limit)
+    return leaning.orderBy(evidence.desc(), "entry").select("entry", "clean").collect()
 
 
 def _mentions(occurrences: DataFrame, entries: list[str]) -> dict[str, tuple[np.ndarray, np.ndarray]]:

@@ -50,7 +50,7 @@ class ToxicityScorer:
     ) -> "ToxicityScorer":
         """This scorer with a lexicon adapted to at most ``max_examples`` labelled documents, drawn by hash.
 
-        New entries are chosen among the ``max_candidates`` words and stems that lean most towards toxic documents.
+        New entries are chosen among all words and stems that lean towards toxic texts, ``max_candidates`` at a time.
         Copies of a text count once, null labels are ignored, and without labels the lexicon stays as it is.
         """
         examples, _ = Corpus(docs, id_col, text_col).examples(labels, label_col, max_examples)

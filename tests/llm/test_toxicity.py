@@ -96,6 +96,15 @@ def test_labels_teach_new_stems_and_clear_harmless_words_but_not_their_company(s
     assert_same_rows(scorer.drop_toxic(documents(spark, enumerate(texts)), 0.3), list(enumerate(texts))[2:])
 
 
+def test_insults_beyond_the_first_batch_of_candidates_are_learned(spark):
+    insults = ["zorgle", "blemish", "quaxly", "vrindle"]
+    toxic = [f"{prose(n, 30)} {insults[n % 4]}" for n in range(40)]
+    docs = documents(spark, enumerate(toxic + [prose(n, 30) for n in range(40, 240)]))
+    labels = small_table(spark, [(n, int(n < 40)) for n in range(240)], LABELS)
+    scorer = ToxicityScorer().fit(docs, labels, max_candidates=7)
+    assert scorer.drop_toxic(documents(spark, enumerate(insults)), 0.3).isEmpty()
+
+
 def test_odd_rows(spark):
     toxic = [(None, "you idiot"), (1, "you idiot"), (1, "you idiot"), (2, f"{prose(0, 50_000)} you moron")]
     docs = with_clashing_columns(documents(spark, odd_rows() + toxic))
