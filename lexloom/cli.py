@@ -68,7 +68,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_import_vectors, "name", "input", with_store=True)
     command(_import_network, "name", "export", with_store=True)
     command(_convert, "root", "output").add_argument("--files", type=int, default=1, help="0: one per task")
-    command(_compact, "source", "output").add_argument("--files", type=int, default=1)
+    command(_compact, "source", "output").add_argument("--files", type=int)
     trial = command(_trial_table, "output")
     trial.add_argument("--rows", type=int, default=100)
     trial.add_argument("--seed", type=int, default=42)

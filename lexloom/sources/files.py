@@ -1,5 +1,6 @@
 """Reading and saving tables in the format that a path's extension names."""
 
+import math
 import posixpath
 from collections import Counter
 from collections.abc import Sequence
@@ -159,11 +160,19 @@ def data_files(spark: SparkSession, folder: str) -> list[str]:
     return storage.glob(spark, f"{storage.as_pattern(folder)}/[!._]*")
 
 
-def compact(spark: SparkSession, source: str, target: str, *, n_files: int = 1, delimiter: str = ",") -> None:
+def compact(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    *,
+    n_files: int | None = None,
+    file_bytes: int = 128 << 20,
+    delimiter: str = ",",
+) -> None:
     """Merges the part files of the saved table ``source`` into ``n_files`` valid files in ``target``.
 
-    The parts are read in parallel and stay as they are. Each merged file is written by one task, so
-    choose ``n_files`` to suit the size of the table.
+    The parts are read in parallel and stay as they are. Each merged file is written by one task. Without
+    ``n_files`` there is one for every ``file_bytes`` of the source.
     """
     if not source or not target:
         raise ValueError("Merging needs both a source folder and an output name")
@@ -171,6 +180,8 @@ def compact(spark: SparkSession, source: str, target: str, *, n_files: int = 1,
     if folders[1].startswith(folders[0]):
         raise ValueError("The merged output must lie apart from its source")
     parts = read_as_stored(spark, source, delimiter=delimiter)
+    if n_files is None:
+        n_files = max(math.ceil(storage.total_size(spark, source) / file_bytes), 1)
     write_table(parts.repartition(n_files), target, format_of(source), delimiter=delimiter)
 
 

@@ -210,3 +210,11 @@ def test_a_workbook_in_the_style_of_other_writers_is_read(spark, tmp_path):
         for name, xml in parts.items():
             archive.writestr(name, xml)
     assert_same_rows(read_table(spark, str(tmp_path / "book.xlsx")), [("007", None, date(2025, 1, 1)), (None, 2, None)])
+
+
+def test_the_number_of_merged_files_follows_the_size_of_the_source(spark, tmp_path):
+    source, target = tmp_path / "parts.parquet", str(tmp_path / "merged.parquet")
+    spark.range(3000).repartition(12).write.parquet(str(source))
+    compact(spark, str(source), target, file_bytes=sum(part.stat().st_size for part in source.iterdir()) // 3 + 1)
+    merged = spark.read.parquet(target)
+    assert len(merged.inputFiles()) == 3 and sorted(row.id for row in merged.collect()) == list(range(3000))
