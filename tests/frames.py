@@ -1,11 +1,13 @@
 """Small tables for the tests, and a look at their plans."""
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lexloom.functions.batches import small_table
 from lexloom.models.embeddings import WordVectors
+from lexloom.plans.reports import spark_stages
 
 
 def texts(spark: SparkSession, values: Iterable[str | None]) -> DataFrame:
@@ -24,3 +26,15 @@ def word_vectors(spark: SparkSession, storage_ref: str = "plane", **vectors: lis
 
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
+    """Spark's figures for each stage that ``work`` runs."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    return [stage for _, stage in spark_stages(spark, tag)[0]]
