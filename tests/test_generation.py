@@ -188,3 +188,13 @@ def test_an_empty_model_generates_nothing(spark, either_way):
 def test_impossible_settings_are_refused(spark, settings):
     with pytest.raises(ValueError):
         generate(spark, ["a"], **settings)
+
+
+def test_only_dead_ends_are_looked_up_and_the_model_is_not_stored_again(spark):
+    rules = Decoding(2, 0, 5, True, 1.0, top_k=50, top_p=1.0, beam_size=1, no_repeat_size=0, stop_tokens=())
+    followers, kept = NgramModel.fit(texts(spark, ["a b c", "c d"]), "text").followers, []
+    _, steps = by_join._linked(followers, rules, lambda table: kept.append(table.columns) or storage.stored(table))
+    expected = [("", "a", "a"), ("", "b", "b"), ("", "c", "c"), ("", "d", "")]
+    expected += [("a", "b", "a b"), ("b", "c", "c"), ("c", "d", ""), ("a b", "c", "c")]
+    assert_same_rows(steps.select("context", "next_token", "next_context"), expected)
+    assert not any("next_token" in columns for columns in kept)
