@@ -11,6 +11,7 @@ import pytest
 from lexloom import cli
 from lexloom.functions.batches import small_table
 from lexloom.models.store import UnknownModel
+from lexloom.operators.documents import DocumentAssembler
 from lexloom.plans import queries, reports
 from lexloom.plans.incremental import BatchOutput, monthly_batches
 from lexloom.plans.job import Run, RunRequest, RunStopped, Workspace, run_job
@@ -18,7 +19,7 @@ from lexloom.plans.stage_lists import InvalidStageList
 from lexloom.sources.database import SqlSource
 from lexloom.sources.files import UnsupportedFormat, write_table
 from tests.compare import assert_same_rows, result_rows, table_rows
-from tests.frames import texts
+from tests.frames import stages_of, texts
 
 # The login is made up for the test.
 LOGIN = {"host": "db.example", "port": 1234, "dbname": "shop", "user": "APP", "password": "made-up-secret"}
@@ -271,3 +272,9 @@ def test_an_ordinary_run_reports_its_own_measured_figures(spark, data_dir):
     assert totals["records_read"] >= totals["records_written"] == n_reviews
     assert totals["executor_ms"] > sum(annotators.values())
     assert {stage["n_tasks"] for stage in stages} & {7, 200} == {200}
+
+
+def test_a_large_input_is_timed_in_tasks_of_bounded_size(spark):
+    df = spark.range(0, 4000, 1, 1).selectExpr("repeat(md5(string(id)), 250) AS text")
+    stages = stages_of(spark, lambda: reports.time_stages(df, [DocumentAssembler("text", "document")]))
+    assert 0 < max(stage.inputBytes() / stage.numTasks() for stage in stages) < 12 << 20
