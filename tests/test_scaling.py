@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from lexloom import storage
 from lexloom.aggregates import exact_median, sum_over_batches, top_per_group
 from lexloom.analytics.queries import sentiment_by_entity
-from lexloom.functions.batches import search_sorted, small_table
+from lexloom.functions.batches import BatchCall, group, search_sorted, small_table
 from lexloom.joins import BROADCAST_SETTING, fits_broadcast
 from lexloom.models.classifiers import LanguageProfiles
 from lexloom.operators.classifiers import LanguageDetector
@@ -120,3 +120,12 @@ def test_a_cluster_has_to_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_batch_call_works_on_small_slices(spark):
+    call = BatchCall(
+        lambda lists: group(np.full(len(lists), lists.nbytes), np.ones(len(lists), int)), ("words",), "array<bigint>"
+    )
+    rows = spark.range(0, 2000, 1, 1).selectExpr("array_repeat('word', 100) AS words")
+    n_rows, largest = call.add_to(rows, "seen").selectExpr("count(seen)", "max(seen[0])").first()
+    assert n_rows == 2000 and largest < 150_000
