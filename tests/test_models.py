@@ -10,6 +10,7 @@ from pyspark.ml.linalg import DenseVector
 
 from lexloom import tables
 from lexloom.functions.batches import small_table
+from lexloom.joins import BROADCAST_SETTING, value_bytes
 from lexloom.models import logistic, translation
 from lexloom.models.answers import AnswerSpans
 from lexloom.models.classifiers import BagOfWords, LanguageProfiles, TokenLabels
@@ -303,3 +304,14 @@ def test_questions_can_be_answered_without_any_marked_answer(spark, store):
     answerer = QuestionAnswerer(["asked", "given"], "out", store.load(AnswerSpans, "untrained"))
     answered = annotate(df, [MultiDocumentAssembler(["q", "c"], ["asked", "given"]), answerer]).to_frame()
     assert column(answered, "out.result") == [["Ann Lee"]]
+
+
+def test_the_tables_of_a_corrector_share_one_broadcast_limit(spark, forbid_broadcast):
+    corpus = small_table(spark, [("the cat sat", "the cat sat")] * 5, "text string, proofread string")
+    model = SpellingModel.fit(corpus, "text", "proofread")
+    sizes = {lookup: value_bytes(lookup.table) for lookup in (model.word_counts, model.all_counts, model.similar_words)}
+    limit = max(sizes.values()) + 1
+    spark.conf.set(BROADCAST_SETTING, str(limit))
+    checked = run(spark, ["the cta sat"], SpellChecker("token", "out", model))
+    assert column(checked, "out.result") == [["the", "cat", "sat"]]
+    assert sum(size for lookup, size in sizes.items() if lookup._copy) < limit
