@@ -111,6 +111,20 @@ def test_the_screen_lets_every_passage_through_and_stops_short_stutters():
     assert n_passed([2] * 20 + [1] * 45 + [3] * 20, [4] * 20 + [1] * 60, 8) == 0
 
 
+def test_the_edits_around_many_seeds_are_counted_together(monkeypatch):
+    screen, contexts, counted, aligns = Screen(50, 0.8), [], [], Screen._aligns
+    monkeypatch.setattr(Screen, "_aligns", lambda *rows: counted.append(len(rows[1])) or aligns(*rows))
+    for seed, source in enumerate(np.arange(30 * 52).reshape(30, 52)):
+        substituted, shortened, swapped = np.where(source % 9, source, -2), np.delete(source, 25), np.roll(source, 26)
+        copy = [substituted, shortened, swapped][seed % 3]
+        contexts += screen.contexts(source, [10]) * 4 + screen.contexts(copy, [36 if copy is swapped else 10])
+    ranks = np.arange(len(contexts))
+    found = screen.matches(contexts, ranks, ranks, ranks % 5 == 4, np.split(ranks, 30))
+    expected = {own: list(range(own - 4, own)) for own in range(4, 150, 5) if own // 5 % 3 < 2}
+    assert {own: sources.tolist() for own, sources in found} == expected
+    assert counted == [80]
+
+
 def test_exact_and_edited_passages_go_and_short_ones_stay(spark):
     passage = prose(0, 120).split()
     edited = [*passage[:25], "new", *passage[25:50], *passage[52:80], "other", *passage[81:110], "x", *passage[111:]]
