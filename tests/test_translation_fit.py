@@ -9,7 +9,7 @@ import pytest
 from lexloom.functions.batches import small_table
 from lexloom.models import translation
 from lexloom.models.translation import TranslationTable
-from tests.frames import stages_of
+from tests.frames import physical_plan, stages_of
 
 PAIRS = "source string, target string, lang string"
 
@@ -51,3 +51,9 @@ def test_a_table_too_large_to_broadcast_shuffles_no_links(spark, forbid_broadcas
     corpus = small_table(spark, pairs, PAIRS)
     stages = stages_of(spark, lambda: TranslationTable.fit(corpus, "source", "target", "lang", 2, order_preference=4))
     assert sum(stage.shuffleWriteRecords() for stage in stages) < n_links / 20
+
+
+def test_words_are_hashed_only_after_their_shuffle(spark):
+    pieces = translation._pieces(small_table(spark, sentence_pairs(8, 6), PAIRS), "source", "target", "lang", True)
+    after, _, before = physical_plan(pieces).partition("Exchange")
+    assert "xxhash64" in after and "xxhash64" not in before
