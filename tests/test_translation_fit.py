@@ -57,3 +57,13 @@ def test_words_are_hashed_only_after_their_shuffle(spark):
     pieces = translation._pieces(small_table(spark, sentence_pairs(8, 6), PAIRS), "source", "target", "lang", True)
     after, _, before = physical_plan(pieces).partition("Exchange")
     assert "xxhash64" in after and "xxhash64" not in before
+
+
+def stages_of_fit(spark, pairs: list, iterations: int) -> list:
+    corpus = small_table(spark, pairs, PAIRS)
+    return stages_of(spark, lambda: TranslationTable.fit(corpus, "source", "target", "lang", iterations))
+
+
+def test_sentences_are_shuffled_only_to_be_counted_and_dealt_out(spark):
+    pairs = sorted(set(sentence_pairs(6000, 6)))
+    assert sum(stage.shuffleWriteRecords() == len(pairs) for stage in stages_of_fit(spark, pairs, 1)) == 2
