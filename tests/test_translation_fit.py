@@ -67,3 +67,15 @@ def stages_of_fit(spark, pairs: list, iterations: int) -> list:
 def test_sentences_are_shuffled_only_to_be_counted_and_dealt_out(spark):
     pairs = sorted(set(sentence_pairs(6000, 6)))
     assert sum(stage.shuffleWriteRecords() == len(pairs) for stage in stages_of_fit(spark, pairs, 1)) == 2
+
+
+def pairs_of_unique_words(n_pairs: int, n_words: int) -> list[tuple[str, str, str]]:
+    sides = (" ".join(f"w{side}x{n}" for n in range(n_words)) for side in range(2 * n_pairs))
+    return [(source, target, "es") for source, target in zip(sides, sides)]
+
+
+def test_a_further_iteration_sends_no_keys(spark):
+    pairs = pairs_of_unique_words(50, 60)
+    two, three = (sum(stage.shuffleWriteBytes() for stage in stages_of_fit(spark, pairs, n)) for n in (2, 3))
+    # The weights are all equal and compress well, while a word pair's key would take eight bytes.
+    assert three - two < 4 * 50 * 60 * 60
