@@ -79,3 +79,8 @@ def test_a_further_iteration_sends_no_keys(spark):
     two, three = (sum(stage.shuffleWriteBytes() for stage in stages_of_fit(spark, pairs, n)) for n in (2, 3))
     # The weights are all equal and compress well, while a word pair's key would take eight bytes.
     assert three - two < 4 * 50 * 60 * 60
+
+
+def test_word_pairs_are_never_shuffled_as_rows(spark):
+    stages = stages_of_fit(spark, pairs_of_unique_words(50, 60), 1)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 50 * 60 * 60 / 10
