@@ -84,3 +84,8 @@ def test_a_further_iteration_sends_no_keys(spark):
 def test_word_pairs_are_never_shuffled_as_rows(spark):
     stages = stages_of_fit(spark, pairs_of_unique_words(50, 60), 1)
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 50 * 60 * 60 / 10
+
+
+def test_each_word_pair_is_written_once(spark):
+    pairs = sentence_pairs(200, 6)
+    assert sum(stage.outputRecords() for stage in stages_of_fit(spark, pairs, 1)) == len(plain_table(pairs, 1, 0))
