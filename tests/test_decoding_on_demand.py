@@ -48,3 +48,12 @@ def test_contexts_too_large_for_a_task_are_joined(spark, fetch_parts):
     whole = generate(spark, PROMPTS, CORPUS, max_output_length=2)
     fetch_parts(0, fetched_bytes=0)
     assert generate(spark, PROMPTS, CORPUS, max_output_length=2) == whole
+
+
+def test_a_long_text_without_repeats_takes_passes_only_for_its_rare_contexts(spark, monkeypatch, fetch_parts):
+    corpus = [" ".join(random.Random(0).choices("abcde", k=3000)), "seldom seen words a b"]
+    whole, passes, fetched = generate(spark, ["seldom seen"], corpus, no_repeat_ngram_size=3), [], on_demand._fetched
+    fetch_parts(common_bytes=8400)
+    monkeypatch.setattr(on_demand, "_fetched", lambda *tables, **how: passes.append(1) or fetched(*tables, **how))
+    assert generate(spark, ["seldom seen"], corpus, no_repeat_ngram_size=3) == whole
+    assert len(whole[0].split()) > 20 and 1 <= len(passes) <= 3
