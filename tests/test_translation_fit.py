@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import pytest
@@ -89,3 +90,24 @@ def test_word_pairs_are_never_shuffled_as_rows(spark):
 def test_each_word_pair_is_written_once(spark):
     pairs = sentence_pairs(200, 6)
     assert sum(stage.outputRecords() for stage in stages_of_fit(spark, pairs, 1)) == len(plain_table(pairs, 1, 0))
+
+
+@pytest.mark.parametrize("order_preference", [0, 4])
+def test_slices_add_up_to_the_plain_table(spark, monkeypatch, order_preference):
+    monkeypatch.setattr(translation, "_LINKS_PER_SLICE", 5)
+    pairs = sentence_pairs(60, 8)
+    model = TranslationTable.fit(small_table(spark, pairs, PAIRS), "source", "target", "lang", 2, order_preference)
+    found = {row[:3]: row.probability for row in model.probabilities.collect()}
+    assert found == pytest.approx(plain_table(pairs, 2, order_preference), rel=1e-9)
+
+
+def test_a_block_needs_few_bytes_for_a_link(spark):
+    pairs = sentence_pairs(40, 400)
+    block = translation._pieces(small_table(spark, pairs, PAIRS), "source", "target", "lang", True).toArrow()
+    tracemalloc.start()
+    try:
+        translation._Links(block, 4).terms(None, 1)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 24 * sum(len(source.split()) * len(target.split()) for source, target, _ in pairs)
