@@ -17,3 +17,13 @@ def test_a_workers_copy_of_the_model_is_compact(sample, bytes_per_context):
     rules = Decoding(2, 0, 5, sample, 1.0, top_k=50, top_p=1.0, beam_size=1, no_repeat_size=0, stop_tokens=())
     model = in_batch._numbered(pa.table({"context": contexts, **followers}), rules)
     assert len(pickle.dumps(model)) < bytes_per_context * len(contexts)
+
+
+def test_a_greedy_step_weighs_only_the_followers_that_can_win():
+    rules = Decoding(2, 0, 5, False, 1.0, top_k=50, top_p=1.0, beam_size=1, no_repeat_size=2, stop_tokens=())
+    followers = {"next_token": [f"w{n:02}" for n in range(50)], "log_chance": np.arange(50.0) // 2}
+    model = in_batch._numbered(pa.table({"context": [""] * 50, "pool": np.arange(50), **followers}), rules)
+    prompts = in_batch._token_numbers(pa.array([["a"], ["a", "w48", "a", "w49", "a"]]), model)
+    parents, pools = in_batch._options(model, rules, np.zeros(2, int), prompts, np.zeros((2, 0), int))
+    assert parents.tolist() == [0, 1]
+    assert model.vocabulary.take(model.tokens[model.first_entries[pools]]).to_pylist() == ["w48", "w46"]
