@@ -9,8 +9,9 @@ from hypothesis import strategies as st
 from lexloom.llm import chaining, queries
 from lexloom.llm.chaining import Fragment
 from lexloom.llm.passages import PassageDeduplicator
-from lexloom.llm.surroundings import Screen
+from lexloom.llm.surroundings import Screen, Texts
 from tests.compare import assert_same_rows, table_rows
+from tests.frames import stages_of
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 
 
@@ -207,6 +208,59 @@ def test_patchworks_stutters_and_a_hot_passage(spark):
     assert_deduplicated(texts, finder.deduplicate(documents(spark, texts.items())).collect(), min_words=20)
 
 
+def test_a_frequent_line_is_set_aside_without_comparing_its_occurrences(monkeypatch):
+    screen, compared, with_room = Screen(50, 0.8), [], Screen._with_room
+    monkeypatch.setattr(Screen, "_with_room", lambda *rows: compared.append(len(rows[1])) or with_room(*rows))
+    texts = np.random.default_rng(0).integers(20, 5000, (1000, 100))
+    texts[:, 40:55], texts[900, :60] = np.arange(15), np.r_[texts[7, :40], :15, texts[7, 55:60]]
+    contexts, ranks = [screen.contexts(text, [40])[0] for text in texts], np.arange(len(texts))
+    found = screen.matches(contexts, ranks, ranks, ranks >= 0)
+    assert [(own, sources.tolist()) for own, sources in found] == [(900, [7])] and compared == [2]
+
+
+def test_a_stutter_as_one_occurrence_loses_no_shift():
+    draw, screen, texts, sizes = random.Random(0), Screen(50, 0.8), [], []
+    for _ in range(40):
+        runs = [[draw.randrange(1, 7)] * draw.choice([1, 1, 2, 9, 25]) for _ in range(6)]
+        before, size = [*sum(runs[:3], []), 2], draw.choice([5, 8, 20, 30, 38, 44, 49, 60, 270])
+        texts.append(np.array([*before, *[1] * size, 3, *sum(runs[3:], [])]))
+        sizes.append((len(before), size - 4))
+    around = [Texts(text, np.array([0, len(text)]), screen.reach).around for text in texts]
+    shifted = [own(0, start + np.arange(n)) for own, (start, n) in zip(around, sizes)]
+    contexts = [own(0, np.array([start]), n).tobytes() for own, (start, n) in zip(around, sizes)]
+    ranks, repeats, expected = np.arange(len(texts)), np.array(sizes)[:, 1], set()
+    firsts = np.cumsum(repeats) - repeats
+    for own in range(1, len(texts)):
+        pairs = [(i, source, 0) for source in range(own) for i in range(repeats[own])]
+        pairs += [(0, source, j) for source in range(own) for j in range(repeats[source])]
+        fits = screen._aligns(*map(np.array, zip(*((shifted[own][i], shifted[source][j]) for i, source, j in pairs))))
+        expected |= {(firsts[own] + i, firsts[source]) for i, source, _ in itertools.compress(pairs, fits)}
+    found = screen.matches(contexts, ranks, ranks, ranks >= 0, repeats=repeats)
+    assert {(own, source) for own, sources in found for source in sources} == expected
+
+
+def test_seeds_are_not_shuffled_as_rows(spark):
+    docs = documents(spark, [(n, prose(n, 1000)) for n in range(40)])
+    stages = stages_of(spark, lambda: PassageDeduplicator().passages(docs))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 40 * 1000 / 10
+
+
+def test_a_word_that_many_documents_stutter_goes_whole(spark):
+    texts = {n: f"{prose(n, 9)} {'la ' * (60 + 7 * n if n else 20)}{prose(100 + n, 9)}" for n in range(20)}
+    rows = PassageDeduplicator().deduplicate(documents(spark, texts.items())).collect()
+    assert_deduplicated(texts, rows)
+    assert {row.doc_id: row.removed_words for row in rows} == {n: 60 + 7 * n if n > 1 else 0 for n in texts}
+
+
+def test_hot_seeds_are_spread_over_shards_and_lose_no_source(spark, monkeypatch):
+    monkeypatch.setattr("lexloom.llm.seed_shards._SEEDS_PER_SHARD", 1500)
+    monkeypatch.setattr("lexloom.llm.seed_shards._HOT_SHARE", 0)
+    passage = prose(0, 70).split()
+    texts = [" ".join(passage[:45]), " ".join(passage[25:]), *[" ".join(passage)] * 200]
+    expected = [(n, 0, 70, 2, 0, 1.0) for n in range(3, 202)]
+    assert_same_rows(PassageDeduplicator().passages(documents(spark, enumerate(texts))), expected)
+
+
 def test_odd_rows(spark):
     found = PassageDeduplicator().deduplicate(with_clashing_columns(documents(spark, odd_rows())))
     copies = (2**62, 2004)
